@@ -1,6 +1,8 @@
 """Holding a Spark result against what a DuckDB statement returns."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -13,6 +15,12 @@ from tillroll.sources.tables import SCHEMAS, table_path
 UNPREDICTABLE = {"data_ingestao", "created_at", "fact_id", "data_execucao", "tempo_segundos"}
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

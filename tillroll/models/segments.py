@@ -19,7 +19,7 @@ def rfm_clusters(lines: DataFrame, clusters: int = 5, seed: int = 7) -> DataFram
     The measures are heavily skewed, so their logarithms are clustered, each scaled to variance 1.
     """
     customers = materialize(as_doubles(known_customer_rfm(lines), "monetary"), "rfm")
-    if customers.isEmpty():
+    if len(customers.select(*MEASURES).distinct().take(2)) < 2:
         return customers.withColumn("cluster", F.lit(1))
     logs = {f"log_{name}": F.log1p(name) for name in MEASURES}
     stages = [

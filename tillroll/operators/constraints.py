@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, VarcharType
+from pyspark.sql.types import NumericType, VarcharType
 
 from tillroll.functions.measures import total
 from tillroll.operators.frames import known, union_all
@@ -25,12 +25,12 @@ def split_by_rules(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFra
     These are the rules that a row breaks on its own: not null, length and numeric range. Decimals are rounded half
     away from zero; text is never cut. Declared columns that ``rows`` lacks are null.
     """
-    absent = {field.name: F.lit(None).cast(_stored_type(field)) for field in spec.fields if field.name not in rows.columns}
+    absent = {field.name: F.lit(None).cast(field.read_type) for field in spec.fields if field.name not in rows.columns}
     rows = rows.withColumns(absent) if absent else rows
     rules = _row_rules(rows, spec)
     broken = F.concat_ws(", ", *(F.when(breaks, f"{column} {rule}") for (column, rule), breaks in rules.items()))
     accepted = rows.where(broken == "").select(
-        *(F.col(field.name).try_cast(_stored_type(field)).alias(field.name) for field in spec.fields)
+        *(F.col(field.name).try_cast(field.read_type).alias(field.name) for field in spec.fields)
     )
     return accepted, rows.where(broken != "").withColumn("broken_rules", broken)
 
@@ -82,7 +82,3 @@ def _row_rules(rows: DataFrame, spec: TableSpec) -> dict[tuple[str, str], Column
         elif isinstance(declared, NumericType) and declared != rows.schema[field.name].dataType:
             rules[field.name, "range"] = value.isNotNull() & value.try_cast(declared).isNull()
     return rules
-
-
-def _stored_type(field: Field):
-    return StringType() if isinstance(field.data_type, VarcharType) else field.data_type

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def known(rows: DataFrame, *columns: str) -> DataFrame:
@@ -23,6 +24,12 @@ def listed(spark: SparkSession, column: str, values: Sequence) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
 
 
+def from_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows of a job's own report. Unlike ``createDataFrame``, this starts no Python workers."""
+    structs = (F.struct(*map(F.lit, row)).cast(StructType.fromDDL(schema)) for row in rows)
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
 def join_null_safe(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join in which null is a key like any other. The key columns appear once, from ``rows``."""
     twins = {key: f"_other_{key}" for key in keys}

@@ -60,8 +60,8 @@ def distinct_rollup(summaries: DataFrame) -> DataFrame:
         .agg(
             grain.alias("grain"),
             F.sum("line_count").alias("line_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
-            F.hll_sketch_estimate(F.hll_union_agg("invoices")).alias("approx_invoices"),
+            _merged_estimate("customers").alias("approx_customers"),
+            _merged_estimate("invoices").alias("approx_invoices"),
         )
         .select("grain", "country", "month_start", "line_count", "approx_customers", "approx_invoices")
     )
@@ -96,3 +96,9 @@ def best_sellers(lines: DataFrame, one_in: int = 500, stages: int = 2) -> DataFr
         .agg(F.sum("quantity").alias("approx_units"), F.lit(total_units).cast("bigint").alias("total_units"))
         .where(F.col("approx_units") >= threshold)
     )
+
+
+def _merged_estimate(sketches: str) -> Column:
+    # A sketch may remember the order its values came in and let that sway the estimate. Merged with itself it forgets.
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))

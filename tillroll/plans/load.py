@@ -1,7 +1,8 @@
 """Loading gold into a warehouse. ``gold`` maps each table name to its Parquet location."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -15,7 +16,7 @@ from tillroll.operators.frames import union_all
 from tillroll.parallel import concurrently
 from tillroll.sources import files
 from tillroll.sources.run_log import RunLog
-from tillroll.sources.warehouse import CatalogWarehouse, Warehouse
+from tillroll.sources.warehouse import Warehouse
 from tillroll.sources.warehouse_schema import TABLES
 
 logger = logging.getLogger(__name__)
@@ -41,26 +42,45 @@ def read_gold(spark: SparkSession, path: str) -> DataFrame:
     return warehouse_columns(spark.read.parquet(path))
 
 
-def replace_gold(spark: SparkSession, gold: Mapping[str, str], warehouse: Warehouse) -> None:
+def replace_gold(gold: Mapping[str, str], warehouse: Warehouse) -> None:
     """Replace each named warehouse table, the dimensions before the rest. Loading twice gives the same tables."""
+    spark = warehouse.spark
     tables = {name: read_gold(spark, path) for name, path in gold.items()}
-    jobs: dict[str, Callable[[], None]] = {name: partial(warehouse.replace, name, rows) for name, rows in tables.items()}
+    jobs = {name: partial(warehouse.replace, name, rows) for name, rows in tables.items()}
     concurrently(spark, *(job for name, job in jobs.items() if name.startswith("dim_")))
     concurrently(spark, *(job for name, job in jobs.items() if not name.startswith("dim_")))
 
 
-def append_gold(gold: Mapping[str, str], warehouse: Warehouse, run_log: RunLog) -> list[TableLoad]:
-    """Append the gold tables as they are, in load order, and log the fact rows. A missing table is skipped.
+def append_gold(
+    gold: Mapping[str, str], warehouse: Warehouse, run_log: RunLog, quarantine: str | None = None
+) -> list[TableLoad]:
+    """Append the gold tables in load order, and log the fact rows. A missing table is skipped with a warning.
 
+    Rows go in as they are. Given a ``quarantine``, they go into the typed tables by ``insert_checked`` instead.
     Appending the same folder twice doubles the tables; ``replace_gold`` is the load that is safe to repeat.
     """
+    spark = warehouse.spark
     loads: list[TableLoad] = []
 
+    def append(name: str) -> str:
+        if name not in gold or not files.exists(spark, gold[name]):
+            logger.warning("Skipping %s, which the gold folder doesn't have", name)
+            return SKIPPED
+        if quarantine:
+            insert_checked(warehouse, name, read_gold(spark, gold[name]), quarantine)
+        else:
+            warehouse.append(name, read_gold(spark, gold[name]))
+        return LOADED
+
     def append_all() -> int:
-        for order, name in enumerate(TABLES, start=1):
-            status, rows = _append_table(run_log.spark, gold.get(name), warehouse, name)
-            loads.append(TableLoad(name, order, status, rows, row_count(warehouse, name)))
-        return sum(load.rows_loaded for load in loads if load.table_name == FACT_TABLE)
+        if quarantine:
+            create_schema(warehouse)
+        before = row_counts(warehouse, TABLES)
+        statuses = {name: append(name) for name in TABLES}
+        after = row_counts(warehouse, TABLES)
+        for order, (name, status) in enumerate(statuses.items(), start=1):
+            loads.append(TableLoad(name, order, status, after[name] - before[name], after[name]))
+        return after[FACT_TABLE] - before[FACT_TABLE]
 
     run_log.record("load", append_all)
     return loads
@@ -73,9 +93,10 @@ def publish_silver(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
     return warehouse.table(SILVER_TABLE)
 
 
-def row_count(warehouse: Warehouse, name: str) -> int:
-    """The rows of a table, counted by the warehouse itself; 0 if there is no such table."""
-    return warehouse.sql(f"SELECT count(*) AS n FROM {name}").first()[0] if name in warehouse.table_names() else 0
+def row_counts(warehouse: Warehouse, names: Collection[str]) -> Counter:
+    """The rows of each named table, counted by the warehouse itself; 0 for a table that it doesn't have."""
+    counts = [f"SELECT '{name}' AS name, count(*) AS n FROM {name}" for name in warehouse.table_names() if name in names]
+    return Counter(dict(warehouse.sql(" UNION ALL ".join(counts)).collect()) if counts else {})
 
 
 def verify_load(warehouse: Warehouse) -> DataFrame:
@@ -94,10 +115,9 @@ def verify_load(warehouse: Warehouse) -> DataFrame:
     return union_all(checks)
 
 
-def create_schema(warehouse: CatalogWarehouse) -> None:
+def create_schema(warehouse: Warehouse) -> None:
     """Create the six typed tables, unless they exist."""
-    for name, spec in TABLES.items():
-        warehouse.create(name, spec)
+    concurrently(warehouse.spark, *(partial(warehouse.create, name, spec) for name, spec in TABLES.items()))
 
 
 def insert_checked(
@@ -119,12 +139,3 @@ def insert_checked(
         lambda: warehouse.append(name, accepted),
         lambda: refused.withColumn("refused_at", load_time).write.parquet(f"{quarantine}/{name}", mode="append"),
     )
-
-
-def _append_table(spark: SparkSession, path: str | None, warehouse: Warehouse, name: str) -> tuple[str, int]:
-    if path is None or not files.exists(spark, path):
-        logger.warning("Skipping %s: there is no such gold table at %s", name, path)
-        return SKIPPED, 0
-    rows = read_gold(spark, path)
-    warehouse.append(name, rows)
-    return LOADED, rows.count()

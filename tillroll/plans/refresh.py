@@ -66,8 +66,8 @@ def load_stage(lake: Lake, warehouse: Warehouse, run_id: str | None = None) -> i
 
     def replace() -> int:
         lake.require_finished("gold")
-        load.replace_gold(lake.spark, {name: lake.gold_paths()[name] for name in TABLES}, warehouse)
-        return load.row_count(warehouse, load.FACT_TABLE)
+        load.replace_gold({name: lake.gold_paths()[name] for name in TABLES}, warehouse)
+        return load.row_counts(warehouse, [load.FACT_TABLE]).total()
 
     return _run(lake, "load", run_id, replace)
 

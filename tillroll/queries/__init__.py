@@ -6,8 +6,37 @@ the tables, call the job in ``tillroll.plans`` or ``tillroll.streaming`` with a
 ``sql/`` restates the results in plain SQL for DuckDB. The tests hold each query against its statement.
 """
 
+import inspect
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.queries import (
+    customers,
+    gold,
+    incremental,
+    layers,
+    monitoring,
+    products,
+    quality,
+    sales,
+    streams,
+    warehouse,
+)
+
+TOPICS = (layers, gold, warehouse, sales, quality, monitoring, incremental, customers, products, streams)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name."""
+    return {
+        name: function
+        for topic in TOPICS
+        for name, function in inspect.getmembers(topic, inspect.isfunction)
+        if function.__module__ == topic.__name__ and not name.startswith("_")
+    }
+
 
 def check_sql(name: str) -> str:
     """The statement of what query ``name`` returns, over the data folder's tables as views."""

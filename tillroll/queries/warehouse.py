@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import constraints, reports, star
 from tillroll.operators.cleaning import clean_lines
+from tillroll.operators.frames import from_rows
 from tillroll.plans import incremental, load
 from tillroll.queries.places import new_lake, new_warehouse
 from tillroll.sources.scratch import scratch_path
@@ -25,14 +26,14 @@ def warehouse_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     gold, warehouse, run_log = prior_star_paths(data_dir), new_warehouse(spark), new_lake(spark).run_log
     loads = [(run_no, *table) for run_no in (1, 2) for table in load.append_gold(gold, warehouse, run_log)]
     schema = "run_no int, table_name string, load_order int, status string, rows_loaded bigint, rows_after bigint"
-    return spark.createDataFrame(loads, schema)
+    return from_rows(spark, loads, schema)
 
 
 def warehouse_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the dimensions and ``fact`` by the earlier system's, and return the row counts and the control total."""
     paths, warehouse = prior_star_paths(data_dir), new_warehouse(spark)
     dimensions = {name: path for name, path in paths.items() if name.startswith("dim_")}
-    load.replace_gold(spark, {**dimensions, "fact": paths[load.FACT_TABLE]}, warehouse)
+    load.replace_gold({**dimensions, "fact": paths[load.FACT_TABLE]}, warehouse)
     return load.verify_load(warehouse)
 
 

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources import files
 from tillroll.sources.warehouse_schema import TableSpec
@@ -12,6 +13,11 @@ from tillroll.sources.warehouse_schema import TableSpec
 class Warehouse(Protocol):
     """What the load jobs need from a warehouse."""
 
+    spark: SparkSession
+
+    def create(self, name: str, spec: TableSpec) -> None:
+        """Create an empty table with declared types. An existing table and its rows are left alone."""
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
 
@@ -42,11 +48,11 @@ class CatalogWarehouse:
                 spark.catalog.createTable(self._qualified(name), self._path(name), "parquet")
 
     def create(self, name: str, spec: TableSpec) -> None:
-        """Create an empty table with declared types. An existing table and its rows are left alone."""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._qualified(name)} ({spec.ddl()}) "
-            f"USING parquet LOCATION {_text(self._path(name))}"
-        )
+        table = self._qualified(name)
+        if not self.spark.catalog.tableExists(table):
+            self.spark.sql(f"CREATE TABLE {table} ({spec.ddl()}) USING parquet LOCATION {_text(self._path(name))}")
+            # A file without rows carries the schema to later sessions.
+            self.append(name, self.table(name).limit(0))
 
     def append(self, name: str, rows: DataFrame) -> None:
         rows.write.saveAsTable(self._qualified(name), format="parquet", mode="append", path=self._path(name))
@@ -88,6 +94,12 @@ class JdbcWarehouse:
         self.spark = spark
         self.options = {"url": url, "numPartitions": str(connections), "batchsize": "10000", **(options or {})}
 
+    def create(self, name: str, spec: TableSpec) -> None:
+        columns = spec.columns()
+        empty = self.spark.range(0).select(*(F.lit(None).cast(field.read_type).alias(field.name) for field in columns))
+        lengths = ", ".join(field.ddl() for field in columns if field.data_type != field.read_type)
+        empty.write.save(format="jdbc", mode="ignore", dbtable=name, createTableColumnTypes=lengths, **self.options)
+
     def append(self, name: str, rows: DataFrame) -> None:
         rows.write.save(format="jdbc", mode="append", dbtable=name, **self.options)
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, TimestampNTZType, VarcharType
+from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, StringType, TimestampNTZType, VarcharType
 
 
 @dataclass(frozen=True)
@@ -12,6 +12,14 @@ class Field:
     required: bool = False
     unique: bool = False
 
+    @property
+    def read_type(self) -> DataType:
+        """The type in a DataFrame, where text has no length limit."""
+        return StringType() if isinstance(self.data_type, VarcharType) else self.data_type
+
+    def ddl(self) -> str:
+        return f"{self.name} {self.data_type.simpleString()}"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -26,7 +34,7 @@ class TableSpec:
         return [*serial, *self.fields, Field(self.load_time, TimestampNTZType(), required=True)]
 
     def ddl(self) -> str:
-        return ", ".join(f"{field.name} {field.data_type.simpleString()}" for field in self.columns())
+        return ", ".join(field.ddl() for field in self.columns())
 
 
 @dataclass(frozen=True)
