@@ -58,7 +58,8 @@ def arrow_table(table: str, rows: list) -> pa.Table:
     """Rows, given as tuples or dicts, under the declared schema of ``table``."""
     fields = [column.split(" ") for column in SCHEMAS[table].split(", ")]
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in fields])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def line_rows(changes: list[dict]) -> list[dict]:
@@ -221,7 +222,9 @@ def _awkward_star() -> dict[str, list]:
         "prior_country": [(1, "Avalon"), (1, "Avalon"), (4, "Avalon"), (2, None), (3, "é" * 100), (5, "é" * 101)],
         "prior_date": [(1, *monday), (1, *monday), (7, *monday), (3, None, None, None, None, None, None)],
         "prior_customer": [("7.0", 1), ("7.0", 2), ("Unknown", None), ("8.0", 99), ("9" * 51, 99)],
-        "prior_product": [("P1", "OLD"), ("P1", "ELDER"), ("P2", None), (None, "x" * 501), ("P3", "THING 3"), ("Z", "Z")],
+        "prior_product": [
+            ("P1", "OLD"), ("P1", "ELDER"), ("P2", None), (None, "x" * 501), ("P3", "THING 3"), ("Z", "Z"),
+        ],
         "prior_fact": [
             fact(),
             fact(),

@@ -26,10 +26,8 @@ def lines(spark, purchases, monkeypatch):
 
 def lines_of(spark, purchases):
     """Each set as one invoice of a customer of its own."""
-    return bronze(
-        spark,
-        [{"invoiceno": str(n), "customerid": n, "stockcode": code} for n, codes in enumerate(purchases) for code in codes],
-    )
+    lines = [(number, code) for number, codes in enumerate(purchases) for code in codes]
+    return bronze(spark, [{"invoiceno": str(n), "customerid": n, "stockcode": code} for n, code in lines])
 
 
 def count_subsets(purchases, *sizes):

@@ -2,6 +2,7 @@ import pytest
 
 from tests.samples import WORKED_EXAMPLE, rows_of, write_export
 from tillroll.cli import main
+from tillroll.sources.lake import BRONZE_LINES
 
 
 @pytest.fixture
@@ -22,6 +23,8 @@ def test_a_night_as_separate_tasks(run, lake, tmp_path):
     run("ingest-new", "--source", source, *in_lake)
     write_export(tmp_path / "exports" / "another.csv", WORKED_EXAMPLE[9:])
     run("ingest-new", "--source", source, *in_lake)
+    run("stream", "products", "--arrivals", lake.path(BRONZE_LINES), "--target", lake.path("products"))
+    assert lake.read("products/table/rows").count() == 8
     run("silver", *in_lake)
     run("gold", *in_lake)
     run("load", *in_lake, *in_warehouse, "--mode", "checked")

@@ -6,6 +6,7 @@ from tillroll.functions.csv_fields import NULL_TOKENS
 from tillroll.plans.layers import ingest_exports
 from tillroll.sources.exports import ENCODING, HEADER, read_records, restore_exports, scan_exports
 from tillroll.sources.lake import BRONZE_LINES, REJECTED_LINES
+from tillroll.sources.tables import SCHEMAS
 
 
 def sale(invoice, description="MUG"):
@@ -73,7 +74,7 @@ def test_a_large_archived_export_is_restored_in_parts_and_read_as_one(spark, lik
     lines = [HEADER, *(sale(line_no, "CRÈME") for line_no in range(2, 500))]
     archive = [(3 * position, "big.csv", line.encode(ENCODING)) for position, line in enumerate(lines)]
     target = tmp_path / "restored"
-    restore_exports(spark.createDataFrame(archive[::-1], "record_id long, file_name string, raw_line binary"), str(target))
+    restore_exports(spark.createDataFrame(archive[::-1], SCHEMAS["invoice_csv"]), str(target))
     parts = sorted(target.glob("*/part-*"))
     assert len(parts) > 1
     assert b"".join(part.read_bytes() for part in parts) == b"".join(line + b"\n" for _, _, line in archive)

@@ -14,7 +14,7 @@ from tillroll.queries import check_sql
 from tillroll.sources.keyed_table import KeyedTable, by_month
 from tillroll.sources.tables import read_lines, read_table
 
-JANUARY, FEBRUARY, FEBRUARY_LATER = date(2023, 1, 5), date(2023, 2, 1), date(2023, 2, 9)
+JANUARY, FEBRUARY, LATER = date(2023, 1, 5), date(2023, 2, 1), date(2023, 2, 9)
 
 
 @pytest.fixture
@@ -26,8 +26,8 @@ def days(spark, tmp_path):
 
 def test_an_upsert_rewrites_only_the_partitions_it_changes(spark, days):
     january = list(Path(days.root).glob("rows/*2023-01*/*.parquet"))
-    days.upsert(spark.createDataFrame([(FEBRUARY, None, 30), (FEBRUARY_LATER, "a", 4)], days.schema))
-    assert rows_of(days.read()) == [(JANUARY, "a", 1), (FEBRUARY, None, 30), (FEBRUARY, "a", 2), (FEBRUARY_LATER, "a", 4)]
+    days.upsert(spark.createDataFrame([(FEBRUARY, None, 30), (LATER, "a", 4)], days.schema))
+    assert rows_of(days.read()) == [(JANUARY, "a", 1), (FEBRUARY, None, 30), (FEBRUARY, "a", 2), (LATER, "a", 4)]
     assert january and january == list(Path(days.root).glob("rows/*2023-01*/*.parquet"))
 
 
@@ -40,7 +40,7 @@ def test_a_swap_that_was_cut_short_loses_no_rows(spark, days, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(KeyedTable, "_publish", publish_half)
-        days.upsert(spark.createDataFrame([(FEBRUARY_LATER, "a", 4)], days.schema))
+        days.upsert(spark.createDataFrame([(LATER, "a", 4)], days.schema))
     assert days.read().count() == 2
     days.upsert(spark.createDataFrame([(JANUARY, "a", 10)], days.schema))
     assert rows_of(days.read(), "n") == [(2,), (3,), (4,), (10,)]
@@ -58,7 +58,7 @@ def test_merging_products_again_changes_nothing(spark, awkward_shop, tmp_path):
 
 def test_extending_dates_again_adds_nothing(spark, awkward_shop, warehouse):
     warehouse.replace("dim_date", read_table(spark, awkward_shop, "prior_date").distinct())
-    lines = bronze(spark, [{"invoicedate": "5/6/2023 7:08"}, {}, {"invoicedate": "1/1/2020 0:00"}, {"invoicedate": "?"}])
+    lines = bronze(spark, [{"invoicedate": text} for text in ("5/6/2023 7:08", "1/2/2023 9:00", "1/1/2020 0:00", "?")])
     for _ in range(2):
         incremental.extend_dates(warehouse, lines)
     stored = rows_of(warehouse.table("dim_date"), "dateid", "invoicedate")

@@ -11,7 +11,7 @@ from tillroll.plans.layers import ControlTotalError, check_gross_sales
 from tillroll.plans.refresh import load_stage, refresh
 from tillroll.queries import check_sql
 from tillroll.queries.layers import full_refresh
-from tillroll.sources.lake import GOLD_TABLES, Lake, UnfinishedLayerError
+from tillroll.sources.lake import GOLD_TABLES, UnfinishedLayerError
 from tillroll.sources.warehouse_schema import TABLES
 
 

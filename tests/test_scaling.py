@@ -21,7 +21,11 @@ def test_a_sales_report_reads_only_its_columns_and_rows(spark, small_shop):
 def test_a_filter_on_silver_reaches_the_bronze_scan_and_no_line_is_shuffled(spark, small_shop):
     plan = plan_of(inspection.extreme_quantities(cleaning.clean_lines(read_lines(spark, small_shop))))
     assert "GreaterThan(quantity,5000)" in plan
-    assert "hashpartitioning" not in plan
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(cast(stockcode" not in plan
+
+
+def test_the_repair_costs_nothing_where_no_description_is_used(spark, small_shop):
+    assert "Join" not in plan_of(products.product_sales(cleaning.clean_lines(read_lines(spark, small_shop))))
 
 
 def test_the_repair_splits_a_hot_product_when_the_catalogue_is_too_large_to_broadcast(spark, configure):
@@ -29,6 +33,7 @@ def test_the_repair_splits_a_hot_product_when_the_catalogue_is_too_large_to_broa
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
@@ -37,9 +42,9 @@ def test_the_repair_splits_a_hot_product_when_the_catalogue_is_too_large_to_broa
     lines = spark.range(100_000, numPartitions=8).select(
         F.col("id").alias("line_id"), code.alias("stockcode"), F.lit("MUG").alias("description")
     )
-    repaired = cleaning.repair_descriptions(lines)
-    assert repaired.toArrow().num_rows == 100_000
-    assert "skew=true" in plan_of(repaired)
+    wordings = cleaning.description_counts(cleaning.repair_descriptions(lines))
+    assert sum(row.line_count for row in wordings.collect()) == 100_000
+    assert "skew=true" in plan_of(wordings)
 
 
 def test_intermediates_are_stored_in_the_checkpoint_folder(spark):

@@ -44,5 +44,5 @@ def test_distinct_estimates_are_close_at_every_grain(spark, shop):
 
 def test_summaries_of_a_repeated_load_leave_the_estimates_alone(spark, medium_shop):
     summaries = sketches.distinct_summaries(read_lines(spark, medium_shop))
-    once, twice = (sketches.distinct_rollup(rows).drop("line_count") for rows in (summaries, summaries.union(summaries)))
-    assert rows_of(once) == rows_of(twice)
+    once, twice = sketches.distinct_rollup(summaries), sketches.distinct_rollup(summaries.union(summaries))
+    assert rows_of(once.drop("line_count")) == rows_of(twice.drop("line_count"))

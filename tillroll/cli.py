@@ -14,7 +14,18 @@ from tillroll.queries import all_queries
 from tillroll.session import build_session
 from tillroll.sources.lake import SILVER_LINES, Lake
 from tillroll.sources.warehouse import CatalogWarehouse, JdbcWarehouse, Warehouse
+from tillroll.streaming import aggregates, alerts
 from tillroll.streaming.ingest import ingest_new_exports
+from tillroll.streaming.runner import read_arrivals
+
+# Per streaming job: the kind of rows it reads, its stored table, and the job itself.
+_STREAMS = {
+    "daily-sales": ("invoice_lines", aggregates.daily_sales_table, aggregates.maintain_daily_sales),
+    "customers": ("invoice_lines", aggregates.customer_table, aggregates.maintain_customers),
+    "products": ("invoice_lines", aggregates.product_table, aggregates.maintain_products),
+    "quick-cancellations": ("invoice_lines", alerts.alert_table, alerts.alert_quick_cancellations),
+    "log-health": ("run_log", aggregates.health_table, aggregates.maintain_health),
+}
 
 # The options that commands may take.
 _OPTIONS = {
@@ -25,6 +36,8 @@ _OPTIONS = {
     "database": {"default": "retail", "help": "the warehouse's name in Spark's catalog"},
     "run-id": {"help": "give a failed refresh's id again to resume it"},
     "mode": {"choices": ["replace", "append", "checked"], "default": "replace"},
+    "arrivals": {"required": True, "help": "folder in which Parquet files arrive"},
+    "target": {"required": True, "help": "folder for the job's table and its checkpoint"},
     "data-dir": {"required": True, "help": "folder of the input tables"},
     "output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
 }
@@ -97,6 +110,13 @@ def run_monitor(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return log_summary(Lake(spark, args.lake).run_log.entries())
 
 
+def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a streaming job's table up to date with what has arrived."""
+    source, describe, maintain = _STREAMS[args.job]
+    table = describe(spark, f"{args.target}/table")
+    maintain(table, read_arrivals(spark, args.arrivals, source), f"{args.target}/checkpoint").awaitTermination()
+
+
 def run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the ready-made queries over a data folder."""
     return all_queries()[args.name](spark, args.data_dir)
@@ -124,7 +144,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("quality", run_quality, "lake", "output")
     add("dashboard", run_dashboard, "lake")
     add("monitor", run_monitor, "lake", "output")
-    add("query", run_query, "data-dir", "output").add_argument("name", choices=sorted(all_queries()))
+    add("stream", run_stream, "arrivals", "target").add_argument("job", choices=_STREAMS)
+    query = add("query", run_query, "data-dir", "output")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
+    query.epilog = "\n".join(f"{name:29}{function.__doc__}" for name, function in all_queries().items())
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
     return parser
 
 

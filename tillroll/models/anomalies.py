@@ -5,11 +5,13 @@ price and quantity, the lot sizes that the shop's customers order, and what each
 invoices. A large quantity with such a precedent is a bulk order, unless it was cancelled in full.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import holds, is_adjustment, is_cancellation, is_fee, is_return
-from tillroll.operators.frames import known
+from tillroll.functions.lines import is_adjustment, is_cancellation, is_fee, is_return
+from tillroll.operators.frames import known, union_all
 from tillroll.parallel import concurrently
 from tillroll.sources.scratch import materialize
 
@@ -38,18 +40,24 @@ def anomaly_scores(bronze: DataFrame) -> DataFrame:
         lambda: materialize(_customer_habits(sales), "habits"),
         lambda: materialize(_reversals(bronze), "reversals"),
     )
-    reversed_in_full = holds(F.col("is_reversed"))
-    precedent = F.when(reversed_in_full, None).when(F.col("is_lot"), F.col("quantity")).otherwise(F.col("habit"))
-    scored = (
-        goods.join(norms, "stockcode", "left")
+    # Most quantities are too small to be unusual for any product, and need no explanation looked up.
+    is_large = F.col("quantity") >= math.floor(math.exp(UNUSUAL * MIN_QUANTITY_SPREAD))
+    precedent = F.when(F.col("is_reversed"), None).when(F.col("is_lot"), F.col("quantity")).otherwise(F.col("habit"))
+    large = (
+        goods.where(is_large)
         .join(lots, "quantity", "left")
         .join(habits, "customerid", "left")
         .join(reversals, ["customerid", "stockcode", "quantity"], "left")
+        .select(*goods.columns, precedent.alias("precedent"))
+    )
+    scored = (
+        union_all([goods.where(~is_large), large])
+        .join(norms, "stockcode", "left")
         .withColumns(
             {
                 "price_deviation": (F.log("unitprice") - F.col("price.centre")) / F.col("price.spread"),
                 "quantity_deviation": _excess_over(F.col("lot.centre")),
-                "unexplained": _excess_over(F.greatest("lot.centre", F.log(precedent))),
+                "unexplained": _excess_over(F.greatest("lot.centre", F.log("precedent"))),
             }
         )
     )
@@ -69,7 +77,6 @@ def anomaly_scores(bronze: DataFrame) -> DataFrame:
         "unitprice",
         "price_deviation",
         "quantity_deviation",
-        reversed_in_full.alias("is_reversed"),
         F.when(is_real, 1 - F.pow(0.5, F.pow(surprise / UNUSUAL, 2))).otherwise(1.0).alias("score"),
         verdict.alias("verdict"),
     )
@@ -80,16 +87,22 @@ def _excess_over(log_quantity: Column) -> Column:
 
 
 def _product_norms(sales: DataFrame) -> DataFrame:
-    """Centre and spread of the logarithms from quartiles, which the errors themselves can't drag along."""
+    """Centre and spread of the logarithms from quartiles, which the errors themselves can't drag along.
+
+    The logarithms are taken in steps of 0.01, so a product's quartiles never track more than a few thousand values.
+    """
 
     def norm(column: str, least_spread: float) -> Column:
-        quartiles = F.percentile_approx(F.log(column), [0.25, 0.5, 0.75], 200)
+        quartiles = F.percentile(F.rint(100 * F.log(column)) / 100, [0.25, 0.5, 0.75], F.col("count"))
         # The quartiles of a normal distribution lie 1.349 standard deviations apart.
         spread = F.greatest((quartiles[2] - quartiles[0]) / 1.349, F.lit(least_spread))
         return F.struct(quartiles[1].alias("centre"), spread.alias("spread"))
 
-    return sales.groupBy("stockcode").agg(
-        norm("unitprice", MIN_PRICE_SPREAD).alias("price"), norm("quantity", MIN_QUANTITY_SPREAD).alias("lot")
+    return (
+        sales.groupBy("stockcode", "unitprice", "quantity")
+        .count()
+        .groupBy("stockcode")
+        .agg(norm("unitprice", MIN_PRICE_SPREAD).alias("price"), norm("quantity", MIN_QUANTITY_SPREAD).alias("lot"))
     )
 
 

@@ -81,7 +81,7 @@ def similar_products(lines: DataFrame, min_percent: int = 30, min_buyers: int =
 
 
 def jaccard_pairs(memberships: DataFrame, min_percent: int, min_groups: int, min_shared: int = 1) -> DataFrame:
-    """The pairs of products in at least ``min_groups`` groups each, with a Jaccard ``similarity`` of ``min_percent``."""
+    """The pairs whose Jaccard ``similarity`` reaches ``min_percent``, among products in ``min_groups`` or more."""
 
     def must_share(groups_a: Column, groups_b: Column) -> Column:
         return F.greatest(F.ceil((groups_a + groups_b) * min_percent / (100 + min_percent)), F.lit(min_shared))

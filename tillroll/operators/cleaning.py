@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType
 
 from tillroll.functions.measures import first_known, total
 from tillroll.functions.times import parse_invoice_time
-from tillroll.operators.frames import known
+from tillroll.operators.frames import known, look_up
 from tillroll.sources.scratch import materialize
 
 
@@ -34,12 +34,8 @@ def repair_descriptions(bronze: DataFrame) -> DataFrame:
 
     Lines without a code keep their own. Repairing again changes nothing.
     """
-    names = materialize(first_descriptions(bronze), "descriptions")
-    return (
-        bronze.join(names, "stockcode", "left")
-        .withColumn("description", F.coalesce("productdescription", "description"))
-        .select(*bronze.columns)
-    )
+    named = look_up(bronze, materialize(first_descriptions(bronze), "descriptions"), "stockcode")
+    return named.withColumn("description", F.coalesce("productdescription", "description")).select(*bronze.columns)
 
 
 def first_descriptions(lines: DataFrame) -> DataFrame:

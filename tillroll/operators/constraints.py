@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType, VarcharType
 
 from tillroll.functions.measures import total
 from tillroll.operators.frames import known, union_all
-from tillroll.sources.warehouse_schema import FOREIGN_KEYS, TABLES, Field, TableSpec
+from tillroll.sources.warehouse_schema import FOREIGN_KEYS, TABLES, TableSpec
 
 
 def warehouse_columns(rows: DataFrame) -> DataFrame:
@@ -42,14 +42,12 @@ def constraint_violations(star: Mapping[str, DataFrame]) -> DataFrame:
 
 def foreign_key_violations(star: Mapping[str, DataFrame]) -> DataFrame:
     """Per foreign key, the rows and distinct keys without a parent. Rows are counted per key before the join."""
-    return union_all(
-        known(star[key.child], key.column)
-        .groupBy(key.column)
-        .count()
-        .join(star[key.parent], key.column, "left_anti")
-        .agg(F.lit(name).alias("constraint_name"), total("count").alias("orphan_rows"), F.count("*").alias("orphan_keys"))
+    orphans = {
+        name: known(star[key.child], key.column).groupBy(key.column).count().join(star[key.parent], key.column, "anti")
         for name, key in FOREIGN_KEYS.items()
-    )
+    }
+    counts = total("count").alias("orphan_rows"), F.count("*").alias("orphan_keys")
+    return union_all(keys.agg(F.lit(name).alias("constraint_name"), *counts) for name, keys in orphans.items())
 
 
 def _violations(name: str, rows: DataFrame) -> DataFrame:

@@ -31,12 +31,27 @@ def from_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFr
 
 
 def join_null_safe(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """An equi-join in which null is a key like any other. The key columns appear once, from ``rows``."""
+    """An equi-join in which null is a key like any other. The key columns appear once, from ``rows``.
+
+    Spark shuffles such a join apart from the aggregations around it, so it is always free to split a hot key.
+    """
     twins = {key: f"_other_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return rows.join(lookup.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Add the columns of a stored ``table`` with one row per text ``key``, for a result that many queries build on.
+
+    It is a left join with three precautions. Declaring the key unique lets Spark drop the join from queries that use
+    none of the new columns. Rebalancing, and joining on the key's bytes, keep it from sharing a shuffle with an
+    aggregation before or after it, which would stop Spark from splitting a hot key's partition.
+    """
+    keyed = table.withColumn("_key", F.col(key).cast("binary")).drop(key)
+    unique = keyed.dropDuplicates(["_key"]).hint("rebalance")
+    return rows.join(unique, F.col(key).cast("binary") == F.col("_key"), "left").drop("_key")
+
+
 def as_doubles(rows: DataFrame, *columns: str) -> DataFrame:
     """Present exact decimal columns as doubles, in place."""
     return rows.withColumns({name: F.col(name).cast("double") for name in columns})

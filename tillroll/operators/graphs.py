@@ -29,7 +29,8 @@ def alias_groups(bronze: DataFrame) -> DataFrame:
         .join(roots.withColumnRenamed("child", "stockcode"), "stockcode", "left")
         .withColumn("parent", F.coalesce("parent", "stockcode"))
         .join(sizes, "parent", "left")
-        .select("stockcode", F.col("parent").alias("group_code"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
+        .select("stockcode", F.col("parent").alias("group_code"), "group_size")
+        .fillna({"group_size": 1})
     )
 
 
@@ -115,6 +116,6 @@ def _without_loops(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every child has one parent and no children of its own."""
-    ends = union_all([links.select(F.col("child").alias("node"), "parent"), links.select(F.col("parent").alias("node"))])
+    ends = union_all([links.withColumnRenamed("child", "node"), links.select(F.col("parent").alias("node"))])
     nodes = ends.groupBy("node").agg(F.count("parent").alias("parents"), F.count("*").alias("links"))
     return nodes.where((F.col("parents") > 0) & (F.col("links") > 1)).isEmpty()

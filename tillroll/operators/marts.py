@@ -3,7 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import CANCELLATION, FEE, SALE, TRANSACTION_TYPES, customer_key, is_sale, line_value, route
+from tillroll.functions.lines import (
+    CANCELLATION,
+    FEE,
+    SALE,
+    TRANSACTION_TYPES,
+    customer_key,
+    is_sale,
+    line_value,
+    route,
+)
 from tillroll.functions.measures import total
 from tillroll.functions.times import whole_days
 from tillroll.operators.cleaning import parse_times
@@ -63,9 +72,8 @@ def business_metrics(lines: DataFrame) -> DataFrame:
     Customers are counted as the customer dimension holds them, placeholders included; products include fee codes
     and codes that never sold.
     """
-    subtotals = (
-        lines.groupBy(route().alias("route"), "invoiceno", "customerid")
-        .agg(F.sum("quantity").alias("units"), F.sum(line_value()).alias("value"))
+    subtotals = lines.groupBy(route().alias("route"), "invoiceno", "customerid").agg(
+        F.sum("quantity").alias("units"), F.sum(line_value()).alias("value")
     )
     sale, in_fact = F.col("route") == SALE, F.col("route").isin(*TRANSACTION_TYPES)
     placeholders = 1 + F.least(F.count_if(in_fact & ~sale & F.col("customerid").isNull()), F.lit(1))

@@ -19,7 +19,6 @@ from tillroll.functions.times import calendar_parts
 from tillroll.operators.cleaning import dated, description_counts, parse_times
 from tillroll.operators.frames import as_doubles, join_null_safe, listed, union_all
 from tillroll.operators.ordering import row_number, with_running
-from tillroll.sources.scratch import materialize
 
 FACT_COLUMNS = (
     "invoiceno", "stockcode", "customerid", "dateid", "quantity", "unitprice", "total_value", "countryid",

@@ -7,11 +7,11 @@ from tillroll.functions.measures import to_pennies
 from tillroll.functions.times import day_of
 from tillroll.operators import country_history, star
 from tillroll.operators.cleaning import dated
-from tillroll.operators.frames import known, union_all
+from tillroll.operators.frames import join_null_safe, known, union_all
 from tillroll.operators.invoices import invoice_subtotals
 from tillroll.sources.keyed_table import KeyedTable, by_hash, by_month
 from tillroll.sources.scratch import materialize
-from tillroll.sources.tables import SCHEMAS
+from tillroll.sources.tables import LINE_COLUMNS, SCHEMAS
 from tillroll.sources.warehouse import Warehouse
 
 # An item is what a delivery can send again.
@@ -55,37 +55,18 @@ def extend_dates(warehouse: Warehouse, lines: DataFrame) -> None:
 def delivered_lines(spark: SparkSession, root: str) -> KeyedTable:
     """Every line ever delivered. Replaced lines stay, flagged, which is what makes a repeated load recognisable."""
     schema = f"{SCHEMAS['invoice_lines']}, replaced_lines bigint, is_current boolean"
-    return KeyedTable(spark, root, schema, ["line_id"], by_month("data_ingestao"))
+    return KeyedTable(spark, root, schema, ["line_id"], by_month("data_ingestao"), compact=False)
 
 
 def merge_deliveries(table: KeyedTable, load: DataFrame) -> None:
     """Merge whole deliveries of bronze lines, in any order. Of each item, the lines of its latest one are current."""
     table.recover()
-    stored = table.read().drop("replaced_lines", "is_current")
-    load = load.select(*stored.columns)
-    deliveries = materialize(load.select("data_ingestao").distinct(), "deliveries")
-    # A delivery arrives whole, so the load supersedes whatever is stored of it.
-    rivals = stored.join(deliveries, "data_ingestao", "left_anti").join(load, ITEM, "left_semi")
-    lines = union_all([load, materialize(rivals, "rivals")])
-    resent = (
-        known(lines, *ITEM)
-        .groupBy(*ITEM, "data_ingestao")
-        .count()
-        .groupBy(*ITEM)
-        .agg(
-            F.max("data_ingestao").alias("latest"),
-            (F.sum("count") - F.max_by("count", "data_ingestao")).alias("replaced_lines"),
-        )
-        .where(F.col("replaced_lines") > 0)
-    )
-    table.upsert(
-        lines.join(materialize(resent, "resent"), ITEM, "left").withColumns(
-            {
-                "replaced_lines": F.zeroifnull("replaced_lines"),
-                "is_current": F.col("latest").isNull() | (F.col("data_ingestao") == F.col("latest")),
-            }
-        )
-    )
+    lines = load.select("line_id", *LINE_COLUMNS)
+    if table.exists():
+        lines = union_all([lines, _stored_rivals(table.read().select(*lines.columns), lines)])
+    is_current = F.col("latest").isNull() | (F.col("data_ingestao") == F.col("latest"))
+    merged = lines.join(_resent_items(lines), ITEM, "left")
+    table.upsert(merged.withColumns({"replaced_lines": F.zeroifnull("replaced_lines"), "is_current": is_current}))
 
 
 def current_lines(table: KeyedTable) -> DataFrame:
@@ -133,6 +114,33 @@ def revise_country_history(history: KeyedTable, lines: DataFrame, is_recent: Col
     history.upsert(country_history.revised_versions(history.read(), lines, lines.where(is_recent)))
 
 
+def _stored_rivals(stored: DataFrame, load: DataFrame) -> DataFrame:
+    """The stored lines of the load's items, except from its own deliveries, which it brings whole."""
+    contents = materialize(load.select(*ITEM, "data_ingestao").distinct(), "load-contents")
+    rivals = stored.join(contents, ITEM, "left_semi")
+    return materialize(rivals.join(contents.select("data_ingestao").distinct(), "data_ingestao", "left_anti"), "rivals")
+
+
+def _resent_items(lines: DataFrame) -> DataFrame:
+    """The items in several deliveries, with the ``latest`` one and the number of ``replaced_lines`` before it.
+
+    Nearly every line is an item of its own, but few invoices span deliveries, so those are found first.
+    """
+    spans = lines.groupBy("invoiceno").agg((F.min("data_ingestao") < F.max("data_ingestao")).alias("is_split"))
+    split = materialize(spans.where("is_split"), "split-invoices")
+    items = (
+        join_null_safe(known(lines, *ITEM), split, ["invoiceno"], "left_semi")
+        .groupBy(*ITEM, "data_ingestao")
+        .count()
+        .groupBy(*ITEM)
+        .agg(
+            F.max("data_ingestao").alias("latest"),
+            (F.sum("count") - F.max_by("count", "data_ingestao")).alias("replaced_lines"),
+        )
+    )
+    return materialize(items.where(F.col("replaced_lines") > 0), "resent")
+
+
 def _day_subtotals(lines: DataFrame, is_recent: Column) -> DataFrame:
     subtotals = invoice_subtotals(lines.withColumn("is_recent", is_recent), "is_recent")
     return dated(subtotals).withColumn("data", day_of("invoicedate"))

@@ -95,8 +95,9 @@ def publish_silver(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
 
 def row_counts(warehouse: Warehouse, names: Collection[str]) -> Counter:
     """The rows of each named table, counted by the warehouse itself; 0 for a table that it doesn't have."""
-    counts = [f"SELECT '{name}' AS name, count(*) AS n FROM {name}" for name in warehouse.table_names() if name in names]
-    return Counter(dict(warehouse.sql(" UNION ALL ".join(counts)).collect()) if counts else {})
+    present = [name for name in warehouse.table_names() if name in names]
+    query = " UNION ALL ".join(f"SELECT '{name}' AS name, count(*) AS n FROM {name}" for name in present)
+    return Counter(dict(warehouse.sql(query).collect()) if present else {})
 
 
 def verify_load(warehouse: Warehouse) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.times import month_of
 from tillroll.operators.frames import join_null_safe
 from tillroll.sources import files
+from tillroll.sources.tables import read_if_present
 
 PARTITION = "part"
 
@@ -27,7 +28,8 @@ def by_hash(column: str, buckets: int = 8) -> Column:
 class KeyedTable:
     """A table under ``root/rows`` whose rows are replaced by key, rewriting only the partitions that change.
 
-    ``partition`` must not be null, and never change for a key. The table takes one writer at a time.
+    ``partition`` must not be null, and never change for a key. ``compact`` shuffles the rows into few files per
+    partition; turn it off for large tables whose rows come in partition order. There is one writer at a time.
     """
 
     spark: SparkSession
@@ -35,6 +37,10 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     partition: Column
+    compact: bool = True
+
+    def exists(self) -> bool:
+        return files.exists(self.spark, f"{self.root}/rows")
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first upsert."""
@@ -43,39 +49,37 @@ class KeyedTable:
     def upsert(self, changes: DataFrame) -> None:
         """Replace the stored rows of every key in ``changes`` by its rows there. Doing so twice is harmless.
 
-        Swapping partitions is not atomic. The merged partitions are therefore stored aside first, and a swap that
-        was cut short is completed from there by ``recover``.
+        Swapping partitions is not atomic. Their new content is therefore stored aside first, and a swap that was
+        cut short is completed from there by ``recover``.
         """
         self.recover()
         stored = self._read("rows")
         changes = changes.withColumn(PARTITION, self.partition.cast("string")).to(stored.schema)
-        if not files.exists(self.spark, f"{self.root}/rows"):
+        if not self.exists():
             self._publish(changes)
             return
-        changes.persist()
-        try:
-            touched = [row[PARTITION] for row in changes.select(PARTITION).distinct().collect()]
-            if not touched:
-                return
+        changes = self._set_aside("changed", changes)
+        touched = [row[PARTITION] for row in changes.select(PARTITION).distinct().collect()]
+        if touched:
             neighbours = stored.where(F.col(PARTITION).isin(touched))
-            unchanged = join_null_safe(neighbours, changes.select(*self.keys), self.keys, "left_anti")
-            unchanged.unionByName(changes).write.mode("overwrite").parquet(f"{self.root}/merged")
-        finally:
-            changes.unpersist()
-        files.write_marker(self.spark, f"{self.root}/state", "swapping")
-        self.recover()
+            self._set_aside("unchanged", join_null_safe(neighbours, changes.select(*self.keys), self.keys, "left_anti"))
+            files.write_marker(self.spark, f"{self.root}/state", "swapping")
+            self.recover()
 
     def recover(self) -> None:
         """Complete an interrupted upsert, if there is one. Call this before deriving changes from ``read``."""
         if files.read_marker(self.spark, f"{self.root}/state") == "swapping":
-            self._publish(self._read("merged"))
+            self._publish(self._read("changed").union(self._read("unchanged")))
             files.write_marker(self.spark, f"{self.root}/state", "settled")
 
+    def _set_aside(self, folder: str, rows: DataFrame) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{self.root}/{folder}")
+        return self._read(folder)
+
     def _publish(self, partitions: DataFrame) -> None:
-        writer = partitions.hint("rebalance", PARTITION).write.option("partitionOverwriteMode", "dynamic")
+        rows = partitions.hint("rebalance", PARTITION) if self.compact else partitions
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.root}/rows", mode="overwrite", partitionBy=PARTITION)
 
     def _read(self, folder: str) -> DataFrame:
-        path = f"{self.root}/{folder}"
-        paths = [path] if files.exists(self.spark, path) else []
-        return self.spark.read.schema(f"{self.schema}, {PARTITION} string").parquet(*paths)
+        return read_if_present(self.spark, f"{self.root}/{folder}", f"{self.schema}, {PARTITION} string")

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources import files
+
 # The eight columns of an export, and the two that ingestion adds.
 EXPORT_COLUMNS = (
     "invoiceno", "stockcode", "description", "quantity", "invoicedate", "unitprice", "customerid", "country",
@@ -53,6 +55,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing has been stored there yet."""
+    paths = [path] if files.exists(spark, path) else []
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze invoice lines."""
     return read_table(spark, data_dir, "invoice_lines")

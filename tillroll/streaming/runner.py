@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillroll.sources import files
 from tillroll.sources.keyed_table import KeyedTable
-from tillroll.sources.tables import SCHEMAS
+from tillroll.sources.tables import SCHEMAS, read_if_present
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -70,6 +69,5 @@ class BatchedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches ``before`` a given one."""
-        paths = [self.root] if files.exists(self.spark, self.root) else []
-        rows = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(*paths)
+        rows = read_if_present(self.spark, self.root, f"{self.schema}, batch bigint")
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
