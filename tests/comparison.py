@@ -2,6 +2,7 @@
 
 import io
 import math
+import threading
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -14,9 +15,11 @@ from tillroll.sources.tables import SCHEMAS, table_path
 # Columns that depend on when or how a job ran, and that no statement can predict.
 UNPREDICTABLE = {"data_ingestao", "created_at", "fact_id", "data_execucao", "tempo_segundos"}
 
+_PRINTING = threading.Lock()
+
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
+    with _PRINTING, redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
 

@@ -1,10 +1,12 @@
 import os
 import uuid
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tests import samples
+from tests.settings import LIKE_A_CLUSTER, changed_settings
 from tillroll.session import build_session
 from tillroll.sources.lake import Lake
 from tillroll.sources.warehouse import CatalogWarehouse
@@ -19,6 +21,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tillroll-tests", "local[*]", settings)
@@ -30,25 +34,13 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Changes SQL settings until the test ends."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Makes small data take the paths of large data: several partitions after each shuffle, and shuffle joins."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(LIKE_A_CLUSTER)
 
 
 @pytest.fixture(scope="session")

@@ -1,10 +1,12 @@
 """Every ready-made query against its SQL statement: on a shop's data, on awkward rows, and on no rows at all."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
 from tests.comparison import assert_matches_sql, plan_of
+from tests.settings import LIKE_A_CLUSTER, changed_settings
 from tillroll.queries import all_queries, check_sql
 
 QUERIES = all_queries()
@@ -22,20 +24,46 @@ def run_and_check(spark, name, data_dir):
         result.collect()
 
 
+def check_selected(request, spark, data_dir):
+    """The outcome of each selected test of the class. Small jobs mostly wait, so several are run at a time."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run_and_check, spark, name, data_dir) for name in names}
+
+
+@pytest.fixture(scope="class")
+def on_a_shop(request, spark, small_shop):
+    return check_selected(request, spark, small_shop)
+
+
+@pytest.fixture(scope="class")
+def on_awkward_rows(request, spark, awkward_shop):
+    with changed_settings(spark, LIKE_A_CLUSTER):
+        return check_selected(request, spark, awkward_shop)
+
+
+@pytest.fixture(scope="class")
+def on_empty_tables(request, spark, empty_shop):
+    return check_selected(request, spark, empty_shop)
+
+
 def test_every_statement_belongs_to_a_query():
     assert STATED <= set(QUERIES)
 
 
 @pytest.mark.parametrize("name", sorted(STATED))
-def test_on_a_shop(spark, small_shop, name):
-    run_and_check(spark, name, small_shop)
+class TestOnAShop:
+    def test_query(self, on_a_shop, name):
+        on_a_shop[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_awkward_rows(spark, like_a_cluster, awkward_shop, name):
-    run_and_check(spark, name, awkward_shop)
+class TestOnAwkwardRows:
+    def test_query(self, on_awkward_rows, name):
+        on_awkward_rows[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_empty_tables(spark, empty_shop, name):
-    run_and_check(spark, name, empty_shop)
+class TestOnEmptyTables:
+    def test_query(self, on_empty_tables, name):
+        on_empty_tables[name].result()

@@ -65,7 +65,7 @@ def test_stored_table(spark, stream, awkward_shop, tmp_path, name, describe, job
     table = describe(spark, str(tmp_path / "table"))
     stream(partial(job, table), source)
     assert not table.read().isEmpty()
-    assert_matches_sql(table.read(), check_sql(name), awkward_shop)
+    assert_matches_sql(table.read().drop("batch_id"), check_sql(name), awkward_shop)
 
 
 def test_customers(spark, stream, awkward_shop, tmp_path):

@@ -70,6 +70,8 @@ def test_replace_leaves_no_trace_and_lowers_column_names(spark, lake, warehouse)
 def test_callers_can_run_their_own_sql(spark, warehouse):
     load.publish_silver(warehouse, bronze(spark, [{"quantity": 2}, {"quantity": 3}]))
     assert warehouse.sql("SELECT sum(quantity) FROM dados_limpos").first()[0] == 5
+    ordered = warehouse.sql("WITH sold AS (SELECT quantity FROM dados_limpos) SELECT * FROM sold ORDER BY 1 DESC;")
+    assert [row.quantity for row in ordered.collect()] == [3, 2]
     assert spark.catalog.currentDatabase() == "default"
 
 

@@ -1,6 +1,6 @@
 """From bronze to silver: one description per product, and invoice times as timestamps. No line is ever dropped."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -17,7 +17,9 @@ def clean_lines(bronze: DataFrame) -> DataFrame:
 
 def parse_times(lines: DataFrame) -> DataFrame:
     """Make ``invoicedate`` a timestamp, null where the text states none. Silver lines pass unchanged."""
-    return lines.withColumn("invoicedate", _invoice_time(lines))
+    if not _has_time_as_text(lines):
+        return lines
+    return lines.withColumn("invoicedate", parse_invoice_time(F.col("invoicedate")))
 
 
 def dated(lines: DataFrame) -> DataFrame:
@@ -26,7 +28,9 @@ def dated(lines: DataFrame) -> DataFrame:
     The time comes out of a generator so that it is parsed here and once. Otherwise Spark would copy the parsing
     into every later filter and push those down to the raw lines.
     """
-    return known(lines.withColumn("invoicedate", F.explode(F.array(_invoice_time(lines)))), "invoicedate")
+    if _has_time_as_text(lines):
+        lines = lines.withColumn("invoicedate", F.explode(F.array(parse_invoice_time(F.col("invoicedate")))))
+    return known(lines, "invoicedate")
 
 
 def repair_descriptions(bronze: DataFrame) -> DataFrame:
@@ -128,6 +132,5 @@ def _first_of(wordings: DataFrame) -> DataFrame:
     return wordings.groupBy("stockcode").agg(first_known("description", "first_line_id").alias("productdescription"))
 
 
-def _invoice_time(lines: DataFrame) -> Column:
-    is_text = isinstance(lines.schema["invoicedate"].dataType, StringType)
-    return parse_invoice_time(F.col("invoicedate")) if is_text else F.col("invoicedate")
+def _has_time_as_text(lines: DataFrame) -> bool:
+    return isinstance(lines.schema["invoicedate"].dataType, StringType)

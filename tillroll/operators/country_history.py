@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import dated
 from tillroll.operators.frames import known, union_all
-from tillroll.operators.ordering import BLOCK, accumulate, running_max, running_sum, split_into_blocks
+from tillroll.operators.ordering import BLOCK, running_max, running_sum, split_into_blocks, with_running
 from tillroll.sources.scratch import materialize
 
 STAY_COLUMNS = ("customerid", "country", "valid_from", "last_time", "last_line_id", "line_count")
@@ -33,11 +33,10 @@ def country_versions(stays: DataFrame) -> DataFrame:
         .withColumn("moved", _moved_from(F.lag("country").over(in_block)))
         .withColumn("piece", F.sum("moved").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
     )
-    pieces = materialize(_joined(pieces, BLOCK, "piece"), "stays")
+    pieces = materialize(_joined(pieces, BLOCK, "piece").select(*STAY_COLUMNS), "stays")
     previous = running_max(F.struct(*_ORDER, "country"), inclusive=False)
-    seams = accumulate(pieces, _KEYS, _ORDER, previous=previous)
-    seams = materialize(seams.withColumn("moved", _moved_from(F.col("previous.country"))).drop("previous"), "seams")
-    numbered = accumulate(seams, _KEYS, _ORDER, version_no=running_sum(F.col("moved")))
+    seams = with_running(pieces, _KEYS, _ORDER, previous=previous)
+    numbered = with_running(seams, _KEYS, _ORDER, version_no=running_sum(_moved_from(F.col("previous.country"))))
     versions = materialize(_joined(numbered, "version_no"), "versions")
     successors = versions.select(
         "customerid", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to")

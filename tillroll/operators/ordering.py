@@ -51,7 +51,20 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Col
 
     ``order`` lists ascending sort expressions, which must tell the rows of a group apart.
     """
-    return accumulate(split_into_blocks(rows, keys, order), keys, order, **columns).drop(BLOCK)
+    blocks = split_into_blocks(rows, keys, order)
+    within = blocks.withColumns(
+        {name: _over(run, run.value, [*keys, BLOCK], order, run.inclusive) for name, run in columns.items()}
+    )
+    # No two blocks share a file, and a single block has nothing carried in.
+    if len(blocks.inputFiles()) == 1:
+        return within.drop(BLOCK)
+    # Only the first and last group of a block can continue in another: at most two rows per shuffle partition.
+    carries = F.broadcast(_carries(blocks, keys, columns))
+    return (
+        join_null_safe(within, carries, [*keys, BLOCK])
+        .withColumns({name: run.combine(F.col(_carried(name)), F.col(name)) for name, run in columns.items()})
+        .drop(BLOCK, *map(_carried, columns))
+    )
 
 
 def split_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -62,22 +75,6 @@ def split_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     return materialize(rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()), "blocks")
 
 
-def accumulate(blocks: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **columns: Running) -> DataFrame:
-    """``with_running`` for rows that are in blocks already, so that several passes can share one split."""
-    within = {
-        name: _over(running, running.value, [*keys, BLOCK], order, running.inclusive)
-        for name, running in columns.items()
-    }
-    corrected = {name: running.combine(F.col(_carried(name)), F.col(name)) for name, running in columns.items()}
-    # Only the first and last group of a block can continue in another: at most two rows per shuffle partition.
-    carries = F.broadcast(_carries(blocks, keys, columns))
-    return (
-        join_null_safe(blocks.withColumns(within), carries, [*keys, BLOCK])
-        .withColumns(corrected)
-        .drop(*map(_carried, columns))
-    )
-
-
 def _carries(blocks: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
     """What each group brings into a block from its other blocks, for the groups that bring anything."""
     totals = blocks.groupBy(*keys, BLOCK).agg(

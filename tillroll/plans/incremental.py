@@ -88,10 +88,12 @@ def restate_daily_sales(report: KeyedTable, lines: DataFrame, is_recent: Column)
     """Replace the days on which the recent ones of ``lines`` fall; all other rows stay as they are.
 
     A day is counted again from all its lines, because a late line may belong to an invoice that was counted before.
+    In silver, the files that end before the first such day are not read.
     """
-    touched = _day_subtotals(lines.where(is_recent), is_recent).select("data").distinct()
-    # One row per calendar day.
-    report.upsert(_report_days(_day_subtotals(lines, is_recent).join(F.broadcast(touched), "data", "left_semi")))
+    touched = materialize(_day_subtotals(lines.where(is_recent), is_recent).select("data").distinct(), "touched-days")
+    first_day = touched.agg(F.min("data").cast("timestamp_ntz")).scalar()
+    since = _day_subtotals(lines, is_recent).where(F.col("invoicedate") >= first_day)
+    report.upsert(_report_days(join_null_safe(since, touched, ["data"], "left_semi")))
 
 
 def customer_history(spark: SparkSession, root: str) -> KeyedTable:

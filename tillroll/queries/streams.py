@@ -24,7 +24,7 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, invoices and revenue per day and country, late lines included."""
     table = aggregates.daily_sales_table(spark, scratch_path(spark, "daily-sales"))
     _backfill_lines(spark, data_dir, partial(aggregates.maintain_daily_sales, table))
-    return table.read()
+    return table.read().drop("batch_id")
 
 
 def stream_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:

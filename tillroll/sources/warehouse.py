@@ -68,12 +68,9 @@ class CatalogWarehouse:
         return sorted(row.tableName for row in listing if not row.isTemporary)
 
     def sql(self, query: str) -> DataFrame:
-        previous = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(_identifier(self.database))
-        try:
-            return self.spark.sql(query)
-        finally:
-            self.spark.catalog.setCurrentDatabase(previous)
+        # The tables are bound by name for this one query, since the current database is shared by all threads.
+        tables = ", ".join(f"{_identifier(name)} AS (TABLE {self._qualified(name)})" for name in self.table_names())
+        return self.spark.sql(f"WITH {tables} (\n{query.strip().removesuffix(';')}\n)" if tables else query)
 
     def _qualified(self, name: str) -> str:
         return f"{_identifier(self.database)}.{_identifier(name)}"

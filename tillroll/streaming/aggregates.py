@@ -3,7 +3,7 @@
 Each comes as a pair: a function that describes the stored table, and the job that maintains it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,55 +11,35 @@ from tillroll.functions.lines import customer_key, is_sale, line_value
 from tillroll.functions.measures import first_known, is_finite, percentage, to_pennies
 from tillroll.functions.times import day_of
 from tillroll.operators.cleaning import dated, parse_times
-from tillroll.operators.frames import known, union_all
+from tillroll.operators.frames import join_null_safe, known
 from tillroll.operators.marts import with_recency
 from tillroll.operators.monitoring import is_success
 from tillroll.sources.keyed_table import KeyedTable, by_hash, by_month
-from tillroll.streaming.runner import upsert_changes
+from tillroll.streaming.runner import for_each_change
 
 
 def daily_sales_table(spark: SparkSession, root: str) -> KeyedTable:
-    schema = "data date, country string, line_count bigint, total_vendas bigint, receita_total double"
+    schema = "data date, country string, line_count bigint, total_vendas bigint, receita_total double, batch_id bigint"
     return KeyedTable(spark, root, schema, ["data", "country"], by_month("data"))
 
 
 def maintain_daily_sales(table: KeyedTable, lines: DataFrame, checkpoint: str) -> StreamingQuery:
     """Lines, invoices and revenue per day and country."""
-    amounts = dated(lines).select(
-        day_of("invoicedate").alias("data"), "country", "invoiceno", "line_id", line_value().alias("value")
-    )
-    totals = (
-        _with_new_invoices(amounts, "data", "country")
-        .groupBy("data", "country")
-        .agg(
-            F.count("line_id").alias("line_count"),
-            F.count("new_invoice").alias("total_vendas"),
-            to_pennies(F.sum("value")).alias("receita_total"),
-        )
-    )
-    return upsert_changes(totals, table, checkpoint)
+    amounts = dated(lines).withColumns({"data": day_of("invoicedate"), "value": line_value()})
+    totals = {"line_count": F.count("*"), "receita_total": to_pennies(F.sum("value"))}
+    return _maintain_with_invoice_count(table, amounts, totals, "total_vendas", checkpoint)
 
 
 def customer_table(spark: SparkSession, root: str) -> KeyedTable:
-    schema = "customerid string, last_sale timestamp_ntz, frequency bigint, monetary double"
+    schema = "customerid string, last_sale timestamp_ntz, frequency bigint, monetary double, batch_id bigint"
     return KeyedTable(spark, root, schema, ["customerid"], by_hash("customerid"))
 
 
 def maintain_customers(table: KeyedTable, lines: DataFrame, checkpoint: str) -> StreamingQuery:
     """Last sale, number of orders and spend per customer key."""
-    sales = parse_times(lines.where(is_sale())).select(
-        customer_key().alias("customerid"), "invoiceno", "invoicedate", line_value().alias("value")
-    )
-    totals = (
-        _with_new_invoices(sales, "customerid")
-        .groupBy("customerid")
-        .agg(
-            F.max("invoicedate").alias("last_sale"),
-            F.count("new_invoice").alias("frequency"),
-            F.sum("value").cast("double").alias("monetary"),
-        )
-    )
-    return upsert_changes(totals, table, checkpoint)
+    sales = parse_times(lines.where(is_sale())).withColumns({"customerid": customer_key(), "value": line_value()})
+    totals = {"last_sale": F.max("invoicedate"), "monetary": F.sum("value").cast("double")}
+    return _maintain_with_invoice_count(table, sales, totals, "frequency", checkpoint)
 
 
 def current_rfm(table: KeyedTable) -> DataFrame:
@@ -87,7 +67,7 @@ def maintain_products(table: KeyedTable, lines: DataFrame, checkpoint: str) -> S
             F.count("*").alias("line_count"),
         )
     )
-    return upsert_changes(products, table, checkpoint)
+    return for_each_change(products, lambda changed, _: table.upsert(changed), checkpoint)
 
 
 def health_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -111,13 +91,40 @@ def maintain_health(table: KeyedTable, log: DataFrame, checkpoint: str, window_d
         )
         .withColumn("window_start", day_of("window.start"))
     )
-    return upsert_changes(health.drop("window"), table, checkpoint)
+    return for_each_change(health, lambda changed, _: table.upsert(changed), checkpoint)
 
 
-def _with_new_invoices(rows: DataFrame, *keys: str) -> DataFrame:
-    """``rows``, plus one row with ``new_invoice`` the first time an invoice is seen under ``keys``.
+def _maintain_with_invoice_count(
+    table: KeyedTable, rows: DataFrame, totals: dict[str, Column], count_name: str, checkpoint: str
+) -> StreamingQuery:
+    """Keep ``totals`` and the exact number of invoices per key of ``table``.
 
-    Streams have no exact distinct count; counting these marker rows gives one across batches.
+    Streams have no exact distinct count, and dropping duplicates would shuffle every line. Instead, one aggregation,
+    which combines before its shuffle, keeps a row per key and a row per key and invoice. An invoice that only one
+    batch has seen is new, and adds one to the stored count. The stored batch id keeps a repeated batch from adding
+    twice.
     """
-    firsts = known(rows, "invoiceno").select(*keys, F.col("invoiceno").alias("new_invoice")).dropDuplicates()
-    return union_all([rows, firsts])
+    is_key_row = F.col("invoiceno").isNull()
+    both_rows = F.when(is_key_row, F.array("invoiceno")).otherwise(F.array("invoiceno", F.lit(None)))
+    state = (
+        rows.withColumns({"invoiceno": F.explode(both_rows), "batch_time": F.current_timestamp()})
+        .groupBy(*table.keys, "invoiceno")
+        .agg(
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            *(aggregate.alias(name) for name, aggregate in totals.items()),
+        )
+    )
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        table.recover()
+        updates = changed.groupBy(*table.keys).agg(
+            F.count_if(F.col("is_new") & ~is_key_row).alias("new_invoices"),
+            *(F.max(F.when(is_key_row, F.col(name))).alias(name) for name in totals),
+        )
+        table.upsert(
+            join_null_safe(updates, table.read().select(*table.keys, count_name, "batch_id"), table.keys)
+            .where(~F.col("batch_id").eqNullSafe(batch_id))
+            .withColumns({count_name: F.zeroifnull(count_name) + F.col("new_invoices"), "batch_id": F.lit(batch_id)})
+        )
+
+    return for_each_change(state, store, checkpoint)

@@ -1,7 +1,8 @@
 """What the streaming jobs share: the file source, how a query is started, and tables that grow batch by batch.
 
 Every job takes what has arrived and then stops, so it can be run on a schedule. Its checkpoint remembers the files
-it has seen. A batch that was cut short runs again with the same id and rows, and every sink tolerates that.
+it has seen. A batch that was cut short runs again with the same id and rows, and every sink tolerates that. A table
+and its checkpoint belong together: start both afresh or neither.
 """
 
 from collections.abc import Callable
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.tables import SCHEMAS, read_if_present
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -36,14 +36,14 @@ def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None], ch
     return start(rows.writeStream.foreachBatch(handle), checkpoint)
 
 
-def upsert_changes(totals: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
-    """Upsert the rows of a streaming aggregation that each batch changes.
+def for_each_change(totals: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """Hand over the rows of a streaming aggregation that each batch changes.
 
     No row is ever too late, so there is no watermark and state is never dropped. It is therefore kept in RocksDB,
     on disk, unless the session names a state store of its own.
     """
     spark = totals.sparkSession
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+    writer = totals.writeStream.outputMode("update").foreachBatch(handle)
     if spark.conf.get(_STATE_STORE, None):
         return start(writer, checkpoint)
     spark.conf.set(_STATE_STORE, _ON_DISK)
