@@ -171,3 +171,10 @@ def test_planted_errors_are_told_from_bulk_orders(spark):
     judged = rows_of(anomalies.anomaly_scores(lines), "line_id", "verdict", "score")
     assert [verdict for _, verdict, _ in judged] == ["ordinary"] * len(everyday) + [verdict for _, verdict in planted]
     assert all((score >= 0.5) == (verdict in ("keying error", "test entry")) for _, verdict, score in judged)
+
+
+def test_a_customary_volume_discount_is_no_price_error(spark):
+    wholesale = [{"customerid": number, "quantity": 6000, "unitprice": "0.25"} for number in range(6)]
+    lines = bronze(spark, [*[{}] * 100, *wholesale, {"unitprice": "0.25"}])
+    verdicts = [verdict for _, verdict in rows_of(anomalies.anomaly_scores(lines), "line_id", "verdict")]
+    assert verdicts == ["ordinary"] * 100 + ["bulk order"] * 6 + ["keying error"]

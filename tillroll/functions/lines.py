@@ -80,9 +80,11 @@ def line_value() -> Column:
     return F.col("quantity") * F.col("unitprice")
 
 
-def customer_key(transaction_type: Column | str = SALE) -> Column:
-    """The text key of the star schema: 17850 becomes ``17850.0``, and no customer a placeholder."""
-    placeholder = F.when(F.lit(transaction_type) == SALE, UNKNOWN_BUYER).otherwise(UNKNOWN_PAYER)
+def customer_key(transaction_type: Column | None = None) -> Column:
+    """The text key of the star schema, by default of a sale: 17850 becomes ``17850.0``, no customer a placeholder."""
+    placeholder = F.lit(UNKNOWN_BUYER)
+    if transaction_type is not None:
+        placeholder = F.when(transaction_type == SALE, UNKNOWN_BUYER).otherwise(UNKNOWN_PAYER)
     return F.coalesce(F.concat(F.col("customerid").cast("string"), F.lit(".0")), placeholder)
 
 

@@ -1,11 +1,12 @@
 """Keying errors and test entries, told apart from genuine bulk orders.
 
 A quartile fence only sees that a quantity is large. This model learns what would explain it: each product's usual
-price and quantity, the lot sizes that the shop's customers order, and what each customer has ordered on other
-invoices. A large quantity with such a precedent is a bulk order, unless it was cancelled in full.
+price and quantity, the shop's lot sizes and volume discounts, and what each customer has ordered on other invoices.
+A large quantity with such a precedent is a bulk order, unless it was cancelled in full.
 """
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ MIN_PRICE_SPREAD = 0.4
 MIN_QUANTITY_SPREAD = 0.7
 # A quantity is an established lot size once this many customers have ordered it.
 LOT_CUSTOMERS = 5
+# A volume discount is learned for each size class with this many lines. Classes are a factor of two wide.
+DISCOUNT_LINES = 5
 
 
 def anomaly_scores(bronze: DataFrame) -> DataFrame:
@@ -33,9 +36,9 @@ def anomaly_scores(bronze: DataFrame) -> DataFrame:
     goods = known(bronze, "stockcode", "quantity", "unitprice").where(~(is_cancellation() | is_adjustment() | is_fee()))
     is_real = (F.col("quantity") > 0) & (F.col("unitprice") > 0)
     sales = goods.where(is_real)
-    norms, lots, habits, reversals = concurrently(
+    (norms, discount), lots, habits, reversals = concurrently(
         bronze.sparkSession,
-        lambda: materialize(_product_norms(sales), "norms"),
+        lambda: _learn_terms(sales),
         lambda: materialize(_lot_sizes(sales), "lots"),
         lambda: materialize(_customer_habits(sales), "habits"),
         lambda: materialize(_reversals(bronze), "reversals"),
@@ -55,7 +58,7 @@ def anomaly_scores(bronze: DataFrame) -> DataFrame:
         .join(norms, "stockcode", "left")
         .withColumns(
             {
-                "price_deviation": (F.log("unitprice") - F.col("price.centre")) / F.col("price.spread"),
+                "price_deviation": (_log_price_ratio() - discount) / F.col("price.spread"),
                 "quantity_deviation": _excess_over(F.col("lot.centre")),
                 "unexplained": _excess_over(F.greatest("lot.centre", F.log("precedent"))),
             }
@@ -86,23 +89,44 @@ def _excess_over(log_quantity: Column) -> Column:
     return (F.log("quantity") - log_quantity) / F.col("lot.spread")
 
 
-def _product_norms(sales: DataFrame) -> DataFrame:
-    """Centre and spread of the logarithms from quartiles, which the errors themselves can't drag along.
+def _log_price_ratio() -> Column:
+    return F.log("unitprice") - F.col("price.centre")
 
-    The logarithms are taken in steps of 0.01, so a product's quartiles never track more than a few thousand values.
-    """
+
+def _learn_terms(sales: DataFrame) -> tuple[DataFrame, Column]:
+    """The product norms, and the log price ratio that is usual for a line's quantity across the shop."""
+    counts = materialize(sales.groupBy("stockcode", "unitprice", "quantity").count(), "terms")
+    norms = materialize(_product_norms(counts), "norms")
+    size_class = F.floor(F.log2("quantity")).cast("int")
+    usual = (
+        counts.join(norms, "stockcode")
+        .groupBy(size_class.alias("size_class"), _in_steps(_log_price_ratio()).alias("ratio"))
+        .agg(F.sum("count").alias("lines"))
+        .groupBy("size_class")
+        .agg(F.percentile("ratio", 0.5, F.col("lines")).alias("ratio"), F.sum("lines").alias("lines"))
+    )
+    learned = {row.size_class: row.ratio for row in usual.collect() if row.lines >= DISCOUNT_LINES}
+    # A class with too few lines gets the discount of the next smaller one.
+    by_class = list(accumulate(range(64), lambda smaller, size: learned.get(size, smaller), initial=0.0))[1:]
+    return norms, F.get(F.lit(by_class), size_class)
+
+
+def _in_steps(logarithm: Column) -> Column:
+    """Steps of 0.01, so that a median never tracks more than a few thousand values."""
+    return F.rint(100 * logarithm) / 100
+
+
+def _product_norms(counts: DataFrame) -> DataFrame:
+    """Centre and spread of the logarithms from quartiles, which the errors themselves can't drag along."""
 
     def norm(column: str, least_spread: float) -> Column:
-        quartiles = F.percentile(F.rint(100 * F.log(column)) / 100, [0.25, 0.5, 0.75], F.col("count"))
+        quartiles = F.percentile(_in_steps(F.log(column)), [0.25, 0.5, 0.75], F.col("count"))
         # The quartiles of a normal distribution lie 1.349 standard deviations apart.
         spread = F.greatest((quartiles[2] - quartiles[0]) / 1.349, F.lit(least_spread))
         return F.struct(quartiles[1].alias("centre"), spread.alias("spread"))
 
-    return (
-        sales.groupBy("stockcode", "unitprice", "quantity")
-        .count()
-        .groupBy("stockcode")
-        .agg(norm("unitprice", MIN_PRICE_SPREAD).alias("price"), norm("quantity", MIN_QUANTITY_SPREAD).alias("lot"))
+    return counts.groupBy("stockcode").agg(
+        norm("unitprice", MIN_PRICE_SPREAD).alias("price"), norm("quantity", MIN_QUANTITY_SPREAD).alias("lot")
     )
 
 

@@ -38,13 +38,15 @@ def backtest_demand(lines: DataFrame) -> DataFrame:
 
 def _periods(lines: DataFrame) -> DataFrame:
     """Sales per product and period, whose ``age`` is 0 for the one that ends on the day of the latest sale."""
-    daily = (
-        dated(known(lines.where(is_sale()), "stockcode"))
-        .groupBy("stockcode", day_of("invoicedate").alias("day"))
+    sales = known(lines.where(is_sale()), "stockcode")
+    last_day = dated(sales.select("invoicedate").distinct()).agg(F.max(F.unix_date(day_of("invoicedate")))).first()[0]
+    age = F.floor((F.lit(last_day) - F.unix_date(day_of("invoicedate"))) / PERIOD_DAYS)
+    periods = (
+        dated(sales)
+        .groupBy("stockcode", age.alias("age"))
         .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum(F.log("quantity")).alias("log_units"))
     )
-    daily = materialize(daily, "product-days")
-    return daily.withColumn("age", F.floor(F.datediff(daily.agg(F.max("day")).scalar(), "day") / PERIOD_DAYS))
+    return materialize(periods, "periods")
 
 
 def _forecast(periods: DataFrame) -> DataFrame:

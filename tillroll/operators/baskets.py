@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_sale
 from tillroll.functions.measures import ratio
-from tillroll.operators.frames import known, union_all
+from tillroll.operators.frames import join_null_safe, known, union_all
 from tillroll.operators.overlaps import overlapping_products
 from tillroll.sources.scratch import materialize
 
@@ -52,11 +52,12 @@ def frequent_sets(lines: DataFrame, min_baskets: int = 20, min_support: float =
     Sets grow one product at a time, and only frequent sets grow (Apriori). An invoice is asked whether it holds a
     candidate's next product; its subsets are never listed.
     """
-    everything = sold_in(lines, "invoiceno")
-    basket_count = everything.select("group").distinct().count()
+    sales = known(lines.where(is_sale()), "stockcode", "invoiceno")
+    basket_count = sales.select("invoiceno").distinct().count()
     threshold = max(min_baskets, math.ceil(Fraction(str(min_support)) * basket_count))
-    popular = everything.groupBy("stockcode").count().where(F.col("count") >= threshold)
-    baskets = everything.join(materialize(popular, "popular"), "stockcode", "left_semi")
+    # A product with fewer lines than that can't be on enough invoices, so its lines are never shuffled.
+    popular = materialize(sales.groupBy("stockcode").count().where(F.col("count") >= threshold), "popular")
+    baskets = sold_in(join_null_safe(sales, popular, ["stockcode"], "left_semi"), "invoiceno")
     pairs = frequent_pairs(baskets, threshold).select(
         F.array("stockcode_a", "stockcode_b").alias("stockcodes"), F.col("shared").alias("baskets")
     )

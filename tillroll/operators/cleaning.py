@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType
 
 from tillroll.functions.measures import first_known, total
 from tillroll.functions.times import parse_invoice_time
-from tillroll.operators.frames import known, look_up
+from tillroll.operators.frames import join_null_safe, known, look_up
 from tillroll.sources.scratch import materialize
 
 
@@ -65,7 +65,7 @@ def repair_stats(bronze: DataFrame) -> DataFrame:
     """
     wordings = materialize(description_counts(bronze), "wordings")
     before, after = F.col("description"), F.coalesce("productdescription", "description")
-    return wordings.join(_first_of(wordings), "stockcode", "left").agg(
+    return join_null_safe(wordings, _first_of(known(wordings, "stockcode")), ["stockcode"]).agg(
         total("line_count", before.isNull() & after.isNotNull()).alias("recovered"),
         total("line_count", after.isNull()).alias("still_missing"),
         (F.count_distinct(before) - F.count_distinct(after)).alias("corrected"),

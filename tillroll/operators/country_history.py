@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import dated
-from tillroll.operators.frames import known, union_all
+from tillroll.operators.frames import join_null_safe, known, union_all
 from tillroll.operators.ordering import BLOCK, running_max, running_sum, split_into_blocks, with_running
 from tillroll.sources.scratch import materialize
 
@@ -51,14 +51,14 @@ def revised_versions(history: DataFrame, lines: DataFrame, arrived: DataFrame) -
     after them are read again, because a late line may split the version it falls into.
     """
     affected = materialize(line_stays(arrived).groupBy("customerid").agg(F.min("last_time").alias("since")), "affected")
-    settled = history.join(affected, "customerid").where(F.col("last_time") < F.col("since")).select(*STAY_COLUMNS)
+    settled = join_null_safe(history, affected, _KEYS, "inner").where(F.col("last_time") < F.col("since"))
     resume = settled.groupBy("customerid").agg(F.max(F.struct(*_ORDER)).alias("settled_until"))
     reopened = (
         line_stays(lines)
         .join(materialize(affected.join(resume, "customerid", "left"), "resume"), "customerid")
         .where(F.col("settled_until").isNull() | (F.struct(*_ORDER) > F.col("settled_until")))
     )
-    return country_versions(union_all([settled, reopened.select(*STAY_COLUMNS)]))
+    return country_versions(union_all([settled, reopened]).select(*STAY_COLUMNS))
 
 
 def _moved_from(previous_country: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.baskets import sold_in
-from tillroll.operators.frames import known, union_all
+from tillroll.operators.frames import join_null_safe, known, union_all
 from tillroll.sources.scratch import materialize
 
 
@@ -43,12 +43,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(_without_loops(links), "links")
     while not _are_stars(links):
         grandparents = _lowest_parents(links).toDF("parent", "lowest")
-        lifted = links.join(grandparents, "parent", "left").select(
+        lifted = join_null_safe(links, grandparents, ["parent"]).select(
             "child", F.coalesce("lowest", "parent").alias("parent")
         )
         lifted = materialize(lifted, "links")
         lowest = _lowest_parents(lifted)
-        siblings = lifted.join(lowest, "child").select("parent", "lowest")
+        siblings = join_null_safe(lifted, lowest, ["child"]).select("parent", "lowest")
         links = materialize(_without_loops(lowest.union(siblings).toDF("child", "parent")), "links")
     return links
 
@@ -106,8 +106,7 @@ def _first_scores(edges: DataFrame, damping: float) -> DataFrame:
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
-    # Rebalancing makes the join that follows shuffle both sides afresh, so that a hub's partition can be split.
-    return links.groupBy("child").agg(F.min("parent").alias("lowest")).hint("rebalance")
+    return links.groupBy("child").agg(F.min("parent").alias("lowest"))
 
 
 def _without_loops(links: DataFrame) -> DataFrame:

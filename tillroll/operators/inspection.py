@@ -102,11 +102,11 @@ def duplicate_lines(silver: DataFrame) -> DataFrame:
     )
 
 
-def possible_duplicates(silver: DataFrame) -> DataFrame:
-    """A small superset of the lines that have an identical twin, found by shuffling eight bytes per line.
+def possible_duplicates(lines: DataFrame) -> DataFrame:
+    """A small superset of the lines that have a twin in their delivery, found by shuffling eight bytes per line.
 
-    The fingerprint leaves out the two columns that cleaning rewrites, so only the suspects have to be cleaned.
+    The fingerprint leaves out the columns that cleaning rewrites, so this first pass does no cleaning.
     """
-    fingerprint = F.xxhash64(*(name for name in LINE_COLUMNS if name not in ("description", "invoicedate")))
-    shared = silver.groupBy(fingerprint.alias("fingerprint")).count().where(F.col("count") > 1).drop("count")
-    return silver.join(materialize(shared, "fingerprints"), fingerprint == F.col("fingerprint"), "left_semi")
+    fingerprint = F.xxhash64("data_ingestao", "invoiceno", "stockcode", "quantity", "unitprice", "customerid")
+    shared = lines.groupBy(fingerprint.alias("fingerprint")).count().where(F.col("count") > 1).drop("count")
+    return lines.join(materialize(shared, "fingerprints"), fingerprint == F.col("fingerprint"), "left_semi")

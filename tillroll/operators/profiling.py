@@ -78,6 +78,7 @@ def quantity_histogram(lines: DataFrame, bins: int = 50, up_to_percent: int = 95
     kept = counts.where((F.col("value") > 0) & (F.col("value") <= ceiling))
     smallest, largest = kept.agg(F.min("value"), F.max("value")).first()
     if smallest is None:
+        # Nothing is kept, so there are no bins either.
         bins, smallest, largest = 0, 0, 0
     if smallest == largest:
         start, span, position = smallest - 0.5, 1, F.lit(bins // 2)

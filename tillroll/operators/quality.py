@@ -9,6 +9,7 @@ from tillroll.functions.lines import has_bad_price, has_bad_quantity, is_adjustm
 from tillroll.functions.measures import percentage, total
 from tillroll.functions.times import day_of
 from tillroll.operators.cleaning import parse_times
+from tillroll.operators.frames import union_all
 from tillroll.operators.inspection import possible_duplicates
 from tillroll.operators.reports import total_records
 from tillroll.sources.tables import EXPORT_COLUMNS, LINE_COLUMNS
@@ -93,18 +94,17 @@ def quality_score(
 
 def quality_by_delivery(bronze: DataFrame, on_time_days: int = 1) -> DataFrame:
     """Missing values, bad values, duplicates and lateness per ingestion run."""
-    copies = bronze.groupBy("data_ingestao", *EXPORT_COLUMNS).count()
-    counts = {
-        "line_count": total("count"),
-        "missing_customer": total("count", F.col("customerid").isNull()),
-        "missing_description": total("count", F.col("description").isNull()),
-        "not_positive": total("count", has_bad_quantity() | has_bad_price()),
-        "duplicates": total(F.col("count") - 1),
-    }
-    per_time = copies.groupBy("data_ingestao", "invoicedate").agg(*(n.alias(name) for name, n in counts.items()))
+    per_time = bronze.groupBy("data_ingestao", "invoicedate").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(F.col("customerid").isNull()).alias("missing_customer"),
+        F.count_if(F.col("description").isNull()).alias("missing_description"),
+        F.count_if(has_bad_quantity() | has_bad_price()).alias("not_positive"),
+    )
+    copies = possible_duplicates(bronze).groupBy("data_ingestao", *EXPORT_COLUMNS).count()
+    repeats = copies.select("data_ingestao", (F.col("count") - 1).alias("duplicates"))
     lag = F.col("lag")
     return (
-        parse_times(per_time)
+        union_all([parse_times(per_time), repeats])
         .withColumn("lag", F.datediff(day_of("data_ingestao"), day_of("invoicedate")))
         .groupBy("data_ingestao")
         .agg(

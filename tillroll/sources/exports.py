@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.functions.csv_fields import as_identifier, as_integer, as_number, has_fields, null_if_token, split_fields
 from tillroll.functions.measures import total
+from tillroll.operators.ordering import running_sum, with_running
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import EXPORT_COLUMNS
 
@@ -127,7 +128,7 @@ def _decoded() -> Column:
 
 
 def _split_offsets(lines: DataFrame) -> DataFrame:
-    """What to add to a line's ``position`` in each split. The windows see one row per split, not per line."""
+    """What to add to a line's ``position`` in each split. The window sees one row per split, not per line."""
     export = F.regexp_replace("path", "(/file_name=[^/]*)/[^/]*$", "$1")
     last_step = _unescaped(F.substring_index("export", "/", -1))
     file_name = F.when(F.col("export") == F.col("path"), last_step).otherwise(
@@ -139,18 +140,17 @@ def _split_offsets(lines: DataFrame) -> DataFrame:
         .withColumn("export", export)
         .withColumn("file_name", file_name)
     )
-    earlier = Window.orderBy("file_name", "export", F.length("path"), "path", "split_start").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    to_first = 1 - F.col("first_position")
-    offsets = splits.select(
+    order = ["file_name", "export", F.length("path"), "path", "split_start"]
+    placed = with_running(splits, [], order, lines_through=running_sum(F.col("length")))
+    lines_before = F.col("lines_through") - F.col("length")
+    to_line_id = lines_before + 1 - F.col("first_position")
+    return placed.select(
         "path",
         "split_start",
         "file_name",
-        (F.zeroifnull(F.sum("length").over(earlier)) + to_first).alias("to_line_id"),
-        (F.zeroifnull(F.sum("length").over(earlier.partitionBy("export"))) + to_first).alias("to_line_no"),
+        to_line_id.alias("to_line_id"),
+        (to_line_id - F.min(lines_before).over(Window.partitionBy("export"))).alias("to_line_no"),
     )
-    return materialize(offsets, "split-offsets")
 
 
 def _unescaped(text: Column) -> Column:
