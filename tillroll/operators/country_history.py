@@ -19,9 +19,24 @@ _ORDER = ["last_time", "last_line_id"]
 
 def line_stays(lines: DataFrame) -> DataFrame:
     """Each line with a customer, a country and a time, as a stay of its own."""
-    placed = dated(known(lines, "customerid", "country"))
-    one = F.lit(1).cast("bigint")
-    return placed.select("customerid", "country", "invoicedate", "invoicedate", "line_id", one).toDF(*STAY_COLUMNS)
+    return _as_stays(dated(known(lines, "customerid", "country")), F.lit(1).cast("bigint"))
+
+
+def minute_stays(lines: DataFrame) -> DataFrame:
+    """Far fewer stays than ``line_stays`` for the same history: a customer's lines of one minute form one.
+
+    Only in the rare minutes that name several countries does the order of the single lines matter.
+    """
+    placed = known(lines, "customerid", "country").withColumn("written", F.col("invoicedate"))
+    minute = Window.partitionBy("customerid", "invoicedate")
+    cells = placed.groupBy("customerid", "country", "written").agg(
+        F.col("written").alias("invoicedate"), F.max("line_id").alias("line_id"), F.count("*").alias("lines")
+    )
+    is_mixed = F.min("country").over(minute) != F.max("country").over(minute)
+    cells = materialize(dated(cells).withColumn("is_mixed", is_mixed), "minutes")
+    mixed = materialize(cells.where("is_mixed").select("customerid", "written"), "mixed-minutes")
+    single_lines = placed.join(mixed, ["customerid", "written"], "left_semi")
+    return union_all([_as_stays(cells.where(~F.col("is_mixed")), F.col("lines")), line_stays(single_lines)])
 
 
 def country_versions(stays: DataFrame) -> DataFrame:
@@ -61,6 +76,10 @@ def revised_versions(history: DataFrame, lines: DataFrame, arrived: DataFrame) -
     return country_versions(union_all([settled, reopened]).select(*STAY_COLUMNS))
 
 
+def _as_stays(rows: DataFrame, line_count: Column) -> DataFrame:
+    return rows.select("customerid", "country", "invoicedate", "invoicedate", "line_id", line_count).toDF(*STAY_COLUMNS)
+
+
 def _moved_from(previous_country: Column) -> Column:
     return (~F.col("country").eqNullSafe(previous_country)).cast("int")
 

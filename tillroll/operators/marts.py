@@ -78,8 +78,8 @@ def business_metrics(lines: DataFrame) -> DataFrame:
     sale, in_fact = F.col("route") == SALE, F.col("route").isin(*TRANSACTION_TYPES)
     placeholders = 1 + F.least(F.count_if(in_fact & ~sale & F.col("customerid").isNull()), F.lit(1))
     figures = {
-        GROSS_SALES: gross_sales(),
-        "Net Sales": net_sales(),
+        GROSS_SALES: _gross_sales(),
+        "Net Sales": _net_sales(),
         "Total Orders": F.count_distinct(F.when(sale, F.col("invoiceno"))),
         "Distinct Customers": F.count_distinct(F.when(in_fact, F.col("customerid"))) + placeholders,
         "Distinct Products": lines.agg(F.count_distinct("stockcode")).scalar(),
@@ -89,14 +89,30 @@ def business_metrics(lines: DataFrame) -> DataFrame:
     return wide.unpivot([], list(figures), "metrics", "value")
 
 
-def gross_sales() -> Column:
-    """The sales total of rows with ``route`` and ``value``."""
+def fact_subtotals(lines: DataFrame, *by: str) -> DataFrame:
+    """Invoice subtotals of the lines that become facts, by ``route``, customer and ``by``."""
+    return invoice_subtotals(lines.where(route().isin(*TRANSACTION_TYPES)), route().alias("route"), "customerid", *by)
+
+
+def sales_figures() -> list[Column]:
+    """Exact gross and net sales, orders, known buyers and units, for any grouping of ``fact_subtotals``."""
+    sale = F.col("route") == SALE
+    return [
+        _gross_sales().alias("gross_sales"),
+        _net_sales().alias("net_sales"),
+        F.count_distinct(F.when(sale, F.col("invoiceno"))).alias("order_count"),
+        F.count_distinct(F.when(sale, F.col("customerid"))).alias("customer_count"),
+        total("units", sale).alias("units"),
+    ]
+
+
+def _gross_sales() -> Column:
     return total("value", F.col("route") == SALE)
 
 
-def net_sales() -> Column:
+def _net_sales() -> Column:
     """Gross sales plus the signed cancellations, minus the fees."""
-    return gross_sales() + total("value", F.col("route") == CANCELLATION) - total("value", F.col("route") == FEE)
+    return _gross_sales() + total("value", F.col("route") == CANCELLATION) - total("value", F.col("route") == FEE)
 
 
 def _purchases(lines: DataFrame) -> DataFrame:

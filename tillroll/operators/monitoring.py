@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import holds
 from tillroll.functions.measures import is_finite, percentage, ratio
-from tillroll.functions.times import days
+from tillroll.functions.times import days, whole_minutes
 from tillroll.operators.frames import known, union_all
-from tillroll.operators.ordering import running_sum, with_running
-from tillroll.sources.run_log import SUCCESS
+from tillroll.operators.ordering import Running, running_sum, with_running
+from tillroll.sources.run_log import FAILURE, SUCCESS
 
 
 def is_success() -> Column:
@@ -85,3 +85,22 @@ def slow_stages(log: DataFrame, baseline_days: int = 30, factor: float = 3) -> D
         mean.alias("baseline_seconds"),
         holds(seconds > factor * mean).alias("is_slow"),
     )
+
+
+def outages(log: DataFrame) -> DataFrame:
+    """Each stretch from a layer's first failure to its next later success, which is null while it lasts."""
+    time, failures = F.col("data_execucao"), F.col("failures")
+    moments = (
+        known(log, "camada")
+        .groupBy("camada", time)
+        .agg(F.count_if(F.col("status") == FAILURE).alias("failures"), F.bool_or(is_success()).alias("succeeded"))
+    )
+    next_success = Running(F.when(F.col("succeeded"), time), F.min, F.least, inclusive=False, backwards=True)
+    return (
+        with_running(moments, ["camada"], [time], recovered_at=next_success)
+        .where(failures > 0)
+        .groupBy("camada", "recovered_at")
+        .agg(F.min(time).alias("failed_at"), F.sum(failures).alias("failures"))
+        .select("camada", "failed_at", "recovered_at", "failures")
+        .withColumn("minutes_down", whole_minutes(F.col("failed_at"), F.col("recovered_at")))
+    )

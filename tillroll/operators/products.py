@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import is_sale, line_value
+from tillroll.functions.lines import NOT_POSITIVE, is_sale, line_value, route
 from tillroll.functions.measures import ratio
 from tillroll.functions.times import month_of
 from tillroll.operators.cleaning import dated, first_descriptions
-from tillroll.operators.frames import join_null_safe, known
+from tillroll.operators.frames import join_null_safe, known, union_all
 from tillroll.operators.ordering import row_number, running_sum, with_running
 from tillroll.sources.scratch import materialize
 
@@ -94,3 +94,23 @@ def price_history(lines: DataFrame) -> DataFrame:
         "unitprice",
         (F.col("months_left") - F.lead("months_left", default=0).over(by_month)).alias("selling_months"),
     )
+
+
+def stock_write_offs(lines: DataFrame) -> DataFrame:
+    """Goods booked out of stock without a cancellation, per product and month. These lines reach no fact table.
+
+    They mostly carry no price, so they are valued at the product's usual price at the time, if it had one by then.
+    """
+    booked_out = known(lines, "stockcode").where((F.col("quantity") < 0) & (route() == NOT_POSITIVE))
+    losses = (
+        dated(booked_out)
+        .groupBy("stockcode", month_of("invoicedate").alias("month_start"))
+        .agg(F.count("*").alias("line_count"), (-F.sum("quantity")).alias("units"))
+    )
+    losses = materialize(losses, "write-offs")
+    prices = price_history(join_null_safe(lines, losses, ["stockcode"], "left_semi"))
+    timeline = union_all([prices.select("stockcode", F.col("valid_from").alias("month_start"), "unitprice"), losses])
+    so_far = Window.partitionBy("stockcode").orderBy("month_start", F.asc_nulls_first("units"))
+    priced = timeline.withColumn("usual_price", F.last("unitprice", ignorenulls=True).over(so_far))
+    value = (F.col("units") * F.col("usual_price")).cast("double")
+    return known(priced, "units").select(*losses.columns, "usual_price", value.alias("lost_value"))

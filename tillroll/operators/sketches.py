@@ -80,15 +80,18 @@ def best_sellers(lines: DataFrame, one_in: int = 500, stages: int = 2) -> DataFr
     def counter(stage: int) -> Column:
         return stage * width + F.pmod(F.xxhash64(F.lit(stage), "stockcode"), F.lit(width))
 
-    counters = (
+    # No stage can have more than one_in heavy counters, so these rows hold them all, after the grand total.
+    fullest = (
         sales.select(F.explode(F.array(*map(counter, range(stages)))).alias("counter"), "quantity")
-        .groupBy("counter")
+        .rollup("counter")
         .agg(F.sum("quantity").alias("units"))
-        .collect()  # At most stages * width rows, whatever the size of the catalogue.
+        .orderBy(F.desc("units"))
+        .take(1 + stages * one_in)
     )
-    total_units = sum(row.units for row in counters) // stages
+    units = dict(fullest)
+    total_units = units.pop(None, 0) // stages
     threshold = -(-total_units // one_in)
-    heavy = [row.counter for row in counters if row.units >= threshold]
+    heavy = [number for number, counted in units.items() if counted >= threshold]
     for stage in range(stages):
         sales = sales.where(counter(stage).isin(heavy))
     return (

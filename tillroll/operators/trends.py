@@ -3,35 +3,60 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import SALE, TRANSACTION_TYPES, holds, is_sale, route
+from tillroll.functions.lines import holds, is_sale, line_value
 from tillroll.functions.measures import ratio, total
 from tillroll.functions.times import WEEKDAYS, day_of, month_of, weekday_name
 from tillroll.operators.cleaning import dated
-from tillroll.operators.frames import as_doubles, listed, union_all
+from tillroll.operators.frames import as_doubles, known, listed, union_all
 from tillroll.operators.invoices import invoice_subtotals
-from tillroll.operators.marts import gross_sales, net_sales
+from tillroll.operators.marts import fact_subtotals, sales_figures
 
 
 def monthly_metrics(lines: DataFrame) -> DataFrame:
     """The headline figures per month. ``growth_ratio`` compares gross sales with the calendar month before."""
-    facts = lines.where(route().isin(*TRANSACTION_TYPES))
-    sale = F.col("route") == SALE
-    months = (
-        dated(invoice_subtotals(facts, route().alias("route"), "customerid"))
-        .groupBy(month_of("invoicedate").alias("month_start"))
-        .agg(
-            gross_sales().alias("gross_sales"),
-            net_sales().alias("net_sales"),
-            F.count_distinct(F.when(sale, F.col("invoiceno"))).alias("order_count"),
-            F.count_distinct(F.when(sale, F.col("customerid"))).alias("customer_count"),
-            total("units", sale).alias("units"),
-        )
-    )
+    months = dated(fact_subtotals(lines)).groupBy(month_of("invoicedate").alias("month_start")).agg(*sales_figures())
     month_before = Window.orderBy(F.year("month_start") * 12 + F.month("month_start")).rangeBetween(-1, -1)
     growth = ratio(F.col("gross_sales"), F.first("gross_sales").over(month_before))
     return as_doubles(months.withColumn("growth_ratio", growth), "gross_sales", "net_sales")
 
 
+def revenue_bridge(lines: DataFrame) -> DataFrame:
+    """Why each month's product revenue differs from the month before's. The four effects add up to the change.
+
+    Products that sold in both months give a volume effect, at the earlier month's mean price, and a price effect,
+    which is the rest. Those that sold in only one of the two count as gained or lost.
+    """
+    sold = (
+        dated(known(lines.where(is_sale()), "stockcode"))
+        .groupBy("stockcode", month_of("invoicedate").alias("month"))
+        .agg(F.sum("quantity").alias("units"), F.sum(line_value()).alias("value"))
+    )
+    is_now = F.col("months_later") == 0
+    compared = (
+        sold.withColumn("months_later", F.explode(F.lit([0, 1])))
+        .groupBy("stockcode", F.add_months("month", "months_later").alias("month_start"))
+        .agg(
+            total("units", is_now).alias("units_now"),
+            total("value", is_now).alias("now"),
+            total("units", ~is_now).alias("units_before"),
+            total("value", ~is_now).alias("before"),
+        )
+    )
+    now, before = F.col("now"), F.col("before")
+    in_both = (now > 0) & (before > 0)
+    units_now, units_before = F.col("units_now"), F.col("units_before")
+    price_now, price_before = ratio(now, units_now), ratio(before, units_before)
+    bridge = compared.groupBy("month_start").agg(
+        F.sum(before).alias("previous_revenue"),
+        total((units_now - units_before) * price_before, in_both).alias("volume_effect"),
+        total((price_now - price_before) * units_now, in_both).alias("price_effect"),
+        total(now, before == 0).alias("gained_products"),
+        total(-before, now == 0).alias("lost_products"),
+        F.sum(now).alias("revenue"),
+    )
+    return as_doubles(bridge.where(F.col("revenue") > 0), *bridge.columns[1:])
+
+
 def daily_revenue_trend(lines: DataFrame) -> DataFrame:
     """Sales revenue for every day from the first sale to the last, with moving means.
 

@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import SALE, TRANSACTION_TYPES, is_sale, route
+from tillroll.functions.lines import is_sale
 from tillroll.functions.measures import ratio, total
 from tillroll.operators.cleaning import first_descriptions
 from tillroll.operators.customers import BULK_UNITS
-from tillroll.operators.frames import union_all
+from tillroll.operators.frames import as_doubles, union_all
 from tillroll.operators.invoices import invoice_subtotals
-from tillroll.operators.marts import business_metrics, gross_sales, net_sales
+from tillroll.operators.marts import business_metrics, fact_subtotals, sales_figures
 from tillroll.operators.products import product_sales
 from tillroll.parallel import concurrently
 from tillroll.sources.lake import Lake
@@ -45,19 +45,8 @@ def all_figures(extracts: dict[str, DataFrame]) -> DataFrame:
 
 def sales_by_country(lines: DataFrame) -> DataFrame:
     """Gross and net sales, orders, known buyers and units per country."""
-    sale = F.col("route") == SALE
-    facts = lines.where(route().isin(*TRANSACTION_TYPES))
-    return (
-        invoice_subtotals(facts, route().alias("route"), "country", "customerid")
-        .groupBy("country")
-        .agg(
-            gross_sales().cast("double").alias("gross_sales"),
-            net_sales().cast("double").alias("net_sales"),
-            F.count_distinct(F.when(sale, F.col("invoiceno"))).alias("orders"),
-            F.count_distinct(F.when(sale, F.col("customerid"))).alias("customers"),
-            total("units", sale).alias("units"),
-        )
-    )
+    countries = fact_subtotals(lines, "country").groupBy("country").agg(*sales_figures())
+    return as_doubles(countries, "gross_sales", "net_sales")
 
 
 def best_sellers(lines: DataFrame, count: int = 20) -> DataFrame:

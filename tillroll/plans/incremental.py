@@ -107,7 +107,7 @@ def customer_history(spark: SparkSession, root: str) -> KeyedTable:
 
 def store_country_history(history: KeyedTable, lines: DataFrame) -> None:
     """Start the history from ``lines``."""
-    history.upsert(country_history.country_versions(country_history.line_stays(lines)))
+    history.upsert(country_history.country_versions(country_history.minute_stays(lines)))
 
 
 def revise_country_history(history: KeyedTable, lines: DataFrame, is_recent: Column) -> None:

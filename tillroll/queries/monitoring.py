@@ -15,3 +15,8 @@ def run_log_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_log_slow_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each successful stage run against its layer's mean duration over the 30 days before."""
     return monitoring.slow_stages(read_table(spark, data_dir, "run_log"))
+
+
+def run_log_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run of failures of a layer, and how long it took to succeed again."""
+    return monitoring.outages(read_table(spark, data_dir, "run_log"))

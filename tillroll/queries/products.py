@@ -27,6 +27,11 @@ def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.return_rates(read_lines(spark, data_dir))
 
 
+def stock_write_offs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units written off per product and month, valued at the usual price of the time."""
+    return products.stock_write_offs(read_lines(spark, data_dir))
+
+
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products with at least 0.2% of all units sold, found with a fixed number of counters."""
     return sketches.best_sellers(read_lines(spark, data_dir))

@@ -33,6 +33,11 @@ def monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_metrics(read_lines(spark, data_dir))
 
 
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into volume, price, and products gained and lost."""
+    return trends.revenue_bridge(read_lines(spark, data_dir))
+
+
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue for every calendar day, with moving means and peak days."""
     return trends.daily_revenue_trend(read_lines(spark, data_dir))

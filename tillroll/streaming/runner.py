@@ -14,8 +14,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.sources.tables import SCHEMAS, read_if_present
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State in RocksDB, of which a batch uploads only its changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, max_batch_bytes: int = 16 << 30) -> DataFrame:
@@ -39,18 +44,18 @@ def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None], ch
 def for_each_change(totals: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
     """Hand over the rows of a streaming aggregation that each batch changes.
 
-    No row is ever too late, so there is no watermark and state is never dropped. It is therefore kept in RocksDB,
-    on disk, unless the session names a state store of its own.
+    No row is ever too late, so there is no watermark and state is never dropped. It is therefore kept on disk,
+    unless the session says otherwise. A query copies the settings as it starts, so the session's are put back.
     """
-    spark = totals.sparkSession
-    writer = totals.writeStream.outputMode("update").foreachBatch(handle)
-    if spark.conf.get(_STATE_STORE, None):
-        return start(writer, checkpoint)
-    spark.conf.set(_STATE_STORE, _ON_DISK)
+    conf = totals.sparkSession.conf
+    unset = [key for key in _STATE_ON_DISK if conf.get(key, None) is None]
+    for key in unset:
+        conf.set(key, _STATE_ON_DISK[key])
     try:
-        return start(writer, checkpoint)
+        return start(totals.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            conf.unset(key)
 
 
 @dataclass(frozen=True)
