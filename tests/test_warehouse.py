@@ -84,6 +84,17 @@ def test_a_catalog_that_never_saw_the_tables_finds_them(spark, warehouse):
     assert reopened.table("fact_all").dtypes == warehouse.table("fact_all").dtypes
 
 
+def test_a_database_of_the_same_name_elsewhere_is_not_taken_over(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="already exists"):
+        CatalogWarehouse(spark, warehouse.database, str(tmp_path / "elsewhere"))
+
+
+def test_a_warehouse_may_lie_in_an_oddly_named_folder(spark, tmp_path):
+    warehouse = CatalogWarehouse(spark, "oddly_placed", f"file://{tmp_path}/the shop's data/")
+    warehouse.create("metrics", TABLES["metrics"])
+    assert rows_of(load.verify_load(warehouse)) == [("metrics", 0, None)]
+
+
 @pytest.fixture
 def jdbc_writes(monkeypatch):
     """Records what would be sent to a database; no test starts one."""

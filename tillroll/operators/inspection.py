@@ -35,6 +35,7 @@ def inconsistent_lines(silver: DataFrame) -> DataFrame:
 
 
 def extreme_quantities(silver: DataFrame, above: int = 5000) -> DataFrame:
+    """The lines with more units than ``above``. Large returns are not listed."""
     return silver.where(F.col("quantity") > above).select(*LISTED_COLUMNS)
 
 

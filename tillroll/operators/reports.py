@@ -12,6 +12,7 @@ from tillroll.operators.invoices import invoice_subtotals
 
 
 def total_records(rows: DataFrame) -> DataFrame:
+    """One row with the number of rows."""
     return rows.agg(F.count("*").alias("total_registros"))
 
 

@@ -19,6 +19,7 @@ ITEM = ["invoiceno", "stockcode"]
 
 
 def product_dimension(spark: SparkSession, root: str) -> KeyedTable:
+    """The stored product dimension, one row per stock code."""
     return KeyedTable(spark, root, "stockcode string, productdescription string", ["stockcode"], by_hash("stockcode"))
 
 
@@ -75,6 +76,7 @@ def current_lines(table: KeyedTable) -> DataFrame:
 
 
 def daily_report(spark: SparkSession, root: str) -> KeyedTable:
+    """The stored daily sales. ``receita_anterior`` and ``status`` tell what a day's last restatement changed."""
     schema = "data date, total_vendas bigint, receita_total double, receita_anterior double, status string"
     return KeyedTable(spark, root, schema, ["data"], by_month("data"))
 

@@ -104,15 +104,9 @@ def verify_load(warehouse: Warehouse) -> DataFrame:
     """Each table of the warehouse with its row count and, for facts, the total over all transaction types."""
     checks = []
     for name in warehouse.table_names():
-        rows = warehouse.table(name)
-        control = F.sum("total_value") if "total_value" in rows.columns else F.lit(None)
-        checks.append(
-            rows.agg(
-                F.lit(name).alias("table_name"),
-                F.count("*").alias("row_count"),
-                control.cast("double").alias("total_vendas"),
-            )
-        )
+        control = "sum(total_value)" if "total_value" in warehouse.table(name).columns else "NULL"
+        totals = warehouse.sql(f"SELECT count(*) AS row_count, {control} AS total_vendas FROM {name}")
+        checks.append(totals.select(F.lit(name).alias("table_name"), "row_count", F.col("total_vendas").cast("double")))
     return union_all(checks)
 
 

@@ -14,4 +14,5 @@ def new_lake(spark: SparkSession) -> Lake:
 
 
 def new_warehouse(spark: SparkSession) -> CatalogWarehouse:
+    """A warehouse with a database name of its own, so that queries in one session never meet."""
     return CatalogWarehouse(spark, f"tillroll_{uuid.uuid4().hex[:12]}", scratch_path(spark, "warehouse"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,9 @@ class CatalogWarehouse:
     def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark, self.database, self.location = spark, database, files.absolute(spark, location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_text(self.location)}")
+        registered = dict(spark.sql(f"DESCRIBE DATABASE {_identifier(database)}").collect())["Location"]
+        if unquote(registered) != self.location:
+            raise ValueError(f"The database {database} already exists at {registered}; choose another name")
         for name in files.subfolders(spark, self.location):
             if not spark.catalog.tableExists(self._qualified(name)):
                 spark.catalog.createTable(self._qualified(name), self._path(name), "parquet")
@@ -83,6 +87,8 @@ class JdbcWarehouse:
     """A database such as PostgreSQL, whose connector must be on Spark's class path.
 
     ``options`` are Spark's JDBC options, credentials included. At most ``connections`` tasks write at a time.
+    Each commits on its own, so a task that is retried just after committing inserts its rows twice; compare the
+    counts of ``verify_load`` with gold.
     """
 
     LISTING = "SELECT table_name FROM information_schema.tables WHERE table_schema = CURRENT_SCHEMA"

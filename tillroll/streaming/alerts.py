@@ -15,6 +15,7 @@ _MOVEMENTS = (
 
 
 def alert_table(spark: SparkSession, root: str) -> BatchedTable:
+    """The stored alerts, one row per pair of a sale and a cancellation."""
     schema = (
         "sale_line_id bigint, cancel_line_id bigint, customerid bigint, stockcode string, sale_quantity bigint, "
         "cancel_quantity bigint, minutes_between bigint"

@@ -9,6 +9,7 @@ from tillroll.streaming.runner import BatchedTable, for_each_batch
 
 
 def streamed_facts(spark: SparkSession, root: str) -> BatchedTable:
+    """The stored facts. They keep their line id, so that each can be traced to its line."""
     schema = (
         "line_id bigint, invoiceno string, stockcode string, customerid string, countryid bigint, "
         "total_value double, transactiontype string"

@@ -15,11 +15,13 @@ IDS_PER_BATCH = 1 << 42
 
 
 def streamed_bronze(lake: Lake) -> BatchedTable:
+    """The lake's bronze table, as the stream appends to it."""
     schema = f"{SCHEMAS['invoice_lines']}, file_name string, line_no bigint"
     return BatchedTable(lake.spark, lake.path(BRONZE_LINES), schema)
 
 
 def streamed_quarantine(lake: Lake) -> BatchedTable:
+    """The lake's rejected lines, as the stream appends to them."""
     schema = "file_name string, line_no bigint, reason string, text string"
     return BatchedTable(lake.spark, lake.path(REJECTED_LINES), schema)
 

@@ -38,6 +38,7 @@ def start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
 
 
 def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """Hand over the rows of each batch, with its id."""
     return start(rows.writeStream.foreachBatch(handle), checkpoint)
 
 
