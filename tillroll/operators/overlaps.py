@@ -5,6 +5,9 @@ filtering (Chaudhuri, Ganti and Kaushik, 2006) avoids that without losing a pair
 groups, but fewer than it must share with a partner. Every qualifying pair then still meets in some smaller group.
 Pairs that can't reach their target even with all held-back groups are discarded, and for the rest the held-back
 groups are looked up one by one. A wholesaler who buys the whole catalogue thus produces no pairs at all.
+
+Products that merely happen to meet are dropped on the spot, before any shuffle: each carries a bitmap of its hashed
+groups, and two bitmaps put an upper bound on the groups shared (Sandes, Teodoro and Melo, 2020).
 """
 
 from collections.abc import Callable
@@ -18,6 +21,8 @@ from tillroll.sources.scratch import materialize
 
 # A group with more products than this is paired in slices, which spread over tasks.
 SLICE_SIZE = 128
+# The columns of a product's bitmap, 64 bits each.
+BITMAP = tuple(f"bits_{word}" for word in range(8))
 
 
 def overlapping_products(
@@ -69,24 +74,29 @@ def _group_sizes(memberships: DataFrame) -> DataFrame:
 
 
 def _products(sized: DataFrame, min_groups: int, may_hold_back: Callable[[Column], Column]) -> DataFrame:
-    """A number for each product, the ``last_class`` of groups it pairs in, and how many groups it has ``held`` back.
+    """Per product: a number, its bitmap, the ``last_class`` of groups it pairs in, and how many it has ``held`` back.
 
     Whole size classes are held back, so the windows see a few rows per product however popular it is.
     """
     product = Window.partitionBy("stockcode")
     groups = F.sum("count").over(product)
     is_held = F.sum("count").over(product.orderBy(F.desc("size_class"))) <= may_hold_back(groups)
+    word = F.pmod(F.hash("group_id"), F.lit(len(BITMAP)))
+    bit = F.expr("shiftleft(1L, int(xxhash64(group_id) & 63))")
+    bitmap = (F.bit_or(F.when(word == number, bit).otherwise(0)).alias(name) for number, name in enumerate(BITMAP))
     products = (
         sized.groupBy("stockcode", "size_class")
-        .count()
+        .agg(F.count("*").alias("count"), *bitmap)
         .withColumn("is_held", is_held)
         .groupBy("stockcode")
         .agg(
             F.sum("count").alias("groups"),
             total("count", F.col("is_held")).alias("held"),
             F.max(F.when(~F.col("is_held"), F.col("size_class"))).alias("last_class"),
+            *(F.bit_or(name).alias(name) for name in BITMAP),
         )
         .where(F.col("groups") >= min_groups)
+        .withColumn("collisions", F.col("groups") - sum(map(F.bit_count, BITMAP)))
         .withColumn("product", F.monotonically_increasing_id())
     )
     return materialize(products, "products")
@@ -106,11 +116,13 @@ def _candidates(open_members: DataFrame, must_share: Callable[[Column, Column],
         (F.col("a.last_class") == F.col("b.last_class")) & (F.col("a.product") < F.col("b.product"))
     )
     target = must_share(F.col("a.groups"), F.col("b.groups"))
+    common_bits = sum(F.bit_count(F.col(f"a.{name}").bitwiseAND(F.col(f"b.{name}"))) for name in BITMAP)
+    at_most = common_bits + F.least("a.collisions", "b.collisions")
     return (
         one_slice.repartition(tasks, *keys)
         .alias("a")
         .join(all_slices.repartition(tasks, *keys).alias("b").hint("merge"), keys)
-        .where(comes_first & (target <= F.least("a.groups", "b.groups")))
+        .where(comes_first & (target <= at_most))
         .groupBy(
             F.col("a.product").alias("a"), F.col("b.product").alias("b"), (target - F.col("a.held")).alias("needed")
         )
