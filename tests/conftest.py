@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests import samples
-from tests.settings import LIKE_A_CLUSTER, changed_settings
-from tillroll.session import build_session
+from tests.settings import LIKE_A_CLUSTER
+from tillroll.session import build_session, changed_settings
 from tillroll.sources.lake import Lake
 from tillroll.sources.warehouse import CatalogWarehouse
 

@@ -1,24 +1,7 @@
-"""Temporary changes to the session's settings."""
-
-from contextlib import contextmanager
+"""Session settings that several tests share."""
 
 # Makes small data take the paths of large data: several partitions after each shuffle, and shuffle joins.
 LIKE_A_CLUSTER = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
-
-
-@contextmanager
-def changed_settings(spark, settings: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -6,8 +6,9 @@ from importlib.resources import files
 import pytest
 
 from tests.comparison import assert_matches_sql, plan_of
-from tests.settings import LIKE_A_CLUSTER, changed_settings
+from tests.settings import LIKE_A_CLUSTER
 from tillroll.queries import all_queries, check_sql
+from tillroll.session import changed_settings
 
 QUERIES = all_queries()
 STATED = {path.name.removesuffix(".sql") for path in (files("tillroll.queries") / "sql").iterdir()} - {"shared_terms"}

@@ -12,6 +12,7 @@ from tillroll.queries import check_sql
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.tables import read_table, table_path
 from tillroll.streaming import aggregates, alerts, facts, ingest
+from tillroll.streaming.backfill import backfill
 from tillroll.streaming.runner import BatchedTable, read_arrivals
 
 
@@ -80,6 +81,20 @@ def test_facts(spark, stream, awkward_shop, tmp_path):
     assert_matches_sql(table.read(), check_sql("stream_fact_routing"), awkward_shop)
 
 
+def test_a_backfill_opens_one_state_store_per_core_and_leaves_the_settings(spark, configure, awkward_shop, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    table, settings, queries = aggregates.health_table(spark, str(tmp_path)), spark.conf.getAll, []
+
+    def job(log, checkpoint):
+        queries.append(aggregates.maintain_health(table, log, checkpoint))
+        return queries[-1]
+
+    backfill(read_table(spark, awkward_shop, "run_log"), "run_log", "data_execucao", job, instalments=2)
+    stores = [query.lastProgress.stateOperators[0].numShufflePartitions for query in queries]
+    assert stores == [spark.sparkContext.defaultParallelism] * 2
+    assert spark.conf.getAll == settings
+
+
 def test_each_export_is_ingested_once(lake, tmp_path):
     start = partial(ingest.ingest_new_exports, lake, str(tmp_path / "inbox"), str(tmp_path / "checkpoint"))
     write_export(tmp_path / "inbox" / "b.csv", WORKED_EXAMPLE[:2])

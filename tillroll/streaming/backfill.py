@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.session import changed_settings
 from tillroll.sources import files
 from tillroll.sources.exports import restore_exports
 from tillroll.sources.scratch import scratch_path
@@ -45,7 +46,15 @@ def _deliver(spark: SparkSession, staged: str, instalments: int, job: Callable[[
         for name in arriving:
             files.move_into(spark, f"{staged}/{name}", inbox)
         if arriving:
-            job(inbox, checkpoint).awaitTermination()
+            with changed_settings(spark, _state_per_core(spark)):
+                query = job(inbox, checkpoint)
+            query.awaitTermination()
+
+
+def _state_per_core(spark: SparkSession) -> dict[str, str]:
+    """A stream opens a state store per shuffle partition and never merges them, so more than one per core is waste."""
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    return {setting: str(cores)} if cores < int(spark.conf.get(setting)) else {}
 
 
 def _equal_spans(rows: DataFrame, time: str, count: int) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillroll.session import changed_settings
 from tillroll.sources.tables import SCHEMAS, read_if_present
 
 # State in RocksDB, of which a batch uploads only its changes.
@@ -48,15 +49,10 @@ def for_each_change(totals: DataFrame, handle: Callable[[DataFrame, int], None],
     No row is ever too late, so there is no watermark and state is never dropped. It is therefore kept on disk,
     unless the session says otherwise. A query copies the settings as it starts, so the session's are put back.
     """
-    conf = totals.sparkSession.conf
-    unset = [key for key in _STATE_ON_DISK if conf.get(key, None) is None]
-    for key in unset:
-        conf.set(key, _STATE_ON_DISK[key])
-    try:
+    spark = totals.sparkSession
+    defaults = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    with changed_settings(spark, defaults):
         return start(totals.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
-    finally:
-        for key in unset:
-            conf.unset(key)
 
 
 @dataclass(frozen=True)
