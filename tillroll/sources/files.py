@@ -36,10 +36,15 @@ def move_into(spark: SparkSession, path: str, folder: str) -> None:
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Store a short note about the state of a folder."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store one small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
