@@ -1,34 +1,25 @@
 """Holding a Spark result against what a DuckDB statement returns."""
 
-import io
 import math
-import threading
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillroll.sources.tables import SCHEMAS, table_path
-
 # Columns that depend on when or how a job ran, and that no statement can predict.
 UNPREDICTABLE = {"data_ingestao", "created_at", "fact_id", "data_execucao", "tempo_segundos"}
 
-_PRINTING = threading.Lock()
-
 
 def plan_of(result: DataFrame) -> str:
-    with _PRINTING, redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` prints, but safe to call from many threads."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
