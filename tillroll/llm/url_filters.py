@@ -39,9 +39,10 @@ def judge_urls(
     rules = materialize(_parsed_rules(rules), "url-rules")
     # Only expressions shaped like some rule are formed. The longest rule bounds both sets.
     depths, lengths = rules.agg(F.collect_set("depth"), F.collect_set("length")).first()
-    listed = rules.groupBy(_short(_digest(F.col("rule")), prefix_bytes).alias("prefix")).agg(
-        F.collect_list(F.struct(_digest(F.col("rule")).alias("digest"), "rule", "verdict")).alias("listed")
-    )
+    digest = _digest(F.col("rule"))
+    # Entries compare by precedence.
+    entry = F.struct(F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict", digest.alias("digest"))
+    listed = rules.groupBy(_short(digest, prefix_bytes).alias("prefix")).agg(F.collect_list(entry).alias("listed"))
 
     url = F.coalesce(F.col(url_column), F.lit(""))
     probes = (
@@ -54,13 +55,11 @@ def judge_urls(
         .withColumn("digest", _digest(F.col("expression")))
         .withColumn("prefix", _short(F.col("digest"), prefix_bytes))
     )
-    confirmed = F.get(F.filter("listed", lambda entry: entry["digest"] == F.col("digest")), 0)
-    precedence = F.struct(F.length("match.rule"), F.col("match.verdict") == BLOCK, "match.rule", "match.verdict")
+    confirmed = F.filter("listed", lambda candidate: candidate["digest"] == F.col("digest"))
     return (
         probes.join(materialize(listed, "url-prefixes"), "prefix", "left")
-        .withColumn("match", confirmed)
         .groupBy("id", "host", "path")
-        .agg(F.max(precedence).alias("winner"))
+        .agg(F.max(F.array_max(confirmed)).alias("winner"))
         .select(
             F.col("id").alias(id_column),
             "host",
