@@ -157,7 +157,8 @@ class LeakFinder:
             starts = np.cumsum([0, *(len(text) + self._gap for text in batch)])
             for item, edits, place in self._matches((SEPARATOR * self._gap).join(batch)):
                 row = np.searchsorted(starts, place, side="right") - 1
-                match = (edits, int(place - starts[row]) + 1)
+                # A passage that is cut off by the end of the text ends with it.
+                match = (edits, min(int(place - starts[row]) + 1, len(batch[row])))
                 best[first + row][item] = min(match, best[first + row].get(item, match))
         leaks = [[(self._items[item][0], *match) for item, match in found.items()] for found in best]
         return pa.array(leaks, LEAKS_IN_ARROW)
@@ -180,7 +181,7 @@ class LeakFinder:
                 edits = by_diagonal.min(axis=0)
                 ends = diagonals - slack + by_diagonal.argmin(axis=0) + passages.lengths[numbers] - 1
                 fits = edits <= passages.budgets[numbers]
-                last_places = places[ends[fits] - self._gap]
+                last_places = places.take(ends[fits] - self._gap, mode="clip")
                 yield from zip(passages.items[numbers[fits]].tolist(), edits[fits].tolist(), last_places.tolist())
 
 
