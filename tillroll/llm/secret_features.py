@@ -13,7 +13,7 @@ PRIVATE_KEY = rf"-----BEGIN {_KEY_ARMOUR}(?:[A-Za-z0-9+/=\s\\]*+-----END {_KEY_A
 URL_PASSWORD = r"(?<=:)(?<=://[\w.%+-]{1,64}:)[^\s/@]{3,256}+(?=@)"
 ASSIGNED_VALUE = r"""(?<=[=:] ?["']?)(?![/=])[^\s"'`,;]{5,}[^\s"'`,;.)]"""
 LONG_TOKEN = r"[\w+/-]{20,}+(?:\.[\w-]{10,}+){0,2}(?:={1,2}(?![\w\"']))?"
-# Deliberately generous: the classifier removes what these find too much. A long name before "=" isn't the value.
+# Deliberately generous: the classifier removes what these find too much.
 CANDIDATE = rf"(?<![A-Za-z0-9])(?:{PRIVATE_KEY}|{URL_PASSWORD}|{ASSIGNED_VALUE}|{LONG_TOKEN})"
 
 # How the tokens of well-known services start, as their own documentation states, and how JSON web tokens do.

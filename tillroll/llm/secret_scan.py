@@ -58,12 +58,13 @@ def scan(
 ) -> DataFrame:
     """One row per candidate in each whole ``text``, with its ``score`` and whether it ``is_secret``.
 
-    It also has the ``doc_id``, the character offsets ``start`` (from 0) and ``end`` (exclusive), the ``value``, the text
-    ``before`` and ``after`` it as far as the next candidate, and the ``path``. Null and empty texts have no candidates,
+    It also has the ``doc_id``, the character offsets ``start`` (from 0) and ``end`` (exclusive), the ``value``, some text
+    ``before`` and ``after`` it, and the ``path``. Null and empty texts have no candidates,
     a null path is an empty one, and repeated rows are each reported.
     """
     # The text's hash tells rows with the same id apart, and a place counts once however often a row is repeated.
     rows = documents.select("doc_id", *_text_and_path(path_column)).withColumn("version", F.xxhash64("text"))
+    # Given a bare column, explode would add a filter on it, and Spark would copy the whole search into that.
     found = _with_candidates(rows, forest).select(
         "doc_id", "version", "path", F.posexplode(F.concat("candidates")).alias("place", "found")
     )
@@ -113,9 +114,11 @@ def _with_candidates(rows: DataFrame, forest: SecretForest) -> DataFrame:
     """Add the scored ``candidates`` in ``text``, null if there are none, and the ``gaps`` before, between and after."""
 
     def in_context(value: Column, place: Column) -> Column:
+        # A long name is a candidate itself, and also the best evidence about the value after it.
+        before = F.concat_ws("", F.get("values", place - 1), F.get("gaps", place))
         return F.struct(
             value.alias("value"),
-            F.right(F.get("gaps", place), F.lit(CONTEXT_CHARS)).alias("before"),
+            F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
             F.left(F.get("gaps", place + 1), F.lit(CONTEXT_CHARS)).alias("after"),
             F.col("path"),
             F.length(F.get("gaps", place)).alias("skipped"),
@@ -127,7 +130,8 @@ def _with_candidates(rows: DataFrame, forest: SecretForest) -> DataFrame:
     scores = F.expr(f"transform(measures, measured -> {forest.score_sql})")
     return (
         rows.withColumn("gaps", F.split("text", CANDIDATE))
-        .withColumn("findings", F.transform(values, in_context))
+        .withColumn("values", values)
+        .withColumn("findings", F.transform("values", in_context))
         .withColumn("measures", measures)
         .withColumn("candidates", F.zip_with("findings", scores, lambda found, score: found.withField("score", score)))
     )
