@@ -21,10 +21,12 @@ from tillroll.operators.frames import known, union_all
 from tillroll.sources.scratch import materialize
 
 THRESHOLD = 0.5
-# Words hash into the first block of slots and word pairs into the second. The intercept follows them.
+# Words and stems hash into the first block of slots and word pairs into the second. The intercept follows them.
 SLOT_BITS = 21
 FIRST_PAIR_SLOT = 1 << SLOT_BITS
 INTERCEPT_SLOT = 2 * FIRST_PAIR_SLOT
+# A word also counts by so many first letters, so that forms of it that no example has are recognised.
+STEM_CHARS = 5
 # How far apart the words of a pair stand: 1 makes bigrams, the others skip-grams.
 PAIR_DISTANCES = (1, 2, 3)
 # Most pairs occur in one document only. At full value they would let the model memorise its examples.
@@ -113,10 +115,11 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 
 def hashed_features(text: str) -> tuple[np.ndarray, int]:
-    """The ascending slots of the words and word pairs in ``text`` and of the intercept, and its number of words."""
-    words = np.concatenate([_word_hashes(piece) for piece in _pieces(text)])
+    """The ascending slots of the words, stems and word pairs in ``text`` and of the intercept, and its word count."""
+    words, _ = hashes = np.concatenate([_word_hashes(piece) for piece in _pieces(text)], axis=1)
     pairs = np.concatenate([_mix(_mix(words[:-gap] + np.uint64(gap)) + words[gap:]) for gap in PAIR_DISTANCES])
-    slots = np.concatenate([_slots(_mix(words)), _slots(pairs) + FIRST_PAIR_SLOT, [INTERCEPT_SLOT]], dtype=np.int32)
+    singles = _slots(_mix(hashes.ravel()))
+    slots = np.concatenate([singles, _slots(pairs) + FIRST_PAIR_SLOT, [INTERCEPT_SLOT]], dtype=np.int32)
     slots.sort()
     return slots[np.append(slots[1:] != slots[:-1], True)], len(words)
 
@@ -169,6 +172,7 @@ def _pieces(text: str) -> Iterator[str]:
 
 
 def _word_hashes(text: str) -> np.ndarray:
+    """Two rows: the hash of each word, and that of its stem."""
     codes = fold(f" {text} ")
     in_word = codes > SPACE
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
@@ -176,7 +180,8 @@ def _word_hashes(text: str) -> np.ndarray:
     starts = np.cumsum(lengths) - lengths
     letters = codes[in_word]
     places = np.arange(len(letters)) - np.repeat(starts, lengths)
-    return np.add.reduceat(_mix((places << 32 | letters).view(np.uint64)), starts)
+    so_far = np.cumulative_sum(_mix((places << 32 | letters).view(np.uint64)), include_initial=True)
+    return so_far[starts + [lengths, np.minimum(lengths, STEM_CHARS)]] - so_far[starts]
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
