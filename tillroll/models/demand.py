@@ -3,6 +3,10 @@
 The forecast is a product of four learned parts: the sale lines that the whole shop can expect, by its recent level
 and last year's season; the product's recent share of all lines; its typical quantity per line; and a correction
 fitted on the latest periods. Counting lines instead of units keeps a single huge order from becoming a trend.
+
+Demand is lumpy, so there are three corrections. ``forecast_units`` is the median, which errs least but adds up to too
+little. ``expected_units`` is the mean, for budgets. ``order_units`` is the stock that covers demand as often as the
+service level asks.
 """
 
 from collections import Counter
@@ -24,16 +28,19 @@ FITTING_PERIODS = 3
 DECAY = 0.7
 # Products are corrected in this many bands of expected demand.
 BANDS = 7
+# Last year's step is taken with this part of today's level added on both sides, so a tiny shop then can't dominate it.
+SEASON_PRIOR = 0.1
+SERVICE_LEVEL = 0.9
 
 
-def forecast_demand(lines: DataFrame) -> DataFrame:
-    """``forecast_units`` per product for the 28 days after the latest sale, next to the 28 days up to it."""
-    return _forecast(_periods(lines)).drop("actual_units")
+def forecast_demand(lines: DataFrame, service_level: float = SERVICE_LEVEL) -> DataFrame:
+    """The three figures per product for the 28 days after the latest sale, next to the 28 days up to it."""
+    return _forecast(_periods(lines), service_level).drop("actual_units")
 
 
-def backtest_demand(lines: DataFrame) -> DataFrame:
+def backtest_demand(lines: DataFrame, service_level: float = SERVICE_LEVEL) -> DataFrame:
     """Forecast the last 28 days from the sales before them, next to the ``actual_units``."""
-    return _forecast(_periods(lines).withColumn("age", F.col("age") - 1))
+    return _forecast(_periods(lines).withColumn("age", F.col("age") - 1), service_level)
 
 
 def _periods(lines: DataFrame) -> DataFrame:
@@ -49,7 +56,7 @@ def _periods(lines: DataFrame) -> DataFrame:
     return materialize(periods, "periods")
 
 
-def _forecast(periods: DataFrame) -> DataFrame:
+def _forecast(periods: DataFrame, service_level: float) -> DataFrame:
     """Forecast the period of age -1. Its own sales, if there are any, only fill ``actual_units``."""
     age = F.col("age")
     # One row per four weeks of history.
@@ -71,7 +78,10 @@ def _forecast(periods: DataFrame) -> DataFrame:
         "stockcode",
         F.col("past")[0]["actual"].alias("previous_units"),
         F.col("next.actual").alias("actual_units"),
-        (F.col("next.lines") * F.col("lot") * _fit_correction(products)[_band("next.lines")]).alias("forecast_units"),
+        *(
+            (F.col("next.lines") * F.col("lot") * factors[_band("next.lines")]).alias(name)
+            for name, factors in _fit_corrections(products, service_level).items()
+        ),
     )
 
 
@@ -83,33 +93,40 @@ def _expected_lines(shop: Counter, target: int, shop_lines: float) -> Column:
 
 
 def _expected_shop_lines(shop: Counter) -> float:
-    """The recent level, times the step that followed the same weeks last year if the history reaches that far."""
+    """The recent level, times the step that followed the same weeks last year.
+
+    The step counts by the weight that the weeks before it have in a level: not at all where the history doesn't reach
+    them, and more with every period that it does.
+    """
+
+    def weights(newest: int) -> dict[int, float]:
+        ages = range(newest, min(newest + PERIODS_PER_YEAR, max(shop, default=-1) + 1))
+        return {age: (1 - DECAY) * DECAY ** (age - newest) for age in ages}
 
     def level(newest: int) -> float:
-        ages = range(newest, min(newest + PERIODS_PER_YEAR, max(shop, default=0) + 1))
-        return sum(shop[age] * DECAY**age for age in ages) / sum(DECAY**age for age in ages)
+        return sum(shop[age] * weight for age, weight in weights(newest).items()) / (sum(weights(newest).values()) or 1)
 
-    if max(shop, default=0) < PERIODS_PER_YEAR + FITTING_PERIODS or not level(PERIODS_PER_YEAR):
-        return level(0)
-    season = shop[PERIODS_PER_YEAR - 1] / level(PERIODS_PER_YEAR)
-    return level(0) * min(max(season, 1 / 3), 3)
+    prior = SEASON_PRIOR * level(0) + 1
+    step = (shop[PERIODS_PER_YEAR - 1] + prior) / (level(PERIODS_PER_YEAR) + prior)
+    return level(0) * step ** sum(weights(PERIODS_PER_YEAR).values())
 
 
-def _fit_correction(products: DataFrame) -> Column:
-    """Per band, the factor with the least absolute error in the past periods: a weighted median of the misses.
+def _fit_corrections(products: DataFrame, service_level: float) -> dict[str, Column]:
+    """Per figure and band, the factor that would have served best in the past periods.
 
-    Slow movers sell nothing in most periods, so theirs comes out near 0. Misses are taken in steps of 0.01 up to 10,
-    which bounds the state of the median.
+    Slow movers sell nothing in most periods, so their median is near 0. Misses of any size are taken in steps of one
+    percent, which bounds the state of the quantiles.
     """
     cases = products.select("lot", F.inline("past")).withColumn("expected", F.col("lines") * F.col("lot"))
-    miss = F.round(F.least(F.col("actual") / F.col("expected"), F.lit(10)), 2)
-    medians = (
-        cases.where(F.col("expected") > 0)
-        .groupBy(_band("lines"))
-        .agg(F.percentile(miss, 0.5, F.ceil(F.col("expected") * 100)))
-    )
-    fitted = dict(medians.collect())
-    return F.lit([fitted.get(band, 1.0) for band in range(BANDS)])
+    miss = F.zeroifnull(F.exp(F.round(F.log(F.col("actual") / F.col("expected")), 2)))
+    factors = {
+        "forecast_units": F.percentile(miss, 0.5, F.ceil(F.col("expected") * 100)),
+        "expected_units": F.sum(F.col("actual").cast("double")) / F.sum("expected"),
+        "order_units": F.percentile(miss, service_level),
+    }
+    by_band = cases.where(F.col("expected") > 0).groupBy(_band("lines"))
+    fitted = dict(by_band.agg(F.struct(*(factor.alias(name) for name, factor in factors.items()))).collect())
+    return {name: F.lit([fitted[band][name] if band in fitted else 1.0 for band in range(BANDS)]) for name in factors}
 
 
 def _band(expected_lines: str) -> Column:

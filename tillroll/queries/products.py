@@ -64,9 +64,9 @@ def product_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's forecast for the last 28 days, next to what it sold."""
-    return demand.backtest_demand(read_lines(spark, data_dir))
+    return demand.backtest_demand(read_lines(spark, data_dir)).drop("expected_units", "order_units")
 
 
 def product_demand_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's forecast for the coming 28 days."""
+    """Each product's likely and mean units in the coming 28 days, and the stock that suffices nine times in ten."""
     return demand.forecast_demand(read_lines(spark, data_dir))
