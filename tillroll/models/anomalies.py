@@ -2,7 +2,10 @@
 
 A quartile fence only sees that a quantity is large. This model learns what would explain it: each product's usual
 price and quantity, the shop's lot sizes and volume discounts, and what each customer has ordered on other invoices.
-A large quantity with such a precedent is a bulk order, unless it was cancelled in full.
+A large quantity with such a precedent is a bulk order, unless a later cancellation took it back in full.
+
+That gives each line a pattern of price and quantity, and a first guess at what it is. Clerks' reviews then correct the
+guess: by what they found in lines of the same pattern, and by the descriptions that they found on test entries.
 """
 
 import math
@@ -11,8 +14,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import is_adjustment, is_cancellation, is_fee, is_return
+from tillroll.functions.lines import is_adjustment, is_cancellation, is_fee
 from tillroll.operators.frames import known, union_all
+from tillroll.operators.returns import match_cancellations
 from tillroll.parallel import concurrently
 from tillroll.sources.scratch import materialize
 
@@ -23,19 +27,38 @@ MIN_PRICE_SPREAD = 0.4
 MIN_QUANTITY_SPREAD = 0.7
 # A quantity is an established lot size once this many customers have ordered it.
 LOT_CUSTOMERS = 5
-# A volume discount is learned for each size class with this many lines. Classes are a factor of two wide.
-DISCOUNT_LINES = 5
+# A volume discount is learned per size class, a factor of two wide. The next smaller one's counts as so many lines.
+DISCOUNT_PRIOR_LINES = 2
+# The first guess at a line counts as so many reviews of its pattern.
+GUESS_REVIEWS = 2
+# What clerks conclude. Any other finding teaches nothing.
+GENUINE, KEYING_ERROR, TEST_ENTRY = FINDINGS = ("genuine", "keying_error", "test_entry")
 
 
-def anomaly_scores(bronze: DataFrame) -> DataFrame:
+def anomaly_scores(bronze: DataFrame, reviews: DataFrame | None = None) -> DataFrame:
     """Every goods line of an order, with a ``score`` from 0 to 1 and a ``verdict``.
 
-    From 0.5 on, a line is a ``keying error`` (an unexplained price or quantity) or a ``test entry`` (nothing is
-    charged or delivered). Below, it is ``ordinary`` or a ``bulk order``.
+    From 0.5 on, a line is a ``keying error`` or a ``test entry``. Below, it is a ``write-off`` (stock booked out), ``free
+    of charge``, a ``bulk order`` or ``ordinary``. ``reviews`` has the ``finding`` for some ``line_id``.
     """
+    lines = _with_first_guess(_with_deviations(bronze))
+    if reviews is not None:
+        lines = _corrected(materialize(lines, "guesses"), reviews)
+    score = F.least(F.col(KEYING_ERROR) + F.col(TEST_ENTRY), F.lit(1.0))
+    verdict = (
+        F.when(score >= 0.5, F.when(F.col(TEST_ENTRY) >= F.col(KEYING_ERROR), "test entry").otherwise("keying error"))
+        .when(F.col("quantity") < 0, "write-off")
+        .when(F.col("unitprice") <= 0, "free of charge")
+        .when(F.col("quantity_deviation") >= UNUSUAL, "bulk order")
+        .otherwise("ordinary")
+    )
+    return lines.withColumns({"score": score, "verdict": verdict}).drop("pattern", "wording", KEYING_ERROR, TEST_ENTRY)
+
+
+def _with_deviations(bronze: DataFrame) -> DataFrame:
+    """The goods lines, with how far price and quantity lie from the usual, and how far the quantity is ``unexplained``."""
     goods = known(bronze, "stockcode", "quantity", "unitprice").where(~(is_cancellation() | is_adjustment() | is_fee()))
-    is_real = (F.col("quantity") > 0) & (F.col("unitprice") > 0)
-    sales = goods.where(is_real)
+    sales = goods.where((F.col("quantity") > 0) & (F.col("unitprice") > 0))
     (norms, discount), lots, habits, reversals = concurrently(
         bronze.sparkSession,
         lambda: _learn_terms(sales),
@@ -50,10 +73,10 @@ def anomaly_scores(bronze: DataFrame) -> DataFrame:
         goods.where(is_large)
         .join(lots, "quantity", "left")
         .join(habits, "customerid", "left")
-        .join(reversals, ["customerid", "stockcode", "quantity"], "left")
+        .join(reversals, "line_id", "left")
         .select(*goods.columns, precedent.alias("precedent"))
     )
-    scored = (
+    return (
         union_all([goods.where(~is_large), large])
         .join(norms, "stockcode", "left")
         .withColumns(
@@ -64,14 +87,28 @@ def anomaly_scores(bronze: DataFrame) -> DataFrame:
             }
         )
     )
-    surprise = F.greatest(F.abs("price_deviation"), "unexplained", F.lit(0.0))
-    verdict = (
-        F.when(~is_real, "test entry")
-        .when(surprise >= UNUSUAL, "keying error")
-        .when(F.col("quantity_deviation") >= UNUSUAL, "bulk order")
-        .otherwise("ordinary")
+
+
+def _with_first_guess(lines: DataFrame) -> DataFrame:
+    """The lines with their ``pattern``, their hashed ``wording``, and the chance of each finding before any review."""
+    price, quantity = F.col("unitprice"), F.col("quantity")
+    price_kind = (
+        F.when(price <= 0, "no price")
+        .when(price < 0.01, "token price")
+        .when(price != F.round(price, 2), "split penny")
+        .when(F.col("price_deviation") >= UNUSUAL, "high price")
+        .when(F.col("price_deviation") <= -UNUSUAL, "low price")
+    )
+    quantity_kind = (
+        F.when(quantity < 0, "booked out")
+        .when(quantity == 0, "no units")
+        .when(F.col("unexplained") >= UNUSUAL, "unexplained bulk")
+        .when(F.col("quantity_deviation") >= UNUSUAL, "bulk")
     )
-    return scored.select(
+    surprise = F.greatest(F.abs("price_deviation"), "unexplained", F.lit(0.0))
+    mistyped = F.when(quantity == 0, 0.75).otherwise(1 - F.pow(0.5, F.pow(surprise / UNUSUAL, 2)))
+    is_given_away = (quantity > 0) & (price < 0.01)
+    return lines.select(
         "line_id",
         "invoiceno",
         "stockcode",
@@ -80,8 +117,34 @@ def anomaly_scores(bronze: DataFrame) -> DataFrame:
         "unitprice",
         "price_deviation",
         "quantity_deviation",
-        F.when(is_real, 1 - F.pow(0.5, F.pow(surprise / UNUSUAL, 2))).otherwise(1.0).alias("score"),
-        verdict.alias("verdict"),
+        F.concat_ws(", ", price_kind, quantity_kind).alias("pattern"),
+        F.xxhash64(F.lower(F.trim("description"))).alias("wording"),
+        F.when(is_given_away, 0.0).otherwise(mistyped).alias(KEYING_ERROR),
+        F.when(is_given_away, 0.75).otherwise(0.0).alias(TEST_ENTRY),
+    )
+
+
+def _corrected(guesses: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Move each guess towards the findings for its pattern, and let a wording that marks test entries override it."""
+    finding = F.col("finding")
+    findings = reviews.select("line_id", F.lower(F.trim(finding)).alias("finding")).where(finding.isin(*FINDINGS))
+    reviewed = materialize(guesses.join(findings, "line_id"), "reviewed")
+    patterns = reviewed.groupBy("pattern").agg(
+        F.count("*").alias("reviews"), *(F.count_if(finding == name).alias(f"found_{name}") for name in FINDINGS[1:])
+    )
+    # Counting products, and one less, keeps a product's own name from ever becoming such a mark.
+    marked = F.count_distinct(F.when(finding == TEST_ENTRY, F.col("stockcode")))
+    marks = reviewed.groupBy("wording").agg(((marked - 1) / F.count_distinct("stockcode")).alias("mark"))
+
+    def chance(name: str) -> Column:
+        votes = F.zeroifnull(f"found_{name}") + GUESS_REVIEWS * F.col(name)
+        return votes / (F.zeroifnull("reviews") + GUESS_REVIEWS) * (1 - F.zeroifnull("mark"))
+
+    return (
+        guesses.join(F.broadcast(patterns), "pattern", "left")  # There are thirty patterns.
+        .join(materialize(marks.where(F.col("mark") > 0), "marks"), "wording", "left")
+        .withColumns({KEYING_ERROR: chance(KEYING_ERROR), TEST_ENTRY: chance(TEST_ENTRY) + F.zeroifnull("mark")})
+        .select(*guesses.columns)
     )
 
 
@@ -105,9 +168,13 @@ def _learn_terms(sales: DataFrame) -> tuple[DataFrame, Column]:
         .groupBy("size_class")
         .agg(F.percentile("ratio", 0.5, F.col("lines")).alias("ratio"), F.sum("lines").alias("lines"))
     )
-    learned = {row.size_class: row.ratio for row in usual.collect() if row.lines >= DISCOUNT_LINES}
-    # A class with too few lines gets the discount of the next smaller one.
-    by_class = list(accumulate(range(64), lambda smaller, size: learned.get(size, smaller), initial=0.0))[1:]
+    learned = {row.size_class: (row.ratio, row.lines) for row in usual.collect()}
+
+    def shrunk(smaller: float, size: int) -> float:
+        own, lines = learned.get(size, (0, 0))
+        return (own * lines + smaller * DISCOUNT_PRIOR_LINES) / (lines + DISCOUNT_PRIOR_LINES)
+
+    by_class = list(accumulate(range(64), shrunk, initial=0.0))[1:]
     return norms, F.get(F.lit(by_class), size_class)
 
 
@@ -143,7 +210,6 @@ def _customer_habits(sales: DataFrame) -> DataFrame:
 
 
 def _reversals(lines: DataFrame) -> DataFrame:
-    returned = known(lines.where(is_return()), "customerid", "stockcode")
-    return returned.select(
-        "customerid", "stockcode", (-F.col("quantity")).alias("quantity"), F.lit(True).alias("is_reversed")
-    ).distinct()
+    """The sales of which a cancellation takes back every unit. It only concerns the latest sale before it."""
+    in_full = match_cancellations(lines).where(F.col("quantity") + F.col("sale_quantity") == 0)
+    return in_full.select(F.col("sale_line_id").alias("line_id"), F.lit(True).alias("is_reversed")).distinct()

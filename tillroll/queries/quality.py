@@ -6,7 +6,7 @@ from tillroll.models.anomalies import anomaly_scores
 from tillroll.operators import cleaning, inspection, profiling, quality, sketches
 from tillroll.plans.quality_report import write_quality_report
 from tillroll.queries.places import new_lake
-from tillroll.sources.tables import read_lines
+from tillroll.sources.tables import SCHEMAS, read_if_present, read_lines, table_path
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +122,9 @@ def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ordered line judged as ordinary, a bulk order, a keying error or a test entry."""
-    return anomaly_scores(read_lines(spark, data_dir))
+    """Each ordered line judged as a keying error, a test entry or a kind of genuine line, learning from reviews."""
+    reviews = read_if_present(spark, table_path(data_dir, "line_reviews"), SCHEMAS["line_reviews"])
+    return anomaly_scores(read_lines(spark, data_dir), reviews)
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:

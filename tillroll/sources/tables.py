@@ -18,6 +18,8 @@ SCHEMAS = {
         "invoicedate string, unitprice decimal(18,4), customerid bigint, country string, "
         "data_ingestao timestamp_ntz, fonte_arquivos string"
     ),
+    # What clerks concluded about some of the lines.
+    "line_reviews": "line_id bigint, finding string",
     "run_log": (
         "data_execucao timestamp_ntz, camada string, status string, tempo_segundos double, "
         "registros_processados bigint"
