@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources.exports import ENCODING, HEADER
 from tillroll.sources.tables import SCHEMAS
@@ -72,6 +73,20 @@ def bronze(spark: SparkSession, changes: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table("invoice_lines", line_rows(changes)), SCHEMAS["invoice_lines"])
 
 
+def wholesale_trade(spark: SparkSession, products: int, wholesalers: int, own_buyers: int) -> DataFrame:
+    """One invoice per customer: wholesalers buy the whole catalogue, and each two products share buyers of their own."""
+    product, turn = F.col("id") % products, F.expr(f"id div {products}")
+    customer = F.when(turn < wholesalers, turn).otherwise(turn * products + product - product % 2)
+    return spark.range(products * (wholesalers + own_buyers)).select(
+        F.col("id").alias("line_id"),
+        customer.cast("string").alias("invoiceno"),
+        product.cast("string").alias("stockcode"),
+        F.lit(1).alias("quantity"),
+        F.lit(1).alias("unitprice"),
+        customer.alias("customerid"),
+    )
+
+
 def written(time: datetime) -> str:
     """A time as the exports spell it."""
     return f"{time.month}/{time.day}/{time.year} {time.hour}:{time.minute:02}"
@@ -182,6 +197,9 @@ def _awkward_exports() -> list[tuple]:
         "1,P,x,1,t,£1,1,A",
         "1,P,x,1,t,100000000000000,1,A",
         "1,P,x,1,t,1,1.5,A",
+        "\r",
+        "1,P,x,1,t,1,1,A\r",
+        '1,P,a\rb,1,"c\rd",1,1,A',
     ]
     exports = {
         "b 2+2=4%.csv": [HEADER, *odd_lines],
@@ -189,6 +207,10 @@ def _awkward_exports() -> list[tuple]:
         "only header.csv": [HEADER],
         "_no header.csv": WORKED_EXAMPLE[:2],
         "blank first.csv": ["", *WORKED_EXAMPLE[:2]],
+        "windows header.csv": [f"{HEADER}\r", WORKED_EXAMPLE[0]],
+        "q._COPYING_": [HEADER, WORKED_EXAMPLE[1]],
+        "": [HEADER, WORKED_EXAMPLE[2]],
+        "a.csv (2)": [HEADER, WORKED_EXAMPLE[3]],
     }
     return [
         (line_no * 10 + file_no, name, line.encode(ENCODING))

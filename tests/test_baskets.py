@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.samples import bronze, rows_of
+from tests.samples import bronze, rows_of, wholesale_trade
 from tillroll.operators import baskets, overlaps
 
 
@@ -21,6 +21,7 @@ def purchases():
 @pytest.fixture
 def lines(spark, purchases, monkeypatch):
     monkeypatch.setattr(overlaps, "SLICE_SIZE", 3)
+    monkeypatch.setattr(overlaps, "HUGE_SIZE", 9)
     return lines_of(spark, purchases)
 
 
@@ -64,3 +65,13 @@ def test_an_invoice_with_the_whole_catalogue_is_not_paired_up(spark):
     twins = [{f"A{number}", f"B{number}"} for number in range(20_000)]
     pairs = baskets.pair_affinity(lines_of(spark, [set().union(*twins), *twins]), min_baskets=2)
     assert pairs.where("together = 2 AND substr(stockcode_a, 2) = substr(stockcode_b, 2)").count() == len(twins)
+
+
+def test_nine_such_invoices_are_not_paired_up_either(spark):
+    pairs = baskets.pair_affinity(wholesale_trade(spark, products=40_000, wholesalers=9, own_buyers=1))
+    assert rows_of(pairs.groupBy("together").count()) == [(10, 20_000)]
+
+
+def test_wholesalers_do_not_make_every_product_a_candidate_for_similarity(spark):
+    pairs = baskets.similar_products(wholesale_trade(spark, products=40_000, wholesalers=3, own_buyers=7))
+    assert rows_of(pairs.groupBy("similarity").count()) == [(1.0, 20_000)]

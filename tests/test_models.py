@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import run_sql
-from tests.samples import bronze, rows_of
+from tests.samples import bronze, rows_of, wholesale_trade
 from tillroll.models import anomalies, demand, recommendations, repurchase, segments
 from tillroll.operators.cleaning import parse_times
 from tillroll.queries import with_shared_terms
-from tillroll.sources.tables import read_lines
+from tillroll.sources.tables import SCHEMAS, read_lines, read_table
 
 PURCHASES = with_shared_terms("""
     SELECT customerid, stockcode, min(line_time) <= max(max(line_time)) OVER () - INTERVAL 90 DAY AS in_history
@@ -109,6 +109,13 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, large_shop):
     assert suggested.hit.sum() > 2 * popular_hits
 
 
+def test_wholesalers_add_pairs_only_in_proportion_to_their_lines(spark):
+    lines = wholesale_trade(spark, products=40_000, wholesalers=6, own_buyers=1)
+    pairs = recommendations.nearby_pairs(lines.withColumnRenamed("line_id", "first"))
+    assert pairs.count() <= 2 * recommendations.CONTEXT * 40_000
+    assert recommendations.recommend(lines).count() == 10 * 20_000
+
+
 def test_a_customer_who_owns_nearly_everything_gets_the_rest(spark):
     owned = {1: range(40), 2: range(38), 3: [0]}
     lines = bronze(spark, [{"customerid": c, "stockcode": f"P{n:02}"} for c, numbers in owned.items() for n in numbers])
@@ -140,7 +147,20 @@ def test_the_forecast_never_sees_the_period_it_is_checked_on(spark, small_shop):
 def test_steady_sales_are_forecast_to_go_on(spark):
     days = pd.date_range("2023-01-01", periods=28 * 6)
     lines = bronze(spark, [{"invoicedate": f"{day:%m/%d/%Y} 9:00", "quantity": 3} for day in days])
-    assert rows_of(demand.forecast_demand(lines)) == [("P1", 84, pytest.approx(84))]
+    assert rows_of(demand.forecast_demand(lines)) == [("P1", 84, *[pytest.approx(84)] * 3)]
+
+
+def test_a_band_that_sells_far_more_than_expected_is_corrected_in_full(spark):
+    # Each period has 27 single units and one order of 2,773, so the typical quantity explains about 1% of the units.
+    days = enumerate(pd.date_range("2023-01-01", periods=28 * 6))
+    lines = bronze(spark, [{"invoicedate": f"{day:%m/%d/%Y} 9:00", "quantity": 1 if n % 28 else 2773} for n, day in days])
+    assert demand.forecast_demand(lines).first().forecast_units == pytest.approx(2800, rel=0.01)
+
+
+def test_the_ordering_figures_hold_in_a_held_out_period(spark, large_shop):
+    products = demand.backtest_demand(read_lines(spark, large_shop), service_level=0.9).toPandas()
+    assert products.expected_units.sum() == pytest.approx(products.actual_units.sum(), rel=0.2)
+    assert (products.actual_units <= products.order_units).mean() == pytest.approx(0.9, abs=0.04)
 
 
 def test_planted_errors_are_told_from_bulk_orders(spark):
@@ -165,6 +185,7 @@ def test_planted_errors_are_told_from_bulk_orders(spark):
         ({"unitprice": "250"}, "keying error"),
         ({"unitprice": "0.025"}, "keying error"),
         ({"unitprice": "0", "description": "trial entry"}, "test entry"),
+        ({"unitprice": "0", "quantity": -40, "description": "moth holes"}, "write-off"),
     ]
     cancelled = {"invoiceno": "C1", "customerid": 2, "quantity": -1000}
     lines = bronze(spark, [*everyday, *(line for line, _ in planted), cancelled])
@@ -178,3 +199,32 @@ def test_a_customary_volume_discount_is_no_price_error(spark):
     lines = bronze(spark, [*[{}] * 100, *wholesale, {"unitprice": "0.25"}])
     verdicts = [verdict for _, verdict in rows_of(anomalies.anomaly_scores(lines), "line_id", "verdict")]
     assert verdicts == ["ordinary"] * 100 + ["bulk order"] * 6 + ["keying error"]
+
+
+@pytest.mark.parametrize(("cancelled_on", "suspect"), [("1/1/2022 9:00", []), ("4/2/2023 9:00", ["M4"])])
+def test_a_cancellation_only_casts_doubt_on_the_sale_before_it(spark, cancelled_on, suspect):
+    order = {"customerid": 9, "quantity": 1000}
+    monthly = [{**order, "invoiceno": f"M{month}", "invoicedate": f"{month}/1/2023 9:00"} for month in range(1, 11)]
+    cancelled = {**order, "invoiceno": "C1", "quantity": -1000, "invoicedate": cancelled_on}
+    judged = anomalies.anomaly_scores(bronze(spark, [*[{}] * 100, *monthly, cancelled])).where("quantity = 1000")
+    assert [invoice for invoice, verdict in rows_of(judged, "invoiceno", "verdict") if verdict != "bulk order"] == suspect
+
+
+def test_reviews_teach_the_wording_of_priced_test_entries_and_that_gifts_are_genuine(spark):
+    trials = [{"stockcode": f"T{number}", "description": "Do not ship"} for number in range(5)]
+    lines = bronze(spark, [*trials, *[{"unitprice": "0"}] * 5, {}, {}])
+    findings = [(10 * n, " Test_Entry") for n in (1, 2, 3, 11)] + [(10 * n, "genuine") for n in (6, 7, 8)]
+    usual = bronze(spark, [{"line_id": -number} for number in range(30)])
+    reviews = [*findings, (40, "unclear"), *((-number, "genuine") for number in range(30))]
+    judged = anomalies.anomaly_scores(lines.union(usual), spark.createDataFrame(reviews, SCHEMAS["line_reviews"]))
+    verdicts = [verdict for _, verdict in rows_of(judged.where("line_id > 0"), "line_id", "verdict")]
+    assert verdicts == ["test entry"] * 5 + ["free of charge"] * 5 + ["ordinary"] * 2
+
+
+def test_verdicts_agree_with_held_out_reviews(spark, large_shop):
+    reviews, is_held_out = read_table(spark, large_shop, "line_reviews"), F.pmod(F.hash("line_id"), F.lit(2)) == 0
+    judged = anomalies.anomaly_scores(read_lines(spark, large_shop), reviews.where(~is_held_out))
+    checked = judged.join(reviews.where(is_held_out), "line_id").toPandas()
+    for verdict in ("keying error", "test entry"):
+        said, found = checked.verdict == verdict, checked.finding.str.strip() == verdict.replace(" ", "_")
+        assert (said & found).sum() >= 0.8 * max(said.sum(), found.sum())

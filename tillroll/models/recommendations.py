@@ -1,28 +1,35 @@
-"""Products to suggest to each customer, by item-to-item collaborative filtering."""
+"""Products to suggest to each customer, by item-to-item collaborative filtering.
 
-from pyspark.sql import Column, DataFrame, Window
+Two products are related by the customers who took them up at about the same point. Each purchase is only paired with
+the few next to it, so every purchase counts and a wholesaler costs no more than their lines. The model keeps a fixed
+number of neighbours per product, and so grows in proportion to the catalogue.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import holds, is_sale
 from tillroll.functions.times import days
-from tillroll.operators.baskets import jaccard_pairs, sold_in
 from tillroll.operators.cleaning import dated
 from tillroll.operators.frames import known, union_all
 from tillroll.operators.ordering import row_number, with_running
 from tillroll.parallel import concurrently
 from tillroll.sources.scratch import materialize
 
-# Two products are neighbours if they share this many buyers, and this percentage of the buyers of either.
-MIN_SHARED_BUYERS = 4
-MIN_SIMILARITY_PERCENT = 10
-
-# How much it counts that everyone buys a product, next to one owned neighbour with the very same buyers.
-POPULARITY_WEIGHT = 3.0
+# How many places apart in a customer's first purchases two products may be, and the neighbours kept per product.
+CONTEXT = 3
+NEIGHBOURS = 20
+# Buyers added to each product's own, so that a few coincidences don't make a strong neighbour.
+PRIOR_BUYERS = 10
+# How much it counts that everyone buys a product, next to one that always accompanies an owned one.
+POPULARITY_WEIGHT = 1.0
 
 
 def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
     """For every known customer, the ``count`` best products that they have never bought."""
-    return recommend_from(sold_in(lines, "customerid"), count)
+    sales = known(lines.where(is_sale()), "customerid", "stockcode")
+    owned = sales.groupBy("customerid", "stockcode").agg(F.min("line_id").alias("first"))
+    return recommend_from(materialize(owned, "purchases"), count)
 
 
 def backtest_recommendations(lines: DataFrame, count: int = 10, holdout_days: int = 90) -> DataFrame:
@@ -30,65 +37,79 @@ def backtest_recommendations(lines: DataFrame, count: int = 10, holdout_days: in
     purchases = (
         dated(known(lines.where(is_sale()), "customerid", "stockcode"))
         .groupBy("customerid", "stockcode")
-        .agg(F.min("invoicedate").alias("first_sale"), F.max("invoicedate").alias("last_sale"))
+        .agg(F.min(F.struct("invoicedate", "line_id")).alias("first"), F.max("invoicedate").alias("last_sale"))
     )
     purchases = materialize(purchases, "purchases")
-    in_history = F.col("first_sale") <= purchases.agg(F.max("last_sale") - days(holdout_days)).scalar()
-    history = purchases.where(in_history).select("stockcode", F.col("customerid").alias("group"))
+    in_history = F.col("first.invoicedate") <= purchases.agg(F.max("last_sale") - days(holdout_days)).scalar()
     later = purchases.where(~in_history).select("customerid", "stockcode", F.lit(True).alias("hit"))
     return (
-        recommend_from(materialize(history, "history"), count)
+        recommend_from(materialize(purchases.where(in_history).drop("last_sale"), "history"), count)
         .join(later, ["customerid", "stockcode"], "left")
         .withColumn("hit", holds(F.col("hit")))
     )
 
 
 def recommend_from(owned: DataFrame, count: int) -> DataFrame:
-    """Recommendations from stored distinct pairs of ``stockcode`` and customer (``group``).
+    """Recommendations from stored distinct pairs of ``customerid`` and ``stockcode``, which ``first`` puts in order.
 
-    A product scores its similarity to each neighbour that the customer owns, plus its popularity. Only neighbours
-    and the most popular products can lead, so only they are scored, and not the whole catalogue per customer.
+    A product scores its strength as a neighbour of each product that the customer owns, plus its popularity. Only
+    neighbours and the most popular products can lead, so only they are scored, and not the whole catalogue.
     """
-    neighbours, popular = concurrently(owned.sparkSession, lambda: _neighbours(owned), lambda: _popularity(owned))
-    by_taste = owned.join(neighbours, "stockcode").select("group", F.col("neighbour").alias("stockcode"), "similarity")
-    candidates = union_all([by_taste, _most_popular_unowned(owned, popular, count), owned.withColumn("own", F.lit(1))])
+    pairs, popular = concurrently(owned.sparkSession, lambda: nearby_pairs(owned), lambda: _popularity(owned))
+    by_taste = owned.join(materialize(strongest_neighbours(pairs, popular), "neighbours"), "stockcode").select(
+        "customerid", F.col("neighbour").alias("stockcode"), "strength"
+    )
+    own = owned.select("customerid", "stockcode", F.lit(1).alias("own"))
     scored = (
-        candidates.groupBy("group", "stockcode")
-        .agg(F.zeroifnull(F.sum("similarity")).alias("taste"), F.count("own").alias("own"))
+        union_all([by_taste, _most_popular_unowned(owned, popular, count), own])
+        .groupBy("customerid", "stockcode")
+        .agg(F.zeroifnull(F.sum("strength")).alias("taste"), F.count("own").alias("own"))
         .where(F.col("own") == 0)
         .join(popular, "stockcode")
         .withColumn("score", F.col("taste").cast("double") + POPULARITY_WEIGHT * F.col("share"))
     )
-    rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("score"), "stockcode"))
+    rank = F.row_number().over(Window.partitionBy("customerid").orderBy(F.desc("score"), "stockcode"))
+    ranked = scored.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
+    return ranked.select("customerid", "stockcode", "rank_no", "score")
+
+
+def nearby_pairs(owned: DataFrame) -> DataFrame:
+    """Each ``stockcode`` and ``neighbour``, both ways, that several ``customers`` took up close together."""
+    placed = with_running(owned, ["customerid"], ["first", "stockcode"], place=row_number())
+    placed = materialize(placed.select("customerid", "place", "stockcode"), "sequences")
+    ahead = placed.withColumn("place", F.explode(F.sequence(F.col("place") + 1, F.col("place") + CONTEXT)))
+    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("stockcode", "neighbour")
     return (
-        scored.withColumn("rank_no", rank)
-        .where(F.col("rank_no") <= count)
-        .select(F.col("group").alias("customerid"), "stockcode", "rank_no", "score")
+        ahead.join(placed.withColumnRenamed("stockcode", "neighbour"), ["customerid", "place"])
+        .groupBy(F.least("stockcode", "neighbour").alias("low"), F.greatest("stockcode", "neighbour").alias("high"))
+        .agg(F.count("*").alias("customers"))
+        .where(F.col("customers") > 1)
+        .select(both_ways, "customers")
     )
 
 
-def _neighbours(owned: DataFrame) -> DataFrame:
-    def towards(source: str, target: str) -> Column:
-        return F.struct(F.col(source).alias("stockcode"), F.col(target).alias("neighbour"))
-
-    pairs = jaccard_pairs(owned, MIN_SIMILARITY_PERCENT, MIN_SHARED_BUYERS, MIN_SHARED_BUYERS)
-    both_ways = F.array(towards("stockcode_a", "stockcode_b"), towards("stockcode_b", "stockcode_a"))
+def strongest_neighbours(pairs: DataFrame, popular: DataFrame) -> DataFrame:
+    """A neighbour's ``strength`` is the share of a product's buyers who took it up nearby, less one for chance."""
+    rank = F.row_number().over(Window.partitionBy("stockcode").orderBy(F.desc("customers"), "neighbour"))
     # Decimals add up the same in any order, so ties in the ranking don't depend on the partitioning.
-    return materialize(pairs.select(F.inline(both_ways), F.col("similarity").cast("decimal(7,6)")), "neighbours")
+    strength = ((F.col("customers") - 1) / (F.col("buyers") + PRIOR_BUYERS)).cast("decimal(10,9)")
+    best = pairs.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS)
+    return best.join(popular, "stockcode").select("stockcode", "neighbour", strength.alias("strength"))
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
-    """Each product's ``place`` by number of buyers, and their ``share`` of all customers."""
-    places = with_running(owned.groupBy("stockcode").count(), [], [-F.col("count"), "stockcode"], place=row_number())
-    share = F.col("count") / owned.agg(F.count_distinct("group")).scalar()
-    return materialize(places.select("stockcode", "place", share.alias("share")), "popularity")
+    """Each product's ``buyers``, its ``place`` by their number, and their ``share`` of all customers."""
+    products = owned.groupBy("stockcode").agg(F.count("*").alias("buyers"))
+    places = with_running(products, [], [-F.col("buyers"), "stockcode"], place=row_number())
+    share = F.col("buyers") / owned.agg(F.count_distinct("customerid")).scalar()
+    return materialize(places.withColumn("share", share), "popularity")
 
 
 def _most_popular_unowned(owned: DataFrame, popular: DataFrame, count: int) -> DataFrame:
     """A superset of each customer's ``count`` most popular unowned products: the first n + count, if they own n."""
     page = 4096
-    reach = owned.groupBy("group").agg((F.count("*") + count).alias("reach"))
+    reach = owned.groupBy("customerid").agg((F.count("*") + count).alias("reach"))
     places = reach.withColumn("start", F.explode(F.sequence(F.lit(1), "reach", F.lit(page)))).select(
-        "group", F.explode(F.sequence("start", F.least(F.col("start") + page - 1, "reach"))).alias("place")
+        "customerid", F.explode(F.sequence("start", F.least(F.col("start") + page - 1, "reach"))).alias("place")
     )
-    return places.join(popular, "place").select("group", "stockcode")
+    return places.join(popular, "place").select("customerid", "stockcode")

@@ -42,7 +42,7 @@ def frequent_pairs(memberships: DataFrame, min_shared: int) -> DataFrame:
         memberships,
         min_groups=min_shared,
         must_share=lambda groups_a, groups_b: F.lit(min_shared),
-        may_hold_back=lambda groups: F.lit(min_shared // 2),
+        least_partner=lambda groups: F.lit(min_shared),
     )
 
 
@@ -81,16 +81,16 @@ def similar_products(lines: DataFrame, min_percent: int = 30, min_buyers: int =
     return pairs.withColumnRenamed("shared", "shared_buyers")
 
 
-def jaccard_pairs(memberships: DataFrame, min_percent: int, min_groups: int, min_shared: int = 1) -> DataFrame:
+def jaccard_pairs(memberships: DataFrame, min_percent: int, min_groups: int) -> DataFrame:
     """The pairs whose Jaccard ``similarity`` reaches ``min_percent``, among products in ``min_groups`` or more."""
 
     def must_share(groups_a: Column, groups_b: Column) -> Column:
-        return F.greatest(F.ceil((groups_a + groups_b) * min_percent / (100 + min_percent)), F.lit(min_shared))
+        return F.ceil((groups_a + groups_b) * min_percent / (100 + min_percent))
 
-    def may_hold_back(groups: Column) -> Column:
-        return F.greatest(F.ceil(groups * min_percent / 100) - 1, F.lit(min_shared // 2))
+    def least_partner(groups: Column) -> Column:
+        return F.greatest(F.ceil(groups * min_percent / 100), F.lit(min_groups))
 
-    pairs = overlapping_products(memberships, min_groups, must_share, may_hold_back)
+    pairs = overlapping_products(memberships, min_groups, must_share, least_partner)
     either = F.col("groups_a") + F.col("groups_b") - F.col("shared")
     return pairs.select("stockcode_a", "stockcode_b", "shared", ratio(F.col("shared"), either).alias("similarity"))
 

@@ -4,7 +4,8 @@ Pairing everything within a group would let the largest groups decide the cost,
 filtering (Chaudhuri, Ganti and Kaushik, 2006) avoids that without losing a pair: each product holds back its largest
 groups, but fewer than it must share with a partner. Every qualifying pair then still meets in some smaller group.
 Pairs that can't reach their target even with all held-back groups are discarded, and for the rest the held-back
-groups are looked up one by one. A wholesaler who buys the whole catalogue thus produces no pairs at all.
+groups are looked up one by one. Wholesalers who buy the whole catalogue thus produce no pairs at all, as long as there
+are fewer of them than a pair must share.
 
 Products that merely happen to meet are dropped on the spot, before any shuffle: each carries a bitmap of its hashed
 groups, and two bitmaps put an upper bound on the groups shared (Sandes, Teodoro and Melo, 2020).
@@ -21,6 +22,11 @@ from tillroll.sources.scratch import materialize
 
 # A group with more products than this is paired in slices, which spread over tasks.
 SLICE_SIZE = 128
+# From this many products on a group is huge: worth any number of lookups to hold back, and ranked on its own.
+HUGE_SIZE = 2048
+RANKS_PER_CLASS = 4096
+# Meeting this often in groups that aren't held back is rarely chance.
+MEETINGS = 5
 # The columns of a product's bitmap, 64 bits each.
 BITMAP = tuple(f"bits_{word}" for word in range(8))
 
@@ -29,17 +35,18 @@ def overlapping_products(
     memberships: DataFrame,
     min_groups: int,
     must_share: Callable[[Column, Column], Column],
-    may_hold_back: Callable[[Column], Column],
+    least_partner: Callable[[Column], Column],
 ) -> DataFrame:
     """Exactly the pairs that share enough groups, from stored distinct rows of ``stockcode`` and ``group``.
 
     Only products in at least ``min_groups`` groups count. ``must_share`` gives a pair's target from the group counts
-    of its products. ``may_hold_back`` gives, from a product's group count, a number below any target it can reach.
+    of its products, and must not fall as they rise. ``least_partner`` gives, from a product's group count, the least
+    that a qualifying partner can have.
 
     Returns ``stockcode_a`` < ``stockcode_b``, ``shared``, and the group counts ``groups_a`` and ``groups_b``.
     """
     sized = memberships.join(_group_sizes(memberships), "group").drop("group")
-    products = _products(sized, min_groups, may_hold_back)
+    products = _products(sized, min_groups, lambda groups: must_share(groups, least_partner(groups)))
     members = materialize(sized.join(products, "stockcode").drop("stockcode"), "members")
     is_held = F.col("size_class") > F.col("last_class")
     candidates = materialize(_candidates(members.where(~is_held), must_share), "candidates")
@@ -63,24 +70,32 @@ def overlapping_products(
 
 
 def _group_sizes(memberships: DataFrame) -> DataFrame:
-    """A number for each group, and its size on a logarithmic scale with four classes per doubling."""
+    """A number for each group, and its size on a logarithmic scale with four classes per doubling.
+
+    A class of huge groups is split further by their hash, so that one too many in it doesn't release the others.
+    """
+    rank = F.when(F.col("count") >= HUGE_SIZE, F.pmod(F.xxhash64("group"), F.lit(RANKS_PER_CLASS - 1)) + 1).otherwise(0)
     groups = memberships.groupBy("group").count().select(
         "group",
         F.monotonically_increasing_id().alias("group_id"),
-        (4 * F.log2("count")).cast("int").alias("size_class"),
+        ((4 * F.log2("count")).cast("int") * RANKS_PER_CLASS + rank).cast("int").alias("size_class"),
         F.ceil(F.col("count") / SLICE_SIZE).cast("int").alias("slices"),
     )
     return materialize(groups, "groups")
 
 
-def _products(sized: DataFrame, min_groups: int, may_hold_back: Callable[[Column], Column]) -> DataFrame:
+def _products(sized: DataFrame, min_groups: int, least_target: Callable[[Column], Column]) -> DataFrame:
     """Per product: a number, its bitmap, the ``last_class`` of groups it pairs in, and how many it has ``held`` back.
 
-    Whole size classes are held back, so the windows see a few rows per product however popular it is.
+    Whole size classes are held back, so the windows see a bounded number of rows per product however popular it is.
+    Huge groups are held back up to one short of the product's least target. With others a pair must still meet
+    several times, since meeting once happens by chance.
     """
     product = Window.partitionBy("stockcode")
-    groups = F.sum("count").over(product)
-    is_held = F.sum("count").over(product.orderBy(F.desc("size_class"))) <= may_hold_back(groups)
+    target = least_target(F.sum("count").over(product))
+    still_to_meet = F.least(F.ceil(target / 2), F.lit(MEETINGS))
+    allowance = F.when(F.col("size_class") % RANKS_PER_CLASS > 0, target - 1).otherwise(target - still_to_meet)
+    is_held = F.sum("count").over(product.orderBy(F.desc("size_class"))) <= allowance
     word = F.pmod(F.hash("group_id"), F.lit(len(BITMAP)))
     bit = F.expr("shiftleft(1L, int(xxhash64(group_id) & 63))")
     bitmap = (F.bit_or(F.when(word == number, bit).otherwise(0)).alias(name) for number, name in enumerate(BITMAP))
