@@ -64,3 +64,13 @@ def test_the_dashboard_extracts_agree_with_each_other(spark, lake, medium_shop):
     assert order_sizes["Wholesaler"] > dashboard.WHOLESALE_ORDER_UNITS > order_sizes["Small buyer"]
     top_twenty = products.abc_classes(read_lines(spark, medium_shop)).where("rank_no <= 20")
     assert rows_of(lake.read("dashboard/best_sellers"), "stockcode") == rows_of(top_twenty, "stockcode")
+
+
+def test_the_revenue_bridge_chains_across_a_month_without_sales(spark):
+    lines = bronze(spark, [{"unitprice": "100"}, {"unitprice": "50", "invoicedate": "3/9/2023 9:00"}])
+    columns = "month_start", "previous_revenue", "gained_products", "lost_products", "revenue"
+    assert [(month.month, *figures) for month, *figures in rows_of(trends.revenue_bridge(lines), *columns)] == [
+        (1, 0, 100, 0, 100),
+        (2, 100, 0, -100, 0),
+        (3, 0, 50, 0, 50),
+    ]

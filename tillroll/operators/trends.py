@@ -24,7 +24,8 @@ def revenue_bridge(lines: DataFrame) -> DataFrame:
     """Why each month's product revenue differs from the month before's. The four effects add up to the change.
 
     Products that sold in both months give a volume effect, at the earlier month's mean price, and a price effect,
-    which is the rest. Those that sold in only one of the two count as gained or lost.
+    which is the rest. Those that sold in only one of the two count as gained or lost. A month without sales has a
+    row if the month before had some, unless no sale follows.
     """
     sold = (
         dated(known(lines.where(is_sale()), "stockcode"))
@@ -54,7 +55,8 @@ def revenue_bridge(lines: DataFrame) -> DataFrame:
         total(-before, now == 0).alias("lost_products"),
         F.sum(now).alias("revenue"),
     )
-    return as_doubles(bridge.where(F.col("revenue") > 0), *bridge.columns[1:])
+    has_ended = F.col("month_start") == F.max("month_start").over(Window.partitionBy())
+    return as_doubles(bridge.withColumn("ended", has_ended).where(~F.col("ended")).drop("ended"), *bridge.columns[1:])
 
 
 def daily_revenue_trend(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ SELECT
     coalesce(sum((s.value::DOUBLE / s.units - e.value::DOUBLE / e.units) * s.units), 0) AS price_effect,
     coalesce(sum(s.value) FILTER (e.value IS NULL), 0)::DOUBLE AS gained_products,
     coalesce(-sum(e.value) FILTER (s.value IS NULL), 0)::DOUBLE AS lost_products,
-    sum(s.value)::DOUBLE AS revenue
+    coalesce(sum(s.value), 0)::DOUBLE AS revenue
 FROM sold s FULL JOIN earlier e USING (stockcode, month_start)
 GROUP BY month_start
-HAVING revenue IS NOT NULL
+HAVING month_start <= (SELECT max(month_start) FROM sold)
