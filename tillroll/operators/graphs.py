@@ -9,6 +9,13 @@ from tillroll.operators.baskets import sold_in
 from tillroll.operators.frames import join_null_safe, known, union_all
 from tillroll.sources.scratch import materialize
 
+# Far more passes than any input needs: chains halve in each pass, and scores settle in about ten.
+MAX_PASSES = 100
+
+
+class UnsettledError(RuntimeError):
+    """An iteration did not reach its result."""
+
 
 def alias_groups(bronze: DataFrame) -> DataFrame:
     """Stock codes that are one article listed again, connected by any chain of shared product names.
@@ -41,7 +48,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     the number of links never grows.
     """
     links = materialize(_without_loops(links), "links")
-    while not _are_stars(links):
+    for _ in range(MAX_PASSES):
+        if _are_stars(links):
+            return links
         grandparents = _lowest_parents(links).toDF("parent", "lowest")
         lifted = join_null_safe(links, grandparents, ["parent"]).select(
             "child", F.coalesce("lowest", "parent").alias("parent")
@@ -50,7 +59,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = _lowest_parents(lifted)
         siblings = join_null_safe(lifted, lowest, ["child"]).select("parent", "lowest")
         links = materialize(_without_loops(lowest.union(siblings).toDF("child", "parent")), "links")
-    return links
+    raise UnsettledError(f"The components still change after {MAX_PASSES} passes")
 
 
 def network_rank(lines: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -66,7 +75,7 @@ def network_rank(lines: DataFrame, damping: float = 0.85, tolerance: float = 0.0
     slowest = math.sqrt(1 - damping**2)
     stride, momentum = 4 / (1 + slowest) ** 2, ((1 - slowest) / (1 + slowest)) ** 2
     products = _first_scores(edges, damping)
-    while True:
+    for _ in range(MAX_PASSES):
         customers = (
             edges.join(products.select("stockcode", (F.col("guess") / F.col("buyers")).alias("share")), "stockcode")
             .groupBy("group")
@@ -95,6 +104,7 @@ def network_rank(lines: DataFrame, damping: float = 0.85, tolerance: float = 0.0
         )
         if products.where("unsettled").isEmpty():
             return products.select("stockcode", "buyers", "score")
+    raise UnsettledError(f"The scores still change after {MAX_PASSES} sweeps")
 
 
 def _first_scores(edges: DataFrame, damping: float) -> DataFrame:
