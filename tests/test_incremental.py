@@ -1,8 +1,10 @@
 """Stored tables end the same however the deliveries are grouped into loads, and a repeated load changes nothing."""
 
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from tests.samples import bronze, rows_of
 from tillroll.functions.times import stamp
 from tillroll.plans import incremental
 from tillroll.queries import check_sql
-from tillroll.sources.keyed_table import KeyedTable, by_month
+from tillroll.sources import files
+from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.tables import read_lines, read_table
 
 JANUARY, FEBRUARY, LATER = date(2023, 1, 5), date(2023, 2, 1), date(2023, 2, 9)
@@ -19,31 +22,59 @@ JANUARY, FEBRUARY, LATER = date(2023, 1, 5), date(2023, 2, 1), date(2023, 2, 9)
 
 @pytest.fixture
 def days(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "day date, shop string, n int", ["day", "shop"], by_month("day"))
+    table = KeyedTable(spark, str(tmp_path), "day date, shop string, n int", ["day", "shop"], "day", snapshot_every=3)
     table.upsert(spark.createDataFrame([(JANUARY, "a", 1), (FEBRUARY, "a", 2), (FEBRUARY, None, 3)], table.schema))
     return table
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_changes(spark, days):
-    january = list(Path(days.root).glob("rows/*2023-01*/*.parquet"))
+def files_under(root):
+    return {path: path.stat().st_mtime_ns for path in Path(root).rglob("*.parquet")}
+
+
+def rows_written_since(before, root):
+    """How many rows were written under ``root``, after checking that all earlier files are as they were."""
+    now = files_under(root)
+    assert before and before.items() <= now.items()
+    return sum(pq.read_metadata(path).num_rows for path in now.keys() - before.keys())
+
+
+@contextmanager
+def unreadable(paths):
+    """Fills the files with zeros for a while, damage made up for the test, so that whatever reads them fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
+def test_an_upsert_writes_only_its_own_rows(spark, days):
+    before = files_under(days.root)
     days.upsert(spark.createDataFrame([(FEBRUARY, None, 30), (LATER, "a", 4)], days.schema))
     assert rows_of(days.read()) == [(JANUARY, "a", 1), (FEBRUARY, None, 30), (FEBRUARY, "a", 2), (LATER, "a", 4)]
-    assert january and january == list(Path(days.root).glob("rows/*2023-01*/*.parquet"))
+    assert rows_of(days.read([date(2023, 1, 1)])) == [(JANUARY, "a", 1)]
+    assert rows_written_since(before, days.root) == 2
+
 
+def test_the_newest_row_wins_across_snapshots_and_folders_are_used_again(spark, days):
+    for n in range(10, 18):
+        days.upsert(spark.createDataFrame([(JANUARY, "a", n)], days.schema))
+        assert rows_of(days.read(), "n") == [(2,), (3,), (n,)]
+    assert len(list(Path(days.root).glob("rows/*"))) == 6
 
-def test_a_swap_that_was_cut_short_loses_no_rows(spark, days, monkeypatch):
-    publish = KeyedTable._publish
 
-    def publish_half(table, partitions):
-        publish(table, partitions.limit(1))
+def test_an_upsert_that_was_cut_short_loses_no_rows(spark, days, monkeypatch):
+    def crash(*_):
         raise OSError("A crash made up for the test")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(KeyedTable, "_publish", publish_half)
+        patch.setattr(files, "write_marker", crash)
         days.upsert(spark.createDataFrame([(LATER, "a", 4)], days.schema))
-    assert days.read().count() == 2
+    assert rows_of(days.read(), "n") == [(1,), (2,), (3,)]
     days.upsert(spark.createDataFrame([(JANUARY, "a", 10)], days.schema))
-    assert rows_of(days.read(), "n") == [(2,), (3,), (4,), (10,)]
+    assert rows_of(days.read(), "n") == [(2,), (3,), (10,)]
 
 
 def test_merging_products_again_changes_nothing(spark, awkward_shop, tmp_path):
@@ -73,6 +104,16 @@ def test_deliveries_merge_in_any_order_and_any_number_of_times(spark, awkward_sh
     assert_matches_sql(current, check_sql("resent_lines_merge"), awkward_shop)
 
 
+def test_a_load_reads_only_the_months_in_which_its_invoices_were_delivered(spark, tmp_path):
+    deliveries = [("1", datetime(2023, 1, 3)), ("2", datetime(2023, 2, 3)), ("2", datetime(2023, 3, 3))]
+    lines = bronze(spark, [{"invoiceno": invoice, "data_ingestao": time} for invoice, time in deliveries])
+    table = incremental.delivered_lines(spark, str(tmp_path))
+    incremental.merge_deliveries(table, lines.where("line_id < 30"))
+    with unreadable(tmp_path.glob("rows/*/*2023-01*/*.parquet")):
+        incremental.merge_deliveries(table, lines.where("line_id = 30"))
+    assert rows_of(incremental.current_lines(table), "line_id", "replaced_lines") == [(10, 0), (30, 1)]
+
+
 def test_restating_counts_a_late_line_into_its_invoice_once(spark, tmp_path):
     late = datetime(2023, 4, 1)
     lines = bronze(
@@ -80,21 +121,24 @@ def test_restating_counts_a_late_line_into_its_invoice_once(spark, tmp_path):
         [
             {},
             {"invoicedate": "2/1/2023 9:00"},
+            {"invoicedate": "2/2/2023 9:00"},
             {"invoicedate": "2/1/2023 9:00", "data_ingestao": late},
             {"invoicedate": "3/31/2023 9:00", "data_ingestao": late},
         ],
     )
     report, is_recent = incremental.daily_report(spark, str(tmp_path)), F.col("data_ingestao") == stamp(late)
     incremental.store_daily_sales(report, lines.where(~is_recent))
-    untouched = list(tmp_path.glob("rows/*2023-01*/*.parquet"))
     for _ in range(2):
-        incremental.restate_daily_sales(report, lines, is_recent)
+        before = files_under(tmp_path / "rows")
+        with unreadable(tmp_path.glob("subtotals/rows/*/*2023-01*/*.parquet")):
+            incremental.restate_daily_sales(report, lines.where(is_recent))
+        assert rows_written_since(before, tmp_path / "rows") == 2
     assert rows_of(report.read()) == [
         (date(2023, 1, 2), 1, 2.5, 2.5, "untouched"),
         (date(2023, 2, 1), 1, 5.0, 2.5, "restated"),
+        (date(2023, 2, 2), 1, 2.5, 2.5, "untouched"),
         (date(2023, 3, 31), 1, 2.5, None, "new"),
     ]
-    assert untouched and untouched == list(tmp_path.glob("rows/*2023-01*/*.parquet"))
 
 
 def test_a_late_line_splits_the_version_it_falls_into(spark, tmp_path):
@@ -103,8 +147,10 @@ def test_a_late_line_splits_the_version_it_falls_into(spark, tmp_path):
     history, is_recent = incremental.customer_history(spark, str(tmp_path)), F.col("line_id") == 50
     incremental.store_country_history(history, lines.where(~is_recent))
     assert rows_of(history.read(), "version_no", "country", "line_count") == [(1, "Avalon", 1), (2, "Brill", 3)]
-    for _ in range(2):
+    for changed_versions in (3, 0):
+        before = files_under(tmp_path / "rows")
         incremental.revise_country_history(history, lines, is_recent)
+        assert rows_written_since(before, tmp_path / "rows") == changed_versions
     versions = history.read().select("version_no", "country", F.day("valid_from"), F.day("valid_to"), "line_count")
     assert rows_of(versions) == [
         (1, "Avalon", 1, 2, 1),

@@ -1,25 +1,25 @@
 """Versions of a customer's country over time.
 
 A *stay* is a stretch of a customer's lines, in order of time and line id, that all name one country. A single line
-is a stay and so is a stored version, which lets one routine build a history and extend it.
+is a stay, and so are a run within one month and a whole version, which lets one routine build each from the former.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.times import month_of
 from tillroll.operators.cleaning import dated
-from tillroll.operators.frames import join_null_safe, known, union_all
-from tillroll.operators.ordering import BLOCK, running_max, running_sum, split_into_blocks, with_running
+from tillroll.operators.frames import known, union_all
+from tillroll.operators.ordering import running_max, running_sum, with_running
 from tillroll.sources.scratch import materialize
 
-STAY_COLUMNS = ("customerid", "country", "valid_from", "last_time", "last_line_id", "line_count")
-_KEYS = ["customerid"]
+STAY_COLUMNS = ("customerid", "country", "valid_from", "last_time", "last_line_id", "lowest_line_id", "line_count")
 _ORDER = ["last_time", "last_line_id"]
 
 
 def line_stays(lines: DataFrame) -> DataFrame:
     """Each line with a customer, a country and a time, as a stay of its own."""
-    return _as_stays(dated(known(lines, "customerid", "country")), F.lit(1).cast("bigint"))
+    return _as_stays(dated(known(lines, "customerid", "country")), "line_id", F.lit(1).cast("bigint"))
 
 
 def minute_stays(lines: DataFrame) -> DataFrame:
@@ -30,65 +30,51 @@ def minute_stays(lines: DataFrame) -> DataFrame:
     placed = known(lines, "customerid", "country").withColumn("written", F.col("invoicedate"))
     minute = Window.partitionBy("customerid", "invoicedate")
     cells = placed.groupBy("customerid", "country", "written").agg(
-        F.col("written").alias("invoicedate"), F.max("line_id").alias("line_id"), F.count("*").alias("lines")
+        F.col("written").alias("invoicedate"),
+        F.max("line_id").alias("line_id"),
+        F.min("line_id").alias("lowest"),
+        F.count("*").alias("lines"),
     )
     is_mixed = F.min("country").over(minute) != F.max("country").over(minute)
     cells = materialize(dated(cells).withColumn("is_mixed", is_mixed), "minutes")
     mixed = materialize(cells.where("is_mixed").select("customerid", "written"), "mixed-minutes")
     single_lines = placed.join(mixed, ["customerid", "written"], "left_semi")
-    return union_all([_as_stays(cells.where(~F.col("is_mixed")), F.col("lines")), line_stays(single_lines)])
+    return union_all([_as_stays(cells.where(~F.col("is_mixed")), "lowest", F.col("lines")), line_stays(single_lines)])
+
+
+def monthly_runs(lines: DataFrame) -> DataFrame:
+    """``country_versions`` within each ``month``. A late line only changes the runs of its own month."""
+    return _numbered_runs(minute_stays(lines).withColumn("month", month_of("last_time")), ["customerid", "month"])
 
 
 def country_versions(stays: DataFrame) -> DataFrame:
     """Join neighbouring stays in one country into numbered versions, each valid until the next begins."""
-    # Most of the joining happens inside the blocks; what is left are the seams between them.
-    in_block = Window.partitionBy(*_KEYS, BLOCK).orderBy(*_ORDER)
-    pieces = (
-        split_into_blocks(stays, _KEYS, _ORDER)
-        .withColumn("moved", _moved_from(F.lag("country").over(in_block)))
-        .withColumn("piece", F.sum("moved").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
-    )
-    pieces = materialize(_joined(pieces, BLOCK, "piece").select(*STAY_COLUMNS), "stays")
-    previous = running_max(F.struct(*_ORDER, "country"), inclusive=False)
-    seams = with_running(pieces, _KEYS, _ORDER, previous=previous)
-    numbered = with_running(seams, _KEYS, _ORDER, version_no=running_sum(_moved_from(F.col("previous.country"))))
-    versions = materialize(_joined(numbered, "version_no"), "versions")
+    versions = _numbered_runs(stays.select(*STAY_COLUMNS), ["customerid"])
     successors = versions.select(
         "customerid", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to")
     )
     return versions.join(successors, ["customerid", "version_no"], "left")
 
 
-def revised_versions(history: DataFrame, lines: DataFrame, arrived: DataFrame) -> DataFrame:
-    """All versions of the customers in ``arrived``, which are the newest of ``lines``.
-
-    Versions of ``history`` that end before a customer's earliest new line are reused as they are. Only the lines
-    after them are read again, because a late line may split the version it falls into.
-    """
-    affected = materialize(line_stays(arrived).groupBy("customerid").agg(F.min("last_time").alias("since")), "affected")
-    settled = join_null_safe(history, affected, _KEYS, "inner").where(F.col("last_time") < F.col("since"))
-    resume = settled.groupBy("customerid").agg(F.max(F.struct(*_ORDER)).alias("settled_until"))
-    reopened = (
-        line_stays(lines)
-        .join(materialize(affected.join(resume, "customerid", "left"), "resume"), "customerid")
-        .where(F.col("settled_until").isNull() | (F.struct(*_ORDER) > F.col("settled_until")))
+def _numbered_runs(stays: DataFrame, keys: list[str]) -> DataFrame:
+    previous = running_max(F.struct(*_ORDER, "country"), inclusive=False)
+    seams = with_running(stays, keys, _ORDER, previous=previous)
+    moved = (~F.col("country").eqNullSafe(F.col("previous.country"))).cast("int")
+    last = F.max(F.struct(*_ORDER))
+    runs = (
+        with_running(seams, keys, _ORDER, version_no=running_sum(moved))
+        .groupBy(*keys, "version_no", "country")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            last["last_time"].alias("last_time"),
+            last["last_line_id"].alias("last_line_id"),
+            F.min("lowest_line_id").alias("lowest_line_id"),
+            F.sum("line_count").alias("line_count"),
+        )
     )
-    return country_versions(union_all([settled, reopened]).select(*STAY_COLUMNS))
-
-
-def _as_stays(rows: DataFrame, line_count: Column) -> DataFrame:
-    return rows.select("customerid", "country", "invoicedate", "invoicedate", "line_id", line_count).toDF(*STAY_COLUMNS)
-
+    return materialize(runs, "runs")
 
-def _moved_from(previous_country: Column) -> Column:
-    return (~F.col("country").eqNullSafe(previous_country)).cast("int")
 
-
-def _joined(stays: DataFrame, *by: str) -> DataFrame:
-    last = F.max(F.struct(*_ORDER))
-    return stays.groupBy("customerid", *by, "country").agg(
-        F.min("valid_from").alias("valid_from"),
-        last["last_time"].alias("last_time"),
-        last["last_line_id"].alias("last_line_id"),
-        F.sum("line_count").alias("line_count"),
-    )
+def _as_stays(rows: DataFrame, lowest_line_id: str, line_count: Column) -> DataFrame:
+    columns = "customerid", "country", "invoicedate", "invoicedate", "line_id", lowest_line_id, line_count
+    return rows.select(*columns).toDF(*STAY_COLUMNS)

@@ -1,15 +1,20 @@
-"""Jobs that bring a stored table up to date from new deliveries, instead of rebuilding it. All are safe to repeat."""
+"""Jobs that bring a stored table up to date from new deliveries, instead of rebuilding it. All are safe to repeat.
+
+Each writes only the rows that change. Where a change depends on earlier lines, a smaller table kept under the same
+root says which, so the rest of the history is never read.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import to_pennies
-from tillroll.functions.times import day_of
+from tillroll.functions.times import day_of, month_of
 from tillroll.operators import country_history, star
 from tillroll.operators.cleaning import dated
 from tillroll.operators.frames import join_null_safe, known, union_all
 from tillroll.operators.invoices import invoice_subtotals
-from tillroll.sources.keyed_table import KeyedTable, by_hash, by_month
+from tillroll.parallel import concurrently
+from tillroll.sources.keyed_table import KeyedTable, months_of
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import LINE_COLUMNS, SCHEMAS
 from tillroll.sources.warehouse import Warehouse
@@ -20,7 +25,7 @@ ITEM = ["invoiceno", "stockcode"]
 
 def product_dimension(spark: SparkSession, root: str) -> KeyedTable:
     """The stored product dimension, one row per stock code."""
-    return KeyedTable(spark, root, "stockcode string, productdescription string", ["stockcode"], by_hash("stockcode"))
+    return KeyedTable(spark, root, "stockcode string, productdescription string", ["stockcode"])
 
 
 def adopt_products(dimension: KeyedTable, products: DataFrame) -> None:
@@ -34,7 +39,6 @@ def merge_products(dimension: KeyedTable, lines: DataFrame) -> DataFrame:
 
     Returns the changed codes, with their ``action`` and ``previous_description``.
     """
-    dimension.recover()
     stored = dimension.read().toDF("stockcode", "previous_description").withColumn("action", F.lit("updated"))
     name = F.col("productdescription")
     changes = (
@@ -56,17 +60,24 @@ def extend_dates(warehouse: Warehouse, lines: DataFrame) -> None:
 def delivered_lines(spark: SparkSession, root: str) -> KeyedTable:
     """Every line ever delivered. Replaced lines stay, flagged, which is what makes a repeated load recognisable."""
     schema = f"{SCHEMAS['invoice_lines']}, replaced_lines bigint, is_current boolean"
-    return KeyedTable(spark, root, schema, ["line_id"], by_month("data_ingestao"), compact=False)
+    return KeyedTable(spark, root, schema, ["line_id"], by_month="data_ingestao", snapshot_every=365)
 
 
 def merge_deliveries(table: KeyedTable, load: DataFrame) -> None:
     """Merge whole deliveries of bronze lines, in any order. Of each item, the lines of its latest one are current."""
-    table.recover()
+    index = _beside(table, "invoices", "invoiceno string, data_ingestao timestamp_ntz", ["invoiceno", "data_ingestao"])
     lines = load.select("line_id", *LINE_COLUMNS)
-    if table.exists():
-        lines = union_all([lines, _stored_rivals(table.read().select(*lines.columns), lines)])
+    invoices = materialize(lines.select(*index.keys).distinct(), "load-invoices")
+    # The load brings its own deliveries whole, so only the others can hold rivals.
+    elsewhere = index.read().join(invoices, "invoiceno", "left_semi").join(invoices, index.keys, "left_anti")
+    elsewhere = materialize(elsewhere, "earlier-invoices")
+    if months := months_of(elsewhere, "data_ingestao"):
+        rivals = table.read(months).join(elsewhere, index.keys, "left_semi").join(lines, ITEM, "left_semi")
+        lines = union_all([lines, materialize(rivals.select(*lines.columns), "rivals")])
     is_current = F.col("latest").isNull() | (F.col("data_ingestao") == F.col("latest"))
     merged = lines.join(_resent_items(lines), ITEM, "left")
+    # An entry without its lines is harmless, so the index goes first.
+    index.upsert(invoices)
     table.upsert(merged.withColumns({"replaced_lines": F.zeroifnull("replaced_lines"), "is_current": is_current}))
 
 
@@ -78,24 +89,31 @@ def current_lines(table: KeyedTable) -> DataFrame:
 def daily_report(spark: SparkSession, root: str) -> KeyedTable:
     """The stored daily sales. ``receita_anterior`` and ``status`` tell what a day's last restatement changed."""
     schema = "data date, total_vendas bigint, receita_total double, receita_anterior double, status string"
-    return KeyedTable(spark, root, schema, ["data"], by_month("data"))
+    return KeyedTable(spark, root, schema, ["data"])
 
 
 def store_daily_sales(report: KeyedTable, lines: DataFrame) -> None:
     """Start the daily report from ``lines``."""
-    report.upsert(_report_days(_day_subtotals(lines, is_recent=F.lit(False))))
+    subtotals = _stored_subtotals(report)
+    subtotals.upsert(_day_subtotals(lines))
+    report.upsert(_report_days(subtotals.read().withColumn("is_recent", F.lit(False))))
 
 
-def restate_daily_sales(report: KeyedTable, lines: DataFrame, is_recent: Column) -> None:
-    """Replace the days on which the recent ones of ``lines`` fall; all other rows stay as they are.
+def restate_daily_sales(report: KeyedTable, load: DataFrame) -> None:
+    """Replace the days on which the lines of ``load``, whole deliveries, fall. No other day is written.
 
-    A day is counted again from all its lines, because a late line may belong to an invoice that was counted before.
-    In silver, the files that end before the first such day are not read.
+    A late line may belong to an invoice that was counted before, so a day is counted again from the subtotals of its
+    invoices. Only those of the months concerned are read.
     """
-    touched = materialize(_day_subtotals(lines.where(is_recent), is_recent).select("data").distinct(), "touched-days")
-    first_day = touched.agg(F.min("data").cast("timestamp_ntz")).scalar()
-    since = _day_subtotals(lines, is_recent).where(F.col("invoicedate") >= first_day)
-    report.upsert(_report_days(join_null_safe(since, touched, ["data"], "left_semi")))
+    subtotals, recent = _stored_subtotals(report), materialize(_day_subtotals(load), "recent-subtotals")
+    earlier = (
+        subtotals.read(months_of(recent, "data"))
+        .join(recent.select("data").distinct(), "data", "left_semi")
+        .join(recent.select("data_ingestao").distinct(), "data_ingestao", "left_anti")
+    )
+    parts = (rows.withColumn("is_recent", F.lit(rows is recent)) for rows in (earlier, recent))
+    report.upsert(_report_days(union_all(parts)))
+    subtotals.upsert(recent)
 
 
 def customer_history(spark: SparkSession, root: str) -> KeyedTable:
@@ -104,25 +122,49 @@ def customer_history(spark: SparkSession, root: str) -> KeyedTable:
         "customerid bigint, version_no bigint, country string, valid_from timestamp_ntz, valid_to timestamp_ntz, "
         "line_count bigint, last_time timestamp_ntz, last_line_id bigint"
     )
-    return KeyedTable(spark, root, schema, ["customerid", "version_no"], by_hash("customerid"))
+    return KeyedTable(spark, root, schema, ["customerid", "version_no"])
 
 
 def store_country_history(history: KeyedTable, lines: DataFrame) -> None:
     """Start the history from ``lines``."""
-    history.upsert(country_history.country_versions(country_history.minute_stays(lines)))
+    runs = country_history.monthly_runs(lines)
+    concurrently(
+        history.spark,
+        lambda: _stored_runs(history).upsert(runs),
+        lambda: history.upsert(country_history.country_versions(runs)),
+    )
 
 
 def revise_country_history(history: KeyedTable, lines: DataFrame, is_recent: Column) -> None:
-    """Revise the versions of the customers that the recent ones of ``lines`` name."""
-    history.recover()
-    history.upsert(country_history.revised_versions(history.read(), lines, lines.where(is_recent)))
+    """Revise the versions that the recent ones of ``lines`` change.
+
+    Only the months in which a customer has a recent line are worked out again. The stored runs know the lowest line id
+    in those, so the files of ``lines`` that end before it are skipped.
+    """
+    runs, cell = _stored_runs(history), ["customerid", "month"]
+    arrived = country_history.line_stays(lines.where(is_recent)).withColumn("month", month_of("last_time"))
+    touched = materialize(arrived.groupBy(*cell).agg(F.min("lowest_line_id").alias("lowest_line_id")), "touched")
+    reopened = union_all([touched, runs.read().join(touched, cell, "left_semi")])
+    since = reopened.agg(F.min("lowest_line_id")).first()[0]
+    candidates = dated(lines.where(F.col("line_id") >= since)).withColumn("month", month_of("invoicedate"))
+    runs.upsert(country_history.monthly_runs(candidates.join(touched, cell, "left_semi")))
+    versions = country_history.country_versions(runs.read().join(touched, "customerid", "left_semi"))
+    stored = history.read()
+    history.upsert(join_null_safe(versions, stored, stored.columns, "left_anti"))
 
 
-def _stored_rivals(stored: DataFrame, load: DataFrame) -> DataFrame:
-    """The stored lines of the load's items, except from its own deliveries, which it brings whole."""
-    contents = materialize(load.select(*ITEM, "data_ingestao").distinct(), "load-contents")
-    rivals = stored.join(contents, ITEM, "left_semi")
-    return materialize(rivals.join(contents.select("data_ingestao").distinct(), "data_ingestao", "left_anti"), "rivals")
+def _beside(table: KeyedTable, name: str, schema: str, keys: list[str], by_month: str | None = None) -> KeyedTable:
+    return KeyedTable(table.spark, f"{table.root}/{name}", schema, keys, by_month)
+
+
+def _stored_subtotals(report: KeyedTable) -> KeyedTable:
+    schema = "data date, invoiceno string, data_ingestao timestamp_ntz, value decimal(38,4)"
+    return _beside(report, "subtotals", schema, ["data", "invoiceno", "data_ingestao"], by_month="data")
+
+
+def _stored_runs(history: KeyedTable) -> KeyedTable:
+    schema = f"{history.schema.replace('valid_to timestamp_ntz', 'month date')}, lowest_line_id bigint"
+    return _beside(history, "runs", schema, ["customerid", "month", "version_no"])
 
 
 def _resent_items(lines: DataFrame) -> DataFrame:
@@ -145,9 +187,11 @@ def _resent_items(lines: DataFrame) -> DataFrame:
     return materialize(items.where(F.col("replaced_lines") > 0), "resent")
 
 
-def _day_subtotals(lines: DataFrame, is_recent: Column) -> DataFrame:
-    subtotals = invoice_subtotals(lines.withColumn("is_recent", is_recent), "is_recent")
-    return dated(subtotals).withColumn("data", day_of("invoicedate"))
+def _day_subtotals(lines: DataFrame) -> DataFrame:
+    by_time = dated(invoice_subtotals(lines, "data_ingestao"))
+    return by_time.groupBy(day_of("invoicedate").alias("data"), "invoiceno", "data_ingestao").agg(
+        F.sum("value").alias("value")
+    )
 
 
 def _report_days(subtotals: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def daily_sales_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     report = incremental.daily_report(spark, scratch_path(spark, "daily-report"))
     is_recent = _from_last_week(lines)
     incremental.store_daily_sales(report, lines.where(~is_recent))
-    incremental.restate_daily_sales(report, lines, is_recent)
+    incremental.restate_daily_sales(report, lines.where(is_recent))
     return report.read()
 
 

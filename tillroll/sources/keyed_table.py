@@ -1,85 +1,77 @@
-"""Upserts into a partitioned Parquet table."""
+"""Upserts into Parquet that cost as much as the changed rows, however large the table is."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import month_of
 from tillroll.operators.frames import join_null_safe
 from tillroll.sources import files
-from tillroll.sources.tables import read_if_present
 
-PARTITION = "part"
-
-
-def by_month(column: str) -> Column:
-    """Partitions for tables whose changes cluster in time, so that a load leaves the older months alone."""
-    return month_of(column)
-
-
-def by_hash(column: str, buckets: int = 8) -> Column:
-    """Partitions for dimensions. A bucket holds any number of files, so this doesn't limit parallelism."""
-    return F.pmod(F.xxhash64(column), F.lit(buckets))
+SLOT, MONTH = "slot", "part"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table under ``root/rows`` whose rows are replaced by key, rewriting only the partitions that change.
+    """A table with one row per ``keys``. Each upsert writes only its own rows, and a read takes the newest of each key.
 
-    ``partition`` must not be null, and never change for a key. ``compact`` shuffles the rows into few files per
-    partition; turn it off for large tables whose rows come in partition order. There is one writer at a time.
+    Every ``snapshot_every`` upserts the whole table is written once, so reads never merge more folders than that.
+    With ``by_month``, a date or time column that never changes for a key, the folders are split by its month.
+    There is one writer at a time.
     """
 
     spark: SparkSession
     root: str
     schema: str
     keys: Sequence[str]
-    partition: Column
-    compact: bool = True
-
-    def exists(self) -> bool:
-        return files.exists(self.spark, f"{self.root}/rows")
-
-    def read(self) -> DataFrame:
-        """The stored rows; none before the first upsert."""
-        return self._read("rows").drop(PARTITION)
+    by_month: str | None = None
+    snapshot_every: int = 32
+
+    def read(self, months: Collection[date] | None = None) -> DataFrame:
+        """The stored rows, none before the first upsert. Given the first days of ``months``, only their files count."""
+        upserts = self._upserts()
+        since_snapshot = range(max(upserts - 1, 0) // self.snapshot_every * self.snapshot_every, upserts)
+        snapshot = self._read(since_snapshot[:1], months).drop(SLOT)
+        if len(since_snapshot) < 2:
+            return snapshot
+        changes = self._read(since_snapshot[1:], months)
+        if len(since_snapshot) > 2:
+            newest = F.max_by(F.struct(*snapshot.columns), SLOT).alias("row")
+            changes = changes.groupBy(*self.keys).agg(newest).select("row.*")
+        return self._merged(snapshot, changes.drop(SLOT))
 
     def upsert(self, changes: DataFrame) -> None:
-        """Replace the stored rows of every key in ``changes`` by its rows there. Doing so twice is harmless.
+        """Store ``changes`` in place of the rows with their keys. Doing so twice is harmless.
 
-        Swapping partitions is not atomic. Their new content is therefore stored aside first, and a swap that was
-        cut short is completed from there by ``recover``.
+        The rows count only once they are all written, so an upsert that is cut short changes nothing.
         """
-        self.recover()
-        stored = self._read("rows")
-        changes = changes.withColumn(PARTITION, self.partition.cast("string")).to(stored.schema)
-        if not self.exists():
-            self._publish(changes)
-            return
-        changes = self._set_aside("changed", changes)
-        touched = [row[PARTITION] for row in changes.select(PARTITION).distinct().collect()]
-        if touched:
-            neighbours = stored.where(F.col(PARTITION).isin(touched))
-            self._set_aside("unchanged", join_null_safe(neighbours, changes.select(*self.keys), self.keys, "left_anti"))
-            files.write_marker(self.spark, f"{self.root}/state", "swapping")
-            self.recover()
-
-    def recover(self) -> None:
-        """Complete an interrupted upsert, if there is one. Call this before deriving changes from ``read``."""
-        if files.read_marker(self.spark, f"{self.root}/state") == "swapping":
-            self._publish(self._read("changed").union(self._read("unchanged")))
-            files.write_marker(self.spark, f"{self.root}/state", "settled")
-
-    def _set_aside(self, folder: str, rows: DataFrame) -> DataFrame:
-        rows.write.mode("overwrite").parquet(f"{self.root}/{folder}")
-        return self._read(folder)
-
-    def _publish(self, partitions: DataFrame) -> None:
-        rows = partitions.hint("rebalance", PARTITION) if self.compact else partitions
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{self.root}/rows", mode="overwrite", partitionBy=PARTITION)
-
-    def _read(self, folder: str) -> DataFrame:
-        return read_if_present(self.spark, f"{self.root}/{folder}", f"{self.schema}, {PARTITION} string")
+        number = self._upserts()
+        rows = changes.to(self._read([], None).drop(SLOT).schema)
+        if number and number % self.snapshot_every == 0:
+            rows = self._merged(self.read(), rows)
+        writer = rows.withColumn(MONTH, month_of(self.by_month)).write.partitionBy(MONTH) if self.by_month else rows.write
+        writer.parquet(self._folder(number), mode="overwrite")
+        files.write_marker(self.spark, f"{self.root}/upserts/{number}/done", "")
+
+    def _upserts(self) -> int:
+        return len(files.subfolders(self.spark, f"{self.root}/upserts"))
+
+    def _folder(self, number: int) -> str:
+        # A folder is used again two snapshots later, so the table doesn't keep growing.
+        return f"{self.root}/rows/{SLOT}={number % (2 * self.snapshot_every)}"
+
+    def _read(self, numbers: Sequence[int], months: Collection[date] | None) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, {SLOT} int, {MONTH} date")
+        rows = (reader.option("basePath", f"{self.root}/rows") if numbers else reader).parquet(*map(self._folder, numbers))
+        return (rows if months is None else rows.where(F.col(MONTH).isin(list(months)))).drop(MONTH)
+
+    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return join_null_safe(stored, changes.select(*self.keys), self.keys, "left_anti").unionByName(changes)
+
+
+def months_of(rows: DataFrame, column: str) -> list[date]:
+    """The months in which the values of ``column`` lie, as ``KeyedTable.read`` takes them."""
+    return [month for (month,) in rows.select(month_of(column)).distinct().collect()]

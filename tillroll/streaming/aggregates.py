@@ -14,13 +14,13 @@ from tillroll.operators.cleaning import dated, parse_times
 from tillroll.operators.frames import join_null_safe, known
 from tillroll.operators.marts import with_recency
 from tillroll.operators.monitoring import is_success
-from tillroll.sources.keyed_table import KeyedTable, by_hash, by_month
+from tillroll.sources.keyed_table import KeyedTable
 from tillroll.streaming.runner import for_each_change
 
 
 def daily_sales_table(spark: SparkSession, root: str) -> KeyedTable:
     schema = "data date, country string, line_count bigint, total_vendas bigint, receita_total double, batch_id bigint"
-    return KeyedTable(spark, root, schema, ["data", "country"], by_month("data"))
+    return KeyedTable(spark, root, schema, ["data", "country"])
 
 
 def maintain_daily_sales(table: KeyedTable, lines: DataFrame, checkpoint: str) -> StreamingQuery:
@@ -32,7 +32,7 @@ def maintain_daily_sales(table: KeyedTable, lines: DataFrame, checkpoint: str) -
 
 def customer_table(spark: SparkSession, root: str) -> KeyedTable:
     schema = "customerid string, last_sale timestamp_ntz, frequency bigint, monetary double, batch_id bigint"
-    return KeyedTable(spark, root, schema, ["customerid"], by_hash("customerid"))
+    return KeyedTable(spark, root, schema, ["customerid"])
 
 
 def maintain_customers(table: KeyedTable, lines: DataFrame, checkpoint: str) -> StreamingQuery:
@@ -52,7 +52,7 @@ def product_table(spark: SparkSession, root: str) -> KeyedTable:
         "stockcode string, productdescription string, description_line_id bigint, first_line_id bigint, "
         "line_count bigint"
     )
-    return KeyedTable(spark, root, schema, ["stockcode"], by_hash("stockcode"))
+    return KeyedTable(spark, root, schema, ["stockcode"])
 
 
 def maintain_products(table: KeyedTable, lines: DataFrame, checkpoint: str) -> StreamingQuery:
@@ -74,7 +74,7 @@ def health_table(spark: SparkSession, root: str) -> KeyedTable:
     schema = (
         "window_start date, camada string, entries bigint, successes bigint, success_pct double, mean_seconds double"
     )
-    return KeyedTable(spark, root, schema, ["window_start", "camada"], by_month("window_start"))
+    return KeyedTable(spark, root, schema, ["window_start", "camada"])
 
 
 def maintain_health(table: KeyedTable, log: DataFrame, checkpoint: str, window_days: int = 7) -> StreamingQuery:
@@ -116,7 +116,6 @@ def _maintain_with_invoice_count(
     )
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        table.recover()
         updates = changed.groupBy(*table.keys).agg(
             F.count_if(F.col("is_new") & ~is_key_row).alias("new_invoices"),
             *(F.max(F.when(is_key_row, F.col(name))).alias(name) for name in totals),
