@@ -3,7 +3,8 @@
 The files are scanned as text and each line is parsed as CSV against the declared fields. Spark's CSV reader would
 skip empty lines and mend damaged ones, and then a rejected line could not be reported with its line number.
 
-An export is either one file or, if it is too large for one writer, a folder ``file_name=<name>`` of ordered parts.
+An export is either one file or, if it is too large for one writer, a folder ``file_name=(<name>)`` of ordered parts.
+The brackets keep any name, even an empty one, from looking like a hidden or temporary file to Spark.
 """
 
 import operator
@@ -15,7 +16,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.functions.csv_fields import as_identifier, as_integer, as_number, has_fields, null_if_token, split_fields
 from tillroll.functions.measures import total
-from tillroll.operators.ordering import running_sum, with_running
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import EXPORT_COLUMNS
 
@@ -36,32 +36,58 @@ BAD_NUMBER = "bad_number"
 ACCEPTED = "accepted"
 VERDICTS = (EMPTY, BAD_SHAPE, BAD_NUMBER, ACCEPTED)
 
+SPLIT = ["path", "split_start", "split_bytes"]
+# Where each split's lines start is broadcast for up to this many splits: 128 TB at Spark's default split size.
+MAX_BROADCAST_SPLITS = 1 << 20
 
-def scan_exports(reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
+
+def scan_exports(reader: DataFrameReader | DataStreamReader, source: str, line_end: str = "\n") -> DataFrame:
     """The physical lines under ``source``, with the file split each comes from.
 
-    Pass ``spark.read`` for what is there now, or ``spark.readStream`` for files as they arrive.
+    Pass ``spark.read`` for what is there now, or ``spark.readStream`` for files as they arrive. Only ``line_end`` ends
+    a line, so files from Windows need theirs named; any other carriage return is part of a field.
     """
-    return reader.text(source, lineSep="\n", recursiveFileLookup=True).select(
+    return reader.text(source, lineSep=line_end, recursiveFileLookup=True).select(
         F.col("value").cast("binary").alias("raw_line"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_block_length").alias("split_bytes"),
     )
 
 
+def list_exports(reader: DataFrameReader, source: str) -> DataFrame:
+    """The ``path`` of each file under ``source`` and the ``file_name`` of its export. No file is opened."""
+    listing = reader.load(source, "binaryFile", recursiveFileLookup=True)
+    return listing.select(F.col("_metadata.file_path").alias("path")).withColumn("file_name", _file_name())
+
+
 def read_records(scanned: DataFrame, ids_after: int = 0) -> DataFrame:
     """Parse and number the result of ``scan_exports``, leaving out headers and empty lines.
 
     ``line_no`` counts a file's physical lines from 1. ``line_id`` rises with file name and line number. Large files
-    are read in parallel: a line's number is its position in its split plus the length of the splits before.
+    are read in parallel: a line's number is its position in its split plus the length of the splits before. A first
+    pass only counts the lines of each split, so the lines themselves are neither shuffled nor stored on the way.
     """
-    lines = materialize(parse_lines(scanned.withColumn("position", F.monotonically_increasing_id())), "export-lines")
+    position = F.monotonically_increasing_id()
+    offsets = materialize(_split_offsets(scanned.withColumn("position", position)), "split-offsets")
+    if offsets.count() <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    # Spark sizes the splits of a small input by the number of cores, which may change between the two passes.
+    moved = F.raise_error("The files or their splits changed while being read; set spark.sql.files.minPartitionNum")
+    place = F.col("position") - F.col("first_position") + 1
+
+    def counted_from(lines_before: str) -> Column:
+        return F.when(place.between(1, F.col("length")), place + F.col(lines_before)).otherwise(moved)
+
+    # Numbering after the parsing also keeps Spark from copying the parser into the filters that follow.
     return (
-        lines.join(_split_offsets(lines), ["path", "split_start"])
+        parse_lines(scanned)
+        .withColumn("position", position)
+        .join(offsets, SPLIT, "left")
         .select(
-            (F.col("position") + F.col("to_line_id") + ids_after).alias("line_id"),
+            (counted_from("lines_before") + ids_after).alias("line_id"),
             "file_name",
-            (F.col("position") + F.col("to_line_no")).alias("line_no"),
+            counted_from("lines_before_in_file").alias("line_no"),
             "verdict",
             "rejected_text",
             *EXPORT_COLUMNS,
@@ -114,7 +140,8 @@ def audit_exports(archive: DataFrame) -> DataFrame:
 def restore_exports(archive: DataFrame, target: str) -> None:
     """Turn an archive of physical lines back into exports under ``target``, byte for byte, large ones in parts."""
     (
-        archive.orderBy("file_name", "record_id")
+        archive.withColumn("file_name", F.concat(F.lit("("), "file_name", F.lit(")")))
+        .orderBy("file_name", "record_id")
         .select("file_name", F.col("raw_line").cast("string"))
         .write.partitionBy("file_name")
         .text(target, lineSep="\n")
@@ -122,36 +149,32 @@ def restore_exports(archive: DataFrame, target: str) -> None:
 
 
 def _decoded() -> Column:
-    """The line's text, without the carriage return of a Windows line end."""
-    text = F.decode("raw_line", ENCODING)
-    return F.when(F.endswith("raw_line", F.lit(b"\r")), F.left(text, F.length("raw_line") - 1)).otherwise(text)
+    return F.decode("raw_line", ENCODING)
 
 
 def _split_offsets(lines: DataFrame) -> DataFrame:
-    """What to add to a line's ``position`` in each split. The window sees one row per split, not per line."""
-    export = F.regexp_replace("path", "(/file_name=[^/]*)/[^/]*$", "$1")
-    last_step = _unescaped(F.substring_index("export", "/", -1))
-    file_name = F.when(F.col("export") == F.col("path"), last_step).otherwise(
-        _unescaped(F.regexp_replace(last_step, "^file_name=", ""))
-    )
-    splits = (
-        lines.groupBy("path", "split_start")
-        .agg(F.count("*").alias("length"), F.min("position").alias("first_position"))
-        .withColumn("export", export)
-        .withColumn("file_name", file_name)
-    )
-    order = ["file_name", "export", F.length("path"), "path", "split_start"]
-    placed = with_running(splits, [], order, lines_through=running_sum(F.col("length")))
-    lines_before = F.col("lines_through") - F.col("length")
-    to_line_id = lines_before + 1 - F.col("first_position")
-    return placed.select(
-        "path",
-        "split_start",
-        "file_name",
-        to_line_id.alias("to_line_id"),
-        (to_line_id - F.min(lines_before).over(Window.partitionBy("export"))).alias("to_line_no"),
+    """Per split: its ``length``, its first ``position``, and the lines before it. The windows see one row per split."""
+    splits = lines.groupBy(*SPLIT).agg(F.count("*").alias("length"), F.min("position").alias("first_position"))
+    in_order = Window.orderBy("file_name", "export", F.length("path"), "path", "split_start")
+    before = F.col("lines_before")
+    return (
+        splits.withColumns({"export": _export(), "file_name": _file_name()})
+        .withColumn("lines_before", F.sum("length").over(in_order) - F.col("length"))
+        .withColumn("lines_before_in_file", before - F.min(before).over(Window.partitionBy("export")))
+        .drop("export")
     )
 
 
+def _export() -> Column:
+    """The ``path`` itself, or that of the folder of which it is a part."""
+    return F.regexp_replace("path", r"(/file_name=\([^/]*\))/[^/]*$", "$1")
+
+
+def _file_name() -> Column:
+    last_step = _unescaped(F.substring_index(_export(), "/", -1))
+    in_brackets = F.regexp_extract(last_step, r"(?s)\Afile_name=\((.*)\)\z", 1)
+    return F.when(_export() == F.col("path"), last_step).otherwise(_unescaped(in_brackets))
+
+
 def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -26,7 +26,9 @@ def streamed_quarantine(lake: Lake) -> BatchedTable:
     return BatchedTable(lake.spark, lake.path(REJECTED_LINES), schema)
 
 
-def ingest_new_exports(lake: Lake, source: str, checkpoint: str, source_label: str = SOURCE_LABEL) -> StreamingQuery:
+def ingest_new_exports(
+    lake: Lake, source: str, checkpoint: str, source_label: str = SOURCE_LABEL, line_end: str = "\n"
+) -> StreamingQuery:
     """Append each export under ``source`` to bronze exactly once, and quarantine its unreadable lines.
 
     An export must appear whole, so write it elsewhere and move it in.
@@ -40,4 +42,4 @@ def ingest_new_exports(lake: Lake, source: str, checkpoint: str, source_label: s
             lambda: streamed_quarantine(lake).write(rejected_lines(records), batch_id),
         )
 
-    return for_each_batch(scan_exports(lake.spark.readStream, source), ingest, checkpoint)
+    return for_each_batch(scan_exports(lake.spark.readStream, source, line_end), ingest, checkpoint)
