@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import ratio, total
-from tillroll.operators.frames import as_doubles, listed, union_all
+from tillroll.operators.frames import as_doubles, known, listed, union_all
 from tillroll.operators.quantiles import EXACT_NUMBER, exact_quantiles, quartile_fences, value_counts
 from tillroll.sources.scratch import materialize
 
@@ -38,7 +38,7 @@ def null_mix_profile(bronze: DataFrame) -> DataFrame:
 def describe_numeric(lines: DataFrame, columns: Sequence[str] = ("quantity", "unitprice", "customerid")) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles, one row per column."""
     quantiles = exact_quantiles(
-        _counts_by_column(lines, columns), ["column_name"], min_value=0, p25=25, p50=50, p75=75, max_value=100
+        counts_by_column(lines, columns), ["column_name"], min_value=0, p25=25, p50=50, p75=75, max_value=100
     ).drop("n")
     moments = [
         F.struct(
@@ -55,12 +55,16 @@ def describe_numeric(lines: DataFrame, columns: Sequence[str] = ("quantity", "un
 
 def validity_outliers(lines: DataFrame, columns: Sequence[str] = ("quantity", "unitprice")) -> DataFrame:
     """Per column: the fences of its positive values, and how many of all its values lie outside them."""
-    counts = materialize(_counts_by_column(lines, columns), "value-counts")
+    return validity_of(materialize(counts_by_column(lines, columns), "value-counts"), columns)
+
+
+def validity_of(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``validity_outliers`` from the stored result of ``counts_by_column``."""
     fences = quartile_fences(counts.where(F.col("value") > 0), ["column_name"])
     figures = ("q1", "q3", "lower_fence", "upper_fence")
     outside = ~F.col("value").between(F.col("lower_fence"), F.col("upper_fence"))
     outliers = (
-        union_all([counts, listed(lines.sparkSession, "column_name", columns)])
+        union_all([counts, listed(counts.sparkSession, "column_name", columns)])
         .join(F.broadcast(fences), "column_name", "left")  # One row per column.
         .groupBy("column_name", *figures)
         .agg(total("weight", outside).alias("outliers"))
@@ -73,7 +77,12 @@ def quantity_histogram(lines: DataFrame, bins: int = 50, up_to_percent: int = 95
 
     The last bin includes its upper edge. If all kept quantities are equal, the bins span one unit around them.
     """
-    counts = materialize(value_counts(lines, [], "quantity"), "value-counts")
+    return histogram_of(materialize(value_counts(lines, [], "quantity"), "value-counts"), bins, up_to_percent)
+
+
+def histogram_of(counts: DataFrame, bins: int = 50, up_to_percent: int = 95) -> DataFrame:
+    """``quantity_histogram`` from the stored counts of each quantity."""
+    counts = counts.select(F.col("value").cast("bigint"), "weight")
     ceiling = exact_quantiles(counts, [], ceiling=up_to_percent).first().ceiling
     kept = counts.where((F.col("value") > 0) & (F.col("value") <= ceiling))
     smallest, largest = kept.agg(F.min("value"), F.max("value")).first()
@@ -85,7 +94,7 @@ def quantity_histogram(lines: DataFrame, bins: int = 50, up_to_percent: int = 95
     else:
         start, span = smallest, largest - smallest
         position = F.least(F.expr(f"(value - {start}BD) * {bins} div {span}BD"), F.lit(bins - 1))
-    every_bin = lines.sparkSession.range(bins, numPartitions=1).toDF("bin")
+    every_bin = counts.sparkSession.range(bins, numPartitions=1).toDF("bin")
     return (
         union_all([every_bin, kept.select(position.alias("bin"), "weight")])
         .groupBy(F.col("bin").cast("int").alias("bin"))
@@ -100,10 +109,8 @@ def quantity_histogram(lines: DataFrame, bins: int = 50, up_to_percent: int = 95
     )
 
 
-def _counts_by_column(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return union_all(
-        value_counts(lines, [], name).select(
-            F.lit(name).alias("column_name"), F.col("value").cast(EXACT_NUMBER), "weight"
-        )
-        for name in columns
-    )
+def counts_by_column(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``value_counts`` of several numeric columns from one pass, keyed by ``column_name``."""
+    counts = lines.groupingSets([[name] for name in columns], *columns).agg(F.count("*").alias("weight"))
+    exact = counts.withColumns({name: F.col(name).cast(EXACT_NUMBER) for name in columns})
+    return known(exact.unpivot("weight", list(columns), "column_name", "value"), "value")

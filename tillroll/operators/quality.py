@@ -11,7 +11,6 @@ from tillroll.functions.times import day_of
 from tillroll.operators.cleaning import parse_times
 from tillroll.operators.frames import union_all
 from tillroll.operators.inspection import possible_duplicates
-from tillroll.operators.reports import total_records
 from tillroll.sources.tables import EXPORT_COLUMNS, LINE_COLUMNS
 
 # The weight of each quality dimension in the score, and the lowest score of each grade.
@@ -19,9 +18,18 @@ SCORE_WEIGHTS = {"completude": 0.35, "unicidade": 0.25, "consistencia": 0.20, "v
 GRADES = {"EXCELENTE": 90, "BOM": 80, "REGULAR": 70, "NECESSITA MELHORIAS": 0}
 
 
+def line_tallies(silver: DataFrame) -> DataFrame:
+    """One row from one pass: the ``n`` lines, the filled values of each column, and ``consistency_counts``."""
+    return silver.agg(F.count("*").alias("n"), *(F.count(name).alias(name) for name in LINE_COLUMNS), *_irregulars())
+
+
 def column_completeness(silver: DataFrame) -> DataFrame:
     """Filled and missing values per column, emptiest column first."""
-    counts = silver.agg(F.count("*").alias("n"), *(F.count(name).alias(name) for name in LINE_COLUMNS))
+    return completeness_of(line_tallies(silver))
+
+
+def completeness_of(counts: DataFrame) -> DataFrame:
+    """``column_completeness`` from the result of ``line_tallies``."""
     return (
         counts.unpivot("n", list(LINE_COLUMNS), "column_name", "filled")
         .select(
@@ -44,22 +52,21 @@ def missing_values(completeness: DataFrame) -> DataFrame:
 
 
 def uniqueness(silver: DataFrame) -> DataFrame:
-    """One row: the ``n`` lines, how many are ``duplicates`` of another, and the percentage that is not."""
-    copies = possible_duplicates(silver).groupBy(*LINE_COLUMNS).count()
-    return copies.agg(
-        total_records(silver).scalar().alias("n"), total(F.col("count") - 1).alias("duplicates")
-    ).withColumn("pct", percentage(F.col("n") - F.col("duplicates"), F.col("n")))
+    """One row: the ``n`` lines, how many are ``duplicates`` of another, and the percentage that is not.
+
+    Lines are compared by a hash of 128 bits, which takes one pass and a narrow shuffle. Among a million million lines,
+    the chance that any two collide is about 1 in 10^15.
+    """
+    # Spark's hashes skip nulls, so where they are has to be hashed as well.
+    gaps = sum(F.col(name).isNull().cast("int") * (1 << place) for place, name in enumerate(LINE_COLUMNS))
+    copies = silver.groupBy(F.xxhash64(gaps, *LINE_COLUMNS), F.xxhash64(*reversed(LINE_COLUMNS), gaps)).count()
+    counts = copies.agg(total("count").alias("n"), total(F.col("count") - 1).alias("duplicates"))
+    return counts.withColumn("pct", percentage(F.col("n") - F.col("duplicates"), F.col("n")))
 
 
 def consistency_counts(lines: DataFrame) -> DataFrame:
     """One row with the number of lines of each irregular kind. A line may be of several."""
-    return lines.agg(
-        F.count_if(has_bad_quantity()).alias("bad_quantity"),
-        F.count_if(has_bad_price()).alias("bad_price"),
-        F.count_if(is_cancellation()).alias("cancellations"),
-        F.count_if(is_adjustment()).alias("adjustments"),
-        F.count_if(is_fee()).alias("fees"),
-    )
+    return lines.agg(*_irregulars())
 
 
 def quality_score(
@@ -117,6 +124,16 @@ def quality_by_delivery(bronze: DataFrame, on_time_days: int = 1) -> DataFrame:
     )
 
 
+def _irregulars() -> list[Column]:
+    return [
+        F.count_if(has_bad_quantity()).alias("bad_quantity"),
+        F.count_if(has_bad_price()).alias("bad_price"),
+        F.count_if(is_cancellation()).alias("cancellations"),
+        F.count_if(is_adjustment()).alias("adjustments"),
+        F.count_if(is_fee()).alias("fees"),
+    ]
+
+
 def _grade(score: Column) -> Column:
     # Ten places are enough to keep a score of exactly 90 from slipping a grade through floating-point error.
     settled = F.round(score, 10)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tillroll.functions.measures import total
 from tillroll.operators.frames import known
 from tillroll.operators.ordering import running_sum, with_running
 
@@ -48,6 +49,13 @@ def quartile_fences(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def outlier_count(counts: DataFrame) -> int:
+    """How many of the values in ``value_counts`` without keys lie outside their own fences."""
+    fences = quartile_fences(counts, []).first()
+    inside = F.col("value").between(F.lit(fences.lower_fence), F.lit(fences.upper_fence))
+    return counts.agg(total("weight", ~inside)).first()[0]
+
+
 def _interpolated(percent: int) -> Column:
     rank = F.expr(f"(n - 1) * {percent:d} div 100")
     fraction = ((F.max("n") - 1) * percent % 100).cast("decimal(2,0)") * F.expr("0.01BD")

@@ -1,24 +1,38 @@
 """The quality report as a folder of tables, ready to be charted."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.operators import profiling, quality
 from tillroll.parallel import concurrently
 from tillroll.sources.lake import Lake
+from tillroll.sources.scratch import materialize
+from tillroll.sources.tables import LINE_COLUMNS
+
+MEASURES = ("quantity", "unitprice")
 
 
 def write_quality_report(lake: Lake, silver: DataFrame) -> DataFrame:
-    """Store every section under ``quality/`` in the lake, and return the stored score."""
+    """Store every section under ``quality/`` in the lake, and return the stored score. Silver is read three times."""
 
     def write(name: str, rows: DataFrame) -> DataFrame:
         return lake.write(f"quality/{name}", rows)
 
-    completeness, unique, consistency, validity, _ = concurrently(
-        lake.spark,
-        lambda: write("completeness", quality.column_completeness(silver)),
-        lambda: write("uniqueness", quality.uniqueness(silver)),
-        lambda: write("consistency", quality.consistency_counts(silver)),
-        lambda: write("validity", profiling.validity_outliers(silver)),
-        lambda: write("quantity_histogram", profiling.quantity_histogram(silver)),
+    def write_tallied() -> list[DataFrame]:
+        tallies = materialize(quality.line_tallies(silver), "tallies")
+        completeness = write("completeness", quality.completeness_of(tallies))
+        return [completeness, write("consistency", tallies.drop("n", *LINE_COLUMNS))]
+
+    def write_distributions() -> list[DataFrame]:
+        counts = materialize(profiling.counts_by_column(silver, MEASURES), "value-counts")
+        quantities = counts.where(F.col("column_name") == "quantity")
+        return concurrently(
+            lake.spark,
+            lambda: write("validity", profiling.validity_of(counts, MEASURES)),
+            lambda: write("quantity_histogram", profiling.histogram_of(quantities)),
+        )
+
+    (validity, _), (completeness, consistency), unique = concurrently(
+        lake.spark, write_distributions, write_tallied, lambda: write("uniqueness", quality.uniqueness(silver))
     )
     return write("score", quality.quality_score(completeness, unique, consistency, validity))
