@@ -1,6 +1,10 @@
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+
+from tests.comparison import plan_of
 from tests.samples import rows_of, write_export
 from tillroll.functions.csv_fields import NULL_TOKENS
 from tillroll.plans.layers import ingest_exports
@@ -15,7 +19,7 @@ def sale(invoice, description="MUG"):
 
 def test_lines_are_typed_and_stamped(lake, tmp_path):
     source = write_export(tmp_path / "in" / "day.csv", [sale(1, '" CAFÉ, 9"" \\"')], line_end="\r\n")
-    assert ingest_exports(lake, source, "till 4", datetime(2023, 3, 12, 2, 30)) == 1
+    assert ingest_exports(lake, source, "till 4", datetime(2023, 3, 12, 2, 30), line_end="\r\n") == 1
     assert lake.read(BRONZE_LINES).first().asDict() == {
         "line_id": 2,
         "file_name": "day.csv",
@@ -63,6 +67,17 @@ def test_files_read_in_many_splits_are_numbered_in_file_order(spark, configure,
     assert records == [(name, n, f"{name}:{n}") for name in sorted(lengths) for n in range(2, lengths[name] + 2)]
 
 
+def test_numbering_neither_shuffles_nor_stores_the_lines(spark, like_a_cluster, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "10"})
+    records = read_records(scan_exports(spark.read, write_export(tmp_path / "a.csv", list(map(sale, range(1000))))))
+    stored = spark.read.parquet(*(path for path in records.inputFiles() if not path.endswith("a.csv")))
+    assert "hashpartitioning" not in plan_of(records) and "BroadcastHashJoin LeftOuter BuildRight" in plan_of(records)
+    assert records.count() == 1000 and 10 < stored.count() < 50
+    configure({"spark.sql.files.maxPartitionBytes": "2500"})
+    with pytest.raises(SparkRuntimeException, match="splits changed"):
+        records.select("line_no").collect()
+
+
 def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path):
     for day in ("monday", "tuesday"):
         write_export(tmp_path / day / "export.csv", [sale(day)])

@@ -1,17 +1,19 @@
+import re
+from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.comparison import run_sql
+from tests.comparison import plan_of, run_sql
 from tests.samples import bronze, line_rows, rows_of, write_folder
 from tillroll.operators import marts, star
-from tillroll.plans.layers import ControlTotalError, check_gross_sales
-from tillroll.plans.refresh import load_stage, refresh
+from tillroll.plans.layers import ControlTotalError, check_gross_sales, period_facts
+from tillroll.plans.refresh import gold_stage, load_stage, refresh, silver_stage
 from tillroll.queries import check_sql
 from tillroll.queries.layers import full_refresh
-from tillroll.sources.lake import GOLD_TABLES, UnfinishedLayerError
+from tillroll.sources.lake import FACTS, GOLD_TABLES, SILVER_LINES, UnfinishedLayerError
 from tillroll.sources.warehouse_schema import TABLES
 
 
@@ -54,6 +56,18 @@ def test_a_stopped_refresh_resumes_and_ends_like_an_unbroken_one(spark, lake, wa
     assert everything() == resumed
 
 
+def test_a_period_is_read_from_its_own_months_only(spark, lake):
+    times = ["1/31/2023 9:00", "2/1/2023 0:00", "2/28/2023 23:59", "3/1/2023 0:00", "3/2/2023 0:00", "never"]
+    lines = bronze(spark, [{"invoicedate": time} for time in times])
+    silver_stage(lake, lines)
+    gold_stage(lake)
+    assert lake.months(SILVER_LINES) == lake.months(FACTS) == [202301, 202302, 202303]
+    assert lake.read(SILVER_LINES).columns == lines.columns and lake.read(FACTS).count() == len(times)
+    period = period_facts(lake, date(2023, 2, 2), date(2023, 3, 1))
+    assert rows_of(period, "dateid", "invoicedate") == [(3, datetime(2023, 2, 28, 23, 59)), (4, datetime(2023, 3, 1))]
+    assert re.search(r"PartitionFilters: .*IN \(202302,202303\)", plan_of(period))
+
+
 def test_half_written_gold_is_never_loaded(lake, warehouse):
     lake.mark_started("gold")
     with pytest.raises(UnfinishedLayerError):

@@ -38,13 +38,18 @@ def repair_descriptions(bronze: DataFrame) -> DataFrame:
 
     Lines without a code keep their own. Repairing again changes nothing.
     """
-    named = look_up(bronze, materialize(first_descriptions(bronze), "descriptions"), "stockcode")
-    return named.withColumn("description", F.coalesce("productdescription", "description")).select(*bronze.columns)
+    return with_descriptions(bronze, first_descriptions(bronze))
+
+
+def with_descriptions(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Give every line the ``productdescription`` of its stock code, if ``products`` has one."""
+    named = look_up(lines, materialize(products, "descriptions"), "stockcode")
+    return named.withColumn("description", F.coalesce("productdescription", "description")).select(*lines.columns)
 
 
 def first_descriptions(lines: DataFrame) -> DataFrame:
     """``productdescription``: the first description in file order, for each stock code that has any."""
-    return _first_of(description_counts(known(lines, "stockcode", "description")))
+    return first_wordings(description_counts(known(lines, "stockcode", "description")))
 
 
 def description_counts(lines: DataFrame) -> DataFrame:
@@ -63,9 +68,13 @@ def repair_stats(bronze: DataFrame) -> DataFrame:
     ``recovered``, ``still_missing`` and ``overwritten`` count lines; ``corrected`` is the fall in the number of
     distinct descriptions.
     """
-    wordings = materialize(description_counts(bronze), "wordings")
+    return repair_effects(materialize(description_counts(bronze), "wordings"))
+
+
+def repair_effects(wordings: DataFrame) -> DataFrame:
+    """``repair_stats`` from the stored result of ``description_counts``."""
     before, after = F.col("description"), F.coalesce("productdescription", "description")
-    return join_null_safe(wordings, _first_of(known(wordings, "stockcode")), ["stockcode"]).agg(
+    return join_null_safe(wordings, first_wordings(wordings), ["stockcode"]).agg(
         total("line_count", before.isNull() & after.isNotNull()).alias("recovered"),
         total("line_count", after.isNull()).alias("still_missing"),
         (F.count_distinct(before) - F.count_distinct(after)).alias("corrected"),
@@ -128,8 +137,10 @@ def customer_backfill(lines: DataFrame) -> DataFrame:
     )
 
 
-def _first_of(wordings: DataFrame) -> DataFrame:
-    return wordings.groupBy("stockcode").agg(first_known("description", "first_line_id").alias("productdescription"))
+def first_wordings(wordings: DataFrame) -> DataFrame:
+    """``productdescription`` per stock code, from the result of ``description_counts``."""
+    first = first_known("description", "first_line_id").alias("productdescription")
+    return known(wordings, "stockcode").groupBy("stockcode").agg(first)
 
 
 def _has_time_as_text(lines: DataFrame) -> bool:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import is_adjustment, is_cancellation, is_fee, line_value
+from tillroll.functions.lines import is_adjustment, is_cancellation, is_fee, line_value, route
 from tillroll.functions.measures import first_known, total
 from tillroll.operators.cleaning import parse_times
 from tillroll.operators.frames import known
@@ -15,8 +15,16 @@ def invoice_subtotals(lines: DataFrame, *by: str | Column) -> DataFrame:
     Reports over time start here. An invoice's lines lie together in the files, so they collapse before the shuffle,
     and times are then parsed and invoices counted on a fraction of the rows.
     """
-    return lines.groupBy("invoiceno", "invoicedate", *by).agg(
-        F.count("*").alias("line_count"), F.sum("quantity").alias("units"), F.sum(line_value()).alias("value")
+    return lines.groupBy("invoiceno", "invoicedate", *by).agg(*_sums())
+
+
+def routed_subtotals(lines: DataFrame) -> DataFrame:
+    """``invoice_subtotals`` by ``route``, customer and country, with the first ``line_id`` of each.
+
+    This is all that gold needs to know about the lines, except for their products.
+    """
+    return lines.groupBy("invoiceno", "invoicedate", route().alias("route"), "customerid", "country").agg(
+        F.min("line_id").alias("line_id"), *_sums()
     )
 
 
@@ -55,3 +63,7 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
         "goods_value",
         "fee_value",
     )
+
+
+def _sums() -> list[Column]:
+    return [F.count("*").alias("line_count"), F.sum("quantity").alias("units"), F.sum(line_value()).alias("value")]

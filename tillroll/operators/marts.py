@@ -25,7 +25,11 @@ GROSS_SALES = "Gross Sales"
 
 def customer_rfm(lines: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value per customer key. All anonymous sales count as one customer."""
-    orders = parse_times(invoice_subtotals(lines.where(is_sale()), "customerid"))
+    return keyed_rfm(parse_times(invoice_subtotals(lines.where(is_sale()), "customerid")))
+
+
+def keyed_rfm(orders: DataFrame) -> DataFrame:
+    """``customer_rfm`` from the sales' invoice subtotals with parsed times."""
     return as_doubles(rfm_of_orders(orders), "monetary").withColumn("customerid", customer_key())
 
 
@@ -59,11 +63,12 @@ def customer_product_totals(lines: DataFrame) -> DataFrame:
 
 def most_purchased_products(lines: DataFrame) -> DataFrame:
     """Each customer's favourite product. A customer whose leaders by units and by invoices differ has none."""
-    return (
-        _leaders(_purchases(lines))
-        .where(F.col("by_units.stockcode") == F.col("by_invoices.stockcode"))
-        .select("customerid", "by_units.stockcode", "by_units.unitssold", "by_invoices.transactions")
-    )
+    return _favourites(_purchases(lines))
+
+
+def favourites_of_facts(facts: DataFrame) -> DataFrame:
+    """``most_purchased_products`` from the fact table."""
+    return _favourites(_product_totals(facts.where(F.col("transactiontype") == SALE)))
 
 
 def business_metrics(lines: DataFrame) -> DataFrame:
@@ -75,6 +80,11 @@ def business_metrics(lines: DataFrame) -> DataFrame:
     subtotals = lines.groupBy(route().alias("route"), "invoiceno", "customerid").agg(
         F.sum("quantity").alias("units"), F.sum(line_value()).alias("value")
     )
+    return metrics_of_subtotals(subtotals, products=lines)
+
+
+def metrics_of_subtotals(subtotals: DataFrame, products: DataFrame) -> DataFrame:
+    """``business_metrics`` from subtotals by route, invoice and customer, and any table with all stock codes."""
     sale, in_fact = F.col("route") == SALE, F.col("route").isin(*TRANSACTION_TYPES)
     placeholders = 1 + F.least(F.count_if(in_fact & ~sale & F.col("customerid").isNull()), F.lit(1))
     figures = {
@@ -82,7 +92,7 @@ def business_metrics(lines: DataFrame) -> DataFrame:
         "Net Sales": _net_sales(),
         "Total Orders": F.count_distinct(F.when(sale, F.col("invoiceno"))),
         "Distinct Customers": F.count_distinct(F.when(in_fact, F.col("customerid"))) + placeholders,
-        "Distinct Products": lines.agg(F.count_distinct("stockcode")).scalar(),
+        "Distinct Products": products.agg(F.count_distinct("stockcode")).scalar(),
         "Product Units Sold": total("units", sale),
     }
     wide = subtotals.agg(*(figure.cast("double").alias(name) for name, figure in figures.items()))
@@ -116,11 +126,19 @@ def _net_sales() -> Column:
 
 
 def _purchases(lines: DataFrame) -> DataFrame:
+    return _product_totals(lines.where(is_sale())).withColumn("customerid", customer_key())
+
+
+def _product_totals(sales: DataFrame) -> DataFrame:
+    totals = F.sum("quantity").alias("unitssold"), F.count_distinct("invoiceno").alias("transactions")
+    return known(sales, "stockcode").groupBy("customerid", "stockcode").agg(*totals)
+
+
+def _favourites(purchases: DataFrame) -> DataFrame:
     return (
-        known(lines.where(is_sale()), "stockcode")
-        .groupBy("customerid", "stockcode")
-        .agg(F.sum("quantity").alias("unitssold"), F.count_distinct("invoiceno").alias("transactions"))
-        .withColumn("customerid", customer_key())
+        _leaders(purchases)
+        .where(F.col("by_units.stockcode") == F.col("by_invoices.stockcode"))
+        .select("customerid", "by_units.stockcode", "by_units.unitssold", "by_invoices.transactions")
     )
 
 

@@ -22,7 +22,7 @@ from tillroll.operators.ordering import row_number, with_running
 
 FACT_COLUMNS = (
     "invoiceno", "stockcode", "customerid", "dateid", "quantity", "unitprice", "total_value", "countryid",
-    "transactiontype",
+    "transactiontype", "invoicedate",
 )
 
 
@@ -37,11 +37,18 @@ def dim_date(lines: DataFrame) -> DataFrame:
     return _date_rows(_first_seen(parse_times(spellings), "invoicedate"), after=F.lit(0))
 
 
-def missing_dates(dates: DataFrame, lines: DataFrame) -> DataFrame:
+def missing_countries(countries: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows to add to the dimension ``countries`` for ``lines``, numbered on from its highest key."""
+    unseen = join_null_safe(_first_seen(lines, "country"), countries, ["country"], "left_anti")
+    key = F.col("position") + _highest(countries, "countryid")
+    return _numbered(unseen, "position").select(key.alias("countryid"), "country")
+
+
+def missing_dates(dates: DataFrame, lines: DataFrame, with_null: bool = False) -> DataFrame:
     """The rows to add to the dimension ``dates`` for the times of ``lines``, numbered on from its highest key."""
-    times = _first_seen(dated(_first_seen(lines, "invoicedate")), "invoicedate")
-    highest = dates.agg(F.zeroifnull(F.max("dateid"))).scalar()
-    return _date_rows(times.join(dates, "invoicedate", "left_anti"), after=highest)
+    parse = parse_times if with_null else dated
+    times = _first_seen(parse(_first_seen(lines, "invoicedate")), "invoicedate")
+    return _date_rows(join_null_safe(times, dates, ["invoicedate"], "left_anti"), after=_highest(dates, "dateid"))
 
 
 def dim_product(lines: DataFrame) -> DataFrame:
@@ -55,6 +62,7 @@ def dim_customer(lines: DataFrame, countries: DataFrame, unknown_country: str |
     """Each customer key of the facts with the country of its first sale, else first fee, else first cancellation.
 
     The ``Unknown`` member always exists. If no sale is anonymous it gets the key of ``unknown_country``, if any.
+    Like the country and date dimensions, this can be built from ``routed_subtotals`` in place of the lines.
     """
     sightings = (
         _with_transaction_type(lines)
@@ -85,7 +93,7 @@ def routed_lines(lines: DataFrame) -> DataFrame:
 
 
 def fact_table(lines: DataFrame, countries: DataFrame, dates: DataFrame) -> DataFrame:
-    """Sales, fees and cancellations in one pass over the lines, keyed by the stored dimensions."""
+    """Sales, fees and cancellations in one pass over the lines, with their time and the stored dimensions' keys."""
     facts = join_null_safe(routed_lines(parse_times(lines)), countries, ["country"])
     return join_null_safe(facts, dates.select("dateid", "invoicedate"), ["invoicedate"]).select(*FACT_COLUMNS)
 
@@ -95,11 +103,6 @@ def facts_of_type(facts: DataFrame, transaction_type: str) -> DataFrame:
     return facts.where(F.col("transactiontype") == transaction_type).drop("transactiontype")
 
 
-def with_invoice_time(facts: DataFrame, dates: DataFrame) -> DataFrame:
-    """Add the ``invoicedate`` behind each fact's date key."""
-    return facts.join(dates.select("dateid", "invoicedate"), "dateid", "left").select(*facts.columns, "invoicedate")
-
-
 def routing_reconciliation(lines: DataFrame) -> DataFrame:
     """Control totals per route, which explain the difference between the lines and the fact table."""
     routed = lines.select(route().alias("route"), "line_id", "quantity", line_value().alias("value"))
@@ -139,7 +142,12 @@ def sales_rollup(facts: DataFrame, countries: DataFrame, dates: DataFrame) -> Da
 
 
 def _with_transaction_type(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("transactiontype", route()).where(F.col("transactiontype").isin(*TRANSACTION_TYPES))
+    kind = F.col("route") if "route" in lines.columns else route()
+    return lines.withColumn("transactiontype", kind).where(F.col("transactiontype").isin(*TRANSACTION_TYPES))
+
+
+def _highest(dimension: DataFrame, key: str) -> Column:
+    return dimension.agg(F.zeroifnull(F.max(key))).scalar()
 
 
 def _first_seen(rows: DataFrame, column: str) -> DataFrame:

@@ -2,18 +2,31 @@
 
 import logging
 import math
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import SALE
 from tillroll.functions.measures import total
-from tillroll.functions.times import stamp
-from tillroll.operators import cleaning, inspection, marts, quality, star
+from tillroll.functions.times import day_of, stamp
+from tillroll.operators import cleaning, marts, quality, star
+from tillroll.operators.frames import from_rows, known
+from tillroll.operators.invoices import routed_subtotals
+from tillroll.operators.quantiles import outlier_count
 from tillroll.parallel import concurrently
 from tillroll.sources import exports
-from tillroll.sources.lake import BRONZE_LINES, CLEANING_REPORT, REJECTED_LINES, SILVER_LINES, Lake
+from tillroll.sources.lake import (
+    BRONZE_LINES,
+    CLEANING_REPORT,
+    FACTS,
+    REJECTED_LINES,
+    SILVER_LINES,
+    SUBTOTALS,
+    Lake,
+    months_between,
+)
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import EXPORT_COLUMNS, LINE_COLUMNS
 
 logger = logging.getLogger(__name__)
@@ -26,10 +39,10 @@ class ControlTotalError(RuntimeError):
 
 
 def ingest_exports(
-    lake: Lake, source: str, source_label: str = SOURCE_LABEL, ingested_at: datetime | None = None
+    lake: Lake, source: str, source_label: str = SOURCE_LABEL, ingested_at: datetime | None = None, line_end: str = "\n"
 ) -> int:
     """Make bronze from the exports under ``source``, and quarantine the lines that can't be read."""
-    records = exports.read_records(exports.scan_exports(lake.spark.read, source))
+    records = exports.read_records(exports.scan_exports(lake.spark.read, source, line_end))
     bronze, _ = concurrently(
         lake.spark,
         lambda: lake.write(BRONZE_LINES, accepted_lines(records, source_label, ingested_at)),
@@ -64,53 +77,93 @@ def store_bronze(lake: Lake, lines: DataFrame) -> int:
 
 def build_silver(lake: Lake, bronze: DataFrame) -> int:
     """Make silver, and store a one-row report on the repair, the duplicates and the outliers. All lines stay."""
-    silver, repair, outliers = concurrently(
+    wordings, quantities = _count_wordings_and_quantities(bronze)
+
+    def write_lines() -> dict[str, int]:
+        named = cleaning.with_descriptions(bronze.select("line_id", *LINE_COLUMNS), cleaning.first_wordings(wordings))
+        return quality.uniqueness(lake.write(SILVER_LINES, cleaning.parse_times(named))).drop("pct").first().asDict()
+
+    unique, repair, outliers = concurrently(
         lake.spark,
-        lambda: lake.write(SILVER_LINES, cleaning.clean_lines(bronze.select("line_id", *LINE_COLUMNS))),
-        lambda: cleaning.repair_stats(bronze).first().asDict(),
-        lambda: inspection.quantity_outliers(bronze).count(),
+        write_lines,
+        lambda: cleaning.repair_effects(wordings).first().asDict(),
+        lambda: outlier_count(quantities),
     )
-    findings = {name: F.lit(count).cast("bigint") for name, count in {**repair, "quantity_outliers": outliers}.items()}
-    report = lake.write(CLEANING_REPORT, quality.uniqueness(silver).drop("pct").withColumns(findings)).first()
-    logger.info("Cleaning report: %s", report.asDict())
-    return report.n
+    report = {**unique, **repair, "quantity_outliers": outliers}
+    schema = ", ".join(f"{name} bigint" for name in report)
+    lake.write(CLEANING_REPORT, from_rows(lake.spark, [tuple(report.values())], schema))
+    logger.info("Cleaning report: %s", report)
+    return report["n"]
 
 
 def build_gold(lake: Lake, silver: DataFrame) -> int:
-    """Make the eight gold tables, and check the gross sales figure against the stored facts."""
+    """Make the eight gold tables, and check the gross sales figure against the stored facts.
+
+    Only the facts and the two tables about products read the lines. The other five come from invoice subtotals.
+    """
 
     def write(name: str, rows: DataFrame) -> DataFrame:
         return lake.write(f"gold/{name}", rows)
 
-    def write_keyed_tables() -> DataFrame:
+    def write_keyed_tables(subtotals: DataFrame) -> DataFrame:
         countries, dates = concurrently(
             lake.spark,
-            lambda: write("dim_country", star.dim_country(silver)),
-            lambda: write("dim_date", star.dim_date(silver)),
+            lambda: write("dim_country", star.dim_country(subtotals)),
+            lambda: write("dim_date", star.dim_date(subtotals)),
         )
         facts, _ = concurrently(
             lake.spark,
-            lambda: write("fact_all", star.fact_table(silver, countries, dates)),
-            lambda: write("dim_customer", star.dim_customer(silver, countries)),
+            lambda: lake.write(FACTS, star.fact_table(silver, countries, dates)),
+            lambda: write("dim_customer", star.dim_customer(subtotals, countries)),
         )
         return facts
 
-    facts, metrics, line_count, *_ = concurrently(
-        lake.spark,
-        write_keyed_tables,
-        lambda: write("metrics", marts.business_metrics(silver)),
-        silver.count,
-        lambda: write("dim_product", star.dim_product(silver)),
-        lambda: write("rfm", marts.customer_rfm(silver)),
-        lambda: write("most_purchased_products", marts.most_purchased_products(silver)),
+    def write_star() -> int:
+        subtotals, products = concurrently(
+            lake.spark,
+            lambda: lake.write(SUBTOTALS, routed_subtotals(silver)),
+            lambda: write("dim_product", star.dim_product(silver)),
+        )
+        facts, metrics, line_count, _ = concurrently(
+            lake.spark,
+            lambda: write_keyed_tables(subtotals),
+            lambda: write("metrics", marts.metrics_of_subtotals(subtotals, products)),
+            lambda: subtotals.agg(total("line_count")).first()[0],
+            lambda: write("rfm", marts.keyed_rfm(subtotals.where(F.col("route") == SALE))),
+        )
+        check_gross_sales(metrics, facts)
+        return line_count
+
+    line_count, _ = concurrently(
+        lake.spark, write_star, lambda: write("most_purchased_products", marts.most_purchased_products(silver))
     )
-    check_gross_sales(metrics, facts)
     return line_count
 
 
+def period_facts(lake: Lake, first_day: date, last_day: date) -> DataFrame:
+    """The stored facts of a range of days, each with its ``invoicedate``. Other months' files are not opened."""
+    lake.require_finished("gold")
+    times = lake.read("gold/dim_date").where(day_of("invoicedate").between(first_day, last_day))
+    facts = lake.read(FACTS, months_between(first_day, last_day))
+    return facts.join(times.select("dateid", "invoicedate"), "dateid").select(*facts.columns, "invoicedate")
+
+
 def check_gross_sales(metrics: DataFrame, facts: DataFrame) -> None:
     """Raise unless the gross sales figure, computed from the lines, equals the total of the sale facts."""
     reported = metrics.where(F.col("metrics") == marts.GROSS_SALES).select("value").scalar()
     stored, reported = star.facts_of_type(facts, SALE).agg(total("total_value"), reported).first()
     if not math.isclose(stored, reported, rel_tol=1e-9):
         raise ControlTotalError(f"Gross sales are {reported}, but the sale facts add up to {stored}")
+
+
+def _count_wordings_and_quantities(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The results of ``description_counts`` and of the quantities' ``value_counts``, stored after one pass."""
+    wording, by_quantity = ["stockcode", "description"], F.col("by_quantity")
+    counts = bronze.groupingSets([wording, ["quantity"]], *wording, "quantity").agg(
+        (F.grouping("quantity") == 0).alias("by_quantity"),
+        F.count("*").alias("line_count"),
+        F.min("line_id").alias("first_line_id"),
+    )
+    counts = materialize(counts, "line-counts")
+    quantities = known(counts.where(by_quantity), "quantity").select("quantity", "line_count").toDF("value", "weight")
+    return counts.where(~by_quantity).drop("quantity", "by_quantity"), quantities

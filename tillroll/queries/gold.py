@@ -32,20 +32,17 @@ def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale facts, with the invoice time behind each date key."""
-    facts, dates = _facts_and_dates(read_lines(spark, data_dir))
-    return star.with_invoice_time(star.facts_of_type(facts, SALE), dates)
+    return star.facts_of_type(_facts(read_lines(spark, data_dir)), SALE)
 
 
 def fact_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fee facts: delivery charges and marketplace fees on ordinary invoices, whatever their sign."""
-    facts, _ = _facts_and_dates(read_lines(spark, data_dir))
-    return star.facts_of_type(facts, FEE)
+    return star.facts_of_type(_facts(read_lines(spark, data_dir)), FEE).drop("invoicedate")
 
 
 def fact_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cancellation and adjustment facts, without cancelled delivery charges."""
-    facts, _ = _facts_and_dates(read_lines(spark, data_dir))
-    return star.facts_of_type(facts, CANCELLATION)
+    return star.facts_of_type(_facts(read_lines(spark, data_dir)), CANCELLATION).drop("invoicedate")
 
 
 def routing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +70,10 @@ def business_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.business_metrics(read_lines(spark, data_dir))
 
 
-def _facts_and_dates(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _facts(lines: DataFrame) -> DataFrame:
     countries, dates = concurrently(
         lines.sparkSession,
         lambda: materialize(star.dim_country(lines), "countries"),
         lambda: materialize(star.dim_date(lines), "dates"),
     )
-    return star.fact_table(lines, countries, dates), dates
+    return star.fact_table(lines, countries, dates)

@@ -1,11 +1,15 @@
 """The lake: bronze, silver and gold Parquet tables under one root, and the log of the runs that built them."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources import files
 from tillroll.sources.run_log import RunLog
+from tillroll.sources.tables import SCHEMAS
 
 BRONZE_LINES = "bronze/dados_brutos"
 REJECTED_LINES = "bronze/quarantine"
@@ -14,6 +18,30 @@ CLEANING_REPORT = "silver/cleaning_report"
 GOLD_TABLES = (
     "dim_country", "dim_date", "dim_customer", "dim_product", "fact_all", "rfm", "most_purchased_products", "metrics",
 )
+FACTS = "gold/fact_all"
+SUBTOTALS = "gold/invoice_subtotals"
+REFUSED_ROWS = "refused"
+
+# The tables that have a folder per month of the invoice time, with the columns that readers get.
+MONTH = "invoice_month"
+BY_MONTH = {
+    SILVER_LINES: SCHEMAS["invoice_lines"].replace("invoicedate string", "invoicedate timestamp_ntz"),
+    FACTS: (
+        "invoiceno string, stockcode string, customerid string, dateid bigint, quantity bigint, "
+        "unitprice decimal(18,4), total_value double, countryid bigint, transactiontype string"
+    ),
+}
+
+
+def invoice_month() -> Column:
+    """The month in which a row with a parsed ``invoicedate`` is stored, such as 202412; 0 if it has no time."""
+    return F.coalesce(F.year("invoicedate") * 100 + F.month("invoicedate"), F.lit(0))
+
+
+def months_between(first_day: date, last_day: date) -> list[int]:
+    """The months that a range of days touches, numbered as by ``invoice_month``."""
+    first, last = (12 * day.year + day.month - 1 for day in (first_day, last_day))
+    return [100 * (month // 12) + month % 12 + 1 for month in range(first, last + 1)]
 
 
 class UnfinishedLayerError(RuntimeError):
@@ -37,13 +65,41 @@ class Lake:
     def gold_paths(self) -> dict[str, str]:
         return {name: self.path(f"gold/{name}") for name in GOLD_TABLES}
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+    def read(self, table: str, months: Collection[int] | None = None) -> DataFrame:
+        """A stored table. Of one that is stored by month, the files of other ``months`` aren't opened."""
+        if table not in BY_MONTH:
+            return self.spark.read.parquet(self.path(table))
+        rows = self.spark.read.schema(f"{BY_MONTH[table]}, {MONTH} int").parquet(self.path(table))
+        return (rows if months is None else rows.where(F.col(MONTH).isin(list(months)))).drop(MONTH)
+
+    def months(self, table: str) -> list[int]:
+        """The months in which a table that is stored by month has rows, ascending. Only its folders are listed."""
+        stored = (int(name.removeprefix(f"{MONTH}=")) for name in files.subfolders(self.spark, self.path(table)))
+        return sorted(month for month in stored if month)
+
+    def read_finished(self, table: str) -> DataFrame:
+        """A stored table, unless its layer is half written."""
+        self.require_finished(table.partition("/")[0])
+        return self.read(table)
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Overwrite ``table`` and return it as stored."""
-        rows.write.mode("overwrite").parquet(self.path(table))
-        return self.spark.read.schema(rows.schema).parquet(self.path(table))
+        """Overwrite ``table`` and return it as stored. Rows to be stored by month need their ``invoicedate``."""
+        path = self.path(table)
+        self._writer(table, rows).parquet(path, mode="overwrite")
+        if table not in BY_MONTH:
+            return self.spark.read.schema(rows.schema).parquet(path)
+        stored = self.read(table)
+        if not stored.inputFiles():
+            # A file without rows tells other readers the columns.
+            stored.write.parquet(f"{path}/{MONTH}=0")
+        return stored
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        self._writer(table, rows).parquet(self.path(table), mode="append")
+
+    def replace_months(self, table: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the months in which they fall."""
+        self._writer(table, rows).option("partitionOverwriteMode", "dynamic").parquet(self.path(table), "overwrite")
 
     def mark_started(self, layer: str) -> None:
         files.write_marker(self.spark, self._marker(layer), "")
@@ -59,5 +115,12 @@ class Lake:
         if self.finished_by(layer) == "":
             raise UnfinishedLayerError(f"The {layer} layer of {self.root} is half written; build it again first")
 
+    def _writer(self, table: str, rows: DataFrame) -> DataFrameWriter:
+        if table not in BY_MONTH:
+            return rows.write
+        # Lines arrive roughly in time order, so each task has few months and no shuffle is needed.
+        columns = [field.split()[0] for field in BY_MONTH[table].split(", ")]
+        return rows.select(*columns, invoice_month().alias(MONTH)).write.partitionBy(MONTH)
+
     def _marker(self, layer: str) -> str:
         return self.path(f"_finished/{layer}")
