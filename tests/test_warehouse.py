@@ -3,10 +3,10 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from tests.samples import bronze, rows_of
-from tillroll.plans import load
+from tillroll.plans import load, refresh
 from tillroll.sources.tables import prior_star_paths, read_table
 from tillroll.sources.warehouse import CatalogWarehouse, JdbcWarehouse
 from tillroll.sources.warehouse_schema import TABLES
@@ -58,6 +58,41 @@ def test_a_checked_append_counts_only_accepted_rows(lake, warehouse, awkward_sho
     assert [table.rows_loaded for table in loads] == [4, 3, 4, 5, 7, 0]
 
 
+def test_one_warehouse_is_created_appended_to_and_refreshed(spark, lake, warehouse):
+    def declared():
+        return {name: rows_of(spark.sql(f"DESCRIBE {warehouse.database}.{name}")) for name in TABLES}
+
+    lines = bronze(spark, [{}, {"quantity": 3, "unitprice": "1.005"}])
+    load.create_schema(warehouse)
+    created = declared()
+    refresh.silver_stage(lake, lines)
+    refresh.gold_stage(lake)
+    load.append_gold(lake.gold_paths(), warehouse, lake.run_log)
+    first = rows_of(warehouse.table("fact_all"))
+    load.append_gold(lake.gold_paths(), warehouse, lake.run_log)
+    assert rows_of(warehouse.table("fact_all"))[:2] == first
+    assert rows_of(load.audit_typed(warehouse, "fact_all")) == [(4, 4, 4, 11.04)]
+
+    refresh.refresh(lines.union(bronze(spark, [{"line_id": 99, "quantity": 2**31}])), lake, warehouse)
+    assert declared() == created and ("invoiceno", "varchar(50)", None) in created["fact_all"]
+    assert rows_of(load.audit_typed(warehouse, "fact_all")) == [(2, 2, 2, 5.52)]
+    assert rows_of(load.audit_typed(warehouse, "metrics")) == [(6, 6, 6, None)]
+    assert rows_of(lake.read("refused/fact_all"), "broken_rules") == [("quantity range",)]
+
+
+def test_a_typed_load_names_the_key_or_reference_that_a_row_breaks(spark, warehouse, awkward_shop, tmp_path):
+    load.load_typed(prior_star_paths(awkward_shop), warehouse, str(tmp_path / "refused"))
+    assert rows_of(warehouse.table("dim_country"), "countryid") == [(1,), (3,)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "refused" / "dim_country")), "countryid", "broken_rules") == [
+        (1, "country unique"),
+        (2, "country not_null"),
+        (4, "country unique"),
+        (5, "country length"),
+    ]
+    refused = rows_of(spark.read.parquet(str(tmp_path / "refused" / "fact_all")), "broken_rules")
+    assert ("countryid reference, dateid reference",) in refused
+
+
 def test_replace_leaves_no_trace_and_lowers_column_names(spark, lake, warehouse):
     warehouse.replace("metrics", spark.range(5))
     lake.write("gold/metrics", spark.sql("SELECT 'Gross Sales' AS Metrics, 1.5D AS Value"))
@@ -100,6 +135,7 @@ def jdbc_writes(monkeypatch):
     """Records what would be sent to a database; no test starts one."""
     writes = []
     monkeypatch.setattr(DataFrameWriter, "save", lambda _, **options: writes.append(options))
+    monkeypatch.setattr(JdbcWarehouse, "table_names", lambda _: [])
     return writes
 
 
@@ -116,3 +152,11 @@ def test_jdbc_tables_are_created_with_their_lengths(spark, jdbc_writes):
     load.create_schema(JdbcWarehouse(spark, "jdbc:made-up"))
     assert [write["dbtable"] for write in jdbc_writes] == list(TABLES)
     assert (jdbc_writes[0]["mode"], jdbc_writes[0]["createTableColumnTypes"]) == ("ignore", "country varchar(100)")
+
+
+def test_jdbc_reads_a_large_table_in_ranges(spark, monkeypatch):
+    reads, bounds = [], spark.sql("SELECT 3, 900")
+    monkeypatch.setattr(DataFrameReader, "load", lambda _, **options: reads.append(options) or bounds)
+    JdbcWarehouse(spark, "jdbc:made-up", connections=4).table("dados_limpos")
+    ranges = [reads[-1][name] for name in ("partitionColumn", "lowerBound", "upperBound", "numPartitions")]
+    assert ranges == ["line_id", 3, 900, "4"]

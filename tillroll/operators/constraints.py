@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType, VarcharType
 
 from tillroll.functions.measures import total
 from tillroll.operators.frames import known, union_all
+from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse_schema import FOREIGN_KEYS, TABLES, TableSpec
 
 
@@ -19,20 +20,46 @@ def warehouse_columns(rows: DataFrame) -> DataFrame:
     return lowered.withColumnsRenamed({"metrics": "metric_name", "value": "metric_value"})
 
 
-def split_by_rules(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+def split_by_rules(
+    rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The accepted rows under their declared types, and the refused rows as they came, with their ``broken_rules``.
 
-    These are the rules that a row breaks on its own: not null, length and numeric range. Decimals are rounded half
-    away from zero; text is never cut. Declared columns that ``rows`` lacks are null.
+    These are the rules that a row breaks on its own: not null, length, numeric range and, for each column in
+    ``parents``, a reference to that table. Decimals are rounded half away from zero; text is never cut.
     """
-    absent = {field.name: F.lit(None).cast(field.read_type) for field in spec.fields if field.name not in rows.columns}
-    rows = rows.withColumns(absent) if absent else rows
-    rules = _row_rules(rows, spec)
+    rows = with_declared_columns(rows, spec)
+    columns, rules = rows.columns, _row_rules(rows, spec)
+    for column, parent in (parents or {}).items():
+        twin = F.col(f"_parent_{column}")
+        keys = materialize(parent.select(F.col(column).alias(f"_parent_{column}")).distinct(), "parent-keys")
+        rows = rows.join(keys, F.col(column) == twin, "left")
+        rules[column, "reference"] = F.col(column).isNotNull() & twin.isNull()
     broken = F.concat_ws(", ", *(F.when(breaks, f"{column} {rule}") for (column, rule), breaks in rules.items()))
     accepted = rows.where(broken == "").select(
         *(F.col(field.name).try_cast(field.read_type).alias(field.name) for field in spec.fields)
     )
-    return accepted, rows.where(broken != "").withColumn("broken_rules", broken)
+    return accepted, rows.where(broken != "").select(*columns, broken.alias("broken_rules"))
+
+
+def split_by_keys(rows: DataFrame, spec: TableSpec, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that can join ``stored`` without repeating a unique value, and the others with their ``broken_rules``.
+
+    Of several rows with one value, the one that sorts first goes in. Names are settled before surrogate keys.
+    """
+    refused = [rows.limit(0)]
+    for key in reversed([field.name for field in spec.fields if field.unique]):
+        firsts = rows.groupBy(key).agg(F.min(F.struct(*rows.columns)).alias("row")).select("row.*")
+        fresh = materialize(firsts.join(stored, key, "left_anti").select(*rows.columns), "new-members")
+        refused.append(rows.exceptAll(fresh).withColumn("broken_rules", F.lit(f"{key} unique")))
+        rows = fresh
+    return rows, union_all(refused)
+
+
+def with_declared_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add the declared columns that ``rows`` lacks, as nulls."""
+    absent = {field.name: F.lit(None).cast(field.read_type) for field in spec.fields if field.name not in rows.columns}
+    return rows.withColumns(absent) if absent else rows
 
 
 def constraint_violations(star: Mapping[str, DataFrame]) -> DataFrame:

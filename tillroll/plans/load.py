@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import stamp
-from tillroll.operators.constraints import split_by_rules, warehouse_columns
+from tillroll.operators.constraints import split_by_keys, split_by_rules, warehouse_columns, with_declared_columns
 from tillroll.operators.frames import union_all
 from tillroll.parallel import concurrently
 from tillroll.sources import files
+from tillroll.sources.lake import MONTH
 from tillroll.sources.run_log import RunLog
+from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Warehouse
-from tillroll.sources.warehouse_schema import TABLES
+from tillroll.sources.warehouse_schema import FOREIGN_KEYS, TABLES
 
 logger = logging.getLogger(__name__)
 
@@ -37,16 +39,24 @@ class TableLoad(NamedTuple):
     rows_after: int
 
 
+class TypedLoad(NamedTuple):
+    """What a load under all constraints did to one table."""
+
+    table_name: str
+    rows_loaded: int
+    rows_refused: int
+
+
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
     """A gold table under the warehouse's column names."""
-    return warehouse_columns(spark.read.parquet(path))
+    return warehouse_columns(spark.read.parquet(path).drop(MONTH))
 
 
 def replace_gold(gold: Mapping[str, str], warehouse: Warehouse) -> None:
     """Replace each named warehouse table, the dimensions before the rest. Loading twice gives the same tables."""
     spark = warehouse.spark
     tables = {name: read_gold(spark, path) for name, path in gold.items()}
-    jobs = {name: partial(warehouse.replace, name, rows) for name, rows in tables.items()}
+    jobs = {name: partial(store, warehouse, name, rows, replace=True) for name, rows in tables.items()}
     concurrently(spark, *(job for name, job in jobs.items() if name.startswith("dim_")))
     concurrently(spark, *(job for name, job in jobs.items() if not name.startswith("dim_")))
 
@@ -56,20 +66,19 @@ def append_gold(
 ) -> list[TableLoad]:
     """Append the gold tables in load order, and log the fact rows. A missing table is skipped with a warning.
 
-    Rows go in as they are. Given a ``quarantine``, they go into the typed tables by ``insert_checked`` instead.
+    Rows go in by ``store``. Given a ``quarantine``, they go into the typed tables by ``insert_checked`` instead.
     Appending the same folder twice doubles the tables; ``replace_gold`` is the load that is safe to repeat.
     """
     spark = warehouse.spark
     loads: list[TableLoad] = []
 
     def append(name: str) -> str:
-        if name not in gold or not files.exists(spark, gold[name]):
-            logger.warning("Skipping %s, which the gold folder doesn't have", name)
+        if not _is_delivered(spark, gold, name):
             return SKIPPED
         if quarantine:
             insert_checked(warehouse, name, read_gold(spark, gold[name]), quarantine)
         else:
-            warehouse.append(name, read_gold(spark, gold[name]))
+            store(warehouse, name, read_gold(spark, gold[name]))
         return LOADED
 
     def append_all() -> int:
@@ -86,6 +95,69 @@ def append_gold(
     return loads
 
 
+def load_typed(
+    gold: Mapping[str, str], warehouse: Warehouse, quarantine: str, replace: bool = False
+) -> list[TypedLoad]:
+    """Append gold to the typed tables, or ``replace`` their rows, keeping every declared type, key and reference.
+
+    Rows that would break one are added to ``quarantine/<table>`` with the rule. So a dimension's member is stored once
+    however often it is offered, while repeated facts all load. A missing table is skipped with a warning.
+    """
+    spark, loads = warehouse.spark, []
+    create_schema(warehouse)
+    for name, spec in TABLES.items():
+        kept = warehouse.table(name).limit(0) if replace else warehouse.table(name)
+        if not _is_delivered(spark, gold, name):
+            if replace:
+                warehouse.refill(name, materialize(kept, "no-rows"))
+            continue
+        rows = read_gold(spark, gold[name])
+        parents = {key.column: warehouse.table(key.parent) for key in FOREIGN_KEYS.values() if key.child == name}
+        fitting, unfit = split_by_rules(rows, spec, parents)
+        accepted, repeated = split_by_keys(fitting, spec, kept)
+        refused = materialize(union_all([unfit, repeated]), "refused")
+        offered, refusals, *_ = concurrently(
+            spark,
+            rows.count,
+            refused.count,
+            partial(_store_typed, warehouse, name, accepted, replace),
+            partial(_set_aside, refused, f"{quarantine}/{name}"),
+        )
+        loads.append(TypedLoad(name, offered - refusals, refusals))
+    return loads
+
+
+def log_typed_load(
+    gold: Mapping[str, str], warehouse: Warehouse, run_log: RunLog, quarantine: str, replace: bool = False
+) -> list[TypedLoad]:
+    """``load_typed``, with an entry for the loaded facts in the run log."""
+    loads: list[TypedLoad] = []
+
+    def work() -> int:
+        loads.extend(load_typed(gold, warehouse, quarantine, replace))
+        return sum(table.rows_loaded for table in loads if table.table_name == FACT_TABLE)
+
+    run_log.record("load", work)
+    return loads
+
+
+def store(warehouse: Warehouse, name: str, rows: DataFrame, replace: bool = False) -> None:
+    """Add ``rows`` to a table or ``replace`` its content, checking neither keys nor references.
+
+    A table from ``create_schema`` keeps its types and has its serial key and load time filled in; a value that doesn't
+    fit its type fails the load. Any other table takes the rows as they are.
+    """
+    if is_typed(warehouse, name):
+        _store_typed(warehouse, name, with_declared_columns(rows, TABLES[name]), replace)
+    else:
+        (warehouse.replace if replace else warehouse.append)(name, rows)
+
+
+def is_typed(warehouse: Warehouse, name: str) -> bool:
+    """Whether the table was made by ``create_schema``."""
+    return name in TABLES and TABLES[name].load_time in warehouse.columns(name)
+
+
 def publish_silver(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
     """Create or replace ``dados_limpos``, so that ``warehouse.sql`` can answer anyone's questions about the lines."""
     warehouse.replace(SILVER_TABLE, silver)
@@ -119,19 +191,43 @@ def create_schema(warehouse: Warehouse) -> None:
 def insert_checked(
     warehouse: Warehouse, name: str, rows: DataFrame, quarantine: str, loaded_at: datetime | None = None
 ) -> None:
-    """Insert the rows that fit the typed table ``name``, and add the others to ``quarantine/name``.
-
-    Serial keys continue above the table's highest. They are unique but have gaps, which needs no shuffle.
-    """
-    spec = TABLES[name]
-    accepted, refused = split_by_rules(warehouse_columns(rows), spec)
-    load_time = stamp(loaded_at)
-    if spec.serial_key:
-        highest = warehouse.sql(f"SELECT max({spec.serial_key}) AS highest FROM {name}").first()[0] or 0
-        accepted = accepted.withColumn(spec.serial_key, F.monotonically_increasing_id() + highest + 1)
-    accepted = accepted.withColumn(spec.load_time, load_time).select(*(field.name for field in spec.columns()))
+    """Insert the rows that fit the typed table ``name`` on their own, and add the others to ``quarantine/name``."""
+    accepted, refused = split_by_rules(warehouse_columns(rows), TABLES[name])
     concurrently(
         rows.sparkSession,
-        lambda: warehouse.append(name, accepted),
-        lambda: refused.withColumn("refused_at", load_time).write.parquet(f"{quarantine}/{name}", mode="append"),
+        lambda: _store_typed(warehouse, name, accepted, loaded_at=loaded_at),
+        lambda: _set_aside(refused, f"{quarantine}/{name}", loaded_at),
     )
+
+
+def audit_typed(warehouse: Warehouse, name: str) -> DataFrame:
+    """One row on a typed table: its rows, distinct primary keys and load times, which must agree, and its total."""
+    spec = TABLES[name]
+    control = "sum(total_value)" if name == FACT_TABLE else "NULL"
+    counts = f"count(DISTINCT {spec.columns()[0].name}) AS distinct_keys, count({spec.load_time}) AS stamped_rows"
+    audit = warehouse.sql(f"SELECT count(*) AS rows_after, {counts}, {control} AS total_vendas FROM {name}")
+    return audit.withColumn("total_vendas", F.col("total_vendas").cast("double"))
+
+
+def _store_typed(
+    warehouse: Warehouse, name: str, rows: DataFrame, replace: bool = False, loaded_at: datetime | None = None
+) -> None:
+    """Serial keys continue above the table's highest. They are unique but have gaps, which needs no shuffle."""
+    spec = TABLES[name]
+    if spec.serial_key:
+        highest = 0 if replace else warehouse.sql(f"SELECT max({spec.serial_key}) AS highest FROM {name}").first()[0]
+        rows = rows.withColumn(spec.serial_key, F.monotonically_increasing_id() + (highest or 0) + 1)
+    stamped = rows.withColumn(spec.load_time, stamp(loaded_at))
+    typed = stamped.select(*(F.col(field.name).cast(field.read_type) for field in spec.columns()))
+    (warehouse.refill if replace else warehouse.append)(name, typed)
+
+
+def _set_aside(refused: DataFrame, path: str, refused_at: datetime | None = None) -> None:
+    refused.withColumn("refused_at", stamp(refused_at)).write.parquet(path, mode="append")
+
+
+def _is_delivered(spark: SparkSession, gold: Mapping[str, str], name: str) -> bool:
+    if name in gold and files.exists(spark, gold[name]):
+        return True
+    logger.warning("Skipping %s, which the gold folder doesn't have", name)
+    return False

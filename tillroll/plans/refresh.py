@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillroll.plans import layers, load
-from tillroll.sources.lake import BRONZE_LINES, SILVER_LINES, Lake
+from tillroll.sources.lake import BRONZE_LINES, REFUSED_ROWS, SILVER_LINES, Lake
 from tillroll.sources.warehouse import Warehouse
 from tillroll.sources.warehouse_schema import TABLES
 
@@ -20,6 +20,7 @@ def refresh(
     warehouse: Warehouse,
     run_id: str | None = None,
     source_label: str = layers.SOURCE_LABEL,
+    line_end: str = "\n",
 ) -> None:
     """Rebuild every layer from ``source``, a folder of exports or ready bronze lines, and replace the warehouse.
 
@@ -28,7 +29,7 @@ def refresh(
     """
     run_id = run_id or uuid.uuid4().hex
     stages = {
-        "bronze": lambda: bronze_stage(lake, source, source_label, run_id),
+        "bronze": lambda: bronze_stage(lake, source, source_label, run_id, line_end),
         "silver": lambda: silver_stage(lake, run_id=run_id),
         "gold": lambda: gold_stage(lake, run_id=run_id),
         "load": lambda: load_stage(lake, warehouse, run_id),
@@ -43,36 +44,47 @@ def refresh(
 
 
 def bronze_stage(
-    lake: Lake, source: str | DataFrame, source_label: str = layers.SOURCE_LABEL, run_id: str | None = None
+    lake: Lake,
+    source: str | DataFrame,
+    source_label: str = layers.SOURCE_LABEL,
+    run_id: str | None = None,
+    line_end: str = "\n",
 ) -> int:
     """Build and log bronze."""
     if isinstance(source, DataFrame):
-        return _run(lake, "bronze", run_id, lambda: layers.store_bronze(lake, source))
-    return _run(lake, "bronze", run_id, lambda: layers.ingest_exports(lake, source, source_label))
+        return run_stage(lake, "bronze", run_id, lambda: layers.store_bronze(lake, source))
+    return run_stage(lake, "bronze", run_id, lambda: layers.ingest_exports(lake, source, source_label, line_end=line_end))
 
 
 def silver_stage(lake: Lake, bronze: DataFrame | None = None, run_id: str | None = None) -> int:
     """Build and log silver, by default from the lake's own bronze."""
-    return _run(lake, "silver", run_id, lambda: layers.build_silver(lake, _input(lake, BRONZE_LINES, bronze)))
+    return run_stage(lake, "silver", run_id, lambda: layers.build_silver(lake, _input(lake, BRONZE_LINES, bronze)))
 
 
 def gold_stage(lake: Lake, silver: DataFrame | None = None, run_id: str | None = None) -> int:
     """Build and log gold, by default from the lake's own silver."""
-    return _run(lake, "gold", run_id, lambda: layers.build_gold(lake, _input(lake, SILVER_LINES, silver)))
+    return run_stage(lake, "gold", run_id, lambda: layers.build_gold(lake, _input(lake, SILVER_LINES, silver)))
 
 
 def load_stage(lake: Lake, warehouse: Warehouse, run_id: str | None = None) -> int:
-    """Replace the warehouse's six tables by the lake's gold, unless that is half written, and log the fact rows."""
+    """Replace the warehouse's six tables by the lake's gold, unless that is half written, and log the fact rows.
+
+    Typed tables keep their types and constraints, and the rows that they refuse go to the lake's ``refused`` folder.
+    """
 
     def replace() -> int:
         lake.require_finished("gold")
-        load.replace_gold({name: lake.gold_paths()[name] for name in TABLES}, warehouse)
+        if load.is_typed(warehouse, load.FACT_TABLE):
+            load.load_typed(lake.gold_paths(), warehouse, lake.path(REFUSED_ROWS), replace=True)
+        else:
+            load.replace_gold({name: lake.gold_paths()[name] for name in TABLES}, warehouse)
         return load.row_counts(warehouse, [load.FACT_TABLE]).total()
 
-    return _run(lake, "load", run_id, replace)
+    return run_stage(lake, "load", run_id, replace)
 
 
-def _run(lake: Lake, layer: str, run_id: str | None, work: Callable[[], int]) -> int:
+def run_stage(lake: Lake, layer: str, run_id: str | None, work: Callable[[], int]) -> int:
+    """Do and log ``work``, which returns a row count. Until it succeeds, the layer counts as half written."""
     lake.mark_started(layer)
     rows = lake.run_log.record(layer, work)
     lake.mark_finished(layer, run_id or uuid.uuid4().hex)
@@ -80,7 +92,4 @@ def _run(lake: Lake, layer: str, run_id: str | None, work: Callable[[], int]) ->
 
 
 def _input(lake: Lake, table: str, given: DataFrame | None) -> DataFrame:
-    if given is not None:
-        return given
-    lake.require_finished(table.partition("/")[0])
-    return lake.read(table)
+    return lake.read_finished(table) if given is None else given

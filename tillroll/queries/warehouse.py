@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tillroll.operators import constraints, reports, star
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.frames import from_rows
+from tillroll.parallel import concurrently
 from tillroll.plans import incremental, load
 from tillroll.queries.places import new_lake, new_warehouse
+from tillroll.sources.lake import REFUSED_ROWS
 from tillroll.sources.scratch import scratch_path
 from tillroll.sources.tables import prior_star_paths, read_lines, read_prior_star, read_table
 
@@ -29,6 +31,22 @@ def warehouse_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_rows(spark, loads, schema)
 
 
+def warehouse_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the earlier system's gold to typed tables twice, then replace their rows; return an audit of each load."""
+    gold, warehouse, lake = prior_star_paths(data_dir), new_warehouse(spark), new_lake(spark)
+    load.create_schema(warehouse)
+    report = []
+    for run_no, replace in enumerate((False, False, True), start=1):
+        tables = load.log_typed_load(gold, warehouse, lake.run_log, lake.path(REFUSED_ROWS), replace)
+        audits = concurrently(spark, *(load.audit_typed(warehouse, table.table_name).first for table in tables))
+        report += [(run_no, *table, *audit) for table, audit in zip(tables, audits)]
+    schema = (
+        "run_no int, table_name string, rows_loaded bigint, rows_refused bigint, rows_after bigint, "
+        "distinct_keys bigint, stamped_rows bigint, total_vendas double"
+    )
+    return from_rows(spark, report, schema)
+
+
 def warehouse_replace_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the dimensions and ``fact`` by the earlier system's, and return the row counts and the control total."""
     paths, warehouse = prior_star_paths(data_dir), new_warehouse(spark)

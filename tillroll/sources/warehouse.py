@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tillroll.sources import files
 from tillroll.sources.warehouse_schema import TableSpec
 
+# The tables with a row per line, and a numeric column by whose ranges each can be read in parallel.
+LINE_TABLE_KEYS = {"dados_limpos": "line_id", "fact_all": "dateid"}
+
 
 class Warehouse(Protocol):
     """What the load jobs need from a warehouse."""
@@ -23,11 +26,17 @@ class Warehouse(Protocol):
         """Add rows to a table, creating it if need be."""
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
+        """Make ``rows`` the table's whole content, and their columns its columns."""
+
+    def refill(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of an existing table, which keeps its declared columns and types."""
 
     def table(self, name: str) -> DataFrame:
         """A table as stored."""
 
+    def columns(self, name: str) -> list[str]:
+        """The names of a table's columns; none if there is no such table."""
+
     def table_names(self) -> list[str]:
         """The names of all tables, sorted."""
 
@@ -64,9 +73,15 @@ class CatalogWarehouse:
     def replace(self, name: str, rows: DataFrame) -> None:
         rows.write.saveAsTable(self._qualified(name), format="parquet", mode="overwrite", path=self._path(name))
 
+    def refill(self, name: str, rows: DataFrame) -> None:
+        rows.select(*self.table(name).columns).write.insertInto(self._qualified(name), overwrite=True)
+
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self._qualified(name))
 
+    def columns(self, name: str) -> list[str]:
+        return self.table(name).columns if self.spark.catalog.tableExists(self._qualified(name)) else []
+
     def table_names(self) -> list[str]:
         listing = self.spark.sql(f"SHOW TABLES IN {_identifier(self.database)}").collect()
         return sorted(row.tableName for row in listing if not row.isTemporary)
@@ -88,13 +103,20 @@ class JdbcWarehouse:
 
     ``options`` are Spark's JDBC options, credentials included. At most ``connections`` tasks write at a time.
     Each commits on its own, so a task that is retried just after committing inserts its rows twice; compare the
-    counts of ``verify_load`` with gold.
+    counts of ``verify_load`` with gold. As many tasks read a table that has a numeric column in ``split_by``.
     """
 
     LISTING = "SELECT table_name FROM information_schema.tables WHERE table_schema = CURRENT_SCHEMA"
 
-    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, connections: int = 16):
-        self.spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        options: Mapping[str, str] | None = None,
+        connections: int = 16,
+        split_by: Mapping[str, str] = LINE_TABLE_KEYS,
+    ):
+        self.spark, self.split_by = spark, split_by
         self.options = {"url": url, "numPartitions": str(connections), "batchsize": "10000", **(options or {})}
 
     def create(self, name: str, spec: TableSpec) -> None:
@@ -110,8 +132,20 @@ class JdbcWarehouse:
         # Truncating keeps the indexes and grants that the database's owner put on the table.
         rows.write.save(format="jdbc", mode="overwrite", dbtable=name, truncate="true", **self.options)
 
+    def refill(self, name: str, rows: DataFrame) -> None:
+        self.replace(name, rows)
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.load(format="jdbc", dbtable=name, preferTimestampNTZ="true", **self.options)
+        ranges = {}
+        if column := self.split_by.get(name):
+            lowest, highest = self.sql(f"SELECT min({column}) AS lowest, max({column}) AS highest FROM {name}").first()
+            ranges = {"partitionColumn": column, "lowerBound": lowest or 0, "upperBound": highest or 0}
+        return self.spark.read.load(format="jdbc", dbtable=name, preferTimestampNTZ="true", **ranges, **self.options)
+
+    def columns(self, name: str) -> list[str]:
+        if name not in self.table_names():
+            return []
+        return [column.lower() for column in self.sql(f"SELECT * FROM {name}").columns]
 
     def table_names(self) -> list[str]:
         return sorted(name.lower() for (name,) in self.sql(self.LISTING).collect())
