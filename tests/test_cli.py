@@ -2,7 +2,8 @@ import pytest
 
 from tests.samples import WORKED_EXAMPLE, rows_of, write_export
 from tillroll.cli import main
-from tillroll.sources.lake import BRONZE_LINES
+from tillroll.sources.lake import BRONZE_LINES, UnfinishedLayerError
+from tillroll.streaming.aggregates import product_table
 
 
 @pytest.fixture
@@ -24,7 +25,7 @@ def test_a_night_as_separate_tasks(run, lake, tmp_path):
     write_export(tmp_path / "exports" / "another.csv", WORKED_EXAMPLE[9:])
     run("ingest-new", "--source", source, *in_lake)
     run("stream", "products", "--arrivals", lake.path(BRONZE_LINES), "--target", lake.path("products"))
-    assert lake.read("products/table/rows").count() == 8
+    assert product_table(lake.spark, lake.path("products/table")).read().count() == 8
     run("silver", *in_lake)
     run("gold", *in_lake)
     run("load", *in_lake, *in_warehouse, "--mode", "checked")
@@ -32,6 +33,7 @@ def test_a_night_as_separate_tasks(run, lake, tmp_path):
     assert "BLUE MUG" in run("reports", *in_lake, *in_warehouse)
     assert "BOM" in run("quality", *in_lake)
     assert "100.0" in run("monitor", *in_lake)
+    assert run("facts", *in_lake, "--first-day", "2010-12-02", "--last-day", "2010-12-02").count("|1002") == 3
     run("dashboard", *in_lake)
     assert ("Net Sales", 2966.5) in rows_of(lake.read("dashboard/headline_figures"))
 
@@ -39,3 +41,10 @@ def test_a_night_as_separate_tasks(run, lake, tmp_path):
 def test_a_query_is_stored_on_request(run, spark, awkward_shop, tmp_path):
     run("query", "routing_reconciliation", "--data-dir", awkward_shop, "--output", tmp_path / "routes")
     assert spark.read.parquet(str(tmp_path / "routes")).count() == 5
+
+
+@pytest.mark.parametrize("command", [["quality"], ["dashboard"], ["reports", "--warehouse", "unused"]])
+def test_reports_refuse_half_written_silver(run, lake, command):
+    lake.mark_started("silver")
+    with pytest.raises(UnfinishedLayerError):
+        run(*command, "--lake", lake.root)

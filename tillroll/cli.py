@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,9 +11,10 @@ from tillroll.operators.monitoring import log_summary
 from tillroll.operators.reports import standard_reports
 from tillroll.plans import dashboard, layers, load, refresh
 from tillroll.plans.quality_report import write_quality_report
+from tillroll.plans.update import update
 from tillroll.queries import all_queries
 from tillroll.session import build_session
-from tillroll.sources.lake import SILVER_LINES, Lake
+from tillroll.sources.lake import REFUSED_ROWS, SILVER_LINES, Lake
 from tillroll.sources.warehouse import CatalogWarehouse, JdbcWarehouse, Warehouse
 from tillroll.streaming import aggregates, alerts
 from tillroll.streaming.ingest import ingest_new_exports
@@ -31,11 +33,20 @@ _STREAMS = {
 _OPTIONS = {
     "source": {"required": True, "help": "file or folder of CSV exports"},
     "source-label": {"default": layers.SOURCE_LABEL, "help": "stored with every ingested line"},
+    "crlf": {
+        "dest": "line_end",
+        "action": "store_const",
+        "const": "\r\n",
+        "default": "\n",
+        "help": "the exports have Windows line ends",
+    },
     "lake": {"required": True, "help": "root folder of the bronze, silver and gold layers"},
     "warehouse": {"required": True, "help": "folder of the warehouse's tables, or a jdbc: URL"},
     "database": {"default": "retail", "help": "the warehouse's name in Spark's catalog"},
     "run-id": {"help": "give a failed refresh's id again to resume it"},
     "mode": {"choices": ["replace", "append", "checked"], "default": "replace"},
+    "first-day": {"required": True, "type": date.fromisoformat, "help": "as YYYY-MM-DD"},
+    "last-day": {"required": True, "type": date.fromisoformat, "help": "as YYYY-MM-DD, included"},
     "arrivals": {"required": True, "help": "folder in which Parquet files arrive"},
     "target": {"required": True, "help": "folder for the job's table and its checkpoint"},
     "data-dir": {"required": True, "help": "folder of the input tables"},
@@ -47,18 +58,25 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 def run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take the exports through bronze, silver and gold into the warehouse."""
-    refresh.refresh(args.source, Lake(spark, args.lake), _warehouse(spark, args), args.run_id, args.source_label)
+    lake, warehouse = Lake(spark, args.lake), _warehouse(spark, args)
+    refresh.refresh(args.source, lake, warehouse, args.run_id, args.source_label, args.line_end)
+
+
+def run_update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry only the exports that are not loaded yet through all layers, after one full refresh."""
+    update(args.source, Lake(spark, args.lake), _warehouse(spark, args), args.source_label, args.line_end)
 
 
 def run_bronze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild bronze from all exports."""
-    refresh.bronze_stage(Lake(spark, args.lake), args.source, args.source_label)
+    refresh.bronze_stage(Lake(spark, args.lake), args.source, args.source_label, line_end=args.line_end)
 
 
 def run_ingest_new(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append to bronze only the exports that it has not seen yet."""
     lake = Lake(spark, args.lake)
-    ingest_new_exports(lake, args.source, lake.path("_checkpoints/bronze"), args.source_label).awaitTermination()
+    checkpoint = lake.path("_checkpoints/bronze")
+    ingest_new_exports(lake, args.source, checkpoint, args.source_label, args.line_end).awaitTermination()
 
 
 def run_silver(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,6 +89,11 @@ def run_gold(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh.gold_stage(Lake(spark, args.lake))
 
 
+def run_create_schema(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Create the warehouse's typed tables. Every later load keeps their types."""
+    load.create_schema(_warehouse(spark, args))
+
+
 def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load gold into the warehouse: replacing its tables, appending, or appending under the declared rules."""
     lake, warehouse = Lake(spark, args.lake), _warehouse(spark, args)
@@ -80,12 +103,18 @@ def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.mode == "append":
         load.append_gold(lake.gold_paths(), warehouse, lake.run_log)
     else:
-        load.append_gold(lake.gold_paths(), warehouse, lake.run_log, quarantine=lake.path("refused"))
+        load.log_typed_load(lake.gold_paths(), warehouse, lake.run_log, lake.path(REFUSED_ROWS))
+
+
+def run_facts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Read the facts of a range of days, without opening the files of other months."""
+    return layers.period_facts(Lake(spark, args.lake), args.first_day, args.last_day)
 
 
 def run_reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish silver to the warehouse and answer the four standard reports."""
-    return standard_reports(load.publish_silver(_warehouse(spark, args), Lake(spark, args.lake).read(SILVER_LINES)))
+    silver = Lake(spark, args.lake).read_finished(SILVER_LINES)
+    return standard_reports(load.publish_silver(_warehouse(spark, args), silver))
 
 
 def run_sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -96,13 +125,13 @@ def run_sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def run_quality(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the quality report on silver into the lake and show the score."""
     lake = Lake(spark, args.lake)
-    return write_quality_report(lake, lake.read(SILVER_LINES))
+    return write_quality_report(lake, lake.read_finished(SILVER_LINES))
 
 
 def run_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the dashboard's summary tables into the lake."""
     lake = Lake(spark, args.lake)
-    dashboard.write_extracts(lake, lake.read(SILVER_LINES))
+    dashboard.write_extracts(lake, lake.read_finished(SILVER_LINES))
 
 
 def run_monitor(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -133,12 +162,15 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{option}", **_OPTIONS[option])
         return subparser
 
-    add("refresh", run_refresh, "source", "source-label", "lake", "warehouse", "database", "run-id")
-    add("bronze", run_bronze, "source", "source-label", "lake")
-    add("ingest-new", run_ingest_new, "source", "source-label", "lake")
+    add("refresh", run_refresh, "source", "source-label", "crlf", "lake", "warehouse", "database", "run-id")
+    add("update", run_update, "source", "source-label", "crlf", "lake", "warehouse", "database")
+    add("bronze", run_bronze, "source", "source-label", "crlf", "lake")
+    add("ingest-new", run_ingest_new, "source", "source-label", "crlf", "lake")
     add("silver", run_silver, "lake")
     add("gold", run_gold, "lake")
+    add("create-schema", run_create_schema, "warehouse", "database")
     add("load", run_load, "lake", "warehouse", "database", "mode")
+    add("facts", run_facts, "lake", "first-day", "last-day", "output")
     add("reports", run_reports, "lake", "warehouse", "database", "output")
     add("sql", run_sql, "warehouse", "database", "output").add_argument("statement")
     add("quality", run_quality, "lake", "output")

@@ -1,15 +1,18 @@
 """Building the layers, one by one and as the daily refresh."""
 
+from calendar import monthrange
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.frames import union_all
-from tillroll.plans import load, refresh
+from tillroll.plans import layers, load, refresh, update
 from tillroll.queries.places import new_lake, new_warehouse
 from tillroll.sources.exports import audit_exports, restore_exports
-from tillroll.sources.lake import BRONZE_LINES, REJECTED_LINES, SILVER_LINES
-from tillroll.sources.scratch import scratch_path
+from tillroll.sources.lake import BRONZE_LINES, FACTS, REJECTED_LINES, SILVER_LINES
+from tillroll.sources.scratch import materialize, scratch_path
 from tillroll.sources.tables import LINE_COLUMNS, read_lines, read_table
 
 
@@ -43,7 +46,19 @@ def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the eight gold tables, and return the stored facts."""
     lake = new_lake(spark)
     refresh.gold_stage(lake, clean_lines(read_lines(spark, data_dir)))
-    return lake.read("gold/fact_all")
+    return lake.read(FACTS)
+
+
+def fact_period_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver and gold, and read back only the last closed month of the facts: the second latest."""
+    lake = new_lake(spark)
+    refresh.silver_stage(lake, read_lines(spark, data_dir))
+    refresh.gold_stage(lake)
+    months = lake.months(FACTS)
+    if len(months) < 2:
+        return layers.period_facts(lake, date.max, date.min)
+    year, month = divmod(months[-2], 100)
+    return layers.period_facts(lake, date(year, month, 1), date(year, month, monthrange(year, month)[1]))
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +78,15 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history once, carry the new exports through all layers, and return control figures before and after."""
+    lake, warehouse = new_lake(spark), new_warehouse(spark)
+    refresh.refresh(read_lines(spark, data_dir), lake, warehouse)
+    before = materialize(update.control_figures(lake).withColumnRenamed("value", "value_before"), "figures")
+    update.update(_export_folder(spark, data_dir), lake, warehouse)
+    return before.join(update.control_figures(lake).withColumnRenamed("value", "value_after"), ["kind", "name"])
+
+
 def _export_folder(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_path(spark, "exports")
     restore_exports(read_table(spark, data_dir, "invoice_csv"), folder)
