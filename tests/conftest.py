@@ -45,6 +45,8 @@ def like_a_cluster(configure):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of the sample shops")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,6 +1,7 @@
 """Every ready-made query against its SQL statement: on a shop's data, on awkward rows, and on no rows at all."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib.resources import files
 
 import pytest
@@ -9,16 +10,41 @@ from tests.comparison import assert_matches_sql, plan_of
 from tests.settings import LIKE_A_CLUSTER
 from tillroll.queries import all_queries, check_sql
 from tillroll.session import changed_settings
+from tillroll.sources.scratch import materialize
 
 QUERIES = all_queries()
 STATED = {path.name.removesuffix(".sql") for path in (files("tillroll.queries") / "sql").iterdir()} - {"shared_terms"}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "collect_list", "collect_set")
 
 
+def assert_scalable(rows):
+    if not rows.isStreaming:
+        plan = plan_of(rows)
+        assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+
+
+@contextmanager
+def every_plan_checked(spark):
+    """Checks the plan of whatever is written, counted or collected, in any thread, before it runs."""
+    frame = type(spark.range(0))
+
+    def checked(action):
+        def check_and_run(rows, *arguments):
+            assert_scalable(rows)
+            return action(rows, *arguments)
+
+        return check_and_run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(checked(frame.write.fget)))
+        for name in ("collect", "count", "isEmpty", "toArrow"):
+            patch.setattr(frame, name, checked(getattr(frame, name)))
+        yield
+
+
 def run_and_check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
-    plan = plan_of(result)
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+    assert_scalable(result)
     if name in STATED:
         assert_matches_sql(result, check_sql(name), data_dir)
     else:
@@ -39,7 +65,7 @@ def on_a_shop(request, spark, small_shop):
 
 @pytest.fixture(scope="class")
 def on_awkward_rows(request, spark, awkward_shop):
-    with changed_settings(spark, LIKE_A_CLUSTER):
+    with changed_settings(spark, LIKE_A_CLUSTER), every_plan_checked(spark):
         return check_selected(request, spark, awkward_shop)
 
 
@@ -48,6 +74,11 @@ def on_empty_tables(request, spark, empty_shop):
     return check_selected(request, spark, empty_shop)
 
 
+def test_the_plan_check_sees_intermediate_tables(spark):
+    with every_plan_checked(spark), pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")), "all-pairs")
+
+
 def test_every_statement_belongs_to_a_query():
     assert STATED <= set(QUERIES)
 
