@@ -66,7 +66,8 @@ def test_reformatted_and_partial_copies_are_found_anywhere(spark, block_bytes):
     assert leaks[:2] == [[(1, 0, len(shouted))], [(1, 0, len(leaky[1]))]]
     assert [leak.item_id for leak in leaks[2]] == [1, 2]
     assert not any(leaks[3:])
-    assert "Exchange" not in plan_of(marked)
+    assert plan_of(marked).count("converted(") == 1
+    assert block_bytes < len(long) or "Exchange" not in plan_of(marked)
 
 
 def test_repeats_null_ids_and_clashing_columns_pass_through(spark):

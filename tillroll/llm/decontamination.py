@@ -3,7 +3,7 @@
 A passage of m characters that occurs with at most k edits keeps at least m + 1 - q(k + 1) of its q-grams (Jokinen and
 Ukkonen, 1991), and these lie on k + 1 neighbouring diagonals of the alignment matrix. So shared q-grams are counted in
 overlapping bands of diagonals (Rasmussen et al., 2006), and only a band that reaches the bound is aligned. The filter
-loses no match. The benchmark goes to the documents in blocks of bounded size, and the documents are never shuffled.
+loses no match. The benchmark goes to the documents in blocks of bounded size, one block per pass over them.
 """
 
 import math
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import balanced_ranges, concatenated_ranges, map_column, offsets_of, whole_text
 from tillroll.llm.characters import SEPARATOR, SPACE, fold
+from tillroll.sources import files
+from tillroll.sources.scratch import materialize, scratch_path
 
 LEAKS = "array<struct<item_id: long, edits: int, end: long>>"
 LEAKS_IN_ARROW = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32(), "end": pa.int64()}))
@@ -57,13 +59,25 @@ def with_leaks(
     """Add the items of ``benchmark`` (``item_id``, ``text``) of which a passage occurs anywhere in each ``text``.
 
     A leak has the ``item_id``, the ``edits`` of its best match, and the character offset at which the first such match
-    ends. They are sorted, and there are none for a null or empty text. Repeated benchmark rows count once. The
-    benchmark may have any size: it is searched for in blocks of ``block_bytes``, or of one larger item.
+    ends. They are sorted, and there are none for a null or empty text. Repeated benchmark rows count once.
+
+    The benchmark may have any size. No task gets more of it than ``block_bytes``, or one larger item. With a single
+    block nothing is shuffled; the leaks of further blocks are stored and joined back by the digest of the text.
     """
-    spark = documents.sparkSession
+    spark, text = documents.sparkSession, whole_text("text")
     finders = (LeakFinder(block, matching) for block in _blocks(benchmark, block_bytes))
-    found = [map_column(spark, whole_text("text"), finder, LEAKS) for finder in finders]
-    return documents.withColumn(output, F.sort_array(F.array_distinct(F.concat(F.array().cast(LEAKS), *found))))
+    searches = (map_column(spark, text, finder, LEAKS) for finder in finders)
+    leaks, further, digest = next(searches, F.array().cast(LEAKS)), scratch_path(spark, "leaks"), F.sha2(text, 256)
+    for search in searches:
+        documents.select(digest.alias("digest"), F.explode(search).alias("leak")).write.parquet(further, mode="append")
+    if not files.exists(spark, further):
+        return documents.withColumn(output, F.sort_array(F.array_distinct(leaks)))
+    # A text has at most one leak per benchmark item.
+    by_text = spark.read.parquet(further).groupBy("digest").agg(F.collect_set("leak").alias("more"))
+    rows, stored = documents.withColumn(output, leaks), materialize(by_text, "leaks")
+    merged = F.sort_array(F.array_union(rows[output], F.coalesce(stored["more"], F.array())))
+    others = [rows[f"`{name}`"] for name in rows.columns if name != output]
+    return rows.join(stored, digest == stored["digest"], "left").select(*others, merged.alias(output))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
