@@ -166,8 +166,10 @@ def _candidate_blocks(blocks: DataFrame, flips: DataFrame, max_distance: int) ->
     is_itself = F.expr("(probe_in_any | in_any) = (probe_in_all & in_all)")
     pairs = probes.join(blocks.drop("members"), ["part", "key"]).where((least_distance <= max_distance) & ~is_itself)
     shared = blocks.where(F.col("in_all") != F.col("in_any")).select("block", "members")
+    # A pair of blocks is a small row but much work, so the tasks must not be merged by the size of their input.
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        pairs.repartition("probe_block")
+        pairs.repartition(tasks, "probe_block")
         .join(shared.toDF("probe_block", "probe_members"), "probe_block", "left")
         .join(shared, "block", "left")
         .select(
