@@ -7,6 +7,7 @@ import pytest
 from tests.comparison import assert_matches_sql
 from tests.samples import rows_of
 from tillroll.llm import queries
+from tillroll.llm.__main__ import main
 from tillroll.llm.corpus import read_table
 
 COLUMNS = {
@@ -53,3 +54,9 @@ def test_the_secret_report_repeats_no_secret(spark, small_shop):
     report = queries.secret_findings(spark, small_shop)
     assert report.columns == ["doc_id", "start", "end", "value_sha256", "score", "is_secret"]
     assert not report.where("is_secret").isEmpty()
+
+
+def test_the_command_line_stores_a_result(spark, medium_shop, texts, tmp_path):
+    main(["token_counts", "--data-dir", medium_shop, "--output", str(tmp_path / "counts")], spark)
+    sizes = rows_of(spark.read.parquet(str(tmp_path / "counts")), "doc_id", "n_bytes")
+    assert sizes == [(number, len(text.encode())) for number, text in texts.items()]

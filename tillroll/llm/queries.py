@@ -106,6 +106,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUERIES = (
+    url_verdicts, piece_encodings, document_shards, embedding_duplicates, simhash_duplicates, toxicity_scores,
+    secret_findings, benchmark_leaks, archived_pages, token_counts,
+)
+
+
 def check_sql(name: str) -> str:
     """The DuckDB statement of what query ``name`` returns, for those that SQL can express."""
     return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
