@@ -26,7 +26,8 @@ def test_pairs_at_the_threshold_are_found_as_often_as_promised(dimensions, vecto
     first, other = map(unit, np.random.default_rng(1).standard_normal((2, 2000, dimensions)))
     across = unit(other - first * (first * other).sum(axis=1, keepdims=True))
     family = choose_family(vectors, 0.93, recall=0.99, probes=4)
-    left, right = (family.buckets(side).swapaxes(0, 1) for side in (first, 0.93 * first + (1 - 0.93**2) ** 0.5 * across))
+    second = 0.93 * first + (1 - 0.93**2) ** 0.5 * across
+    left, right = (family.buckets(side).swapaxes(0, 1) for side in (first, second))
     assert np.any([reaches(a, b) | reaches(b, a) for a, b in zip(left, right)], axis=0).mean() >= 0.975
 
 

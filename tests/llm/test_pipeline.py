@@ -17,7 +17,7 @@ CLEAN = [prose(DICE, 60) for _ in range(200)]
 TOXIC = [f"{prose(DICE, 30)} grobnik flarp {prose(DICE, 30)}" for _ in range(60)]
 LONG = prose(DICE, 5000)
 LEAKY = f"{prose(DICE, 30)} password=9f3b1c7e5a2d4086bb {prose(DICE, 30)}"
-TEXTS = [*CLEAN, LONG, LEAKY, None, "", CLEAN[0].upper().replace("É", "é").replace("Ö", "ö"), f"{LONG} ba", ITEM, *TOXIC]
+TEXTS = [*CLEAN, LONG, LEAKY, None, "", CLEAN[0].encode().upper().decode(), f"{LONG} ba", ITEM, *TOXIC]
 SURVIVORS = [*CLEAN, LONG, LEAKY.replace("9f3b1c7e5a2d4086bb", "<SECRET>"), None]
 
 

@@ -35,8 +35,8 @@ def test_few_weights_classify_unseen_documents(corpus, model):
 
 
 def test_held_out_accuracy_on_a_labelled_corpus(spark, large_shop):
-    scored = toxicity_scores(spark, large_shop).where("held_out").join(read_table(spark, large_shop, "labels"), "doc_id")
-    outcome = scored.toPandas()
+    scored = toxicity_scores(spark, large_shop).where("held_out")
+    outcome = scored.join(read_table(spark, large_shop, "labels"), "doc_id").toPandas()
     caught = (outcome.predicted & outcome.toxic).sum()
     assert caught >= 0.85 * outcome.toxic.sum() and caught >= 0.95 * outcome.predicted.sum()
 

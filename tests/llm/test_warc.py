@@ -47,7 +47,8 @@ def test_each_record_is_a_frame_of_its_own_after_the_dictionary(spark, site, tmp
     (archive,) = (path.read_bytes() for path in tmp_path.glob("crawl/*.warc.zst"))
     assert archive[:4] == bytes.fromhex("5d2a4d18")
     first_frame = 8 + int.from_bytes(archive[4:8], "little")
-    decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(zstandard.decompress(archive[8:first_frame])))
+    dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(archive[8:first_frame]))
+    decompressor = zstandard.ZstdDecompressor(dictionary)
     records = [decompressor.decompress(archive[row.offset : row.offset + row.length]) for row in index]
     assert first_frame + sum(row.length for row in index) == len(archive)
     assert all(record.endswith(f"{site[row.page_id][2]}\r\n\r\n".encode()) for row, record in zip(index, records))

@@ -15,7 +15,7 @@ from tillroll.llm.secret_features import CREDENTIAL_WORDS, DICTIONARY, HARMLESS_
 HEX = "0123456789abcdef"
 CAPITALS = string.ascii_uppercase + "234567"
 LETTERS_AND_DIGITS = string.ascii_letters + string.digits
-SYLLABLES = [start + vowel + end for start in ["", *"bdhlmnrst", "ch", "th"] for vowel in "aeiou" for end in ["", *"nrs"]]
+SYLLABLES = list(map("".join, itertools.product(["", *"bdhlmnrst", "ch", "th"], "aeiou", ["", *"nrs"])))
 ASSIGNMENTS = ["=", " = ", ": ", '="', ' = "', '": "', "='", " "]
 PATHS = ["", "", "web", "forum", "src/client.py", "deploy/.env", "config/production.yml", "ci/release.sh"]
 SAMPLE_PATHS = ["tests/test_client.py", "docs/setup.md", "examples/login.js", "README.md", "fixtures/users.json"]

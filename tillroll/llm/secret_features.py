@@ -17,8 +17,7 @@ LONG_TOKEN = r"[\w+/-]{20,}+(?:\.[\w-]{10,}+){0,2}(?:={1,2}(?![\w\"']))?"
 CANDIDATE = rf"(?<![A-Za-z0-9])(?:{PRIVATE_KEY}|{URL_PASSWORD}|{ASSIGNED_VALUE}|{LONG_TOKEN})"
 
 # How the tokens of well-known services start, as their own documentation states, and how JSON web tokens do.
-ISSUER_PREFIXES = ("AIza", "AKIA", "ASIA", "eyJ", "ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "hf_", "npm_", "pypi-")
-ISSUER_PREFIXES += ("sk-", "sk_live_", "xoxb-", "xoxp-")
+ISSUER_PREFIXES = "AIza AKIA ASIA eyJ ghp_ gho_ ghs_ github_pat_ glpat- hf_ npm_ pypi- sk- sk_live_ xoxb- xoxp-".split()
 # Words that name a credential, words that name harmless random strings, and words that mark an illustration.
 CREDENTIAL_WORDS = "access_key api_key apikey auth bearer credential key passwd password pwd secret token".split()
 HARMLESS_WORDS = "build checksum commit digest etag hash id integrity md5 revision sha1 sha256 uuid version".split()

@@ -58,9 +58,9 @@ def scan(
 ) -> DataFrame:
     """One row per candidate in each whole ``text``, with its ``score`` and whether it ``is_secret``.
 
-    It also has the ``doc_id``, the character offsets ``start`` (from 0) and ``end`` (exclusive), the ``value``, some text
-    ``before`` and ``after`` it, and the ``path``. Null and empty texts have no candidates,
-    a null path is an empty one, and repeated rows are each reported.
+    It also has the ``doc_id``, the character offsets ``start`` (from 0) and ``end`` (exclusive), the ``value``, some
+    text ``before`` and ``after`` it, and the ``path``. Null and empty texts have no candidates, a null path is an empty
+    one, and repeated rows are each reported.
     """
     # The text's hash tells rows with the same id apart, and a place counts once however often a row is repeated.
     rows = documents.select("doc_id", *_text_and_path(path_column)).withColumn("version", F.xxhash64("text"))

@@ -178,8 +178,8 @@ def _in_batches(records: Iterable[Record]) -> Iterator[list[Record]]:
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    fields = map(str.split, schema.split(","))
-    return pa.record_batch({name: pa.array(cells, ARROW_TYPES[kind]) for (name, kind), cells in zip(fields, zip(*rows))})
+    columns = zip(map(str.split, schema.split(",")), zip(*rows))
+    return pa.record_batch({name: pa.array(cells, ARROW_TYPES[kind]) for (name, kind), cells in columns})
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
