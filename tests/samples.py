@@ -74,7 +74,7 @@ def bronze(spark: SparkSession, changes: list[dict]) -> DataFrame:
 
 
 def wholesale_trade(spark: SparkSession, products: int, wholesalers: int, own_buyers: int) -> DataFrame:
-    """One invoice per customer: wholesalers buy the whole catalogue, and each two products share buyers of their own."""
+    """One invoice per customer: wholesalers buy everything, and each two products share buyers of their own."""
     product, turn = F.col("id") % products, F.expr(f"id div {products}")
     customer = F.when(turn < wholesalers, turn).otherwise(turn * products + product - product % 2)
     return spark.range(products * (wholesalers + own_buyers)).select(

@@ -38,8 +38,8 @@ GENUINE, KEYING_ERROR, TEST_ENTRY = FINDINGS = ("genuine", "keying_error", "test
 def anomaly_scores(bronze: DataFrame, reviews: DataFrame | None = None) -> DataFrame:
     """Every goods line of an order, with a ``score`` from 0 to 1 and a ``verdict``.
 
-    From 0.5 on, a line is a ``keying error`` or a ``test entry``. Below, it is a ``write-off`` (stock booked out), ``free
-    of charge``, a ``bulk order`` or ``ordinary``. ``reviews`` has the ``finding`` for some ``line_id``.
+    From 0.5 on, a line is a ``keying error`` or a ``test entry``. Below, it is a ``write-off`` (stock booked out),
+    ``free of charge``, a ``bulk order`` or ``ordinary``. ``reviews`` has the ``finding`` for some ``line_id``.
     """
     lines = _with_first_guess(_with_deviations(bronze))
     if reviews is not None:
@@ -56,7 +56,7 @@ def anomaly_scores(bronze: DataFrame, reviews: DataFrame | None = None) -> DataF
 
 
 def _with_deviations(bronze: DataFrame) -> DataFrame:
-    """The goods lines, with how far price and quantity lie from the usual, and how far the quantity is ``unexplained``."""
+    """The goods lines, with how unusual price and quantity are, and how much of the latter is ``unexplained``."""
     goods = known(bronze, "stockcode", "quantity", "unitprice").where(~(is_cancellation() | is_adjustment() | is_fee()))
     sales = goods.where((F.col("quantity") > 0) & (F.col("unitprice") > 0))
     (norms, discount), lots, habits, reversals = concurrently(

@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -52,8 +53,10 @@ def bronze_stage(
 ) -> int:
     """Build and log bronze."""
     if isinstance(source, DataFrame):
-        return run_stage(lake, "bronze", run_id, lambda: layers.store_bronze(lake, source))
-    return run_stage(lake, "bronze", run_id, lambda: layers.ingest_exports(lake, source, source_label, line_end=line_end))
+        work = partial(layers.store_bronze, lake, source)
+    else:
+        work = partial(layers.ingest_exports, lake, source, source_label, line_end=line_end)
+    return run_stage(lake, "bronze", run_id, work)
 
 
 def silver_stage(lake: Lake, bronze: DataFrame | None = None, run_id: str | None = None) -> int:

@@ -63,7 +63,7 @@ def update(
 
 
 def control_figures(lake: Lake) -> DataFrame:
-    """Row counts, key totals and metrics by which two states of a lake can be compared: ``kind``, ``name``, ``value``."""
+    """Row counts, key totals and metrics for comparing two states of a lake: ``kind``, ``name``, ``value``."""
     sections = [lake.read("gold/metrics").select(F.lit("metric"), "metrics", "value").toDF("kind", "name", "value")]
     for table, summed in CONTROLLED.items():
         name = table.partition("/")[2]
@@ -161,8 +161,8 @@ class _Update:
         lake = self.lake
         if self.is_ledger_sound and files.exists(lake.spark, lake.path(LEDGER)):
             return lake.read(LEDGER)
-        tables = [read_if_present(lake.spark, lake.path(name), LEDGER_SCHEMA) for name in (BRONZE_LINES, REJECTED_LINES)]
-        return lake.write(LEDGER, _ledger_entries(tables))
+        paths = map(lake.path, (BRONZE_LINES, REJECTED_LINES))
+        return lake.write(LEDGER, _ledger_entries([read_if_present(lake.spark, path, LEDGER_SCHEMA) for path in paths]))
 
     def _describe_old_lines(self, named: DataFrame) -> None:
         """Rewrite the months of silver that have lines of the products that were only now ``named``."""

@@ -52,8 +52,9 @@ class KeyedTable:
         rows = changes.to(self._read([], None).drop(SLOT).schema)
         if number and number % self.snapshot_every == 0:
             rows = self._merged(self.read(), rows)
-        writer = rows.withColumn(MONTH, month_of(self.by_month)).write.partitionBy(MONTH) if self.by_month else rows.write
-        writer.parquet(self._folder(number), mode="overwrite")
+        if self.by_month:
+            rows = rows.withColumn(MONTH, month_of(self.by_month))
+        rows.write.parquet(self._folder(number), mode="overwrite", partitionBy=MONTH if self.by_month else None)
         files.write_marker(self.spark, f"{self.root}/upserts/{number}/done", "")
 
     def _upserts(self) -> int:
@@ -65,7 +66,9 @@ class KeyedTable:
 
     def _read(self, numbers: Sequence[int], months: Collection[date] | None) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, {SLOT} int, {MONTH} date")
-        rows = (reader.option("basePath", f"{self.root}/rows") if numbers else reader).parquet(*map(self._folder, numbers))
+        if numbers:
+            reader = reader.option("basePath", f"{self.root}/rows")
+        rows = reader.parquet(*map(self._folder, numbers))
         return (rows if months is None else rows.where(F.col(MONTH).isin(list(months)))).drop(MONTH)
 
     def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
