@@ -12,15 +12,14 @@ from tests.llm.samples import ODD_TEXTS, documents, prose, table
 from tests.samples import rows_of
 from tillroll.llm import sentence_pieces
 from tillroll.llm.corpus import PIECE_MODEL, tokenizer_file
-from tillroll.llm.piece_model import parse_model
+from tillroll.llm.piece_model import WITHOUT_DUMMY_PREFIX, parse_model
 from tillroll.llm.sentence_pieces import PieceCodec, decode, encode
 
 # Fields appended to a protocol buffer override earlier ones, which turns the one model into others.
 AS_UNIGRAM = bytes([0x12, 2, 0x18, 1])
 TRIMMING_SPACES = bytes([0x1A, 2, 0x20, 1])
-WITHOUT_DUMMY_PREFIX = bytes([0x1A, 2, 0x18, 0])
 AS_WORD_MODEL = bytes([0x12, 2, 0x18, 3])
-FRAGMENTS = [*" \n\t.-=1aeéhn\u0301\u00a0中ꙮ🎁", "  ", " " * 13, "the", "in", "<s>", "<0x0A>"]
+FRAGMENTS = [*" \n\t\r.,:;?!)-=1aeéhn\u0301\u00a0中ꙮ🎁", "  ", " " * 13, "the", "in", "<s>", "<0x0A>"]
 
 
 @pytest.fixture(scope="module")

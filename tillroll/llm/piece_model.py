@@ -18,6 +18,8 @@ UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 # Protocol buffer wire types: a variable-length integer, a length-delimited value, and the widths of the others.
 VARINT, DELIMITED, FIXED_WIDTHS = 0, 2, {1: 8, 5: 4}
+# A later field overrides an earlier one, so appending this to a model turns its added first space off.
+WITHOUT_DUMMY_PREFIX = bytes([NORMALIZER << 3 | DELIMITED, 2, ADD_DUMMY_PREFIX << 3 | VARINT, False])
 
 
 class Piece(NamedTuple):

@@ -1,7 +1,9 @@
 """SentencePiece encoding and decoding on the tokenizers library, checked against SentencePiece itself."""
 
+import itertools
 import operator
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import lru_cache
 from pathlib import Path
 
@@ -13,8 +15,17 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillroll.llm.batches import balanced_ranges, map_batches, offsets_of, whole_text
-from tillroll.llm.piece_model import BYTE, CONTROL, UNKNOWN, parse_model, rebuild_tokenizer
-from tillroll.llm.words import BATCH_BYTES, SPACE_MARKER, Boundaries, Memo, totals, use_threads
+from tillroll.llm.piece_model import (
+    BYTE,
+    CONTROL,
+    NORMAL,
+    UNKNOWN,
+    WITHOUT_DUMMY_PREFIX,
+    PieceModel,
+    parse_model,
+    rebuild_tokenizer,
+)
+from tillroll.llm.words import BATCH_BYTES, SPACE_MARKER, Boundaries, Memo, totals, use_threads, with_leading_space
 
 TOKEN_IDS = pa.list_(pa.int32())
 
@@ -67,12 +78,12 @@ class PieceCodec:
 
     def __init__(self, content: bytes, verify: bool = True):
         model = parse_model(content)
-        self._tokenizer = rebuild_tokenizer(model)
-        self._original = SentencePieceProcessor(model_proto=content) if verify else None
-        spans_words = any(SPACE_MARKER in piece.text.lstrip(SPACE_MARKER) for piece in model.pieces)
-        # A model that trims a leading space and adds none would run separately encoded words together.
-        is_whole = spans_words or (model.trims_spaces and not model.adds_space)
-        self._boundaries = Boundaries(b"") if is_whole else Boundaries(b" ", model.adds_space)
+        self._boundaries = _boundaries(model)
+        # Where a text is also cut at punctuation, its parts must not each be given a first space.
+        self._needs_space = model.adds_space and not self._boundaries.adds_space
+        self._tokenizer = rebuild_tokenizer(replace(model, adds_space=self._boundaries.adds_space))
+        original = content + WITHOUT_DUMMY_PREFIX if self._needs_space else content
+        self._original = SentencePieceProcessor(model_proto=original) if verify else None
         self._drops_first_space = model.adds_space or model.trims_spaces
         self._kinds = np.array([piece.kind for piece in model.pieces], np.int8)
         self._opens_word = np.array([piece.text.startswith(SPACE_MARKER) for piece in model.pieces])
@@ -85,7 +96,7 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         """The ids of each text, and whether SentencePiece agrees; null where that wasn't checked."""
-        words, offsets = self._boundaries.split(texts)
+        words, offsets = self._boundaries.split(with_leading_space(texts) if self._needs_space else texts)
         ids, differs = self._encoded(words).flatten()
         token_ids = pa.ListArray.from_arrays(offsets_of(ids)[offsets], ids.flatten())
         if self._original is None:
@@ -119,6 +130,19 @@ class PieceCodec:
         return pa.StructArray.from_arrays([pa.array(ids, TOKEN_IDS), differs], ["ids", "differs"])
 
 
+def _boundaries(model: PieceModel) -> Boundaries:
+    """The finest cuts that can't change the result."""
+    spellings = [piece.text.replace(SPACE_MARKER, " ").encode() for piece in model.pieces if piece.kind == NORMAL]
+    if model.byte_fallback and not (model.character_map or model.trims_spaces):
+        # Nothing is rewritten or fused, so two bytes that stand together in no piece are always in different tokens.
+        joined = {first << 8 | second for text in spellings for first, second in itertools.pairwise(text)}
+        return Boundaries(b" \t\n\r!,.:;?", joined=tuple(joined))
+    spans_words = any(b" " in text.lstrip(b" ") for text in spellings)
+    # A model that trims a leading space and adds none would run separately encoded words together.
+    is_whole = spans_words or (model.trims_spaces and not model.adds_space)
+    return Boundaries(b"" if is_whole else b" ", model.adds_space)
+
+
 @lru_cache(maxsize=1)
 def _codec(content: bytes, verify: bool, threads: int) -> PieceCodec:
     """A Python worker keeps its codec, and the words that it knows, from one task to the next."""

@@ -15,31 +15,33 @@ import pyarrow.compute as pc
 from tillroll.llm.batches import balanced_ranges, bytes_of, offsets_of
 
 BATCH_BYTES = 4 << 20
-MEMO_BYTES = 24 << 20
+MEMO_BYTES, MEMO_WORDS = 40 << 20, 900_000
 SPACE_MARKER = "▁"
 # The UTF-8 of all that a tokenizer may take for white space beyond ASCII, as big-endian numbers.
-WIDE_BLANKS = [
-    int.from_bytes(blank.encode()) for blank in map(chr, range(0x80, 0x3001)) if blank.isspace() or blank == SPACE_MARKER
-]
+_BLANKS = [*filter(str.isspace, map(chr, range(0x80, 0x3001))), SPACE_MARKER]
+WIDE_BLANKS = [int.from_bytes(blank.encode()) for blank in _BLANKS]
 
 
 @dataclass(frozen=True)
 class Boundaries:
     """Where a tokenizer lets a text be cut: before any of ``separators`` that follows a visible character.
 
-    ``adds_space`` says that the tokenizer puts a space before whatever it is given.
+    ``adds_space`` says that the tokenizer puts a space before whatever it is given. ``joined`` lists the pairs of
+    bytes, as big-endian numbers, that are never parted.
     """
 
     separators: bytes
     adds_space: bool = False
+    joined: tuple[int, ...] = ()
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, and the offsets of each text's among them."""
         if self.adds_space:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
+            texts = with_leading_space(texts)
         content, offsets = bytes_of(texts), offsets_of(texts)
-        cuts = np.flatnonzero(content <= ord(" "))
+        cuts = np.flatnonzero(content <= max(self.separators, default=0))
         cuts = cuts[np.isin(content[cuts], list(self.separators))]
+        cuts = cuts[~np.isin(content[cuts - 1].astype(np.int32) << 8 | content[cuts], self.joined)]
         starts = np.zeros(len(content) + 1, bool)
         starts[cuts[_follow_visible(content, cuts)]] = True
         # A final space stays with its word: on its own, and taken off for the tokenizer to add, it would be lost.
@@ -58,7 +60,7 @@ class Boundaries:
 class Memo:
     """Applies ``compute`` to strings or byte strings in batches of equal size, skipping those it has seen before.
 
-    Beyond ``MEMO_BYTES`` it forgets the later half; frequent words are among the first to appear.
+    Beyond ``MEMO_BYTES`` or ``MEMO_WORDS`` it forgets the later half; frequent words are among the first to appear.
     """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], batch_bytes: int = BATCH_BYTES):
@@ -73,7 +75,7 @@ class Memo:
         return pa.concat_arrays([self._look_up(items[start:end]) for start, end in ranges])
 
     def _look_up(self, items: pa.Array) -> pa.Array:
-        while len(self._keys) and self._keys.nbytes + self._results.nbytes > MEMO_BYTES:
+        while len(self._keys) > MEMO_WORDS or self._keys.nbytes + self._results.nbytes > MEMO_BYTES:
             half = len(self._keys) // 2
             self._keys, self._results = self._keys[:half], self._results[:half]
         seen = len(self._keys)
@@ -88,6 +90,11 @@ class Memo:
         return [self._compute(items[start:end]) for start, end in ranges]
 
 
+def with_leading_space(texts: pa.Array) -> pa.Array:
+    """A space before each text that isn't empty."""
+    return pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
+
+
 def totals(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of ``values`` between each two neighbouring ``offsets``."""
     return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[offsets])
