@@ -50,7 +50,7 @@ def assign_shards(documents: DataFrame, shards: int, ranges_per_shard: int = 256
     carried = [F.col("row")[name].alias(f"column_{number}") for number, name in enumerate(others)]
     return (
         keyed.select(*carried, "size", "key", _range_of_key(spark, splitters))
-        .join(F.broadcast(spark.createDataFrame(pa.table(places))), "range")
+        .join(F.broadcast(spark.createDataFrame(pa.table(places))), "range")  # One row per range.
         .withColumn("slot", slot)
         .drop("range", "key", "first")
         .toDF(*others, "size", "shard", "slot")

@@ -4,6 +4,7 @@ The archives are streamed through ``pyarrow.fs``, so their folder may be on any
 """
 
 import itertools
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -186,4 +187,4 @@ def _locate(path: str) -> tuple[FileSystem, str]:
     """The store and the place in it, for a path as Spark spells it."""
     if path.startswith("file:"):
         return LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return FileSystem.from_uri(path)
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", path))

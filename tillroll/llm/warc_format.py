@@ -102,7 +102,7 @@ def open_frames(archive: BinaryIO) -> zstandard.ZstdDecompressor:
         return zstandard.ZstdDecompressor()
     content = archive.read(size)
     if content.startswith(FRAME_MAGIC):
-        content = zstandard.decompress(content)
+        content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
 
 
