@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.samples import WORKED_EXAMPLE, rows_of, write_export
+from tests.comparison import run_sql
+from tests.samples import WORKED_EXAMPLE, line_rows, rows_of, write_export, write_folder
 from tillroll.operators import star
 from tillroll.plans.refresh import refresh
-from tillroll.plans.update import control_figures, update
+from tillroll.plans.update import CONTROLLED, control_figures, update
+from tillroll.queries import check_sql
+from tillroll.queries.layers import incremental_refresh
 from tillroll.sources.lake import FACTS, GOLD_TABLES, REJECTED_LINES, SILVER_LINES, Lake
 from tillroll.sources.warehouse import CatalogWarehouse
 from tillroll.sources.warehouse_schema import TABLES
@@ -69,3 +72,28 @@ def test_the_update_after_a_failed_one_loses_and_repeats_nothing(lake, warehouse
         update(deliver(tmp_path / "exports", "2.csv"), lake, warehouse)
     update(deliver(tmp_path / "exports", "3.csv"), lake, warehouse)
     assert contents(lake, warehouse) == rebuilt
+
+
+def stated_figures(data_dir):
+    """The control figures of a rebuild, from the SQL statement of each table."""
+    statements = {"dados_brutos": "silver_clean", "dados_limpos": "silver_clean", "fact_all": "gold_star_build"}
+    statements["rfm"] = "customer_rfm"
+    metrics = run_sql(check_sql("business_metrics"), data_dir).to_pylist()
+    figures = {("metric", row["metrics"]): row["value"] for row in metrics}
+    for table, summed in CONTROLLED.items():
+        name = table.partition("/")[2]
+        rows = run_sql(check_sql(statements.get(name, name)), data_dir)
+        figures["rows", name] = len(rows)
+        figures |= {("sum", f"{name}.{column}"): sum(rows[column].drop_null().to_pylist()) for column in summed}
+        if table == SILVER_LINES:
+            figures["nulls", f"{name}.description"] = rows["description"].null_count
+    return figures
+
+
+def test_a_shop_before_and_after_its_update_agrees_with_the_statements(spark, small_shop, tmp_path):
+    history = run_sql("SELECT * EXCLUDE (line_id) FROM invoice_lines ORDER BY line_id", small_shop).to_pylist()
+    accepted = run_sql(f"{check_sql('bronze_ingest')} ORDER BY file_name, line_no", small_shop).to_pylist()
+    together = write_folder(tmp_path, {"invoice_lines": line_rows(history + accepted)})
+    figures = rows_of(incremental_refresh(spark, small_shop))
+    assert {row[:2]: row[2] for row in figures} == pytest.approx(stated_figures(small_shop), rel=1e-12)
+    assert {row[:2]: row[3] for row in figures} == pytest.approx(stated_figures(together), rel=1e-12)

@@ -63,12 +63,20 @@ def customer_product_totals(lines: DataFrame) -> DataFrame:
 
 def most_purchased_products(lines: DataFrame) -> DataFrame:
     """Each customer's favourite product. A customer whose leaders by units and by invoices differ has none."""
-    return _favourites(_purchases(lines))
+    return favourites(_leaders(_purchases(lines)))
 
 
-def favourites_of_facts(facts: DataFrame) -> DataFrame:
-    """``most_purchased_products`` from the fact table."""
-    return _favourites(_product_totals(facts.where(F.col("transactiontype") == SALE)))
+def sale_summaries(facts: DataFrame) -> DataFrame:
+    """The sale facts reduced to one per customer, with their ``total_value`` and what ``favourites`` needs."""
+    value = F.sum("total_value").alias("total_value")
+    sales = facts.where(F.col("transactiontype") == SALE)
+    return _leaders(_product_totals(sales, value), value).withColumn("transactiontype", F.lit(SALE))
+
+
+def favourites(leaders: DataFrame) -> DataFrame:
+    """``most_purchased_products`` from the result of ``sale_summaries``."""
+    agreeing = leaders.where(F.col("by_units.stockcode") == F.col("by_invoices.stockcode"))
+    return agreeing.select("customerid", "by_units.stockcode", "by_units.unitssold", "by_invoices.transactions")
 
 
 def business_metrics(lines: DataFrame) -> DataFrame:
@@ -126,28 +134,21 @@ def _net_sales() -> Column:
 
 
 def _purchases(lines: DataFrame) -> DataFrame:
-    return _product_totals(lines.where(is_sale())).withColumn("customerid", customer_key())
+    return _product_totals(known(lines.where(is_sale()), "stockcode")).withColumn("customerid", customer_key())
 
 
-def _product_totals(sales: DataFrame) -> DataFrame:
+def _product_totals(sales: DataFrame, *more: Column) -> DataFrame:
     totals = F.sum("quantity").alias("unitssold"), F.count_distinct("invoiceno").alias("transactions")
-    return known(sales, "stockcode").groupBy("customerid", "stockcode").agg(*totals)
-
-
-def _favourites(purchases: DataFrame) -> DataFrame:
-    return (
-        _leaders(purchases)
-        .where(F.col("by_units.stockcode") == F.col("by_invoices.stockcode"))
-        .select("customerid", "by_units.stockcode", "by_units.unitssold", "by_invoices.transactions")
-    )
+    return sales.groupBy("customerid", "stockcode").agg(*totals, *more)
 
 
-def _leaders(purchases: DataFrame) -> DataFrame:
+def _leaders(purchases: DataFrame, *more: Column) -> DataFrame:
     """Both of a customer's leaders from one aggregate, which combines before the shuffle. Ties go to the lower code."""
 
     def leader(measure: str) -> Column:
-        return F.min(F.struct((-F.col(measure)).alias("shortfall"), "stockcode", measure))
+        standing = F.struct((-F.col(measure)).alias("shortfall"), "stockcode", measure)
+        return F.min(F.when(F.col("stockcode").isNotNull(), standing))
 
     return purchases.groupBy("customerid").agg(
-        leader("unitssold").alias("by_units"), leader("transactions").alias("by_invoices")
+        leader("unitssold").alias("by_units"), leader("transactions").alias("by_invoices"), *more
     )

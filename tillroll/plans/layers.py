@@ -99,13 +99,14 @@ def build_silver(lake: Lake, bronze: DataFrame) -> int:
 def build_gold(lake: Lake, silver: DataFrame) -> int:
     """Make the eight gold tables, and check the gross sales figure against the stored facts.
 
-    Only the facts and the two tables about products read the lines. The other five come from invoice subtotals.
+    The lines are read for the facts, the products and the invoice subtotals, from which five more tables come. One
+    pass over the stored facts gives both the favourite products and the control total.
     """
 
     def write(name: str, rows: DataFrame) -> DataFrame:
         return lake.write(f"gold/{name}", rows)
 
-    def write_keyed_tables(subtotals: DataFrame) -> DataFrame:
+    def write_keyed_tables() -> DataFrame:
         countries, dates = concurrently(
             lake.spark,
             lambda: write("dim_country", star.dim_country(subtotals)),
@@ -116,26 +117,24 @@ def build_gold(lake: Lake, silver: DataFrame) -> int:
             lambda: lake.write(FACTS, star.fact_table(silver, countries, dates)),
             lambda: write("dim_customer", star.dim_customer(subtotals, countries)),
         )
-        return facts
+        return materialize(marts.sale_summaries(facts), "sale-summaries")
 
-    def write_star() -> int:
-        subtotals, products = concurrently(
-            lake.spark,
-            lambda: lake.write(SUBTOTALS, routed_subtotals(silver)),
-            lambda: write("dim_product", star.dim_product(silver)),
-        )
-        facts, metrics, line_count, _ = concurrently(
-            lake.spark,
-            lambda: write_keyed_tables(subtotals),
-            lambda: write("metrics", marts.metrics_of_subtotals(subtotals, products)),
-            lambda: subtotals.agg(total("line_count")).first()[0],
-            lambda: write("rfm", marts.keyed_rfm(subtotals.where(F.col("route") == SALE))),
-        )
-        check_gross_sales(metrics, facts)
-        return line_count
-
-    line_count, _ = concurrently(
-        lake.spark, write_star, lambda: write("most_purchased_products", marts.most_purchased_products(silver))
+    subtotals, products = concurrently(
+        lake.spark,
+        lambda: lake.write(SUBTOTALS, routed_subtotals(silver)),
+        lambda: write("dim_product", star.dim_product(silver)),
+    )
+    stored_sales, metrics, line_count, _ = concurrently(
+        lake.spark,
+        write_keyed_tables,
+        lambda: write("metrics", marts.metrics_of_subtotals(subtotals, products)),
+        lambda: subtotals.agg(total("line_count")).first()[0],
+        lambda: write("rfm", marts.keyed_rfm(subtotals.where(F.col("route") == SALE))),
+    )
+    concurrently(
+        lake.spark,
+        lambda: write("most_purchased_products", marts.favourites(stored_sales)),
+        lambda: check_gross_sales(metrics, stored_sales),
     )
     return line_count
 

@@ -176,7 +176,8 @@ class _Update:
     def _revise_favourites(self, new_facts: DataFrame) -> None:
         table = "gold/most_purchased_products"
         buyers = materialize(star.facts_of_type(new_facts, SALE).select("customerid").distinct(), "buyers")
-        revised = marts.favourites_of_facts(join_null_safe(self.lake.read(FACTS), buyers, ["customerid"], "left_semi"))
+        their_facts = join_null_safe(self.lake.read(FACTS), buyers, ["customerid"], "left_semi")
+        revised = marts.favourites(marts.sale_summaries(their_facts))
         unchanged = self.lake.read(table).join(buyers, "customerid", "left_anti")
         self.lake.write(table, materialize(unchanged.unionByName(revised), "favourites"))
 
