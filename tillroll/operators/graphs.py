@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.baskets import sold_in
 from tillroll.operators.frames import join_null_safe, known, union_all
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, step_store
 
 # Far more passes than any input needs: chains halve in each pass, and scores settle in about ten.
 MAX_PASSES = 100
@@ -47,7 +47,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al. (2014). A chain halves in each pass, and
     the number of links never grows.
     """
-    links = materialize(_without_loops(links), "links")
+    store = step_store(links.sparkSession, "links")
+    links = store(_without_loops(links))
     for _ in range(MAX_PASSES):
         if _are_stars(links):
             return links
@@ -55,10 +56,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         lifted = join_null_safe(links, grandparents, ["parent"]).select(
             "child", F.coalesce("lowest", "parent").alias("parent")
         )
-        lifted = materialize(lifted, "links")
+        lifted = store(lifted)
         lowest = _lowest_parents(lifted)
         siblings = join_null_safe(lifted, lowest, ["child"]).select("parent", "lowest")
-        links = materialize(_without_loops(lowest.union(siblings).toDF("child", "parent")), "links")
+        links = store(_without_loops(lowest.union(siblings).toDF("child", "parent")))
     raise UnsettledError(f"The components still change after {MAX_PASSES} passes")
 
 
@@ -75,6 +76,7 @@ def network_rank(lines: DataFrame, damping: float = 0.85, tolerance: float = 0.0
     slowest = math.sqrt(1 - damping**2)
     stride, momentum = 4 / (1 + slowest) ** 2, ((1 - slowest) / (1 + slowest)) ** 2
     products = _first_scores(edges, damping)
+    store_customers, store_products = (step_store(lines.sparkSession, "scores") for _ in range(2))
     for _ in range(MAX_PASSES):
         customers = (
             edges.join(products.select("stockcode", (F.col("guess") / F.col("buyers")).alias("share")), "stockcode")
@@ -82,7 +84,7 @@ def network_rank(lines: DataFrame, damping: float = 0.85, tolerance: float = 0.0
             .agg(((base + damping * F.sum("share")) / F.count("*")).alias("share"), F.count("*").alias("products"))
         )
         swept = (
-            edges.join(materialize(customers, "customer-scores"), "group")
+            edges.join(store_customers(customers), "group")
             .groupBy("stockcode")
             .agg(
                 (base + damping * F.sum("share")).alias("score"),
@@ -91,7 +93,7 @@ def network_rank(lines: DataFrame, damping: float = 0.85, tolerance: float = 0.0
         )
         change = F.col("score") - F.col("guess")
         step = stride * change + momentum * F.col("step")
-        products = materialize(
+        products = store_products(
             swept.join(products.select("stockcode", "buyers", "guess", "step"), "stockcode").select(
                 "stockcode",
                 "buyers",
@@ -99,8 +101,7 @@ def network_rank(lines: DataFrame, damping: float = 0.85, tolerance: float = 0.0
                 (F.abs(change) > tolerance * F.col("floor")).alias("unsettled"),
                 (F.col("guess") + step).alias("guess"),
                 step.alias("step"),
-            ),
-            "product-scores",
+            )
         )
         if products.where("unsettled").isEmpty():
             return products.select("stockcode", "buyers", "score")

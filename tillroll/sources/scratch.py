@@ -1,7 +1,9 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
+import itertools
 import tempfile
 import uuid
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +25,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     size of a stored table, so it broadcasts a small one without shuffling the lines at all. A large one gets a plain
     shuffle join, whose hot partitions adaptive execution splits; it can't do that right above an aggregation.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, label))
+
+
+def step_store(spark: SparkSession, label: str) -> Callable[[DataFrame], DataFrame]:
+    """``materialize`` for the steps of an iteration. Only the last two stay readable, so its space doesn't grow."""
+    paths = itertools.cycle([scratch_path(spark, label), scratch_path(spark, label)])
+    return lambda rows: _store(rows, next(paths))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,6 +44,11 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def _store(rows: DataFrame, own_path: str) -> DataFrame:
+    rows.write.parquet(own_path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(own_path)
+
+
 @cache
 def _application_folder(spark: SparkSession, parent: str) -> str:
     return files.create_temporary_folder(spark, parent)
