@@ -32,7 +32,8 @@ def test_pairs_at_the_threshold_are_found_as_often_as_promised(dimensions, vecto
 
 
 @pytest.mark.parametrize("block_size", [40, 2048])
-def test_equals_comparing_all_pairs(spark, like_a_cluster, block_size):
+def test_equals_comparing_all_pairs(spark, like_a_cluster, configure, block_size):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     dice = np.random.default_rng(2)
     centres = dice.standard_normal((150, 64))
     # One crowd, small groups around the threshold, and exact copies.

@@ -38,12 +38,6 @@ def map_batches(
     return rows.mapInArrow(convert, schema)
 
 
-def map_groups(rows: DataFrame, keys: list[str], convert: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """``applyInArrow``, likewise. The caller sees to it that no group is large."""
-    _ship_library(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(convert, schema)
-
-
 def whole_text(name: str) -> Column:
     """A text column as Python can take it: null is empty, and bytes that aren't UTF-8 are U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))

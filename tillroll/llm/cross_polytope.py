@@ -72,7 +72,7 @@ def choose_family(vectors: int, min_cosine: float, recall: float, probes: int, t
 
 def reaches(seekers: np.ndarray, residents: np.ndarray) -> np.ndarray:
     """Whether each seeker probes the bucket where its resident lives, given the buckets of both in one table."""
-    return (seekers == residents[:, :1]).any(axis=1)
+    return np.logical_or.reduce([probe == residents[:, 0] for probe in seekers.T])
 
 
 def hadamard(values: np.ndarray) -> np.ndarray:

@@ -1,17 +1,24 @@
 """Near-duplicate vectors: candidates from cross-polytope hashing, each verified by its exact cosine."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import map_column, map_groups, offsets_of
+from tillroll.llm.batches import balanced_ranges, concatenated_ranges, map_batches, map_column, offsets_of
 from tillroll.llm.cross_polytope import TABLE_SHIFT, HashFamily, choose_family, reaches
 from tillroll.llm.links import Forest
 from tillroll.operators.graphs import connected_components
 from tillroll.sources.scratch import materialize
 
 STRIP_ROWS = 256
+TILE = ["length", "label", "bucket", "tile"]
+# Tiles with up to this many pairs are compared pair by pair, many at once; larger ones by multiplying matrices.
+FEW_PAIRS = 256
+COMPONENTS_AT_ONCE = 1 << 21
 
 
 def near_duplicate_vectors(
@@ -31,7 +38,7 @@ def near_duplicate_vectors(
     A vector that is null, empty or zero, has a null or non-finite component, or a null in ``within``, links with
     nothing. An id is one vector: of several rows with it the greatest counts. Rows with a null id are left out.
 
-    Crowded buckets are compared in tiles of about ``block_size`` squared, which return counts instead of pairs.
+    Crowded buckets are compared in tiles of up to about ``block_size`` squared, which return counts instead of pairs.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("min_cosine must be in (0, 1] and recall in (0, 1)")
@@ -46,13 +53,12 @@ def near_duplicate_vectors(
 
     largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     family = choose_family(largest, min_cosine, recall, probes)
-    found = map_groups(
-        _tiles(distinct, family, block_size),
-        ["label", "length", "bucket", "tile"],
-        lambda tile: _compare(tile, family, min_cosine),
-        "id long, links long, parent long",
-    )
-    found = materialize(found, "vector-links")
+    tiles = _tiles(distinct, family, block_size).repartition(*TILE).sortWithinPartitions(*TILE)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_links(rows, edges, family, min_cosine) for rows, edges in _whole_tiles(batches))
+
+    found = materialize(map_batches(tiles, compare, "id long, links long, parent long"), "vector-links")
     degrees = materialize(found.groupBy("id").agg(F.sum("links").alias("links")), "degrees")
     roots = connected_components(found.select(F.col("id").alias("child"), "parent"))
     repeated = materialize(distinct.where(F.col("copies") > 1), "repeated-vectors")
@@ -83,14 +89,16 @@ def _tiles(distinct: DataFrame, family: HashFamily, block_size: int) -> DataFram
     visits = hashed.select("id", "label", "length", F.posexplode("buckets").alias("probe", "bucket")).select(
         "id", *keys, (F.col("probe") % family.probes == 0).alias("is_home")
     )
+    # Tiles grow with their bucket, which spreads a modest crowd too without copying a huge one too often.
+    side = F.least(F.greatest(8 * F.sqrt("seekers"), F.lit(STRIP_ROWS)), F.lit(block_size))
     grids = (
         visits.groupBy(*keys)
         .agg(F.count("*").alias("seekers"), F.count_if("is_home").alias("residents"))
         .where((F.col("residents") > 0) & (F.col("seekers") > 1))
         .select(
             *keys,
-            F.ceil(F.col("seekers") / block_size).alias("height"),
-            F.ceil(F.col("residents") / block_size).alias("width"),
+            F.ceil(F.col("seekers") / side).alias("height"),
+            F.ceil(F.col("residents") / side).alias("width"),
         )
     )
     height, width, tile = F.col("height"), F.col("width"), F.col("tile")
@@ -117,35 +125,75 @@ def _hash(vectors: pa.Array, family: HashFamily) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * family.tables * family.probes, buckets.ravel())
 
 
-def _compare(tile: pa.Table, family: HashFamily, min_cosine: float) -> pa.Table:
-    """For the vectors with links in this tile: how many, and the smallest id that they connect it to.
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Sorted rows regrouped into whole tiles of equally long vectors, with the offsets of the tiles."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        edges = np.append(0, np.unique(np.concatenate([_changes(rows[name]) for name in TILE])))
+        sections = np.unique([0, *_changes(rows["length"]), edges[-1]])
+        for start, end in zip(sections, sections[1:]):
+            yield rows[start:end], edges[(edges >= start) & (edges <= end)] - start
+        unfinished = [rows[edges[-1] :]]
+    for rows in unfinished:
+        yield rows, np.array([0, len(rows)])
+
+
+def _changes(values: pa.Array) -> np.ndarray:
+    return np.flatnonzero(pc.not_equal(values[1:], values[:-1])) + 1
+
+
+def _links(rows: pa.RecordBatch, edges: np.ndarray, family: HashFamily, min_cosine: float) -> pa.RecordBatch:
+    """For the vectors with links in these tiles: how many, and the smallest id that they connect it to.
 
     A pair may meet in several tiles. It counts in the first table where it does, and there for the smaller seeker.
     """
-    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
-    vectors = _scaled(tile["vector"].combine_chunks())
-    squares = np.einsum("ij,ij->i", vectors, vectors)
-    table = tile["bucket"][0].as_py() >> TABLE_SHIFT
-    buckets = tile["buckets"].combine_chunks().flatten().to_numpy().reshape(len(ids), family.tables, family.probes)
-    *earlier, here = np.ascontiguousarray(buckets.swapaxes(0, 1)[: table + 1])
-    seekers, residents = (np.flatnonzero(tile[role].to_numpy()) for role in ("seeks", "resides"))
-    links, forest = np.zeros(len(ids), np.int64), Forest()
-    for strip in np.split(seekers, range(STRIP_ROWS, len(seekers), STRIP_ROWS)):
-        cosines = vectors[strip] @ vectors[residents].T / np.sqrt(np.outer(squares[strip], squares[residents]))
-        rows, columns = np.nonzero(cosines >= min_cosine)
-        left, right = strip[rows], residents[columns]
-        counts = (ids[left] < ids[right]) | ~reaches(here[right], here[left])
-        left, right = left[counts], right[counts]
-        for there in earlier:
-            is_new = ~(reaches(there[left], there[right]) | reaches(there[right], there[left]))
-            left, right = left[is_new], right[is_new]
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        forest.link(ids[left], ids[right])
-    parents = dict(forest.stars().T.tolist())
-    linked = ids[links > 0]
-    roots = np.array([parents.get(node, node) for node in linked.tolist()], np.int64)
-    return pa.table({"id": linked, "links": links[links > 0], "parent": roots})
+    ids, copies, tables = rows["id"].to_numpy(), rows["copies"].to_numpy(), rows["bucket"].to_numpy() >> TABLE_SHIFT
+    buckets = rows["buckets"].flatten().to_numpy().reshape(len(ids), family.tables, family.probes)
+    nodes, numbers = np.unique(ids, return_inverse=True)
+    links, forest = np.zeros(len(nodes), np.int64), Forest()
+    for left, right in _close_pairs(rows, edges, min_cosine):
+        for table in range(family.tables):
+            seekers, residents = buckets[left, table], buckets[right, table]
+            is_mutual, is_here = reaches(residents, seekers), tables[left] == table
+            counts = is_here & ((ids[left] < ids[right]) | ~is_mutual)
+            np.add.at(links, numbers[left[counts]], copies[right[counts]])
+            np.add.at(links, numbers[right[counts]], copies[left[counts]])
+            forest.link(numbers[left[counts]], numbers[right[counts]])
+            is_open = ~(is_mutual | reaches(seekers, residents))
+            left, right = left[is_open], right[is_open]
+            if not len(left):
+                break
+    children, roots = forest.stars()
+    parents = nodes.copy()
+    parents[children] = nodes[roots]
+    return pa.record_batch({"id": nodes, "links": links, "parent": parents}).filter(links > 0)
+
+
+def _close_pairs(rows: pa.RecordBatch, edges: np.ndarray, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of the seekers and residents that share a tile and reach the cosine, a bounded number at a time."""
+    vectors = _scaled(rows["vector"])
+    squares = np.vecdot(vectors, vectors)
+    seekers, residents = np.flatnonzero(rows["seeks"]), np.flatnonzero(rows["resides"])
+    first_seekers, first_residents = np.searchsorted(seekers, edges), np.searchsorted(residents, edges)
+    heights, widths = np.diff(first_seekers), np.diff(first_residents)
+    is_small = heights * widths <= FEW_PAIRS
+
+    firsts, partners = np.repeat(first_residents[:-1], heights), np.repeat(widths * is_small, heights)
+    work = np.cumulative_sum(partners * vectors.shape[1], include_initial=True)
+    for start, end in balanced_ranges(work, COMPONENTS_AT_ONCE):
+        left = np.repeat(seekers[start:end], partners[start:end])
+        right = residents[concatenated_ranges(firsts[start:end], partners[start:end])]
+        is_close = np.vecdot(vectors[left], vectors[right]) / np.sqrt(squares[left] * squares[right]) >= min_cosine
+        yield left[is_close], right[is_close]
+
+    for tile in np.flatnonzero(~is_small):
+        right = residents[first_residents[tile] : first_residents[tile + 1]]
+        own = seekers[first_seekers[tile] : first_seekers[tile + 1]]
+        for left in np.split(own, range(STRIP_ROWS, len(own), STRIP_ROWS)):
+            cosines = vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right]))
+            close_left, close_right = np.nonzero(cosines >= min_cosine)
+            yield left[close_left], right[close_right]
 
 
 def _scaled(vectors: pa.Array) -> np.ndarray:
