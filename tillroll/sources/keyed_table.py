@@ -6,10 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.functions.times import month_of
 from tillroll.operators.frames import join_null_safe
 from tillroll.sources import files
+from tillroll.sources.scratch import materialize
 
 SLOT, MONTH = "slot", "part"
 
@@ -49,9 +51,9 @@ class KeyedTable:
         The rows count only once they are all written, so an upsert that is cut short changes nothing.
         """
         number = self._upserts()
-        rows = changes.to(self._read([], None).drop(SLOT).schema)
+        rows = changes.to(StructType.fromDDL(self.schema))
         if number and number % self.snapshot_every == 0:
-            rows = self._merged(self.read(), rows)
+            rows = self._merged(self.read(), materialize(rows, "changes"))
         if self.by_month:
             rows = rows.withColumn(MONTH, month_of(self.by_month))
         rows.write.parquet(self._folder(number), mode="overwrite", partitionBy=MONTH if self.by_month else None)
