@@ -1,4 +1,7 @@
-"""Running numpy and Arrow code on the executors, a bounded batch at a time."""
+"""Running numpy and Arrow code on the executors, a bounded batch at a time.
+
+Unless the session limits the bytes of an Arrow batch itself, the first use of these functions sets a limit.
+"""
 
 import io
 import zipfile
@@ -14,18 +17,21 @@ from pyspark.sql import functions as F
 from tillroll.sources import files
 from tillroll.sources.scratch import scratch_path
 
+# Spark's own limit lets a batch of texts reach tens of megabytes, which the JVM and Python each hold several times.
+BATCH_SETTING, BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def map_column(spark: SparkSession, column: Column, convert: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """``convert`` applied to ``column`` batch by batch. The other columns never leave the JVM.
 
     Each task gets its own copy of ``convert``, which may therefore remember things from one batch to the next.
     """
-    _ship_library(spark)
+    _prepare(spark)
 
     @F.arrow_udf(kind)
     def converted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(convert, batches)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return converted(column)
 
@@ -34,8 +40,13 @@ def map_batches(
     rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow``, for a function that needs this library on the executors."""
-    _ship_library(rows.sparkSession)
-    return rows.mapInArrow(convert, schema)
+    _prepare(rows.sparkSession)
+
+    def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from convert(batches)
+        _release_memory()
+
+    return rows.mapInArrow(converted, schema)
 
 
 def whole_text(name: str) -> Column:
@@ -76,6 +87,18 @@ def _raw_offsets(values: pa.Array) -> np.ndarray:
     return np.frombuffer(values.buffers()[1], width, values.offset + len(values) + 1)[values.offset :]
 
 
+def _release_memory() -> None:
+    """A Python worker outlives its task, so what the task has freed goes back to the machine."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_LIMIT)
+    _ship_library(spark)
+
+
 @cache
 def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors. If it runs from an archive, ``--py-files`` has done that."""

@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 
 from tillroll.llm.batches import balanced_ranges, bytes_of, offsets_of
 
-BATCH_BYTES = 4 << 20
-MEMO_BYTES, MEMO_WORDS = 40 << 20, 900_000
+BATCH_BYTES = 1 << 20
+MEMO_BYTES, MEMO_WORDS = 16 << 20, 500_000
 SPACE_MARKER = "▁"
 # The UTF-8 of all that a tokenizer may take for white space beyond ASCII, as big-endian numbers.
 _BLANKS = [*filter(str.isspace, map(chr, range(0x80, 0x3001))), SPACE_MARKER]
@@ -78,15 +78,23 @@ class Memo:
         while len(self._keys) > MEMO_WORDS or self._keys.nbytes + self._results.nbytes > MEMO_BYTES:
             half = len(self._keys) // 2
             self._keys, self._results = self._keys[:half], self._results[:half]
-        seen = len(self._keys)
-        numbered = pa.concat_arrays([self._keys, items]).dictionary_encode()
-        self._keys = numbered.dictionary
-        self._results = pa.concat_arrays([self._results, *self._computed(self._keys[seen:])])
-        return self._results.take(numbered.indices[seen:])
+        # Only the batch is put in a hash table, and the known words probe it. A table of those would be far larger.
+        numbered = items.dictionary_encode()
+        in_batch = pc.index_in(self._keys, numbered.dictionary)
+        places = np.full(len(numbered.dictionary), -1, np.int32)
+        places[in_batch.drop_null()] = np.flatnonzero(in_batch.is_valid())
+        is_new = places < 0
+        new = numbered.dictionary.filter(is_new)
+        places[is_new] = len(self._keys) + np.arange(len(new))
+        self._keys, self._results = (
+            pa.concat_arrays([self._keys, new]),
+            pa.concat_arrays([self._results, *self._computed(new)]),
+        )
+        return self._results.take(places[numbered.indices])
 
     def _computed(self, items: pa.Array) -> list[pa.Array]:
         # A tokenizer's objects for a word take about a hundred times the word's bytes.
-        ranges = balanced_ranges(offsets_of(items), max(self._batch_bytes // 100, 1))
+        ranges = balanced_ranges(offsets_of(items), max(self._batch_bytes // 25, 1))
         return [self._compute(items[start:end]) for start, end in ranges]
 
 
