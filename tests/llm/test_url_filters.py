@@ -65,6 +65,15 @@ def test_repeats_null_ids_and_clashing_columns(spark):
     assert "Python" not in plan_of(judged)
 
 
+def test_a_host_with_most_pages_is_split_when_the_rules_are_too_many_to_broadcast(spark, like_a_cluster, configure):
+    small = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    configure({f"spark.sql.adaptive.{setting}": "20k" for setting in small})
+    pages = spark.range(50_000, numPartitions=8).select(F.col("id").alias("page_id"), F.lit("h://a.com/").alias("url"))
+    judged = judge_urls(pages, table(spark, [("com/", "block")], RULES))
+    assert set(judged.toArrow()["verdict"].to_pylist()) == {"block"}
+    assert "skew=true" in plan_of(judged)
+
+
 def test_no_pages_and_no_rules(spark):
     assert judge(spark, []) == []
     assert judge(spark, ["h://com/"], []) == [("com", "/", None, "allow")]

@@ -2,7 +2,8 @@
 
 Each URL is expanded into the expressions that a rule for it could be: a suffix of its host followed by a prefix of
 its path. These meet the rules on the first bytes of their SHA-256, and the full digest confirms a match. Everything
-runs in the JVM.
+runs in the JVM. The rules are stored first, so Spark broadcasts them only if their real size allows. Otherwise it
+splits the partition of an expression that most URLs have, such as ``com/``.
 """
 
 import string
