@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        # Spark's default would clear 64 MB for every small sort and aggregation.
+        "spark.buffer.pageSize": "2m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
