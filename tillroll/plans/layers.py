@@ -142,7 +142,8 @@ def build_gold(lake: Lake, silver: DataFrame) -> int:
 def period_facts(lake: Lake, first_day: date, last_day: date) -> DataFrame:
     """The stored facts of a range of days, each with its ``invoicedate``. Other months' files are not opened."""
     lake.require_finished("gold")
-    times = lake.read("gold/dim_date").where(day_of("invoicedate").between(first_day, last_day))
+    bounds = (F.lit(day.isoformat()).cast("date") for day in (first_day, last_day))
+    times = lake.read("gold/dim_date").where(day_of("invoicedate").between(*bounds))
     facts = lake.read(FACTS, months_between(first_day, last_day))
     return facts.join(times.select("dateid", "invoicedate"), "dateid").select(*facts.columns, "invoicedate")
 
