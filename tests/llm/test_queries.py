@@ -50,8 +50,8 @@ def test_exactly_the_documents_that_quote_an_item_are_contaminated(spark, medium
     assert rows_of(queries.benchmark_leaks(spark, medium_shop), "doc_id", "item_ids") == expected
 
 
-def test_the_secret_report_repeats_no_secret(spark, small_shop):
-    report = queries.secret_findings(spark, small_shop)
+def test_the_secret_report_repeats_no_secret(spark, medium_shop):
+    report = queries.secret_findings(spark, medium_shop)
     assert report.columns == ["doc_id", "start", "end", "value_sha256", "score", "is_secret"]
     assert not report.where("is_secret").isEmpty()
 
