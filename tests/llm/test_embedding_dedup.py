@@ -47,6 +47,20 @@ def test_equals_comparing_all_pairs(spark, like_a_cluster, configure, block_size
     assert rows_of(near_duplicate_vectors(rows, within="label", recall=1 - 1e-7, block_size=block_size)) == expected
 
 
+def test_a_crowd_links_with_a_neighbour_that_is_alone_in_its_batch(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    dice = np.random.default_rng(3)
+    vectors = dice.standard_normal(64) + dice.normal(0, 0.001, (11, 64))
+    rows = table(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())], EMBEDDINGS)
+    assert rows_of(near_duplicate_vectors(rows)) == [(number, 10, 0, number == 0) for number in range(11)]
+
+
+def test_of_the_rows_with_one_id_the_greatest_counts(spark):
+    rows = [(1, [0.0, 1.0], 0), (1, [1.0, 0.0], 0), (1, None, 0), (2, [1.0, 0.01], 0), (3, [0.0, 1.0], 0)]
+    expected = [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+    assert rows_of(near_duplicate_vectors(table(spark, rows, EMBEDDINGS))) == expected
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(odd)]

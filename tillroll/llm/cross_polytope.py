@@ -32,7 +32,7 @@ class HashFamily:
 
     def nearest_buckets(self, rotated: np.ndarray) -> np.ndarray:
         """``buckets`` for coordinates by vector, table, hash and axis."""
-        axes = np.argsort(-np.abs(rotated), axis=-1)[..., : self.probes]
+        axes = _nearest_axes(rotated, self.probes)
         coordinates = np.take_along_axis(rotated, axes, -1)
         vertices = 2 * axes + (coordinates < 0)
         penalties = (np.abs(coordinates[..., :1]) - np.abs(coordinates)) ** 2
@@ -78,7 +78,20 @@ def reaches(seekers: np.ndarray, residents: np.ndarray) -> np.ndarray:
 def hadamard(values: np.ndarray) -> np.ndarray:
     """The orthonormal Walsh-Hadamard transform along the first axis, whose length is a power of two."""
     result = np.ascontiguousarray(values / math.sqrt(len(values)))
+    spare = np.empty_like(result)
     for level in range(len(values).bit_length() - 1):
-        halves = result.reshape(1 << level, 2, -1)
-        halves[:, 0], halves[:, 1] = halves[:, 0] + halves[:, 1], halves[:, 0] - halves[:, 1]
+        halves, combined = result.reshape(1 << level, 2, -1), spare.reshape(1 << level, 2, -1)
+        np.add(halves[:, 0], halves[:, 1], out=combined[:, 0])
+        np.subtract(halves[:, 0], halves[:, 1], out=combined[:, 1])
+        result, spare = spare, result
     return result
+
+
+def _nearest_axes(rotated: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` axes with the largest coordinates, either sign. A tie goes to the first, on every machine."""
+    sizes = np.abs(rotated, order="C").reshape(-1, AXES)
+    rows, axes = np.arange(len(sizes)), np.empty((len(sizes), count), np.int64)
+    for rank in range(count):
+        axes[:, rank] = sizes.argmax(axis=1)
+        sizes[rows, axes[:, rank]] = -1
+    return axes.reshape(*rotated.shape[:-1], count)

@@ -5,16 +5,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import balanced_ranges, concatenated_ranges, map_batches, map_column, offsets_of
-from tillroll.llm.cross_polytope import TABLE_SHIFT, HashFamily, choose_family, reaches
+from tillroll.llm.cross_polytope import AXES, TABLE_SHIFT, HashFamily, choose_family, reaches
 from tillroll.llm.links import Forest
+from tillroll.operators.frames import known
 from tillroll.operators.graphs import connected_components
 from tillroll.sources.scratch import materialize
 
 STRIP_ROWS = 256
+VISITS = "id long, bucket long, is_home boolean, is_spare boolean"
 TILE = ["length", "label", "bucket", "tile"]
 # Tiles with up to this many pairs are compared pair by pair, many at once; larger ones by multiplying matrices.
 FEW_PAIRS = 256
@@ -40,11 +42,9 @@ def near_duplicate_vectors(
 
     Crowded buckets are compared in tiles of up to about ``block_size`` squared, which return counts instead of pairs.
     """
-    if not (0 < min_cosine <= 1 and 0 < recall < 1):
-        raise ValueError("min_cosine must be in (0, 1] and recall in (0, 1)")
-    row = F.struct(F.col("embedding").alias("vector"), (F.col(within) if within else F.lit(0)).alias("label"))
-    rows = embeddings.where(F.col("vec_id").isNotNull()).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    rows = rows.agg(F.max(row).alias("row")).select("vec_id", "row.*")
+    if not (0 < min_cosine <= 1 and 0 < recall < 1 and 1 <= probes <= AXES):
+        raise ValueError(f"min_cosine must be in (0, 1], recall in (0, 1) and probes from 1 to {AXES}")
+    rows = _one_row_per_id(embeddings, F.col(within) if within else F.lit(0))
     is_finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     is_usable = is_finite & F.exists("vector", lambda value: value != 0) & F.col("label").isNotNull()
     # Equal vectors are searched for once, under the smallest of their ids.
@@ -78,25 +78,61 @@ def near_duplicate_vectors(
     )
 
 
+def _one_row_per_id(embeddings: DataFrame, label: Column) -> DataFrame:
+    """``vec_id``, ``vector`` and ``label``. Only the vectors of repeated ids are grouped and compared."""
+    row = F.struct(F.col("embedding").alias("vector"), label.alias("label"))
+    rows = known(embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), row.alias("row")), "vec_id")
+    repeated = materialize(rows.groupBy("vec_id").count().where(F.col("count") > 1), "repeated-ids")
+    greatest = rows.join(repeated, "vec_id", "left_semi").groupBy("vec_id").agg(F.max("row").alias("row"))
+    return rows.join(repeated, "vec_id", "left_anti").unionByName(greatest).select("vec_id", "row.*")
+
+
+def _shared_visits(distinct: DataFrame, family: HashFamily) -> DataFrame:
+    """The buckets that each vector probes, less nearly all in which it is alone. Most are, so few rows remain.
+
+    Sorting brings a bucket's visits together. Two from each batch are enough to show that it is shared. Further ones
+    are spare: they stay in any case and may go to any task, so that a crowded bucket burdens none.
+    """
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            probed = _hash(batch["vector"], family).flatten().to_numpy().reshape(len(batch), -1)
+            buckets = (probed ^ batch["scope"].to_numpy()[:, None]).ravel()
+            order = np.argsort(buckets)
+            buckets, (owners, probes) = buckets[order], np.divmod(order, probed.shape[1])
+            is_spare = np.zeros(len(buckets), bool)
+            is_spare[2:] = buckets[2:] == buckets[:-2]
+            ids, is_home = batch["id"].take(owners), probes % family.probes == 0
+            yield pa.record_batch({"id": ids, "bucket": buckets, "is_home": is_home, "is_spare": is_spare})
+
+    def drop_lonely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets = batch["bucket"].to_numpy()
+            # The first and the last row may have company in another batch.
+            continues = np.concatenate([[True], buckets[1:] == buckets[:-1], [True]])
+            yield batch.filter(pc.or_(batch["is_spare"], continues[:-1] | continues[1:]))
+
+    # Each label and length gets buckets of its own. Should two share one by chance, the tiles still keep them apart.
+    scope = F.pmod(F.xxhash64("label", F.size("vector")), F.lit(1 << TABLE_SHIFT))
+    visits = map_batches(distinct.select("id", "vector", scope.alias("scope")), visit, VISITS)
+    together = visits.repartition("bucket", F.when(F.col("is_spare"), F.col("id"))).sortWithinPartitions("bucket")
+    return map_batches(together, drop_lonely, VISITS).drop("is_spare")
+
+
 def _tiles(distinct: DataFrame, family: HashFamily, block_size: int) -> DataFrame:
     """Each vector in the tiles where it ``seeks`` neighbours or ``resides``. Buckets without a pair get no vectors.
 
     A bucket's seekers are split into rows of tiles and its residents into columns, so each two meet in one tile.
     """
-    hashes = map_column(distinct.sparkSession, F.col("vector"), lambda vectors: _hash(vectors, family), "array<long>")
-    hashed = materialize(distinct.withColumns({"buckets": hashes, "length": F.size("vector")}), "hashed-vectors")
-    keys = ["label", "length", "bucket"]
-    visits = hashed.select("id", "label", "length", F.posexplode("buckets").alias("probe", "bucket")).select(
-        "id", *keys, (F.col("probe") % family.probes == 0).alias("is_home")
-    )
+    visits = materialize(_shared_visits(distinct, family), "visits")
     # Tiles grow with their bucket, which spreads a modest crowd too without copying a huge one too often.
     side = F.least(F.greatest(8 * F.sqrt("seekers"), F.lit(STRIP_ROWS)), F.lit(block_size))
     grids = (
-        visits.groupBy(*keys)
+        visits.groupBy("bucket")
         .agg(F.count("*").alias("seekers"), F.count_if("is_home").alias("residents"))
         .where((F.col("residents") > 0) & (F.col("seekers") > 1))
         .select(
-            *keys,
+            "bucket",
             F.ceil(F.col("seekers") / side).alias("height"),
             F.ceil(F.col("residents") / side).alias("width"),
         )
@@ -105,9 +141,14 @@ def _tiles(distinct: DataFrame, family: HashFamily, block_size: int) -> DataFram
     row_start, column = F.pmod(F.xxhash64("id"), height) * width, F.pmod(F.xxhash64("id"), width)
     across = F.sequence(row_start, row_start + width - 1)
     down = F.sequence(column, height * width - 1, width)
+    # A vector has at most one visit per table and probe.
+    own_visits = F.collect_list(F.struct("bucket", "is_home", "height", "width")).alias("visits")
+    candidates = distinct.join(visits.join(materialize(grids, "buckets"), "bucket").groupBy("id").agg(own_visits), "id")
+    # Hashing the candidates again costs less than storing and shuffling the buckets of all vectors.
+    hashes = map_column(distinct.sparkSession, F.col("vector"), lambda vectors: _hash(vectors, family), "array<long>")
     return (
-        visits.join(materialize(grids, "buckets"), keys)
-        .join(hashed.select("id", "copies", "vector", "buckets"), "id")
+        candidates.withColumns({"buckets": hashes, "length": F.size("vector")})
+        .select("id", "label", "length", "copies", "vector", "buckets", F.inline("visits"))
         .withColumn("tile", F.explode(F.when(F.col("is_home"), F.array_union(across, down)).otherwise(across)))
         .withColumn("seeks", tile - tile % width == row_start)
         .withColumn("resides", F.col("is_home") & (tile % width == column))
