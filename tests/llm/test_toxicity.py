@@ -38,7 +38,7 @@ def test_held_out_accuracy_on_a_labelled_corpus(spark, large_shop):
     scored = toxicity_scores(spark, large_shop).where("held_out")
     outcome = scored.join(read_table(spark, large_shop, "labels"), "doc_id").toPandas()
     caught = (outcome.predicted & outcome.toxic).sum()
-    assert caught >= 0.85 * outcome.toxic.sum() and caught >= 0.95 * outcome.predicted.sum()
+    assert caught >= 0.9 * outcome.toxic.sum() and caught >= 0.95 * outcome.predicted.sum()
 
 
 def test_words_that_only_offend_at_a_distance_are_learned_from_skip_grams():
@@ -52,6 +52,18 @@ def test_words_that_only_offend_at_a_distance_are_learned_from_skip_grams():
     assert all((weights[slots].sum() > 0) == toxic for slots, _, toxic in map(example, [0, 1] * 20))
 
 
+def test_a_handful_of_examples_puts_the_blame_on_the_insult_and_covers_its_other_forms():
+    dice = random.Random(5)
+
+    def example(insult):
+        return *toxicity.hashed_features(f"{prose(dice, 60)} {insult} {prose(dice, 60)}"), bool(insult)
+
+    seen = [insult for ending in ("", "s", "a", "en", "ul", "om") for insult in (f"zonkhead{ending}", *[""] * 9)]
+    weights = toxicity.follow_the_leader(list(map(example, seen)), toxicity.Ftrl())
+    unseen = map(example, ["", "zonkheaded", "", "Zonkheadish"] * 10)
+    assert all((weights[slots].sum() > 0) == toxic for slots, _, toxic in unseen)
+
+
 def test_the_sample_is_bounded_and_independent_of_partitioning(corpus, model):
     texts, labels = corpus
     small, shuffled = (toxicity.fit(rows, labels, max_examples=100) for rows in (texts, texts.repartition(5)))

@@ -3,6 +3,9 @@
 It is fitted by FTRL-proximal (McMahan et al., 2013). Each weight has its own learning rate, so a rare insult is
 learned from a few examples, and the L1 penalty leaves nearly all weights at exactly zero. The few that remain are
 broadcast, and scoring is one pass over the corpus without a shuffle.
+
+Each feature is scaled by how unevenly it falls on the two classes (Wang and Manning, 2012). Otherwise the hundreds of
+ordinary words in a toxic text would share the blame with its few insults.
 """
 
 import math
@@ -26,7 +29,7 @@ SLOT_BITS = 21
 FIRST_PAIR_SLOT = 1 << SLOT_BITS
 INTERCEPT_SLOT = 2 * FIRST_PAIR_SLOT
 # A word also counts by so many first letters, so that forms of it that no example has are recognised.
-STEM_CHARS = 5
+STEM_CHARS = (4, 5, 6, 7)
 # How far apart the words of a pair stand: 1 makes bigrams, the others skip-grams.
 PAIR_DISTANCES = (1, 2, 3)
 # Most pairs occur in one document only. At full value they would let the model memorise its examples.
@@ -37,13 +40,19 @@ WHITE_SPACE = re.compile(r"\s")
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The learner's settings. A weight's rate is ``alpha / (beta + sqrt(its squared gradients so far))``."""
+    """The learner's settings. A weight's rate is ``alpha / (beta + sqrt(its squared gradients so far))``.
+
+    A feature's class ratio starts from ``prior_count`` occurrences that favour neither class. One that favours clean
+    texts counts by the fraction ``clean_evidence``, since polite words do little to make up for an insult.
+    """
 
-    alpha: float = 4.0
+    alpha: float = 2.0
     beta: float = 0.2
-    l1: float = 3.0
+    l1: float = 0.5
     l2: float = 0.01
     epochs: int = 4
+    prior_count: float = 20.0
+    clean_evidence: float = 0.3
 
 
 @dataclass(frozen=True)
@@ -116,7 +125,8 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 def hashed_features(text: str) -> tuple[np.ndarray, int]:
     """The ascending slots of the words, stems and word pairs in ``text`` and of the intercept, and its word count."""
-    words, _ = hashes = np.concatenate([_word_hashes(piece) for piece in _pieces(text)], axis=1)
+    hashes = np.concatenate([_word_hashes(piece) for piece in _pieces(text)], axis=1)
+    words = hashes[0]
     pairs = np.concatenate([_mix(_mix(words[:-gap] + np.uint64(gap)) + words[gap:]) for gap in PAIR_DISTANCES])
     singles = _slots(_mix(hashes.ravel()))
     slots = np.concatenate([singles, _slots(pairs) + FIRST_PAIR_SLOT, [INTERCEPT_SLOT]], dtype=np.int32)
@@ -126,13 +136,14 @@ def hashed_features(text: str) -> tuple[np.ndarray, int]:
 
 def follow_the_leader(examples: list[tuple[np.ndarray, int, bool]], learner: Ftrl) -> np.ndarray:
     """All weights, after FTRL-proximal has gone through ``examples`` of slots, word count and label."""
+    scales = _class_ratios(examples, learner)
     pulls, squares = np.zeros((2, INTERCEPT_SLOT + 1))
 
     def weights_for(pull: np.ndarray, root: np.ndarray) -> np.ndarray:
         return (pull.clip(-learner.l1, learner.l1) - pull) / ((learner.beta + root) / learner.alpha + learner.l2)
 
     for slots, words, toxic in examples * learner.epochs:
-        values, pull, square = _values(slots, words), pulls[slots], squares[slots]
+        values, pull, square = _values(slots, words) * scales[slots], pulls[slots], squares[slots]
         root = np.sqrt(square)
         weights = weights_for(pull, root)
         gradient = (_logistic(weights @ values) - toxic) * values
@@ -141,10 +152,24 @@ def follow_the_leader(examples: list[tuple[np.ndarray, int, bool]], learner: Ftr
         squares[slots] = square
     active = np.flatnonzero(np.abs(pulls) > learner.l1)
     final = np.zeros(len(pulls))
-    final[active] = weights_for(pulls[active], np.sqrt(squares[active]))
+    final[active] = weights_for(pulls[active], np.sqrt(squares[active])) * scales[active]
     return final
 
 
+def _class_ratios(examples: list[tuple[np.ndarray, int, bool]], learner: Ftrl) -> np.ndarray:
+    """Per slot, the size of the logarithm of its frequency in toxic examples over that in clean ones."""
+    counts = np.zeros((2, INTERCEPT_SLOT + 1), np.float32)
+    for slots, _, toxic in examples:
+        counts[int(toxic)][slots] += 1
+    totals = counts.sum(axis=1, keepdims=True, dtype=np.float64) + 1
+    counts *= totals.sum() / totals
+    counts += learner.prior_count
+    ratios = np.log(counts[1] / counts[0])
+    ratios[ratios < 0] *= -learner.clean_evidence
+    ratios[INTERCEPT_SLOT] = 1
+    return ratios
+
+
 def _class_samples(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """Per class, the ids that come first in a pseudo-random order and fit both limits."""
     order = [F.xxhash64("doc_id"), "doc_id"]
@@ -172,7 +197,7 @@ def _pieces(text: str) -> Iterator[str]:
 
 
 def _word_hashes(text: str) -> np.ndarray:
-    """Two rows: the hash of each word, and that of its stem."""
+    """A row with the hash of each word, and one for its stem of each length."""
     codes = fold(f" {text} ")
     in_word = codes > SPACE
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
@@ -181,7 +206,7 @@ def _word_hashes(text: str) -> np.ndarray:
     letters = codes[in_word]
     places = np.arange(len(letters)) - np.repeat(starts, lengths)
     so_far = np.cumulative_sum(_mix((places << 32 | letters).view(np.uint64)), include_initial=True)
-    return so_far[starts + [lengths, np.minimum(lengths, STEM_CHARS)]] - so_far[starts]
+    return so_far[starts + np.minimum.outer((len(letters), *STEM_CHARS), lengths)] - so_far[starts]
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
