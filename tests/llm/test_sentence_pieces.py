@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tests.llm.samples import ODD_TEXTS, documents, prose, table
 from tests.samples import rows_of
@@ -18,7 +18,11 @@ from tillroll.llm.sentence_pieces import PieceCodec, decode, encode
 # Fields appended to a protocol buffer override earlier ones, which turns the one model into others.
 AS_UNIGRAM = bytes([0x12, 2, 0x18, 1])
 TRIMMING_SPACES = bytes([0x1A, 2, 0x20, 1])
+KEEPING_SPACES = bytes([0x1A, 2, 0x20, 0])
+MARKING_SPACES = bytes([0x1A, 4, 0x18, 1, 0x28, 1])
 AS_WORD_MODEL = bytes([0x12, 2, 0x18, 3])
+# Controls, odd spaces, accents, Hangul letters that join into a syllable, a ligature, and wide and narrow forms.
+REWRITTEN = "\x00\x01\x7f\u00a0\u200b\u00a8\u0301\u0323\u1100\u1161\u11a8\ufb01\uff21\uff76\uff9e"
 FRAGMENTS = [*" \n\t\r.,:;?!)-=1aeéhn\u0301\u00a0中ꙮ🎁", "  ", " " * 13, "the", "in", "<s>", "<0x0A>"]
 
 
@@ -52,6 +56,19 @@ def test_whole_texts_encode_and_decode_as_with_sentencepiece(model, change):
     check()
 
 
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
+@pytest.mark.parametrize("spaces", [TRIMMING_SPACES, KEEPING_SPACES], ids=["trimmed", "kept"])
+def test_a_character_map_rewrites_as_in_sentencepiece_and_loses_no_accent(model, rules, spaces):
+    content = model + SentencePieceNormalizer(rule_name=rules).serialized_model_proto() + MARKING_SPACES + spaces
+    codec, original = PieceCodec(content), SentencePieceProcessor(model_proto=content)
+    dice = random.Random(4)
+    texts = ["".join(dice.choices([*" \n\r.aE中", *REWRITTEN], k=dice.randint(0, 8))) for _ in range(4000)]
+    ids, parity = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == original.encode(texts) and not parity.false_count
+    assert codec.decode(ids).to_pylist() == [original.decode(row) for row in ids.to_pylist()]
+    assert codec.decode(codec.encode(pa.array(["\ufb01\u0301"]))[0]).to_pylist() == ["fi\u0301"]
+
+
 def test_a_unigram_model_gives_the_best_scoring_pieces(model):
     original = SentencePieceProcessor(model_proto=model + AS_UNIGRAM)
     texts = ["The quick brown fox jumps over unbelievable ꙮ <s> <0x41>", *prose(random.Random(3), 300).split()]

@@ -69,10 +69,13 @@ def parse_model(content: bytes) -> PieceModel:
 
 
 def rebuild_tokenizer(model: PieceModel) -> Tokenizer:
-    """A tokenizer with the same ids. Its decoder leaves the added first space in, so that it can decode by the word."""
+    """A tokenizer with the same ids. Its decoder leaves the added first space in, so that it can decode by the word.
+
+    If the model has a character map, texts must go through ``CharacterMap`` first.
+    """
     names = [model.unknown_surface if piece.kind == UNKNOWN else piece.text for piece in model.pieces]
     tokenizer = Tokenizer((_unigram if model.algorithm == UNIGRAM else _byte_pairs)(model, names))
-    steps = [normalizers.Precompiled(model.character_map)] if model.character_map else []
+    steps = []
     if model.trims_spaces:
         steps.append(normalizers.Replace(Regex(rf"\A +|[ {SPACE_MARKER}]+\z|(?<= ) +"), ""))
     if model.adds_space:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillroll.llm.batches import balanced_ranges, map_batches, offsets_of, whole_text
+from tillroll.llm.character_map import CharacterMap
 from tillroll.llm.piece_model import (
     BYTE,
     CONTROL,
@@ -82,6 +83,7 @@ class PieceCodec:
         # Where a text is also cut at punctuation, its parts must not each be given a first space.
         self._needs_space = model.adds_space and not self._boundaries.adds_space
         self._tokenizer = rebuild_tokenizer(replace(model, adds_space=self._boundaries.adds_space))
+        self._character_map = CharacterMap(model.character_map) if model.character_map else None
         original = content + WITHOUT_DUMMY_PREFIX if self._needs_space else content
         self._original = SentencePieceProcessor(model_proto=original) if verify else None
         self._drops_first_space = model.adds_space or model.trims_spaces
@@ -124,7 +126,8 @@ class PieceCodec:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         inputs = self._boundaries.inputs(words)
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False)]
+        mapped = inputs if self._character_map is None else list(map(self._character_map, inputs))
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(mapped, add_special_tokens=False)]
         expected = ids if self._original is None else self._original.encode(inputs, num_threads=1)
         differs = pa.array(list(map(operator.ne, ids, expected)), pa.bool_())
         return pa.StructArray.from_arrays([pa.array(ids, TOKEN_IDS), differs], ["ids", "differs"])
@@ -138,9 +141,13 @@ def _boundaries(model: PieceModel) -> Boundaries:
         joined = {first << 8 | second for text in spellings for first, second in itertools.pairwise(text)}
         return Boundaries(b" \t\n\r!,.:;?", joined=tuple(joined))
     spans_words = any(b" " in text.lstrip(b" ") for text in spellings)
+    # A character map can turn a word's last character into a space, which may share a piece with the spaces after it.
+    if model.character_map and not model.trims_spaces:
+        spans_words = spans_words or any(text.startswith(b"  ") for text in spellings)
     # A model that trims a leading space and adds none would run separately encoded words together.
     is_whole = spans_words or (model.trims_spaces and not model.adds_space)
-    return Boundaries(b"" if is_whole else b" ", model.adds_space)
+    # Unless spaces are trimmed, a word brings its own, which must stay even if the character map deletes the rest.
+    return Boundaries(b"" if is_whole else b" ", model.adds_space and model.trims_spaces)
 
 
 @lru_cache(maxsize=1)
