@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.plans import layers, load
 from tillroll.sources.lake import BRONZE_LINES, REFUSED_ROWS, SILVER_LINES, Lake
+from tillroll.sources.scratch import scratch_scope
 from tillroll.sources.warehouse import Warehouse
 from tillroll.sources.warehouse_schema import TABLES
 
@@ -56,17 +57,17 @@ def bronze_stage(
         work = partial(layers.store_bronze, lake, source)
     else:
         work = partial(layers.ingest_exports, lake, source, source_label, line_end=line_end)
-    return run_stage(lake, "bronze", run_id, work)
+    return _rebuild(lake, "bronze", run_id, work)
 
 
 def silver_stage(lake: Lake, bronze: DataFrame | None = None, run_id: str | None = None) -> int:
     """Build and log silver, by default from the lake's own bronze."""
-    return run_stage(lake, "silver", run_id, lambda: layers.build_silver(lake, _input(lake, BRONZE_LINES, bronze)))
+    return _rebuild(lake, "silver", run_id, lambda: layers.build_silver(lake, _input(lake, BRONZE_LINES, bronze)))
 
 
 def gold_stage(lake: Lake, silver: DataFrame | None = None, run_id: str | None = None) -> int:
     """Build and log gold, by default from the lake's own silver."""
-    return run_stage(lake, "gold", run_id, lambda: layers.build_gold(lake, _input(lake, SILVER_LINES, silver)))
+    return _rebuild(lake, "gold", run_id, lambda: layers.build_gold(lake, _input(lake, SILVER_LINES, silver)))
 
 
 def load_stage(lake: Lake, warehouse: Warehouse, run_id: str | None = None) -> int:
@@ -83,7 +84,7 @@ def load_stage(lake: Lake, warehouse: Warehouse, run_id: str | None = None) -> i
             load.replace_gold({name: lake.gold_paths()[name] for name in TABLES}, warehouse)
         return load.row_counts(warehouse, [load.FACT_TABLE]).total()
 
-    return run_stage(lake, "load", run_id, replace)
+    return _rebuild(lake, "load", run_id, replace)
 
 
 def run_stage(lake: Lake, layer: str, run_id: str | None, work: Callable[[], int]) -> int:
@@ -94,5 +95,11 @@ def run_stage(lake: Lake, layer: str, run_id: str | None, work: Callable[[], int
     return rows
 
 
+def _rebuild(lake: Lake, layer: str, run_id: str | None, work: Callable[[], int]) -> int:
+    """A stage that hands on only what it writes, so that its intermediate tables can go when it ends."""
+    with scratch_scope(lake.spark):
+        return run_stage(lake, layer, run_id, work)
+
+
 def _input(lake: Lake, table: str, given: DataFrame | None) -> DataFrame:
     return lake.read_finished(table) if given is None else given

@@ -14,7 +14,7 @@ from tillroll.parallel import concurrently
 from tillroll.plans import layers, load, refresh
 from tillroll.sources import exports, files
 from tillroll.sources.lake import BRONZE_LINES, FACTS, REJECTED_LINES, SILVER_LINES, SUBTOTALS, Lake, invoice_month
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, scratch_scope
 from tillroll.sources.tables import LINE_COLUMNS, read_if_present
 from tillroll.sources.warehouse import Warehouse
 
@@ -50,16 +50,18 @@ def update(
     run = _Update(lake, is_ledger_sound=bool(lake.finished_by("bronze")))
     for layer in DERIVED_LAYERS:
         lake.mark_started(layer)
-    refresh.run_stage(lake, "bronze", None, lambda: run.extend_bronze(source, source_label, line_end))
-    if is_sound:
-        refresh.run_stage(lake, "silver", None, run.extend_silver)
-        refresh.run_stage(lake, "gold", None, run.extend_gold)
-        refresh.run_stage(lake, "load", None, lambda: run.extend_warehouse(warehouse))
-    else:
-        logger.warning("The last run on %s didn't finish, so its layers are rebuilt from bronze", lake.root)
-        refresh.silver_stage(lake)
-        refresh.gold_stage(lake)
-        refresh.load_stage(lake, warehouse)
+    # The stages hand intermediate tables on, so they share one scope.
+    with scratch_scope(lake.spark):
+        refresh.run_stage(lake, "bronze", None, lambda: run.extend_bronze(source, source_label, line_end))
+        if is_sound:
+            refresh.run_stage(lake, "silver", None, run.extend_silver)
+            refresh.run_stage(lake, "gold", None, run.extend_gold)
+            refresh.run_stage(lake, "load", None, lambda: run.extend_warehouse(warehouse))
+        else:
+            logger.warning("The last run on %s didn't finish, so its layers are rebuilt from bronze", lake.root)
+            refresh.silver_stage(lake)
+            refresh.gold_stage(lake)
+            refresh.load_stage(lake, warehouse)
 
 
 def control_figures(lake: Lake) -> DataFrame:

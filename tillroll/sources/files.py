@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -70,6 +72,18 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, uniquely named folder under ``parent`` that goes away when the block ends."""
+    path = create_temporary_folder(spark, parent)
+    file_system, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        if file_system.delete(location, True):
+            file_system.cancelDeleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,7 +3,9 @@
 import itertools
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +14,12 @@ from tillroll.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet and that every executor can reach. It lasts as long as the application."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    return _new_path(_application_folder(spark, shared_folder(spark)), label)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -25,12 +29,27 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     size of a stored table, so it broadcasts a small one without shuffling the lines at all. A large one gets a plain
     shuffle join, whose hot partitions adaptive execution splits; it can't do that right above an aggregation.
     """
-    return _store(rows, scratch_path(rows.sparkSession, label))
+    return _store(rows, _table_path(rows.sparkSession, label))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the tables that ``materialize`` and ``step_store`` make within the block once it ends, however it ends.
+
+    Put it around work that writes its results elsewhere: a DataFrame built on such a table can't be read afterwards.
+    Outside any scope, the tables last as long as the application. Other threads keep their own scopes.
+    """
+    with files.short_lived_folder(spark, shared_folder(spark)) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def step_store(spark: SparkSession, label: str) -> Callable[[DataFrame], DataFrame]:
     """``materialize`` for the steps of an iteration. Only the last two stay readable, so its space doesn't grow."""
-    paths = itertools.cycle([scratch_path(spark, label), scratch_path(spark, label)])
+    paths = itertools.cycle([_table_path(spark, label), _table_path(spark, label)])
     return lambda rows: _store(rows, next(paths))
 
 
@@ -44,6 +63,15 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def _table_path(spark: SparkSession, label: str) -> str:
+    folder = _scope_folder.get()
+    return _new_path(folder, label) if folder else scratch_path(spark, label)
+
+
+def _new_path(folder: str, label: str) -> str:
+    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
+
+
 def _store(rows: DataFrame, own_path: str) -> DataFrame:
     rows.write.parquet(own_path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(own_path)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.session import changed_settings
+from tillroll.sources.scratch import scratch_scope
 from tillroll.sources.tables import SCHEMAS, read_if_present
 
 # State in RocksDB, of which a batch uploads only its changes.
@@ -40,7 +41,7 @@ def start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
 
 def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
     """Hand over the rows of each batch, with its id."""
-    return start(rows.writeStream.foreachBatch(handle), checkpoint)
+    return start(rows.writeStream.foreachBatch(_freeing_scratch(handle)), checkpoint)
 
 
 def for_each_change(totals: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
@@ -52,7 +53,15 @@ def for_each_change(totals: DataFrame, handle: Callable[[DataFrame, int], None],
     spark = totals.sparkSession
     defaults = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
     with changed_settings(spark, defaults):
-        return start(totals.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+        return start(totals.writeStream.outputMode("update").foreachBatch(_freeing_scratch(handle)), checkpoint)
+
+
+def _freeing_scratch(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    def scoped(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            handle(rows, batch_id)
+
+    return scoped
 
 
 @dataclass(frozen=True)
