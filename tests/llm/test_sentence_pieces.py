@@ -1,4 +1,6 @@
+import math
 import random
+import struct
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,7 +14,7 @@ from tests.llm.samples import ODD_TEXTS, documents, prose, table
 from tests.samples import rows_of
 from tillroll.llm import sentence_pieces
 from tillroll.llm.corpus import PIECE_MODEL, tokenizer_file
-from tillroll.llm.piece_model import WITHOUT_DUMMY_PREFIX, parse_model
+from tillroll.llm.piece_model import USER_DEFINED, WITHOUT_DUMMY_PREFIX, parse_model
 from tillroll.llm.sentence_pieces import PieceCodec, decode, encode
 
 # Fields appended to a protocol buffer override earlier ones, which turns the one model into others.
@@ -21,9 +23,21 @@ TRIMMING_SPACES = bytes([0x1A, 2, 0x20, 1])
 KEEPING_SPACES = bytes([0x1A, 2, 0x20, 0])
 MARKING_SPACES = bytes([0x1A, 4, 0x18, 1, 0x28, 1])
 AS_WORD_MODEL = bytes([0x12, 2, 0x18, 3])
+WITH_BYTE_FALLBACK = bytes([0x12, 3, 0x98, 0x02, 1])
 # Controls, odd spaces, accents, Hangul letters that join into a syllable, a ligature, and wide and narrow forms.
 REWRITTEN = "\x00\x01\x7f\u00a0\u200b\u00a8\u0301\u0323\u1100\u1161\u11a8\ufb01\uff21\uff76\uff9e"
 FRAGMENTS = [*" \n\t\r.,:;?!)-=1aeéhn\u0301\u00a0中ꙮ🎁", "  ", " " * 13, "the", "in", "<s>", "<0x0A>"]
+# Pieces that start alike, that hold punctuation or a line end, and one that NFKC would rewrite.
+MARKUP = ["<turn>", "<turn>user", "[x.y]", "\n\n", "<\ufb01>"]
+
+
+def piece_field(text, score, kind):
+    piece = bytes([0x0A, len(text.encode())]) + text.encode() + struct.pack("<BfBB", 0x15, score, 0x18, kind)
+    return bytes([0x0A, len(piece)]) + piece
+
+
+def user_defined(texts):
+    return b"".join(piece_field(text, 0, USER_DEFINED) for text in texts)
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +93,33 @@ def test_a_unigram_model_gives_the_best_scoring_pieces(model):
     assert codec.decode(ids).to_pylist() == texts
 
 
+@pytest.mark.parametrize("rules", [None, "nmt_nfkc"])
+@pytest.mark.parametrize("spaces", [TRIMMING_SPACES, KEEPING_SPACES], ids=["trimmed", "kept"])
+def test_user_defined_pieces_are_taken_whole_as_in_sentencepiece(model, rules, spaces):
+    normalizer = SentencePieceNormalizer(rule_name=rules).serialized_model_proto() if rules else b""
+    content = model + user_defined([*MARKUP, "▁<mask>"]) + normalizer + MARKING_SPACES + spaces
+    codec, original = PieceCodec(content), SentencePieceProcessor(model_proto=content)
+    dice = random.Random(6)
+    parts = [*MARKUP, *FRAGMENTS, "<mask>", "<turn", "user", "\ufb01"]
+    texts = ["".join(dice.choices(parts, k=dice.randint(0, 10))) for _ in range(3000)]
+    ids, parity = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == original.encode(texts) and not parity.false_count
+    assert set(original.piece_to_id([*MARKUP, "▁<mask>"])) <= set(ids.flatten().to_pylist())
+    assert codec.decode(ids).to_pylist() == [original.decode(row) for row in ids.to_pylist()]
+
+
+def test_a_unigram_model_prefers_its_longest_user_defined_piece(model):
+    # The file's scores are merge ranks down to -1e9, too wide for single precision. These are like log probabilities.
+    ranked = enumerate(parse_model(model).pieces, start=2)
+    pieces = b"".join(piece_field(piece.text, -math.log(rank), piece.kind) for rank, piece in ranked)
+    content = pieces + user_defined(MARKUP) + AS_UNIGRAM + WITH_BYTE_FALLBACK + KEEPING_SPACES
+    codec, original = PieceCodec(content), SentencePieceProcessor(model_proto=content)
+    texts = [f"the{first}{second} in {first}" for first in MARKUP for second in [*MARKUP, "user", "<turn"]]
+    ids, parity = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == original.encode(texts) and not parity.false_count
+    assert codec.decode(ids).to_pylist() == texts
+
+
 def test_the_parity_check_notices_a_wrongly_rebuilt_tokenizer(model, monkeypatch):
     monkeypatch.setattr(sentence_pieces, "parse_model", lambda content: parse_model(content + AS_UNIGRAM))
     _, parity = PieceCodec(model).encode(pa.array(["a", "an unbelievable story"]))

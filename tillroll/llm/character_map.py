@@ -4,7 +4,9 @@ The tokenizers library can load such a map too, but applies it to whole grapheme
 accents on that letter are lost. Here the longest rule applies at each place, as the model was trained.
 """
 
+import re
 import struct
+from collections.abc import Sequence
 
 # The map is a double-array trie of 32-bit units. These are the parts of a unit.
 LABEL, HAS_VALUE, IS_FAR, VALUE = 0x800000FF, 1 << 8, 1 << 9, 0x7FFFFFFF
@@ -12,9 +14,14 @@ OFFSET_SHIFT, FAR_SHIFT = 10, 8
 
 
 class CharacterMap:
-    """``compiled`` holds the trie's size in bytes, the trie, and then the replacements, each ended by a zero byte."""
+    """``compiled`` holds the trie's size in bytes, the trie, and then the replacements, each ended by a zero byte.
 
-    def __init__(self, compiled: bytes):
+    The strings in ``verbatim`` are never rewritten.
+    """
+
+    def __init__(self, compiled: bytes, verbatim: Sequence[str] = ()):
+        longest_first = sorted(map(str.encode, verbatim), key=len, reverse=True)
+        self._verbatim = re.compile(b"|".join(map(re.escape, longest_first))) if verbatim else None
         (size,) = struct.unpack_from("<I", compiled)
         self._units = struct.unpack_from(f"<{size // 4}I", compiled, 4)
         self._replacements = compiled[4 + size :]
@@ -28,6 +35,8 @@ class CharacterMap:
 
     def _longest_rule(self, source: bytes, start: int) -> tuple[bytes, int]:
         """What to write for the bytes from ``start``, and where they end. Without a rule, one byte stays as it is."""
+        if self._verbatim and (kept := self._verbatim.match(source, start)):
+            return kept[0], kept.end()
         found, node = (source[start : start + 1], start + 1), _offset(self._units[0])
         for place in range(start, len(source)):
             node ^= source[place]

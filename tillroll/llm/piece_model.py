@@ -1,12 +1,13 @@
 """A SentencePiece model file, read without its own library and rebuilt for the tokenizers library."""
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from tillroll.llm.character_map import CharacterMap
 from tillroll.llm.words import SPACE_MARKER
 
 # Field numbers and enumerations of SentencePiece's published ModelProto.
@@ -20,6 +21,8 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 VARINT, DELIMITED, FIXED_WIDTHS = 0, 2, {1: 8, 5: 4}
 # A later field overrides an earlier one, so appending this to a model turns its added first space off.
 WITHOUT_DUMMY_PREFIX = bytes([NORMALIZER << 3 | DELIMITED, 2, ADD_DUMMY_PREFIX << 3 | VARINT, False])
+# What a unigram model scores a user-defined piece for each byte after its first. All other scores are negative.
+USER_DEFINED_BONUS = 0.1
 
 
 class Piece(NamedTuple):
@@ -40,6 +43,11 @@ class PieceModel:
     adds_space: bool
     trims_spaces: bool
 
+    @property
+    def user_defined(self) -> list[str]:
+        """The pieces that are taken whole from a text, such as markup or the turn markers of a chat."""
+        return [piece.text for piece in self.pieces if piece.kind == USER_DEFINED]
+
 
 def parse_model(content: bytes) -> PieceModel:
     """Read a ``.model`` file. Options that the tokenizers library can't reproduce are refused."""
@@ -59,7 +67,7 @@ def parse_model(content: bytes) -> PieceModel:
     )
     unsupported = {
         "word or character models": model.algorithm not in (UNIGRAM, BPE),
-        "user-defined or unused pieces": any(piece.kind in (USER_DEFINED, UNUSED) for piece in model.pieces),
+        "unused pieces": any(piece.kind == UNUSED for piece in model.pieces),
         "spaces other than a leading marker": trainer.get(SPACE_AS_SUFFIX) or not normalizer.get(ESCAPE_SPACES, True),
         "denormalization rules": denormalizer.get(CHARACTER_MAP),
     }
@@ -68,11 +76,12 @@ def parse_model(content: bytes) -> PieceModel:
     return model
 
 
-def rebuild_tokenizer(model: PieceModel) -> Tokenizer:
-    """A tokenizer with the same ids. Its decoder leaves the added first space in, so that it can decode by the word.
+def rebuild_tokenizer(model: PieceModel) -> tuple[list[Callable[[str], str]], Tokenizer]:
+    """The rewrites that a text must go through first, in order, and a tokenizer that then gives the model's ids.
 
-    If the model has a character map, texts must go through ``CharacterMap`` first.
+    Its decoder leaves the added first space in, so that it can decode by the word.
     """
+    rewrites = [CharacterMap(model.character_map, model.user_defined)] if model.character_map else []
     names = [model.unknown_surface if piece.kind == UNKNOWN else piece.text for piece in model.pieces]
     tokenizer = Tokenizer((_unigram if model.algorithm == UNIGRAM else _byte_pairs)(model, names))
     steps = []
@@ -80,19 +89,31 @@ def rebuild_tokenizer(model: PieceModel) -> Tokenizer:
         steps.append(normalizers.Replace(Regex(rf"\A +|[ {SPACE_MARKER}]+\z|(?<= ) +"), ""))
     if model.adds_space:
         steps.append(normalizers.Prepend(SPACE_MARKER))
-    tokenizer.normalizer = normalizers.Sequence(steps)
+    if model.algorithm == BPE and model.user_defined:
+        # No merge builds these pieces, so they are cut out of the normalised text. A normaliser within the tokenizer
+        # would also be applied to the pieces themselves.
+        rewrites.append(normalizers.Sequence([*steps, normalizers.Replace(" ", SPACE_MARKER)]).normalize_str)
+        tokenizer.add_tokens([AddedToken(text, normalized=False) for text in model.user_defined])
+    else:
+        tokenizer.normalizer = normalizers.Sequence(steps)
     tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(SPACE_MARKER, prepend_scheme="never", split=False)
     tokenizer.decoder = decoders.Sequence(
         [decoders.Metaspace(SPACE_MARKER, prepend_scheme="never"), decoders.ByteFallback()]
     )
-    return tokenizer
+    return rewrites, tokenizer
 
 
 def _unigram(model: PieceModel, names: list[str]) -> models.Unigram:
-    # Spelling out "<s>" or "<0x41>" must always score better than the special piece of that name.
     lowest = min(piece.score for piece in model.pieces) - 1
-    scores = [piece.score if piece.kind == NORMAL else lowest * len(piece.text) for piece in model.pieces]
-    return models.Unigram(list(zip(names, scores)), names.index(model.unknown_surface), model.byte_fallback)
+
+    def score(piece: Piece) -> float:
+        if piece.kind == USER_DEFINED:
+            return USER_DEFINED_BONUS * (len(piece.text.encode()) - 1)
+        # Spelling out "<s>" or "<0x41>" must always score better than the special piece of that name.
+        return piece.score if piece.kind == NORMAL else lowest * len(piece.text)
+
+    scored = list(zip(names, map(score, model.pieces)))
+    return models.Unigram(scored, names.index(model.unknown_surface), model.byte_fallback)
 
 
 def _byte_pairs(model: PieceModel, names: list[str]) -> models.BPE:

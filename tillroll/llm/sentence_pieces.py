@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillroll.llm.batches import balanced_ranges, map_batches, offsets_of, whole_text
-from tillroll.llm.character_map import CharacterMap
 from tillroll.llm.piece_model import (
     BYTE,
     CONTROL,
     NORMAL,
     UNKNOWN,
+    USER_DEFINED,
     WITHOUT_DUMMY_PREFIX,
     PieceModel,
     parse_model,
@@ -82,8 +82,7 @@ class PieceCodec:
         self._boundaries = _boundaries(model)
         # Where a text is also cut at punctuation, its parts must not each be given a first space.
         self._needs_space = model.adds_space and not self._boundaries.adds_space
-        self._tokenizer = rebuild_tokenizer(replace(model, adds_space=self._boundaries.adds_space))
-        self._character_map = CharacterMap(model.character_map) if model.character_map else None
+        self._rewrites, self._tokenizer = rebuild_tokenizer(replace(model, adds_space=self._boundaries.adds_space))
         original = content + WITHOUT_DUMMY_PREFIX if self._needs_space else content
         self._original = SentencePieceProcessor(model_proto=original) if verify else None
         self._drops_first_space = model.adds_space or model.trims_spaces
@@ -125,8 +124,9 @@ class PieceCodec:
         return np.delete(ids, controls), offsets - np.searchsorted(controls, offsets)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        inputs = self._boundaries.inputs(words)
-        mapped = inputs if self._character_map is None else list(map(self._character_map, inputs))
+        inputs = mapped = self._boundaries.inputs(words)
+        for rewrite in self._rewrites:
+            mapped = list(map(rewrite, mapped))
         ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(mapped, add_special_tokens=False)]
         expected = ids if self._original is None else self._original.encode(inputs, num_threads=1)
         differs = pa.array(list(map(operator.ne, ids, expected)), pa.bool_())
@@ -135,7 +135,8 @@ class PieceCodec:
 
 def _boundaries(model: PieceModel) -> Boundaries:
     """The finest cuts that can't change the result."""
-    spellings = [piece.text.replace(SPACE_MARKER, " ").encode() for piece in model.pieces if piece.kind == NORMAL]
+    spelled = (piece for piece in model.pieces if piece.kind in (NORMAL, USER_DEFINED))
+    spellings = [piece.text.replace(SPACE_MARKER, " ").encode() for piece in spelled]
     if model.byte_fallback and not (model.character_map or model.trims_spaces):
         # Nothing is rewritten or fused, so two bytes that stand together in no piece are always in different tokens.
         joined = {first << 8 | second for text in spellings for first, second in itertools.pairwise(text)}
