@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import decontamination, secret_scan, sentence_pieces, simhash, toxicity
 from tillroll.llm.corpus import PIECE_MODEL, read_table, tokenizer_file, training_labels
 from tillroll.llm.secret_examples import starter_findings
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import scratch_scope, step_store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +53,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet and reread by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    """Apply the stages to the folder's documents. Each result is stored as Parquet and reread by the next stage.
+
+    A stage's working tables are freed when it ends, and no more than two results are stored at a time.
+    """
+    docs, store = read_table(spark, sf_dir, "documents"), step_store(spark, "corpus")
+    for _, stage in STAGES:
+        with scratch_scope(spark):
+            docs = store(stage(spark, docs, sf_dir))
     return docs
