@@ -6,7 +6,8 @@ from pyspark.sql.types import StringType
 
 from tillroll.functions.measures import first_known, total
 from tillroll.functions.times import parse_invoice_time
-from tillroll.operators.frames import join_null_safe, known, look_up
+from tillroll.operators.frames import join_null_safe, known, look_up, union_all
+from tillroll.operators.sieve import outgrows_broadcast, sift
 from tillroll.sources.scratch import materialize
 
 
@@ -38,13 +39,27 @@ def repair_descriptions(bronze: DataFrame) -> DataFrame:
 
     Lines without a code keep their own. Repairing again changes nothing.
     """
-    return with_descriptions(bronze, first_descriptions(bronze))
+    wordings = materialize(description_counts(known(bronze, "stockcode")), "wordings")
+    return with_descriptions(bronze, first_wordings(wordings), wordings)
 
 
-def with_descriptions(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Give every line the ``productdescription`` of its stock code, if ``products`` has one."""
-    named = look_up(lines, materialize(products, "descriptions"), "stockcode")
-    return named.withColumn("description", F.coalesce("productdescription", "description")).select(*lines.columns)
+def with_descriptions(lines: DataFrame, products: DataFrame, wordings: DataFrame | None = None) -> DataFrame:
+    """Give every line the ``productdescription`` of its stock code, if ``products`` has one.
+
+    Most lines have it already, so only the others are joined with a catalogue that is too large to broadcast. Passing
+    the lines' stored ``description_counts`` as ``wordings`` saves the pass that finds them.
+    """
+    products, name = materialize(products, "descriptions"), F.coalesce("productdescription", "description")
+
+    def described(rows: DataFrame) -> DataFrame:
+        return look_up(rows, products, "stockcode").withColumn("description", name).select(*lines.columns)
+
+    if not outgrows_broadcast(products):
+        return described(lines)
+    wordings, keys = description_counts(lines) if wordings is None else wordings, ["stockcode", "description"]
+    wrong = wordings.join(products, "stockcode").where(~name.eqNullSafe(F.col("description"))).select(*keys)
+    doubtful, right = sift(lines, materialize(wrong, "wrong-wordings"), keys)
+    return union_all([right, described(doubtful)])
 
 
 def first_descriptions(lines: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from tillroll.functions.lines import (
 from tillroll.functions.measures import total
 from tillroll.functions.times import whole_days
 from tillroll.operators.cleaning import parse_times
-from tillroll.operators.frames import as_doubles, known
+from tillroll.operators.frames import as_doubles, join_null_safe, known
+from tillroll.operators.grouping import summarise_groups
 from tillroll.operators.invoices import invoice_subtotals
 from tillroll.sources.scratch import materialize
 
@@ -68,9 +69,12 @@ def most_purchased_products(lines: DataFrame) -> DataFrame:
 
 def sale_summaries(facts: DataFrame) -> DataFrame:
     """The sale facts reduced to one per customer, with their ``total_value`` and what ``favourites`` needs."""
-    value = F.sum("total_value").alias("total_value")
     sales = facts.where(F.col("transactiontype") == SALE)
-    return _leaders(_product_totals(sales, value), value).withColumn("transactiontype", F.lit(SALE))
+    totals = F.count("*").alias("line_count"), F.sum("total_value").alias("total_value")
+    buyers = materialize(sales.groupBy("customerid").agg(*totals), "buyer-totals")
+    leaders = summarise_groups(sales, "customerid", buyers, lambda rows: _leaders(_product_totals(rows)))
+    summaries = join_null_safe(leaders, buyers.drop("line_count"), ["customerid"])
+    return summaries.withColumn("transactiontype", F.lit(SALE))
 
 
 def favourites(leaders: DataFrame) -> DataFrame:
@@ -137,12 +141,12 @@ def _purchases(lines: DataFrame) -> DataFrame:
     return _product_totals(known(lines.where(is_sale()), "stockcode")).withColumn("customerid", customer_key())
 
 
-def _product_totals(sales: DataFrame, *more: Column) -> DataFrame:
+def _product_totals(sales: DataFrame) -> DataFrame:
     totals = F.sum("quantity").alias("unitssold"), F.count_distinct("invoiceno").alias("transactions")
-    return sales.groupBy("customerid", "stockcode").agg(*totals, *more)
+    return sales.groupBy("customerid", "stockcode").agg(*totals)
 
 
-def _leaders(purchases: DataFrame, *more: Column) -> DataFrame:
+def _leaders(purchases: DataFrame) -> DataFrame:
     """Both of a customer's leaders from one aggregate, which combines before the shuffle. Ties go to the lower code."""
 
     def leader(measure: str) -> Column:
@@ -150,5 +154,5 @@ def _leaders(purchases: DataFrame, *more: Column) -> DataFrame:
         return F.min(F.when(F.col("stockcode").isNotNull(), standing))
 
     return purchases.groupBy("customerid").agg(
-        leader("unitssold").alias("by_units"), leader("transactions").alias("by_invoices"), *more
+        leader("unitssold").alias("by_units"), leader("transactions").alias("by_invoices")
     )

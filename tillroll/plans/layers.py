@@ -80,7 +80,8 @@ def build_silver(lake: Lake, bronze: DataFrame) -> int:
     wordings, quantities = _count_wordings_and_quantities(bronze)
 
     def write_lines() -> dict[str, int]:
-        named = cleaning.with_descriptions(bronze.select("line_id", *LINE_COLUMNS), cleaning.first_wordings(wordings))
+        lines = bronze.select("line_id", *LINE_COLUMNS)
+        named = cleaning.with_descriptions(lines, cleaning.first_wordings(wordings), wordings)
         return quality.uniqueness(lake.write(SILVER_LINES, cleaning.parse_times(named))).drop("pct").first().asDict()
 
     unique, repair, outliers = concurrently(
@@ -100,7 +101,7 @@ def build_gold(lake: Lake, silver: DataFrame) -> int:
     """Make the eight gold tables, and check the gross sales figure against the stored facts.
 
     The lines are read for the facts, the products and the invoice subtotals, from which five more tables come. One
-    pass over the stored facts gives both the favourite products and the control total.
+    summary of the stored facts gives both the favourite products and the control total.
     """
 
     def write(name: str, rows: DataFrame) -> DataFrame:

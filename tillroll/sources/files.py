@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,12 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def bytes_under(spark: SparkSession, uri: str) -> int:
+    """The size of all files under a folder, which is spelled as ``DataFrame.inputFiles`` does."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getContentSummary(location).getLength()
+
+
 def move_into(spark: SparkSession, path: str, folder: str) -> None:
     """Move ``path`` into ``folder``, where it appears all at once."""
     file_system, source = _locate(spark, path)

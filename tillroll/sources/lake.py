@@ -4,12 +4,13 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources import files
 from tillroll.sources.run_log import RunLog
 from tillroll.sources.tables import SCHEMAS
+from tillroll.sources.writing import compact_writer, write_folders
 
 BRONZE_LINES = "bronze/dados_brutos"
 REJECTED_LINES = "bronze/quarantine"
@@ -85,7 +86,7 @@ class Lake:
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Overwrite ``table`` and return it as stored. Rows to be stored by month need their ``invoicedate``."""
         path = self.path(table)
-        self._writer(table, rows).parquet(path, mode="overwrite")
+        self._store(table, rows, "overwrite")
         if table not in BY_MONTH:
             return self.spark.read.schema(rows.schema).parquet(path)
         stored = self.read(table)
@@ -95,11 +96,11 @@ class Lake:
         return stored
 
     def append(self, table: str, rows: DataFrame) -> None:
-        self._writer(table, rows).parquet(self.path(table), mode="append")
+        self._store(table, rows, "append")
 
     def replace_months(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the months in which they fall."""
-        self._writer(table, rows).option("partitionOverwriteMode", "dynamic").parquet(self.path(table), "overwrite")
+        self._store(table, rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def mark_started(self, layer: str) -> None:
         files.write_marker(self.spark, self._marker(layer), "")
@@ -115,12 +116,13 @@ class Lake:
         if self.finished_by(layer) == "":
             raise UnfinishedLayerError(f"The {layer} layer of {self.root} is half written; build it again first")
 
-    def _writer(self, table: str, rows: DataFrame) -> DataFrameWriter:
+    def _store(self, table: str, rows: DataFrame, mode: str, **options: str) -> None:
         if table not in BY_MONTH:
-            return rows.write
+            compact_writer(rows).options(**options).parquet(self.path(table), mode=mode)
+            return
         # Lines arrive roughly in time order, so each task has few months and no shuffle is needed.
         columns = [field.split()[0] for field in BY_MONTH[table].split(", ")]
-        return rows.select(*columns, invoice_month().alias(MONTH)).write.partitionBy(MONTH)
+        write_folders(rows.select(*columns, invoice_month().alias(MONTH)), self.path(table), MONTH, mode, **options)
 
     def _marker(self, layer: str) -> str:
         return self.path(f"_finished/{layer}")

@@ -11,6 +11,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources import files
+from tillroll.sources.writing import compact_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -73,7 +74,7 @@ def _new_path(folder: str, label: str) -> str:
 
 
 def _store(rows: DataFrame, own_path: str) -> DataFrame:
-    rows.write.parquet(own_path, mode="overwrite")
+    compact_writer(rows).parquet(own_path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(own_path)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.sources import files
 from tillroll.sources.warehouse_schema import TableSpec
+from tillroll.sources.writing import compact_writer
 
 # The tables with a row per line, and a numeric column by whose ranges each can be read in parallel.
 LINE_TABLE_KEYS = {"dados_limpos": "line_id", "fact_all": "dateid"}
@@ -68,10 +69,10 @@ class CatalogWarehouse:
             self.append(name, self.table(name).limit(0))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        rows.write.saveAsTable(self._qualified(name), format="parquet", mode="append", path=self._path(name))
+        compact_writer(rows).saveAsTable(self._qualified(name), "parquet", "append", path=self._path(name))
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        rows.write.saveAsTable(self._qualified(name), format="parquet", mode="overwrite", path=self._path(name))
+        compact_writer(rows).saveAsTable(self._qualified(name), "parquet", "overwrite", path=self._path(name))
 
     def refill(self, name: str, rows: DataFrame) -> None:
         rows.select(*self.table(name).columns).write.insertInto(self._qualified(name), overwrite=True)
