@@ -12,3 +12,13 @@ def test_an_update_neither_joins_nor_sorts_all_lines(shop, lake, warehouse, tmp_
     silver = lake.read(SILVER_LINES)
     assert silver.count() == 1015 + len(WORKED_EXAMPLE)
     assert set(rows_of(silver.where("stockcode IN ('P20', 'P99')"), "description")) == {("MUG 20",), ("MUG 99",)}
+
+
+def test_a_resumed_refresh_neither_joins_nor_sorts_all_lines(shop, lake, warehouse, joined_lines, write_sorts):
+    lines = read_lines(lake.spark, shop)
+    refresh.bronze_stage(lake, lines, run_id="nightly")
+    refresh.silver_stage(lake, run_id="nightly")
+    refresh.refresh(lines, lake, warehouse, run_id="nightly")
+    assert len(joined_lines) == 1 and 20 <= joined_lines[0] < 100
+    assert write_sorts == [False, False]
+    assert warehouse.table("fact_all").count() == 1015
