@@ -1,8 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_matches_sql
 from tests.samples import rows_of
 from tillroll.operators import sieve
+from tillroll.queries import all_queries, check_sql
 from tillroll.sources.scratch import materialize
 
 
@@ -13,3 +15,9 @@ def test_a_sieve_loses_no_row_and_misses_no_key_however_full(spark, monkeypatch,
     doubtful, others = sieve.sift(rows, materialize(rows.where("id % 10 = 0"), "members"), ["key"])
     assert rows_of(doubtful.union(others)) == rows_of(rows)
     assert others.where("id % 10 = 0").isEmpty()
+
+
+def test_quality_report_joins_only_misdescribed_lines(spark, shop, joined_lines):
+    result = all_queries()["quality_report"](spark, shop)
+    assert_matches_sql(result, check_sql("quality_report"), shop)
+    assert 20 <= sum(joined_lines) < 100

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import has_bad_price, has_bad_quantity, is_adjustment, is_cancellation, is_fee, is_sale
 from tillroll.operators.frames import join_null_safe, known
+from tillroll.operators.grouping import summarise_groups
 from tillroll.operators.quantiles import quartile_fences, value_counts
 from tillroll.operators.reports import total_records
+from tillroll.operators.sieve import outgrows_broadcast, sift
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import EXPORT_COLUMNS, LINE_COLUMNS
 
@@ -104,10 +106,24 @@ def duplicate_lines(silver: DataFrame) -> DataFrame:
 
 
 def possible_duplicates(lines: DataFrame) -> DataFrame:
-    """A small superset of the lines that have a twin in their delivery, found by shuffling eight bytes per line.
+    """A small superset of the lines that have a twin in their delivery, found by shuffling a few bytes per line.
 
-    The fingerprint leaves out the columns that cleaning rewrites, so this first pass does no cleaning.
+    The fingerprints leave out the columns that cleaning rewrites. The lines of a delivered invoice share the longer one
+    and are shuffled together, so it compresses to almost nothing.
     """
-    fingerprint = F.xxhash64("data_ingestao", "invoiceno", "stockcode", "quantity", "unitprice", "customerid")
-    shared = lines.groupBy(fingerprint.alias("fingerprint")).count().where(F.col("count") > 1).drop("count")
-    return lines.join(materialize(shared, "fingerprints"), fingerprint == F.col("fingerprint"), "left_semi")
+    fingerprints = {
+        "_invoice": F.xxhash64("data_ingestao", "invoiceno"),
+        "_item": F.hash("stockcode", "quantity", "unitprice", "customerid").bitwiseAND(0xFFFF),
+    }
+
+    def repeated(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*fingerprints).count().where(F.col("count") > 1).drop("count")
+
+    marked = lines.withColumns(fingerprints)
+    sizes = materialize(marked.groupBy("_invoice").agg(F.count("*").alias("line_count")), "invoice-sizes")
+    shared = materialize(summarise_groups(marked, "_invoice", sizes, repeated), "fingerprints")
+    if outgrows_broadcast(shared):
+        doubtful, _ = sift(marked, shared, list(fingerprints))
+        # Stored, or Spark would move the join below the sieve and shuffle every line after all.
+        marked = materialize(doubtful, "sifted")
+    return marked.join(shared, list(fingerprints), "left_semi").drop(*fingerprints)

@@ -54,13 +54,14 @@ def missing_values(completeness: DataFrame) -> DataFrame:
 def uniqueness(silver: DataFrame) -> DataFrame:
     """One row: the ``n`` lines, how many are ``duplicates`` of another, and the percentage that is not.
 
-    Lines are compared by a hash of 128 bits, which takes one pass and a narrow shuffle. Among a million million lines,
-    the chance that any two collide is about 1 in 10^15.
+    The possible duplicates are compared by a hash of 128 bits. Among a million million lines, the chance that any two
+    collide is about 1 in 10^15.
     """
     # Spark's hashes skip nulls, so where they are has to be hashed as well.
     gaps = sum(F.col(name).isNull().cast("int") * (1 << place) for place, name in enumerate(LINE_COLUMNS))
-    copies = silver.groupBy(F.xxhash64(gaps, *LINE_COLUMNS), F.xxhash64(*reversed(LINE_COLUMNS), gaps)).count()
-    counts = copies.agg(total("count").alias("n"), total(F.col("count") - 1).alias("duplicates"))
+    hashes = F.xxhash64(gaps, *LINE_COLUMNS), F.xxhash64(*reversed(LINE_COLUMNS), gaps)
+    duplicates = possible_duplicates(silver).groupBy(*hashes).count().agg(total(F.col("count") - 1))
+    counts = silver.agg(F.count("*").alias("n")).withColumn("duplicates", duplicates.scalar())
     return counts.withColumn("pct", percentage(F.col("n") - F.col("duplicates"), F.col("n")))
 
 
