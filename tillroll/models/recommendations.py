@@ -5,13 +5,15 @@ the few next to it, so every purchase counts and a wholesaler costs no more than
 number of neighbours per product, and so grows in proportion to the catalogue.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import holds, is_sale
+from tillroll.functions.measures import total
 from tillroll.functions.times import days
 from tillroll.operators.cleaning import dated
 from tillroll.operators.frames import known, union_all
+from tillroll.operators.grouping import in_bounded_tasks, task_count
 from tillroll.operators.ordering import row_number, with_running
 from tillroll.parallel import concurrently
 from tillroll.sources.scratch import materialize
@@ -23,6 +25,12 @@ NEIGHBOURS = 20
 PRIOR_BUYERS = 10
 # How much it counts that everyone buys a product, next to one that always accompanies an owned one.
 POPULARITY_WEIGHT = 1.0
+# Strengths have nine places, and are added up as whole numbers.
+STRENGTH_UNITS = 10**9
+# A customer with more products than this is worked on in slices, which spread over tasks.
+SLICE_SIZE = 16_384
+# The most popular products, among which nearly every customer has enough left to buy.
+BEST_SELLERS = 256
 
 
 def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
@@ -40,10 +48,11 @@ def backtest_recommendations(lines: DataFrame, count: int = 10, holdout_days: in
         .agg(F.min(F.struct("invoicedate", "line_id")).alias("first"), F.max("invoicedate").alias("last_sale"))
     )
     purchases = materialize(purchases, "purchases")
-    in_history = F.col("first.invoicedate") <= purchases.agg(F.max("last_sale") - days(holdout_days)).scalar()
+    cutoff = materialize(purchases.agg((F.max("last_sale") - days(holdout_days)).alias("cutoff")), "cutoff")
+    in_history = F.col("first.invoicedate") <= cutoff.scalar()
     later = purchases.where(~in_history).select("customerid", "stockcode", F.lit(True).alias("hit"))
     return (
-        recommend_from(materialize(purchases.where(in_history).drop("last_sale"), "history"), count)
+        recommend_from(purchases.where(in_history).drop("last_sale"), count)
         .join(later, ["customerid", "stockcode"], "left")
         .withColumn("hit", holds(F.col("hit")))
     )
@@ -53,34 +62,50 @@ def recommend_from(owned: DataFrame, count: int) -> DataFrame:
     """Recommendations from stored distinct pairs of ``customerid`` and ``stockcode``, which ``first`` puts in order.
 
     A product scores its strength as a neighbour of each product that the customer owns, plus its popularity. Only
-    neighbours and the most popular products can lead, so only they are scored, and not the whole catalogue.
+    neighbours and the most popular products can lead, so only they are scored, and not the whole catalogue. A product's
+    neighbours travel to its buyers as one row, and are only unpacked in the task that scores them.
     """
     pairs, popular = concurrently(owned.sparkSession, lambda: nearby_pairs(owned), lambda: _popularity(owned))
-    by_taste = owned.join(materialize(strongest_neighbours(pairs, popular), "neighbours"), "stockcode").select(
-        "customerid", F.col("neighbour").alias("stockcode"), "strength"
+    customers = (
+        owned.join(F.broadcast(popular.where(F.col("place") <= BEST_SELLERS)), "stockcode", "left")
+        .groupBy("customerid")
+        .agg(F.count("*").alias("products"), F.count("place").alias("best_sellers"))
     )
-    own = owned.select("customerid", "stockcode", F.lit(1).alias("own"))
-    scored = (
-        union_all([by_taste, _most_popular_unowned(owned, popular, count), own])
-        .groupBy("customerid", "stockcode")
-        .agg(F.zeroifnull(F.sum("strength")).alias("taste"), F.count("own").alias("own"))
-        .where(F.col("own") == 0)
-        .join(popular, "stockcode")
-        .withColumn("score", F.col("taste").cast("double") + POPULARITY_WEIGHT * F.col("share"))
+    customers = materialize(customers, "customers")
+    customer_count, purchases = customers.agg(F.count("customerid"), total("products")).first()
+    by_taste = owned.join(_offers(strongest_neighbours(pairs, popular), popular), "stockcode")
+    by_popularity = _most_popular_unowned(customers, popular, count).withColumns(
+        {"codes": F.array("stockcode"), "strengths": F.array(F.lit(0)), "buyers": F.array("buyers")}
+    )
+    offers = union_all(rows.select("customerid", "codes", "strengths", "buyers") for rows in (by_taste, by_popularity))
+    best = in_bounded_tasks(
+        _sliced(offers, customers),
+        ["customerid", "slice"],
+        purchases * NEIGHBOURS + customer_count * count,
+        lambda received: _leading(_scores(received, customer_count), count, "customerid", "slice"),
     )
-    rank = F.row_number().over(Window.partitionBy("customerid").orderBy(F.desc("score"), "stockcode"))
-    ranked = scored.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
-    return ranked.select("customerid", "stockcode", "rank_no", "score")
+    return _leading(best, count, "customerid").select("customerid", "stockcode", "rank_no", "score")
 
 
 def nearby_pairs(owned: DataFrame) -> DataFrame:
     """Each ``stockcode`` and ``neighbour``, both ways, that several ``customers`` took up close together."""
-    placed = with_running(owned, ["customerid"], ["first", "stockcode"], place=row_number())
-    placed = materialize(placed.select("customerid", "place", "stockcode"), "sequences")
-    ahead = placed.withColumn("place", F.explode(F.sequence(F.col("place") + 1, F.col("place") + CONTEXT)))
+    sizes = materialize(owned.groupBy("customerid").count(), "customer-sizes")
+    is_large = F.col("count") > SLICE_SIZE
+    purchases, wholesalers = sizes.agg(total("count"), F.count_if(is_large)).first()
+    tasks, large = task_count(owned.sparkSession, purchases * CONTEXT), F.broadcast(sizes.where(is_large))
+    runs = _with_next(owned.join(large, "customerid", "left_anti"), tasks, ["customerid"], ["first", "stockcode"])
+    if wholesalers:
+        theirs = owned.join(large, "customerid", "left_semi")
+        placed = with_running(theirs, ["customerid"], ["first", "stockcode"], place=row_number())
+        # A slice also gets the first purchases of the next, so that no pair is lost at its end.
+        home, previous = F.expr(f"place div {SLICE_SIZE}"), F.expr(f"(place - {CONTEXT}) div {SLICE_SIZE}")
+        sliced = placed.withColumn("slice", F.explode(F.sequence(previous, home)))
+        sliced = _with_next(sliced, tasks, ["customerid", "slice"], ["place"])
+        runs = union_all([runs, sliced.where(F.col("slice") == home)])
     both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("stockcode", "neighbour")
     return (
-        ahead.join(placed.withColumnRenamed("stockcode", "neighbour"), ["customerid", "place"])
+        runs.select("stockcode", F.explode("ahead").alias("neighbour"))
+        .where(F.col("neighbour").isNotNull())
         .groupBy(F.least("stockcode", "neighbour").alias("low"), F.greatest("stockcode", "neighbour").alias("high"))
         .agg(F.count("*").alias("customers"))
         .where(F.col("customers") > 1)
@@ -97,19 +122,72 @@ def strongest_neighbours(pairs: DataFrame, popular: DataFrame) -> DataFrame:
     return best.join(popular, "stockcode").select("stockcode", "neighbour", strength.alias("strength"))
 
 
+def _with_next(purchases: DataFrame, tasks: int, keys: list[str], order: list[str]) -> DataFrame:
+    """Add the ``CONTEXT`` stock codes ``ahead`` of each purchase, null beyond the last."""
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    ahead = F.array(*(F.lead("stockcode", step).over(in_order) for step in range(1, CONTEXT + 1)))
+    return purchases.repartition(tasks, *keys).withColumn("ahead", ahead)
+
+
 def _popularity(owned: DataFrame) -> DataFrame:
-    """Each product's ``buyers``, its ``place`` by their number, and their ``share`` of all customers."""
+    """Each product's ``buyers``, and its ``place`` by their number."""
     products = owned.groupBy("stockcode").agg(F.count("*").alias("buyers"))
-    places = with_running(products, [], [-F.col("buyers"), "stockcode"], place=row_number())
-    share = F.col("buyers") / owned.agg(F.count_distinct("customerid")).scalar()
-    return materialize(places.withColumn("share", share), "popularity")
+    return materialize(with_running(products, [], [-F.col("buyers"), "stockcode"], place=row_number()), "popularity")
+
+
+def _offers(neighbours: DataFrame, popular: DataFrame) -> DataFrame:
+    """Per product, the ``codes``, ``strengths`` and ``buyers`` of its neighbours and, without a strength, of itself."""
+    entries = popular.select(F.col("stockcode").alias("neighbour"), "buyers")
+    links = neighbours.withColumn("strength", (F.col("strength") * STRENGTH_UNITS).cast("int"))
+    links = union_all([links.join(entries, "neighbour"), entries.withColumn("stockcode", F.col("neighbour"))])
+    rank = F.row_number().over(Window.partitionBy("stockcode").orderBy("strength", "neighbour"))
+    entry = F.struct("neighbour", "strength", "buyers")
+    slots = (F.max(F.when(F.col("rank") == slot + 1, entry)) for slot in range(NEIGHBOURS + 1))
+    packed = links.withColumn("rank", rank).groupBy("stockcode").agg(F.array_compact(F.array(*slots)).alias("all"))
+    packed = packed.select("stockcode", "all.neighbour", "all.strength", "all.buyers")
+    return materialize(packed.toDF("stockcode", "codes", "strengths", "buyers"), "offers")
+
+
+def _sliced(offers: DataFrame, customers: DataFrame) -> DataFrame:
+    """Repeat each of ``offers`` for every ``slice`` of its customer's in which one of its codes is scored."""
+    sliced = customers.select("customerid", F.ceil(F.col("products") / SLICE_SIZE).alias("slices")).where("slices > 1")
+    slices = F.nvl2("slices", F.array_distinct(F.transform("codes", _slice_of)), F.array(F.lit(0)))
+    return offers.join(F.broadcast(sliced), "customerid", "left").withColumn("slice", F.explode(slices))
+
 
+def _slice_of(code: Column) -> Column:
+    return F.zeroifnull(F.pmod(F.hash(code), "slices"))
 
-def _most_popular_unowned(owned: DataFrame, popular: DataFrame, count: int) -> DataFrame:
-    """A superset of each customer's ``count`` most popular unowned products: the first n + count, if they own n."""
+
+def _scores(offers: DataFrame, customer_count: int) -> DataFrame:
+    """The ``score`` of each offered product that the customer doesn't own."""
+    strength, buyers = (F.get(name, F.col("place")) for name in ("strengths", "buyers"))
+    return (
+        offers.select("*", F.posexplode("codes").alias("place", "stockcode"))
+        .where(F.col("slice") == _slice_of(F.col("stockcode")))
+        .groupBy("customerid", "slice", "stockcode")
+        .agg(
+            (F.sum(strength) / STRENGTH_UNITS + POPULARITY_WEIGHT * (F.max(buyers) / customer_count)).alias("score"),
+            F.bool_or(strength.isNull()).alias("is_owned"),
+        )
+        .where(~F.col("is_owned"))
+    )
+
+
+def _leading(scored: DataFrame, count: int, *keys: str) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("score"), "stockcode"))
+    return scored.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
+
+
+def _most_popular_unowned(customers: DataFrame, popular: DataFrame, count: int) -> DataFrame:
+    """A superset of each customer's ``count`` most popular unowned products: the first n + count, if they own n.
+
+    Only owned best sellers count towards n, as long as enough other best sellers are left.
+    """
     page = 4096
-    reach = owned.groupBy("customerid").agg((F.count("*") + count).alias("reach"))
+    passed_over = F.when(F.col("best_sellers") + count <= BEST_SELLERS, F.col("best_sellers"))
+    reach = customers.withColumn("reach", passed_over.otherwise(F.col("products")) + count)
     places = reach.withColumn("start", F.explode(F.sequence(F.lit(1), "reach", F.lit(page)))).select(
         "customerid", F.explode(F.sequence("start", F.least(F.col("start") + page - 1, "reach"))).alias("place")
     )
-    return places.join(popular, "place").select("customerid", "stockcode")
+    return places.join(popular, "place").select("customerid", "stockcode", "buyers")
