@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_sale
 from tillroll.functions.measures import ratio
+from tillroll.operators import overlaps
 from tillroll.operators.frames import join_null_safe, known, union_all
-from tillroll.operators.overlaps import overlapping_products
+from tillroll.operators.grouping import summarise_groups
+from tillroll.operators.pair_counts import counted_pairs
 from tillroll.sources.scratch import materialize
 
 
 def sold_in(lines: DataFrame, group: str) -> DataFrame:
     """The distinct pairs of ``stockcode`` and ``group`` among the sales, stored."""
-    sales = known(lines.where(is_sale()), "stockcode", group)
-    return materialize(sales.select("stockcode", F.col(group).alias("group")).distinct(), "memberships")
+    sales = known(lines.where(is_sale()), "stockcode", group).select("stockcode", F.col(group).alias("group"))
+    sizes = materialize(sales.groupBy("group").agg(F.count("*").alias("line_count")), "group-lines")
+    return materialize(summarise_groups(sales, "group", sizes, lambda rows: rows.distinct()), "memberships")
 
 
 def pair_affinity(lines: DataFrame, min_baskets: int = 10) -> DataFrame:
@@ -37,13 +40,28 @@ def pair_affinity(lines: DataFrame, min_baskets: int = 10) -> DataFrame:
 
 
 def frequent_pairs(memberships: DataFrame, min_shared: int) -> DataFrame:
-    """The pairs of products that share at least ``min_shared`` groups of ``sold_in``."""
-    return overlapping_products(
-        memberships,
+    """The pairs of products that share at least ``min_shared`` groups of ``sold_in``.
+
+    Huge groups are not paired up. They only matter to pairs of their own products, which prefix filtering finds.
+    """
+    products = memberships.groupBy("stockcode").agg(F.count("*").alias("groups"))
+    products = materialize(products.where(F.col("groups") >= min_shared), "frequent-products")
+    huge = materialize(memberships.groupBy("group").count().where(F.col("count") >= overlaps.HUGE_SIZE), "huge-groups")
+    if huge.isEmpty():
+        return counted_pairs(memberships, products, min_shared)
+    in_huge = materialize(memberships.join(huge, "group", "left_semi").select("stockcode").distinct(), "in-huge")
+    among_them = overlaps.overlapping_products(
+        materialize(memberships.join(in_huge, "stockcode", "left_semi"), "memberships"),
         min_groups=min_shared,
         must_share=lambda groups_a, groups_b: F.lit(min_shared),
         least_partner=lambda groups: F.lit(min_shared),
     )
+    others = counted_pairs(memberships.join(huge, "group", "left_anti"), products, min_shared)
+    for side in "ab":
+        marks = in_huge.select(F.col("stockcode").alias(f"stockcode_{side}"), F.lit(True).alias(f"in_huge_{side}"))
+        others = others.join(marks, f"stockcode_{side}", "left")
+    others = others.where(F.col("in_huge_a").isNull() | F.col("in_huge_b").isNull())
+    return among_them.unionByName(others.select(*among_them.columns))
 
 
 def frequent_sets(lines: DataFrame, min_baskets: int = 20, min_support: float = 0.005, max_size: int = 4) -> DataFrame:
@@ -90,7 +108,7 @@ def jaccard_pairs(memberships: DataFrame, min_percent: int, min_groups: int) ->
     def least_partner(groups: Column) -> Column:
         return F.greatest(F.ceil(groups * min_percent / 100), F.lit(min_groups))
 
-    pairs = overlapping_products(memberships, min_groups, must_share, least_partner)
+    pairs = overlaps.overlapping_products(memberships, min_groups, must_share, least_partner)
     either = F.col("groups_a") + F.col("groups_b") - F.col("shared")
     return pairs.select("stockcode_a", "stockcode_b", "shared", ratio(F.col("shared"), either).alias("similarity"))
 

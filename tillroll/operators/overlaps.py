@@ -56,6 +56,11 @@ def overlapping_products(
         .select("a", "b", F.lit(1).alias("shared"))
     )
     pairs = union_all([candidates, found_later]).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    return named_pairs(pairs, products).where(F.col("shared") >= must_share(F.col("groups_a"), F.col("groups_b")))
+
+
+def named_pairs(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Replace the ``product`` numbers ``a`` and ``b`` by their stock codes and group counts, the lower code first."""
     for side in "ab":
         about = F.struct("stockcode", "groups").alias(f"about_{side}")
         pairs = pairs.join(products.select(F.col("product").alias(side), about), side)
@@ -66,7 +71,7 @@ def overlapping_products(
         "shared",
         first["groups"].alias("groups_a"),
         second["groups"].alias("groups_b"),
-    ).where(F.col("shared") >= must_share(F.col("groups_a"), F.col("groups_b")))
+    )
 
 
 def _group_sizes(memberships: DataFrame) -> DataFrame:
