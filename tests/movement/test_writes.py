@@ -1,6 +1,8 @@
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_matches_sql
 from tests.samples import rows_of
+from tillroll.queries import all_queries, check_sql
 from tillroll.sources.writing import OPEN_FILES_SETTING, write_folders
 
 
@@ -9,3 +11,9 @@ def test_more_folders_than_open_files_are_all_written_and_the_setting_is_put_bac
     write_folders(rows, str(tmp_path / "table"), "part")
     assert rows_of(spark.read.parquet(str(tmp_path / "table"))) == rows_of(rows)
     assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+
+
+def test_fact_period_read_writes_its_folders_unsorted(spark, shop, large_tables, write_sorts):
+    result = all_queries()["fact_period_read"](spark, shop)
+    assert_matches_sql(result, check_sql("fact_period_read"), shop)
+    assert write_sorts and not any(write_sorts)
