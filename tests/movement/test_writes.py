@@ -17,3 +17,9 @@ def test_fact_period_read_writes_its_folders_unsorted(spark, shop, large_tables,
     result = all_queries()["fact_period_read"](spark, shop)
     assert_matches_sql(result, check_sql("fact_period_read"), shop)
     assert write_sorts and not any(write_sorts)
+
+
+def test_resent_lines_merge_writes_its_folders_unsorted(spark, shop, large_tables, write_sorts):
+    result = all_queries()["resent_lines_merge"](spark, shop)
+    assert_matches_sql(result, check_sql("resent_lines_merge"), shop)
+    assert write_sorts and not any(write_sorts)

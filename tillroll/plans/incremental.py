@@ -13,6 +13,7 @@ from tillroll.operators import country_history, star
 from tillroll.operators.cleaning import dated
 from tillroll.operators.frames import join_null_safe, known, union_all
 from tillroll.operators.invoices import invoice_subtotals
+from tillroll.operators.sieve import outgrows_broadcast, sift
 from tillroll.parallel import concurrently
 from tillroll.sources.keyed_table import KeyedTable, months_of
 from tillroll.sources.scratch import materialize
@@ -75,7 +76,7 @@ def merge_deliveries(table: KeyedTable, load: DataFrame) -> None:
         rivals = table.read(months).join(elsewhere, index.keys, "left_semi").join(lines, ITEM, "left_semi")
         lines = union_all([lines, materialize(rivals.select(*lines.columns), "rivals")])
     is_current = F.col("latest").isNull() | (F.col("data_ingestao") == F.col("latest"))
-    merged = lines.join(_resent_items(lines), ITEM, "left")
+    merged = _with_resendings(lines)
     # An entry without its lines is harmless, so the index goes first.
     index.upsert(invoices)
     table.upsert(merged.withColumns({"replaced_lines": F.zeroifnull("replaced_lines"), "is_current": is_current}))
@@ -167,6 +168,15 @@ def _stored_runs(history: KeyedTable) -> KeyedTable:
     return _beside(history, "runs", schema, ["customerid", "month", "version_no"])
 
 
+def _with_resendings(lines: DataFrame) -> DataFrame:
+    """Add the columns of ``_resent_items``, without shuffling the many lines for which they are null."""
+    resent = _resent_items(lines)
+    if not outgrows_broadcast(resent):
+        return lines.join(resent, ITEM, "left")
+    doubtful, sent_once = sift(lines, resent, ITEM)
+    return union_all([doubtful.join(resent, ITEM, "left"), sent_once])
+
+
 def _resent_items(lines: DataFrame) -> DataFrame:
     """The items in several deliveries, with the ``latest`` one and the number of ``replaced_lines`` before it.
 

@@ -12,6 +12,7 @@ from tillroll.functions.times import month_of
 from tillroll.operators.frames import join_null_safe
 from tillroll.sources import files
 from tillroll.sources.scratch import materialize
+from tillroll.sources.writing import write_folders
 
 SLOT, MONTH = "slot", "part"
 
@@ -55,8 +56,9 @@ class KeyedTable:
         if number and number % self.snapshot_every == 0:
             rows = self._merged(self.read(), materialize(rows, "changes"))
         if self.by_month:
-            rows = rows.withColumn(MONTH, month_of(self.by_month))
-        rows.write.parquet(self._folder(number), mode="overwrite", partitionBy=MONTH if self.by_month else None)
+            write_folders(rows.withColumn(MONTH, month_of(self.by_month)), self._folder(number), MONTH, "overwrite")
+        else:
+            rows.write.parquet(self._folder(number), mode="overwrite")
         files.write_marker(self.spark, f"{self.root}/upserts/{number}/done", "")
 
     def _upserts(self) -> int:
