@@ -21,3 +21,9 @@ def test_quality_report_joins_only_misdescribed_lines(spark, shop, joined_lines)
     result = all_queries()["quality_report"](spark, shop)
     assert_matches_sql(result, check_sql("quality_report"), shop)
     assert 20 <= sum(joined_lines) < 100
+
+
+def test_column_completeness_joins_only_misdescribed_lines(spark, shop, joined_lines):
+    result = all_queries()["column_completeness"](spark, shop)
+    assert_matches_sql(result, check_sql("column_completeness"), shop)
+    assert 20 <= sum(joined_lines) < 100
