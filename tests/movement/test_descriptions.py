@@ -27,3 +27,9 @@ def test_column_completeness_joins_only_misdescribed_lines(spark, shop, joined_l
     result = all_queries()["column_completeness"](spark, shop)
     assert_matches_sql(result, check_sql("column_completeness"), shop)
     assert 20 <= sum(joined_lines) < 100
+
+
+def test_missing_values_joins_only_misdescribed_lines(spark, shop, joined_lines):
+    result = all_queries()["missing_values"](spark, shop)
+    assert_matches_sql(result, check_sql("missing_values"), shop)
+    assert 20 <= sum(joined_lines) < 100
