@@ -23,3 +23,9 @@ def test_resent_lines_merge_writes_its_folders_unsorted(spark, shop, large_table
     result = all_queries()["resent_lines_merge"](spark, shop)
     assert_matches_sql(result, check_sql("resent_lines_merge"), shop)
     assert write_sorts and not any(write_sorts)
+
+
+def test_stream_customer_rfm_writes_its_folders_unsorted(spark, shop, large_tables, write_sorts):
+    result = all_queries()["stream_customer_rfm"](spark, shop)
+    assert_matches_sql(result, check_sql("stream_customer_rfm"), shop)
+    assert write_sorts and not any(write_sorts)

@@ -10,6 +10,7 @@ from tillroll.session import changed_settings
 from tillroll.sources import files
 from tillroll.sources.exports import restore_exports
 from tillroll.sources.scratch import scratch_path
+from tillroll.sources.writing import write_folders
 from tillroll.streaming.runner import read_arrivals
 
 
@@ -27,7 +28,7 @@ def backfill(
     spark = history.sparkSession
     staged = scratch_path(spark, "instalments")
     spans = history.withColumn("instalment", _equal_spans(history, arrived_at, instalments))
-    spans.write.partitionBy("instalment").parquet(staged)
+    write_folders(spans, staged, "instalment")
     _deliver(spark, staged, instalments, lambda inbox, checkpoint: job(read_arrivals(spark, inbox, table), checkpoint))
 
 
