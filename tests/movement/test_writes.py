@@ -29,3 +29,9 @@ def test_stream_customer_rfm_writes_its_folders_unsorted(spark, shop, large_tabl
     result = all_queries()["stream_customer_rfm"](spark, shop)
     assert_matches_sql(result, check_sql("stream_customer_rfm"), shop)
     assert write_sorts and not any(write_sorts)
+
+
+def test_stream_daily_sales_writes_its_folders_unsorted(spark, shop, large_tables, write_sorts):
+    result = all_queries()["stream_daily_sales"](spark, shop)
+    assert_matches_sql(result, check_sql("stream_daily_sales"), shop)
+    assert write_sorts and not any(write_sorts)
