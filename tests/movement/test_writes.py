@@ -35,3 +35,9 @@ def test_stream_daily_sales_writes_its_folders_unsorted(spark, shop, large_table
     result = all_queries()["stream_daily_sales"](spark, shop)
     assert_matches_sql(result, check_sql("stream_daily_sales"), shop)
     assert write_sorts and not any(write_sorts)
+
+
+def test_stream_dim_product_writes_its_folders_unsorted(spark, shop, large_tables, write_sorts):
+    result = all_queries()["stream_dim_product"](spark, shop)
+    assert_matches_sql(result, check_sql("stream_dim_product"), shop)
+    assert write_sorts and not any(write_sorts)
