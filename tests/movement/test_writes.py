@@ -47,3 +47,9 @@ def test_stream_fact_routing_writes_its_folders_unsorted(spark, shop, large_tabl
     result = all_queries()["stream_fact_routing"](spark, shop)
     assert_matches_sql(result, check_sql("stream_fact_routing"), shop)
     assert write_sorts and not any(write_sorts)
+
+
+def test_stream_quick_cancellations_writes_its_folders_unsorted(spark, shop, large_tables, write_sorts):
+    result = all_queries()["stream_quick_cancellations"](spark, shop)
+    assert_matches_sql(result, check_sql("stream_quick_cancellations"), shop)
+    assert write_sorts and not any(write_sorts)
