@@ -39,3 +39,9 @@ def test_silver_clean_joins_only_misdescribed_lines(spark, shop, joined_lines):
     result = all_queries()["silver_clean"](spark, shop)
     assert_matches_sql(result, check_sql("silver_clean"), shop)
     assert 20 <= sum(joined_lines) < 100
+
+
+def test_sql_reports_joins_only_misdescribed_lines(spark, shop, joined_lines):
+    result = all_queries()["sql_reports"](spark, shop)
+    assert_matches_sql(result, check_sql("sql_reports"), shop)
+    assert 20 <= sum(joined_lines) < 100
