@@ -1,5 +1,6 @@
 from tests.comparison import assert_matches_sql
-from tillroll.operators import inspection
+from tillroll.operators import grouping, inspection
+from tillroll.plans import refresh
 from tillroll.queries import all_queries, check_sql
 from tillroll.sources.tables import read_lines
 
@@ -9,3 +10,10 @@ def test_only_sifted_lines_are_shuffled_to_find_duplicates(spark, shop, large_ta
     assert spark.read.parquet(*suspects.inputFiles()).count() < 100
     result = all_queries()["duplicate_lines"](spark, shop)
     assert_matches_sql(result, check_sql("duplicate_lines"), shop)
+
+
+def test_favourites_are_the_same_when_large_customers_are_summarised_apart(spark, lake, awkward_shop, monkeypatch):
+    monkeypatch.setattr(grouping, "LARGE_GROUP", 20)
+    refresh.silver_stage(lake, read_lines(spark, awkward_shop))
+    refresh.gold_stage(lake)
+    assert_matches_sql(lake.read("gold/most_purchased_products"), check_sql("most_purchased_products"), awkward_shop)
