@@ -1,4 +1,6 @@
-from tests.comparison import assert_matches_sql
+import pytest
+
+from tests.comparison import assert_matches_sql, plan_of
 from tillroll.operators import grouping, inspection
 from tillroll.plans import refresh
 from tillroll.queries import all_queries, check_sql
@@ -17,3 +19,11 @@ def test_favourites_are_the_same_when_large_customers_are_summarised_apart(spark
     refresh.silver_stage(lake, read_lines(spark, awkward_shop))
     refresh.gold_stage(lake)
     assert_matches_sql(lake.read("gold/most_purchased_products"), check_sql("most_purchased_products"), awkward_shop)
+
+
+@pytest.mark.parametrize("large_group", [3, grouping.LARGE_GROUP])
+def test_the_products_of_invoices_are_counted_in_tasks_sized_for_them(spark, awkward_shop, monkeypatch, large_group):
+    monkeypatch.setattr(grouping, "LARGE_GROUP", large_group)
+    result = all_queries()["invoice_totals"](spark, awkward_shop)
+    assert_matches_sql(result, check_sql("invoice_totals"), awkward_shop)
+    assert "REPARTITION_BY_NUM" in plan_of(result)

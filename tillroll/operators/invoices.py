@@ -7,6 +7,8 @@ from tillroll.functions.lines import is_adjustment, is_cancellation, is_fee, lin
 from tillroll.functions.measures import first_known, total
 from tillroll.operators.cleaning import parse_times
 from tillroll.operators.frames import known
+from tillroll.operators.grouping import summarise_groups
+from tillroll.sources.scratch import materialize
 
 
 def invoice_subtotals(lines: DataFrame, *by: str | Column) -> DataFrame:
@@ -50,7 +52,8 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
             total("value", F.col("is_fee")).cast("double").alias("fee_value"),
         )
     )
-    products = invoiced.where(~is_fee()).groupBy("invoiceno").agg(F.count_distinct("stockcode").alias("products"))
+    headers = materialize(headers, "headers")
+    products = summarise_groups(invoiced.where(~is_fee()), "invoiceno", headers, _product_counts)
     return headers.join(products, "invoiceno", "left").select(
         "invoiceno",
         F.when(is_cancellation(), "Cancellation").when(is_adjustment(), "Adjustment").otherwise("Order").alias("kind"),
@@ -65,5 +68,9 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def _product_counts(goods: DataFrame) -> DataFrame:
+    return goods.groupBy("invoiceno").agg(F.count_distinct("stockcode").alias("products"))
+
+
 def _sums() -> list[Column]:
     return [F.count("*").alias("line_count"), F.sum("quantity").alias("units"), F.sum(line_value()).alias("value")]
