@@ -51,3 +51,9 @@ def test_gold_star_build_joins_only_misdescribed_lines(spark, shop, joined_lines
     result = all_queries()["gold_star_build"](spark, shop)
     assert_matches_sql(result, check_sql("gold_star_build"), shop)
     assert 20 <= sum(joined_lines) < 100
+
+
+def test_uniqueness_joins_only_misdescribed_lines(spark, shop, joined_lines):
+    result = all_queries()["uniqueness"](spark, shop)
+    assert_matches_sql(result, check_sql("uniqueness"), shop)
+    assert 20 <= sum(joined_lines) < 100
