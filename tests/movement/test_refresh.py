@@ -1,6 +1,10 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
+
 from tests.samples import WORKED_EXAMPLE, rows_of, write_export
 from tillroll.plans import refresh, update
-from tillroll.sources.lake import SILVER_LINES
+from tillroll.sources.lake import BRONZE_LINES, SILVER_LINES
 from tillroll.sources.tables import read_lines
 
 
@@ -22,3 +26,12 @@ def test_a_resumed_refresh_neither_joins_nor_sorts_all_lines(shop, lake, warehou
     assert len(joined_lines) == 1 and 20 <= joined_lines[0] < 100
     assert write_sorts == [False, False]
     assert warehouse.table("fact_all").count() == 1015
+
+
+def test_a_refresh_stores_line_ids_as_differences(shop, lake):
+    refresh.bronze_stage(lake, read_lines(lake.spark, shop))
+    refresh.silver_stage(lake)
+    for table in (BRONZE_LINES, SILVER_LINES):
+        ids = [pq.read_metadata(path).row_group(0).column(0) for path in Path(lake.path(table)).rglob("*.parquet")]
+        assert sum(column.num_values for column in ids) == 1015
+        assert all("DELTA_BINARY_PACKED" in column.encodings for column in ids)

@@ -7,6 +7,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+FORMAT_SETTING = "parquet.writer.version"
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 # The files that a task may keep open, and the bytes that it buffers for each.
 OPEN_FILES = 32
@@ -17,8 +18,13 @@ _lock = Lock()
 
 
 def compact_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that compresses with Zstandard, unless the session names a codec."""
-    return rows.write.option("compression", rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd"))
+    """A writer that uses Zstandard and Parquet's delta encodings, unless the session names a codec or a version.
+
+    Rising numbers such as line ids then take a few bits each.
+    """
+    settings = rows.sparkSession.conf
+    writer = rows.write.option("compression", settings.get("spark.sql.parquet.compression.codec", "zstd"))
+    return writer.option(FORMAT_SETTING, settings.get(FORMAT_SETTING, "v2"))
 
 
 def write_folders(rows: DataFrame, path: str, column: str, mode: str = "error", **options: str) -> None:
