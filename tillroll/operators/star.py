@@ -19,11 +19,14 @@ from tillroll.functions.times import calendar_parts
 from tillroll.operators.cleaning import dated, description_counts, parse_times
 from tillroll.operators.frames import as_doubles, join_null_safe, listed, union_all
 from tillroll.operators.ordering import row_number, with_running
+from tillroll.operators.sieve import outgrows_broadcast
 
 FACT_COLUMNS = (
     "invoiceno", "stockcode", "customerid", "dateid", "quantity", "unitprice", "total_value", "countryid",
     "transactiontype", "invoicedate",
 )
+# The most invoice times that are broadcast: every minute of three years.
+BROADCAST_TIMES = 1_600_000
 
 
 def dim_country(lines: DataFrame) -> DataFrame:
@@ -95,7 +98,17 @@ def routed_lines(lines: DataFrame) -> DataFrame:
 def fact_table(lines: DataFrame, countries: DataFrame, dates: DataFrame) -> DataFrame:
     """Sales, fees and cancellations in one pass over the lines, with their time and the stored dimensions' keys."""
     facts = join_null_safe(routed_lines(parse_times(lines)), countries, ["country"])
-    return join_null_safe(facts, dates.select("dateid", "invoicedate"), ["invoicedate"]).select(*FACT_COLUMNS)
+    return join_null_safe(facts, date_keys(dates), ["invoicedate"]).select(*FACT_COLUMNS)
+
+
+def date_keys(dates: DataFrame) -> DataFrame:
+    """The keys and times of a stored date dimension, ready for a join that leaves the facts where they are.
+
+    The calendar bounds this table, not the number of lines. So it is worth broadcasting beyond the session's threshold:
+    a shuffle would move every fact, and scatter each month over all tasks.
+    """
+    keys = dates.select("dateid", "invoicedate")
+    return F.broadcast(keys) if outgrows_broadcast(dates) and dates.count() <= BROADCAST_TIMES else keys
 
 
 def facts_of_type(facts: DataFrame, transaction_type: str) -> DataFrame:

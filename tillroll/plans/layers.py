@@ -146,7 +146,7 @@ def period_facts(lake: Lake, first_day: date, last_day: date) -> DataFrame:
     bounds = (F.lit(day.isoformat()).cast("date") for day in (first_day, last_day))
     times = lake.read("gold/dim_date").where(day_of("invoicedate").between(*bounds))
     facts = lake.read(FACTS, months_between(first_day, last_day))
-    return facts.join(times.select("dateid", "invoicedate"), "dateid").select(*facts.columns, "invoicedate")
+    return facts.join(star.date_keys(times), "dateid").select(*facts.columns, "invoicedate")
 
 
 def check_gross_sales(metrics: DataFrame, facts: DataFrame) -> None:
