@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql
 from tests.samples import rows_of
-from tillroll.operators import sieve
+from tillroll.operators import cleaning, sieve
 from tillroll.queries import all_queries, check_sql
 from tillroll.sources.scratch import materialize
 
@@ -57,3 +57,19 @@ def test_uniqueness_joins_only_misdescribed_lines(spark, shop, joined_lines):
     result = all_queries()["uniqueness"](spark, shop)
     assert_matches_sql(result, check_sql("uniqueness"), shop)
     assert 20 <= sum(joined_lines) < 100
+
+
+@pytest.fixture
+def misnamed_lines(spark, configure):
+    """Made-up lines of 500 products. 1,000 misname the first product, and one each lacks the name of the next 50."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100"})
+    number = F.col("id")
+    product = F.when(number < 500, number).when(number < 1500, 0).otherwise(number - 1499).cast("string")
+    name = F.when(number < 500, F.concat(F.lit("MUG "), product)).when(number < 1500, "OLD MUG")
+    return spark.range(1550).select(number.alias("line_id"), product.alias("stockcode"), name.alias("description"))
+
+
+def test_a_frequent_wrong_wording_is_mended_without_shuffling_its_lines(joined_lines, misnamed_lines):
+    repaired = cleaning.repair_descriptions(misnamed_lines)
+    assert rows_of(repaired) == rows_of(misnamed_lines.withColumn("description", F.concat(F.lit("MUG "), "stockcode")))
+    assert 50 <= sum(joined_lines) < 100

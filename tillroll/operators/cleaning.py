@@ -1,5 +1,7 @@
 """From bronze to silver: one description per product, and invoice times as timestamps. No line is ever dropped."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -7,7 +9,7 @@ from pyspark.sql.types import StringType
 from tillroll.functions.measures import first_known, total
 from tillroll.functions.times import parse_invoice_time
 from tillroll.operators.frames import join_null_safe, known, look_up, union_all
-from tillroll.operators.sieve import outgrows_broadcast, sift
+from tillroll.operators.sieve import broadcast_limit, outgrows_broadcast, sift
 from tillroll.sources.scratch import materialize
 
 
@@ -46,20 +48,25 @@ def repair_descriptions(bronze: DataFrame) -> DataFrame:
 def with_descriptions(lines: DataFrame, products: DataFrame, wordings: DataFrame | None = None) -> DataFrame:
     """Give every line the ``productdescription`` of its stock code, if ``products`` has one.
 
-    Most lines have it already, so only the others are joined with a catalogue that is too large to broadcast. Passing
-    the lines' stored ``description_counts`` as ``wordings`` saves the pass that finds them.
+    Of a catalogue that is too large to broadcast, the descriptions that mend most lines are broadcast all the same.
+    Most lines need none, so only the few that are left are shuffled. Passing the lines' stored ``description_counts``
+    as ``wordings`` saves the pass that finds them.
     """
     products, name = materialize(products, "descriptions"), F.coalesce("productdescription", "description")
 
-    def described(rows: DataFrame) -> DataFrame:
-        return look_up(rows, products, "stockcode").withColumn("description", name).select(*lines.columns)
+    def described(joined: DataFrame) -> DataFrame:
+        return joined.withColumn("description", name).select(*lines.columns)
 
     if not outgrows_broadcast(products):
-        return described(lines)
+        return described(look_up(lines, products, "stockcode"))
     wordings, keys = description_counts(lines) if wordings is None else wordings, ["stockcode", "description"]
-    wrong = wordings.join(products, "stockcode").where(~name.eqNullSafe(F.col("description"))).select(*keys)
-    doubtful, right = sift(lines, materialize(wrong, "wrong-wordings"), keys)
-    return union_all([right, described(doubtful)])
+    wrong = wordings.join(products, "stockcode").where(~name.eqNullSafe(F.col("description")))
+    wrong = materialize(wrong.select(*keys, "productdescription", "line_count"), "wrong-wordings")
+    common = F.broadcast(_most_needed(wrong))
+    rare = wrong.join(common, "stockcode", "left_anti")
+    doubtful, others = sift(lines, rare, keys)
+    shuffled = look_up(doubtful, products, "stockcode")
+    return described(union_all([others, described(shuffled)]).join(common, "stockcode", "left"))
 
 
 def first_descriptions(lines: DataFrame) -> DataFrame:
@@ -158,5 +165,16 @@ def first_wordings(wordings: DataFrame) -> DataFrame:
     return known(wordings, "stockcode").groupBy("stockcode").agg(first)
 
 
+def _most_needed(wrong: DataFrame) -> DataFrame:
+    """The products behind the most frequent of the stored ``wrong`` wordings, as many as the session broadcasts."""
+    # Four tiers for each doubling of the count make at most 253 rows to collect.
+    tier = F.floor(4 * F.log2("line_count"))
+    text_bytes = F.sum(F.octet_length("stockcode") + F.octet_length("productdescription"))
+    sizes = dict(sorted(wrong.groupBy(tier).agg(text_bytes).collect(), reverse=True))
+    limit = broadcast_limit(wrong.sparkSession)
+    fitting = [number for number, size in zip(sizes, accumulate(sizes.values())) if size <= limit]
+    return wrong.where(tier.isin(fitting)).select("stockcode", "productdescription").dropDuplicates(["stockcode"])
+
+
 def _has_time_as_text(lines: DataFrame) -> bool:
     return isinstance(lines.schema["invoicedate"].dataType, StringType)

@@ -8,7 +8,7 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources import files
@@ -22,14 +22,18 @@ MAX_WORDS = 1 << 19
 INFLATION = 3
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which the session broadcasts a table; negative if it never does."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def outgrows_broadcast(stored: DataFrame) -> bool:
     """Whether the session broadcasts small tables, but this result of ``materialize`` may be too large for that."""
     spark = stored.sparkSession
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
-    limit = int(number) * 1024 ** "bkmgtp".index(unit or "b")
     folders = {path.rpartition("/")[0] for path in stored.inputFiles()}
-    return 0 < limit < INFLATION * sum(files.bytes_under(spark, folder) for folder in folders)
+    return 0 < broadcast_limit(spark) < INFLATION * sum(files.bytes_under(spark, folder) for folder in folders)
 
 
 def sift(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
