@@ -73,3 +73,18 @@ def test_a_frequent_wrong_wording_is_mended_without_shuffling_its_lines(joined_l
     repaired = cleaning.repair_descriptions(misnamed_lines)
     assert rows_of(repaired) == rows_of(misnamed_lines.withColumn("description", F.concat(F.lit("MUG "), "stockcode")))
     assert 50 <= sum(joined_lines) < 100
+
+
+@pytest.mark.parametrize("max_words", [1, sieve.MAX_WORDS])
+def test_only_products_with_lines_to_mend_are_shuffled(misnamed_lines, monkeypatch, max_words):
+    sizes, look_up = [], cleaning.look_up
+
+    def counting(rows, table, key):
+        sizes.append(table.count())
+        return look_up(rows, table, key)
+
+    monkeypatch.setattr(sieve, "MAX_WORDS", max_words)
+    monkeypatch.setattr(cleaning, "look_up", counting)
+    repaired = cleaning.repair_descriptions(misnamed_lines)
+    assert rows_of(repaired) == rows_of(misnamed_lines.withColumn("description", F.concat(F.lit("MUG "), "stockcode")))
+    assert sizes == [50]

@@ -65,7 +65,8 @@ def with_descriptions(lines: DataFrame, products: DataFrame, wordings: DataFrame
     common = F.broadcast(_most_needed(wrong))
     rare = wrong.join(common, "stockcode", "left_anti")
     doubtful, others = sift(lines, rare, keys)
-    shuffled = look_up(doubtful, products, "stockcode")
+    # A line that passes the sieve by chance may find no product here: it is right already, or ``common`` mends it.
+    shuffled = look_up(doubtful, rare.select("stockcode", "productdescription"), "stockcode")
     return described(union_all([others, described(shuffled)]).join(common, "stockcode", "left"))
 
 
