@@ -1,6 +1,9 @@
 """Starting a streaming job from history: a stored table is fed to it in the instalments it once arrived in."""
 
+import math
 from collections.abc import Callable
+from itertools import pairwise
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +14,10 @@ from tillroll.sources import files
 from tillroll.sources.exports import restore_exports
 from tillroll.sources.scratch import scratch_path
 from tillroll.sources.writing import write_folders
-from tillroll.streaming.runner import read_arrivals
+from tillroll.streaming.runner import MAX_BATCH_BYTES, read_arrivals
+
+# The bytes of a batch's files whose keys one task may aggregate.
+BYTES_PER_STORE = 32 << 20
 
 
 def backfill(
@@ -42,20 +48,27 @@ def backfill_exports(archive: DataFrame, job: Callable[[str, str], StreamingQuer
 def _deliver(spark: SparkSession, staged: str, instalments: int, job: Callable[[str, str], StreamingQuery]) -> None:
     inbox, checkpoint = scratch_path(spark, "inbox"), scratch_path(spark, "checkpoint")
     names = files.subfolders(spark, staged)
-    for number in range(instalments):
-        arriving = names[number * len(names) // instalments : (number + 1) * len(names) // instalments]
+    bounds = [number * len(names) // instalments for number in range(instalments + 1)]
+    arrivals = [names[start:end] for start, end in pairwise(bounds)]
+    sizes = [sum(files.bytes_under(spark, quote(f"{staged}/{name}")) for name in arriving) for arriving in arrivals]
+    settings = _state_stores(spark, min(max(sizes), MAX_BATCH_BYTES))
+    for arriving in arrivals:
         for name in arriving:
             files.move_into(spark, f"{staged}/{name}", inbox)
         if arriving:
-            with changed_settings(spark, _state_per_core(spark)):
+            with changed_settings(spark, settings):
                 query = job(inbox, checkpoint)
             query.awaitTermination()
 
 
-def _state_per_core(spark: SparkSession) -> dict[str, str]:
-    """A stream opens a state store per shuffle partition and never merges them, so more than one per core is waste."""
+def _state_stores(spark: SparkSession, batch_bytes: int) -> dict[str, str]:
+    """A stream opens a state store per shuffle partition, and never merges or splits them.
+
+    For small batches more than one per core is waste. Large ones need more, since a task holds all keys that a batch
+    brings to its store in memory.
+    """
     setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
-    return {setting: str(cores)} if cores < int(spark.conf.get(setting)) else {}
+    return {setting: str(max(min(cores, int(spark.conf.get(setting))), math.ceil(batch_bytes / BYTES_PER_STORE)))}
 
 
 def _equal_spans(rows: DataFrame, time: str, count: int) -> Column:

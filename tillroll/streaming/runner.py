@@ -16,16 +16,19 @@ from tillroll.session import changed_settings
 from tillroll.sources.scratch import scratch_scope
 from tillroll.sources.tables import SCHEMAS, read_if_present
 
-# State in RocksDB, of which a batch uploads only its changes.
+MAX_BATCH_BYTES = 16 << 30
+
+# State in RocksDB, of which a batch uploads only its changes. An executor's stores share one memory budget.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, max_batch_bytes: int = 16 << 30) -> DataFrame:
+def read_arrivals(spark: SparkSession, folder: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """A stream of the Parquet files that arrive under ``folder``, with the declared schema of ``table``.
 
     A backlog is worked off in several batches, which also bounds what one hot key can send to a single task.
