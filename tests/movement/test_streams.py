@@ -23,3 +23,11 @@ def test_large_instalments_get_more_state_stores(spark, configure, shop, tmp_pat
     queries = backfilled(aggregates.maintain_daily_sales, table, shop)
     assert all(query.lastProgress.stateOperators[0].numShufflePartitions > 1 for query in queries)
     assert_matches_sql(table.read().drop("batch_id"), check_sql("stream_daily_sales"), shop)
+
+
+def test_products_are_maintained_without_sorting_the_lines(spark, awkward_shop, tmp_path, capsys):
+    table = aggregates.product_table(spark, str(tmp_path))
+    backfilled(aggregates.maintain_products, table, awkward_shop)[-1].explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Sort" not in plan
+    assert_matches_sql(table.read(), check_sql("stream_dim_product"), awkward_shop)

@@ -11,10 +11,11 @@ from tillroll.functions.lines import customer_key, is_sale, line_value
 from tillroll.functions.measures import first_known, is_finite, percentage, to_pennies
 from tillroll.functions.times import day_of
 from tillroll.operators.cleaning import dated, parse_times
-from tillroll.operators.frames import join_null_safe, known
+from tillroll.operators.frames import join_null_safe, known, union_all
 from tillroll.operators.marts import with_recency
 from tillroll.operators.monitoring import is_success
 from tillroll.sources.keyed_table import KeyedTable
+from tillroll.sources.scratch import materialize
 from tillroll.streaming.runner import for_each_change
 
 
@@ -56,18 +57,32 @@ def product_table(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def maintain_products(table: KeyedTable, lines: DataFrame, checkpoint: str) -> StreamingQuery:
-    """Every stock code with its first description in file order, even if that line arrives after others."""
-    products = (
+    """Every stock code with its first description in file order, even if that line arrives after others.
+
+    Picking a text per group would make each task sort all its lines. The state therefore has only numbers: a row per
+    code, and a row per code and wording. The earliest of the changed wordings and the stored one names the product.
+    """
+    is_code_row = F.col("description").isNull()
+    state = (
         known(lines, "stockcode")
-        .groupBy("stockcode")
-        .agg(
-            first_known("description").alias("productdescription"),
-            F.min(F.when(F.col("description").isNotNull(), F.col("line_id"))).alias("description_line_id"),
-            F.min("line_id").alias("first_line_id"),
-            F.count("*").alias("line_count"),
-        )
+        .withColumn("description", _itself_and_null("description"))
+        .groupBy("stockcode", "description")
+        .agg(F.min("line_id").alias("first_line_id"), F.count("*").alias("line_count"))
     )
-    return for_each_change(products, lambda changed, _: table.upsert(changed), checkpoint)
+
+    def store(changed: DataFrame, _: int) -> None:
+        offers = changed.select(
+            "stockcode",
+            F.col("description").alias("productdescription"),
+            F.when(~is_code_row, F.col("first_line_id")).alias("description_line_id"),
+            "first_line_id",
+            "line_count",
+        )
+        updates = materialize(_merged_products(offers), "changed-products")
+        stored = table.read().join(updates, "stockcode", "left_semi")
+        table.upsert(_merged_products(union_all([stored, updates])))
+
+    return for_each_change(state, store, checkpoint)
 
 
 def health_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -94,6 +109,21 @@ def maintain_health(table: KeyedTable, log: DataFrame, checkpoint: str, window_d
     return for_each_change(health, lambda changed, _: table.upsert(changed), checkpoint)
 
 
+def _merged_products(rows: DataFrame) -> DataFrame:
+    """One row per code. Line counts are running totals that only rise, so the highest is that of the code now."""
+    return rows.groupBy("stockcode").agg(
+        first_known("productdescription", "description_line_id").alias("productdescription"),
+        F.min("description_line_id").alias("description_line_id"),
+        F.min("first_line_id").alias("first_line_id"),
+        F.max("line_count").alias("line_count"),
+    )
+
+
+def _itself_and_null(name: str) -> Column:
+    """Makes each row count towards its value of column ``name``, and once towards the total that null stands for."""
+    return F.explode(F.when(F.col(name).isNull(), F.array(name)).otherwise(F.array(name, F.lit(None))))
+
+
 def _maintain_with_invoice_count(
     table: KeyedTable, rows: DataFrame, totals: dict[str, Column], count_name: str, checkpoint: str
 ) -> StreamingQuery:
@@ -105,9 +135,8 @@ def _maintain_with_invoice_count(
     twice.
     """
     is_key_row = F.col("invoiceno").isNull()
-    both_rows = F.when(is_key_row, F.array("invoiceno")).otherwise(F.array("invoiceno", F.lit(None)))
     state = (
-        rows.withColumns({"invoiceno": F.explode(both_rows), "batch_time": F.current_timestamp()})
+        rows.withColumns({"invoiceno": _itself_and_null("invoiceno"), "batch_time": F.current_timestamp()})
         .groupBy(*table.keys, "invoiceno")
         .agg(
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
