@@ -1,7 +1,8 @@
+from tests import samples
 from tests.comparison import assert_matches_sql
-from tillroll.queries import check_sql
+from tillroll.queries import all_queries, check_sql
 from tillroll.sources.tables import read_lines
-from tillroll.streaming import aggregates, backfill
+from tillroll.streaming import aggregates, alerts, backfill
 
 
 def backfilled(job, table, shop):
@@ -31,3 +32,20 @@ def test_products_are_maintained_without_sorting_the_lines(spark, awkward_shop,
     plan = capsys.readouterr().out
     assert "StateStoreSave" in plan and "Sort" not in plan
     assert_matches_sql(table.read(), check_sql("stream_dim_product"), awkward_shop)
+
+
+def test_only_sales_near_a_return_are_joined_for_alerts(spark, tmp_path, monkeypatch):
+    sales = [{"stockcode": f"P{number}", "customerid": 7, "invoicedate": "1/2/2023 23:00"} for number in range(1000)]
+    returns = [{**sale, "invoiceno": "C1", "quantity": -1, "invoicedate": "1/3/2023 9:00"} for sale in sales[:5]]
+    shop = samples.write_folder(tmp_path, {"invoice_lines": samples.line_rows([*sales, *returns])})
+    joined, pair_up = [], alerts.cancelled_within_a_day
+
+    def counting(sold, returned):
+        joined.append(sold.count())
+        return pair_up(sold, returned)
+
+    monkeypatch.setattr(alerts, "cancelled_within_a_day", counting)
+    result = all_queries()["stream_quick_cancellations"](spark, shop)
+    assert result.count() == 5
+    assert_matches_sql(result, check_sql("stream_quick_cancellations"), shop)
+    assert 5 <= max(joined) < 100

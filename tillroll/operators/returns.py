@@ -1,6 +1,6 @@
 """Cancellations related to the sales they take back. A cancellation never names its original invoice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import holds, is_fee, is_return, is_sale, line_value
@@ -9,6 +9,7 @@ from tillroll.functions.times import day_of, whole_minutes
 from tillroll.operators.cleaning import dated
 from tillroll.operators.frames import known
 from tillroll.operators.ordering import running_max, running_sum, with_running
+from tillroll.operators.sieve import sift
 from tillroll.sources.scratch import materialize
 
 # Sales and returns are related per customer and product, by time; at one time, sales come first.
@@ -97,6 +98,17 @@ def allocate_returns(lines: DataFrame) -> DataFrame:
     )
 
 
+def sales_near_returns(moved: DataFrame) -> DataFrame:
+    """A small superset of the sales among ``movements`` whose holding has a return on their day or the next.
+
+    No sale is shuffled or sorted to find them.
+    """
+    keys, by_day = [*_HOLDING, "day"], moved.withColumn("day", day_of("invoicedate"))
+    wanted = by_day.where(F.col("is_return")).select(*keys).withColumn("day", _day_or_day_before())
+    near, _ = sift(by_day.where(~F.col("is_return")), materialize(wanted, "return-days"), keys)
+    return near.drop("day")
+
+
 def cancelled_within_a_day(sales: DataFrame, returns: DataFrame) -> DataFrame:
     """The pairs of a sale and a return of the same holding at most 24 hours later. Both sides are ``movements``.
 
@@ -106,11 +118,10 @@ def cancelled_within_a_day(sales: DataFrame, returns: DataFrame) -> DataFrame:
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*_HOLDING, day_of("invoicedate").alias("day"), F.struct(*rows.columns).alias(name))
 
-    either_day = F.explode(F.array(F.date_sub("day", 1), "day"))
     minutes = whole_minutes(F.col("sale.invoicedate"), F.col("cancel.invoicedate"))
     return (
         side(sales, "sale")
-        .join(side(returns, "cancel").withColumn("day", either_day), [*_HOLDING, "day"])
+        .join(side(returns, "cancel").withColumn("day", _day_or_day_before()), [*_HOLDING, "day"])
         .where(minutes.between(0, 24 * 60))
         .select(
             F.col("sale.line_id").alias("sale_line_id"),
@@ -123,6 +134,10 @@ def cancelled_within_a_day(sales: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
+def _day_or_day_before() -> Column:
+    return F.explode(F.array(F.date_sub("day", 1), "day"))
+
+
 def _contested_movements(lines: DataFrame) -> DataFrame:
     """The movements of the few holdings that have a return. Only those need ordering."""
     returned = known(lines, *_HOLDING).where(is_return()).select(*_HOLDING).distinct()

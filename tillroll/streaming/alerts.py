@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.times import days
 from tillroll.operators.frames import union_all
-from tillroll.operators.returns import cancelled_within_a_day, movements
+from tillroll.operators.returns import cancelled_within_a_day, movements, sales_near_returns
 from tillroll.streaming.runner import BatchedTable, for_each_batch
 
 _MOVEMENTS = (
@@ -37,9 +37,10 @@ def alert_quick_cancellations(alerts: BatchedTable, lines: DataFrame, checkpoint
         earliest = new.agg(F.min("invoicedate") - days(1)).scalar()
         latest = new.agg(F.max("invoicedate") + days(1)).scalar()
         old = seen.read(before=batch_id).where(F.col("invoicedate").between(earliest, latest))
+        sales = sales_near_returns(union_all([old, new.withColumn("is_new", F.lit(True))]))
         pairs = [
-            cancelled_within_a_day(union_all([old, new]).where(~returned), new.where(returned)),
-            cancelled_within_a_day(new.where(~returned), old.where(returned)),
+            cancelled_within_a_day(sales, new.where(returned)),
+            cancelled_within_a_day(sales.where("is_new"), old.where(returned)),
         ]
         alerts.write(union_all(pairs), batch_id)
 
