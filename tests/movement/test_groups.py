@@ -27,3 +27,22 @@ def test_the_products_of_invoices_are_counted_in_tasks_sized_for_them(spark, awk
     result = all_queries()["invoice_totals"](spark, awkward_shop)
     assert_matches_sql(result, check_sql("invoice_totals"), awkward_shop)
     assert "REPARTITION_BY_NUM" in plan_of(result)
+
+
+@pytest.fixture
+def stored_tables(monkeypatch) -> dict:
+    """What the search for duplicates stores, by label."""
+    tables, materialize = {}, inspection.materialize
+
+    def recording(rows, label):
+        tables[label] = materialize(rows, label)
+        return tables[label]
+
+    monkeypatch.setattr(inspection, "materialize", recording)
+    return tables
+
+
+def test_duplicates_are_found_by_one_number_that_is_not_stored_with_the_lines(spark, shop, large_tables, stored_tables):
+    assert_matches_sql(all_queries()["duplicate_lines"](spark, shop), check_sql("duplicate_lines"), shop)
+    assert [kind for _, kind in stored_tables["fingerprints"].dtypes] == ["bigint"]
+    assert stored_tables["sifted"].columns == read_lines(spark, shop).columns

@@ -108,22 +108,21 @@ def duplicate_lines(silver: DataFrame) -> DataFrame:
 def possible_duplicates(lines: DataFrame) -> DataFrame:
     """A small superset of the lines that have a twin in their delivery, found by shuffling a few bytes per line.
 
-    The fingerprints leave out the columns that cleaning rewrites. The lines of a delivered invoice share the longer one
-    and are shuffled together, so it compresses to almost nothing.
+    The fingerprint leaves out the columns that cleaning rewrites. The lines of a delivered invoice differ only in its
+    two lowest bytes and are shuffled together, so the rest compresses to almost nothing.
     """
-    fingerprints = {
-        "_invoice": F.xxhash64("data_ingestao", "invoiceno"),
-        "_item": F.hash("stockcode", "quantity", "unitprice", "customerid").bitwiseAND(0xFFFF),
-    }
+    invoice = F.xxhash64("data_ingestao", "invoiceno")
+    item = F.hash("stockcode", "quantity", "unitprice", "customerid").bitwiseAND(0xFFFF)
+    fingerprints = {"_fingerprint": invoice.bitwiseXOR(item), "_invoice": invoice}
 
     def repeated(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*fingerprints).count().where(F.col("count") > 1).drop("count")
+        return rows.groupBy(*fingerprints).count().where(F.col("count") > 1).select("_fingerprint")
 
     marked = lines.withColumns(fingerprints)
     sizes = materialize(marked.groupBy("_invoice").agg(F.count("*").alias("line_count")), "invoice-sizes")
     shared = materialize(summarise_groups(marked, "_invoice", sizes, repeated), "fingerprints")
     if outgrows_broadcast(shared):
-        doubtful, _ = sift(marked, shared, list(fingerprints))
+        doubtful, _ = sift(marked, shared, ["_fingerprint"])
         # Stored, or Spark would move the join below the sieve and shuffle every line after all.
-        marked = materialize(doubtful, "sifted")
-    return marked.join(shared, list(fingerprints), "left_semi").drop(*fingerprints)
+        marked = materialize(doubtful.drop(*fingerprints), "sifted").withColumns(fingerprints)
+    return marked.join(shared, "_fingerprint", "left_semi").drop(*fingerprints)
