@@ -2,8 +2,9 @@ import pytest
 
 from tests.comparison import assert_matches_sql, plan_of
 from tillroll.operators import grouping, inspection
-from tillroll.plans import refresh
+from tillroll.plans import layers, refresh
 from tillroll.queries import all_queries, check_sql
+from tillroll.sources.lake import CLEANING_REPORT
 from tillroll.sources.tables import read_lines
 
 
@@ -46,3 +47,12 @@ def test_duplicates_are_found_by_one_number_that_is_not_stored_with_the_lines(sp
     assert_matches_sql(all_queries()["duplicate_lines"](spark, shop), check_sql("duplicate_lines"), shop)
     assert [kind for _, kind in stored_tables["fingerprints"].dtypes] == ["bigint"]
     assert stored_tables["sifted"].columns == read_lines(spark, shop).columns
+
+
+@pytest.mark.parametrize("large_group", [250, grouping.LARGE_GROUP])
+def test_silver_counts_its_duplicates_without_a_row_per_invoice(shop, lake, stored_tables, monkeypatch, large_group):
+    monkeypatch.setattr(inspection, "INVOICE_LOTS", 4)
+    monkeypatch.setattr(grouping, "LARGE_GROUP", large_group)
+    layers.build_silver(lake, read_lines(lake.spark, shop))
+    assert lake.read(CLEANING_REPORT).first().duplicates == 5
+    assert max(table.count() for table in stored_tables.values()) < 20

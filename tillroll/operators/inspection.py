@@ -17,6 +17,8 @@ from tillroll.sources.tables import EXPORT_COLUMNS, LINE_COLUMNS
 
 LISTED_COLUMNS = ("line_id", *EXPORT_COLUMNS)
 OUTLIER_COLUMNS = ("line_id", "invoiceno", "stockcode", "customerid", "quantity")
+# Invoices are counted and dealt to tasks in this many lots, so the table of their sizes doesn't grow with them.
+INVOICE_LOTS = 1 << 14
 
 
 def preview(rows: DataFrame, count: int = 5, order: str = "line_id") -> DataFrame:
@@ -113,14 +115,14 @@ def possible_duplicates(lines: DataFrame) -> DataFrame:
     """
     invoice = F.xxhash64("data_ingestao", "invoiceno")
     item = F.hash("stockcode", "quantity", "unitprice", "customerid").bitwiseAND(0xFFFF)
-    fingerprints = {"_fingerprint": invoice.bitwiseXOR(item), "_invoice": invoice}
+    fingerprints = {"_fingerprint": invoice.bitwiseXOR(item), "_lot": F.pmod(invoice, F.lit(INVOICE_LOTS))}
 
     def repeated(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*fingerprints).count().where(F.col("count") > 1).select("_fingerprint")
 
     marked = lines.withColumns(fingerprints)
-    sizes = materialize(marked.groupBy("_invoice").agg(F.count("*").alias("line_count")), "invoice-sizes")
-    shared = materialize(summarise_groups(marked, "_invoice", sizes, repeated), "fingerprints")
+    sizes = materialize(marked.groupBy("_lot").agg(F.count("*").alias("line_count")), "lot-sizes")
+    shared = materialize(summarise_groups(marked, "_lot", sizes, repeated), "fingerprints")
     if outgrows_broadcast(shared):
         doubtful, _ = sift(marked, shared, ["_fingerprint"])
         # Stored, or Spark would move the join below the sieve and shuffle every line after all.
