@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from tests.comparison import assert_matches_sql, plan_of
@@ -56,3 +58,9 @@ def test_silver_counts_its_duplicates_without_a_row_per_invoice(shop, lake, stor
     layers.build_silver(lake, read_lines(lake.spark, shop))
     assert lake.read(CLEANING_REPORT).first().duplicates == 5
     assert max(table.count() for table in stored_tables.values()) < 20
+
+
+def test_the_published_reports_shuffle_each_invoice_once(spark, awkward_shop):
+    result = all_queries()["sql_reports"](spark, awkward_shop)
+    assert len(re.findall(r"hashpartitioning\([^)]*invoiceno", plan_of(result))) == 1
+    assert_matches_sql(result, check_sql("sql_reports"), awkward_shop)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from tillroll.functions.lines import line_value
 from tillroll.functions.measures import first_known, mean_to_pennies, to_pennies
@@ -38,6 +39,9 @@ def top_products(lines: DataFrame, count: int = 10) -> DataFrame:
 
 def daily_sales(lines: DataFrame) -> DataFrame:
     """Invoices and revenue per calendar day, in day order. Lines without a time come first, under a null day."""
+    if isinstance(lines.schema["invoicedate"].dataType, TimestampNTZType):
+        # Subtotals by day lie where the count of invoices needs them, which saves their second shuffle.
+        lines = lines.withColumn("invoicedate", day_of("invoicedate"))
     return (
         parse_times(invoice_subtotals(lines))
         .groupBy(day_of("invoicedate").alias("data"))
