@@ -3,7 +3,7 @@ import re
 import pytest
 
 from tests.comparison import assert_matches_sql, plan_of
-from tillroll.operators import grouping, inspection
+from tillroll.operators import grouping, inspection, marts, star
 from tillroll.plans import layers, refresh
 from tillroll.queries import all_queries, check_sql
 from tillroll.sources.lake import CLEANING_REPORT
@@ -64,3 +64,10 @@ def test_the_published_reports_shuffle_each_invoice_once(spark, awkward_shop):
     result = all_queries()["sql_reports"](spark, awkward_shop)
     assert len(re.findall(r"hashpartitioning\([^)]*invoiceno", plan_of(result))) == 1
     assert_matches_sql(result, check_sql("sql_reports"), awkward_shop)
+
+
+def test_the_sales_of_large_customers_are_shuffled_once(spark, shop, monkeypatch):
+    monkeypatch.setattr(grouping, "LARGE_GROUP", 50)
+    summaries = marts.sale_summaries(star.routed_lines(read_lines(spark, shop)))
+    assert not re.search(r"hashpartitioning\([^)]*invoiceno", plan_of(summaries))
+    assert_matches_sql(marts.favourites(summaries), check_sql("most_purchased_products"), shop)

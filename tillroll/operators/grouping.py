@@ -40,11 +40,13 @@ def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], size: int, summarise:
     return union_all(materialize(summarise(share.repartition(tasks, *keys)), "turn") for share in shares)
 
 
-def summarise_groups(rows: DataFrame, key: str, sizes: DataFrame, summarise: Summary) -> DataFrame:
+def summarise_groups(
+    rows: DataFrame, key: str, sizes: DataFrame, summarise: Summary, summarise_large: Summary | None = None
+) -> DataFrame:
     """``summarise(rows)``, which must treat each ``key`` on its own. The stored ``sizes`` have their ``line_count``.
 
-    Ordinary groups are shuffled once, whole, however many aggregations follow. Large ones are left to Spark's own
-    plan, which spreads them over tasks.
+    Ordinary groups are shuffled once, whole, however many aggregations follow. Large ones go to
+    ``summarise_large``, or else are left to Spark's own plan, which spreads them over tasks.
     """
     is_large = F.col("line_count") > LARGE_GROUP
     size, large_groups = sizes.agg(total("line_count", ~is_large), F.count_if(is_large)).first()
@@ -52,4 +54,4 @@ def summarise_groups(rows: DataFrame, key: str, sizes: DataFrame, summarise: Sum
         return in_bounded_tasks(rows, [key], size, summarise)
     large_keys = F.broadcast(sizes.where(is_large).select(key))
     ordinary, large = (join_null_safe(rows, large_keys, [key], how) for how in ("left_anti", "left_semi"))
-    return union_all([in_bounded_tasks(ordinary, [key], size, summarise), summarise(large)])
+    return union_all([in_bounded_tasks(ordinary, [key], size, summarise), (summarise_large or summarise)(large)])

@@ -72,7 +72,7 @@ def sale_summaries(facts: DataFrame) -> DataFrame:
     sales = facts.where(F.col("transactiontype") == SALE)
     totals = F.count("*").alias("line_count"), F.sum("total_value").alias("total_value")
     buyers = materialize(sales.groupBy("customerid").agg(*totals), "buyer-totals")
-    leaders = summarise_groups(sales, "customerid", buyers, lambda rows: _leaders(_product_totals(rows)))
+    leaders = summarise_groups(sales, "customerid", buyers, lambda rows: _leaders(_product_totals(rows)), _bulk_leaders)
     summaries = join_null_safe(leaders, buyers.drop("line_count"), ["customerid"])
     return summaries.withColumn("transactiontype", F.lit(SALE))
 
@@ -146,6 +146,12 @@ def _product_totals(sales: DataFrame) -> DataFrame:
     return sales.groupBy("customerid", "stockcode").agg(*totals)
 
 
+def _bulk_leaders(sales: DataFrame) -> DataFrame:
+    """``_leaders`` of customers too large for one task. Their sales are shuffled once as well, by product."""
+    sizes = materialize(sales.groupBy("stockcode").agg(F.count("*").alias("line_count")), "product-sizes")
+    return _leaders(summarise_groups(sales, "stockcode", sizes, _product_totals))
+
+
 def _leaders(purchases: DataFrame) -> DataFrame:
     """Both of a customer's leaders from one aggregate, which combines before the shuffle. Ties go to the lower code."""
 
