@@ -71,3 +71,8 @@ def test_the_sales_of_large_customers_are_shuffled_once(spark, shop, monkeypatch
     summaries = marts.sale_summaries(star.routed_lines(read_lines(spark, shop)))
     assert not re.search(r"hashpartitioning\([^)]*invoiceno", plan_of(summaries))
     assert_matches_sql(marts.favourites(summaries), check_sql("most_purchased_products"), shop)
+
+
+def test_duplicates_are_counted_without_storing_any_line(spark, awkward_shop, large_tables, stored_tables):
+    assert_matches_sql(all_queries()["uniqueness"](spark, awkward_shop), check_sql("uniqueness"), awkward_shop)
+    assert not any("description" in table.columns for table in stored_tables.values())

@@ -107,11 +107,12 @@ def duplicate_lines(silver: DataFrame) -> DataFrame:
     )
 
 
-def possible_duplicates(lines: DataFrame) -> DataFrame:
+def possible_duplicates(lines: DataFrame, roughly: bool = False) -> DataFrame:
     """A small superset of the lines that have a twin in their delivery, found by shuffling a few bytes per line.
 
     The fingerprint leaves out the columns that cleaning rewrites. The lines of a delivered invoice differ only in its
-    two lowest bytes and are shuffled together, so the rest compresses to almost nothing.
+    two lowest bytes and are shuffled together, so the rest compresses to almost nothing. Picking them ``roughly`` lets
+    some more lines through, but neither stores nor shuffles any: the cheaper way if only their hashes are needed.
     """
     invoice = F.xxhash64("data_ingestao", "invoiceno")
     item = F.hash("stockcode", "quantity", "unitprice", "customerid").bitwiseAND(0xFFFF)
@@ -125,6 +126,8 @@ def possible_duplicates(lines: DataFrame) -> DataFrame:
     shared = materialize(summarise_groups(marked, "_lot", sizes, repeated), "fingerprints")
     if outgrows_broadcast(shared):
         doubtful, _ = sift(marked, shared, ["_fingerprint"])
+        if roughly:
+            return doubtful.drop(*fingerprints)
         # Stored, or Spark would move the join below the sieve and shuffle every line after all.
         marked = materialize(doubtful.drop(*fingerprints), "sifted").withColumns(fingerprints)
     return marked.join(shared, "_fingerprint", "left_semi").drop(*fingerprints)

@@ -60,7 +60,7 @@ def uniqueness(silver: DataFrame) -> DataFrame:
     # Spark's hashes skip nulls, so where they are has to be hashed as well.
     gaps = sum(F.col(name).isNull().cast("int") * (1 << place) for place, name in enumerate(LINE_COLUMNS))
     hashes = F.xxhash64(gaps, *LINE_COLUMNS), F.xxhash64(*reversed(LINE_COLUMNS), gaps)
-    duplicates = possible_duplicates(silver).groupBy(*hashes).count().agg(total(F.col("count") - 1))
+    duplicates = possible_duplicates(silver, roughly=True).groupBy(*hashes).count().agg(total(F.col("count") - 1))
     counts = silver.agg(F.count("*").alias("n")).withColumn("duplicates", duplicates.scalar())
     return counts.withColumn("pct", percentage(F.col("n") - F.col("duplicates"), F.col("n")))
 
