@@ -1,5 +1,6 @@
 """A made-up shop whose tables count as too large to broadcast, and probes for the rows that jobs move."""
 
+import re
 import uuid
 from datetime import datetime
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests import samples
+from tests.comparison import plan_of
 from tillroll.operators import cleaning
 
 
@@ -47,6 +49,26 @@ def joined_lines(large_tables, monkeypatch) -> list[int]:
     return counts
 
 
+@pytest.fixture
+def scans(spark, monkeypatch) -> list[str]:
+    """The name of the folder behind each file scan in the plans that are stored, collected or counted."""
+    folders, frame = [], type(spark.range(0))
+
+    def watch(owner, name, rows_of=lambda rows: rows):
+        action = getattr(owner, name)
+
+        def recording(self, *arguments, **options):
+            folders.extend(re.findall(r"Location: \w+ \[.*/([^/]+?)(?:-[0-9a-f]{12})?\]", plan_of(rows_of(self))))
+            return action(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    watch(DataFrameWriter, "parquet", lambda writer: writer._df)
+    watch(frame, "collect")
+    watch(frame, "count")
+    return folders
+
+
 @pytest.fixture
 def write_sorts(spark, monkeypatch) -> list[bool]:
     """For each write into folders, whether Spark plans a sort for such a write at that moment."""

incremental_refresh: reuse what earlier steps stored

Symptom: A refresh and the daily update went back to the facts and the new lines for things that they had already worked out.
Evidence: On 6 million stored and 1 million new lines, the favourites scanned fact_all four times in the refresh and four in the update, which also parsed its exports twice, grouped their wordings twice and counted their lines three times.
Fix: Large customers are now known from the invoice subtotals and cut into lots by product, so two scans of the facts serve all customers. The update keeps its parsed records, wordings and line count for its later steps.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4133 -> 4517 s, shuffle 5.24 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 17.32 -> 14.97 GB, longest task 33 -> 38 s, peak JVM execution memory of a task 419 -> 357 MB; at 6 GB of input CPU 20459 -> 15951 s, shuffle 38.75 -> 37.18 GB, spill 0.41 -> 0.33 GB, read 106.45 -> 91.74 GB, longest task 46 -> 42 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 4374 -> 3545 s, shuffle 5.82 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 18.00 -> 15.56 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 419 -> 361 MB.

@@ -15,13 +15,15 @@ from tillroll.functions.lines import (
 )
 from tillroll.functions.measures import total
 from tillroll.functions.times import whole_days
+from tillroll.operators import grouping
 from tillroll.operators.cleaning import parse_times
-from tillroll.operators.frames import as_doubles, join_null_safe, known
-from tillroll.operators.grouping import summarise_groups
+from tillroll.operators.frames import as_doubles, join_null_safe, known, union_all
 from tillroll.operators.invoices import invoice_subtotals
 from tillroll.sources.scratch import materialize
 
 GROSS_SALES = "Gross Sales"
+# Large customers are cut this much finer than a task demands, which leaves each lot room for a popular product.
+LOTS_PER_LARGE_GROUP = 10
 
 
 def customer_rfm(lines: DataFrame) -> DataFrame:
@@ -67,14 +69,25 @@ def most_purchased_products(lines: DataFrame) -> DataFrame:
     return favourites(_leaders(_purchases(lines)))
 
 
-def sale_summaries(facts: DataFrame) -> DataFrame:
-    """The sale facts reduced to one per customer, with their ``total_value`` and what ``favourites`` needs."""
-    sales = facts.where(F.col("transactiontype") == SALE)
-    totals = F.count("*").alias("line_count"), F.sum("total_value").alias("total_value")
-    buyers = materialize(sales.groupBy("customerid").agg(*totals), "buyer-totals")
-    leaders = summarise_groups(sales, "customerid", buyers, lambda rows: _leaders(_product_totals(rows)), _bulk_leaders)
-    summaries = join_null_safe(leaders, buyers.drop("line_count"), ["customerid"])
-    return summaries.withColumn("transactiontype", F.lit(SALE))
+def buyer_sizes(subtotals: DataFrame) -> DataFrame:
+    """The sale facts of each customer key as ``line_count``, from the result of ``routed_subtotals``."""
+    sizes = subtotals.where(F.col("route") == SALE).groupBy("customerid").agg(F.sum("line_count").alias("line_count"))
+    return sizes.withColumn("customerid", customer_key())
+
+
+def sale_summaries(facts: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """The sale facts reduced to one per customer, with their ``total_value`` and what ``favourites`` needs.
+
+    One pass adds the sales up, and a second finds the leaders of small and large customers alike. Passing their
+    ``buyer_sizes`` saves a third that tells them apart. The sizes only spread the work; no result depends on them.
+    """
+    sales, line_count = facts.where(F.col("transactiontype") == SALE), F.count("*").alias("line_count")
+    sales = _in_lots(sales, sales.groupBy("customerid").agg(line_count) if sizes is None else sizes)
+    value = F.sum("total_value").alias("total_value")
+    lots = materialize(sales.groupBy("customerid", "_lot").agg(line_count, value), "buyer-totals")
+    leaders = grouping.summarise_groups(sales, "_lot", lots, _lot_leaders, _bulk_leaders)
+    best = (F.min(name).alias(name) for name in ("by_units", "by_invoices"))
+    return union_all([leaders, lots]).groupBy("customerid").agg(*best, value).withColumn("transactiontype", F.lit(SALE))
 
 
 def favourites(leaders: DataFrame) -> DataFrame:
@@ -141,24 +154,38 @@ def _purchases(lines: DataFrame) -> DataFrame:
     return _product_totals(known(lines.where(is_sale()), "stockcode")).withColumn("customerid", customer_key())
 
 
-def _product_totals(sales: DataFrame) -> DataFrame:
+def _product_totals(sales: DataFrame, *by: str) -> DataFrame:
     totals = F.sum("quantity").alias("unitssold"), F.count_distinct("invoiceno").alias("transactions")
-    return sales.groupBy("customerid", "stockcode").agg(*totals)
+    return sales.groupBy(*by, "customerid", "stockcode").agg(*totals)
+
+
+def _in_lots(sales: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add a ``_lot`` per customer, or several for a large one. A customer's sales of one product are never parted."""
+    lot_count = F.ceil(F.col("line_count") * LOTS_PER_LARGE_GROUP / grouping.LARGE_GROUP).alias("_lot_count")
+    # At most one row for every ``LARGE_GROUP`` sales.
+    large = sizes.where(F.col("line_count") > grouping.LARGE_GROUP).select("customerid", lot_count)
+    marked = join_null_safe(sales, F.broadcast(materialize(large, "large-buyers")), ["customerid"])
+    lot = F.hash("customerid", F.pmod(F.xxhash64("stockcode"), "_lot_count"))
+    return marked.select(lot.alias("_lot"), "stockcode", "invoiceno", "customerid", "quantity", "total_value")
+
+
+def _lot_leaders(sales: DataFrame) -> DataFrame:
+    """``_leaders`` within each lot, which needs no shuffle once a lot's sales are together."""
+    return _leaders(_product_totals(sales, "_lot"), "_lot")
 
 
 def _bulk_leaders(sales: DataFrame) -> DataFrame:
-    """``_leaders`` of customers too large for one task. Their sales are shuffled once as well, by product."""
-    sizes = materialize(sales.groupBy("stockcode").agg(F.count("*").alias("line_count")), "product-sizes")
-    return _leaders(summarise_groups(sales, "stockcode", sizes, _product_totals))
+    """``_leaders`` of the lots that a single product makes too large for one task. Spark spreads them by invoice."""
+    return _leaders(_product_totals(sales))
 
 
-def _leaders(purchases: DataFrame) -> DataFrame:
+def _leaders(purchases: DataFrame, *by: str) -> DataFrame:
     """Both of a customer's leaders from one aggregate, which combines before the shuffle. Ties go to the lower code."""
 
     def leader(measure: str) -> Column:
         standing = F.struct((-F.col(measure)).alias("shortfall"), "stockcode", measure)
         return F.min(F.when(F.col("stockcode").isNotNull(), standing))
 
-    return purchases.groupBy("customerid").agg(
+    return purchases.groupBy(*by, "customerid").agg(
         leader("unitssold").alias("by_units"), leader("transactions").alias("by_invoices")
     )

@@ -54,11 +54,15 @@ def missing_dates(dates: DataFrame, lines: DataFrame, with_null: bool = False) -
     return _date_rows(join_null_safe(times, dates, ["invoicedate"], "left_anti"), after=_highest(dates, "dateid"))
 
 
-def dim_product(lines: DataFrame) -> DataFrame:
-    """Every stock code with its first description. The lines without a code share one row, named by their first."""
+def dim_product(lines: DataFrame, wordings: DataFrame | None = None) -> DataFrame:
+    """Every stock code with its first description. The lines without a code share one row, named by their first.
+
+    Passing the lines' stored ``description_counts`` as ``wordings`` saves the pass over the lines.
+    """
+    wordings = description_counts(lines) if wordings is None else wordings
     counts = F.col("description").isNotNull() | F.col("stockcode").isNull()
     name = F.min_by("description", F.when(counts, F.col("first_line_id")))
-    return description_counts(lines).groupBy("stockcode").agg(name.alias("productdescription"))
+    return wordings.groupBy("stockcode").agg(name.alias("productdescription"))
 
 
 def dim_customer(lines: DataFrame, countries: DataFrame, unknown_country: str | None = None) -> DataFrame:

@@ -118,7 +118,7 @@ def build_gold(lake: Lake, silver: DataFrame) -> int:
             lambda: lake.write(FACTS, star.fact_table(silver, countries, dates)),
             lambda: write("dim_customer", star.dim_customer(subtotals, countries)),
         )
-        return materialize(marts.sale_summaries(facts), "sale-summaries")
+        return materialize(marts.sale_summaries(facts, marts.buyer_sizes(subtotals)), "sale-summaries")
 
     subtotals, products = concurrently(
         lake.spark,

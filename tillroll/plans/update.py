@@ -87,6 +87,7 @@ class _Update:
         self.lake, self.is_ledger_sound = lake, is_ledger_sound
         self.added: dict[str, DataFrame] = {}
         self.products: DataFrame | None = None
+        self.line_count = 0
 
     def extend_bronze(self, source: str, source_label: str, line_end: str) -> int:
         lake, loaded = self.lake, self._ledger()
@@ -95,18 +96,21 @@ class _Update:
         scanned = exports.scan_exports(lake.spark.read, source, line_end)
         last_id = loaded.agg(F.max("line_id")).first()[0] or 0
         records = exports.read_records(scanned.where(F.col("path").isin([file.path for file in unseen])), last_id)
-        lines = self.added[BRONZE_LINES] = materialize(layers.accepted_lines(records, source_label), "new-lines")
+        records = materialize(records, "new-records")
+        lines = self.added[BRONZE_LINES] = layers.accepted_lines(records, source_label)
         lake.append(BRONZE_LINES, lines)
         rejected = materialize(layers.rejected_lines(records), "new-rejections")
         lake.append(REJECTED_LINES, rejected)
         lake.append(LEDGER, _ledger_entries([lines, rejected]))
-        return lines.count()
+        self.line_count = lines.count()
+        return self.line_count
 
     def extend_silver(self) -> int:
         lines = self.added[BRONZE_LINES].select("line_id", *LINE_COLUMNS)
+        wordings = materialize(cleaning.description_counts(lines), "wordings")
         stored = self.lake.read("gold/dim_product").toDF("stockcode", "stored").withColumn("is_stored", F.lit(True))
         products = (
-            union_all([stored, star.dim_product(lines).toDF("stockcode", "offered")])
+            union_all([stored, star.dim_product(lines, wordings).toDF("stockcode", "offered")])
             .groupBy("stockcode")
             .agg(*(F.max(name).alias(name) for name in ("stored", "offered", "is_stored")))
         )
@@ -116,7 +120,8 @@ class _Update:
         name = F.when(is_open, F.col("offered")).otherwise(F.col("stored")).alias("productdescription")
         self.products = products.select("stockcode", name)
         self._describe_old_lines(known(products.where(is_open), "is_stored", "offered").select("stockcode", name))
-        return self._add(SILVER_LINES, cleaning.parse_times(cleaning.with_descriptions(lines, self.products))).count()
+        self._add(SILVER_LINES, cleaning.parse_times(cleaning.with_descriptions(lines, self.products, wordings)))
+        return self.line_count
 
     def extend_gold(self) -> int:
         lake, lines = self.lake, self.added[SILVER_LINES]
@@ -130,12 +135,12 @@ class _Update:
         countries, dates, subtotals = map(lake.read, ("gold/dim_country", "gold/dim_date", SUBTOTALS))
         concurrently(
             lake.spark,
-            lambda: self._revise_favourites(self._add(FACTS, star.fact_table(lines, countries, dates))),
+            lambda: self._revise_favourites(self._add(FACTS, star.fact_table(lines, countries, dates)), subtotals),
             lambda: lake.write("gold/dim_customer", star.dim_customer(subtotals, countries)),
             lambda: lake.write("gold/rfm", marts.keyed_rfm(subtotals.where(F.col("route") == SALE))),
             lambda: lake.write("gold/metrics", marts.metrics_of_subtotals(subtotals, products)),
         )
-        return lines.count()
+        return self.line_count
 
     def extend_warehouse(self, warehouse: Warehouse) -> int:
         def replace(name: str) -> None:
@@ -175,11 +180,11 @@ class _Update:
         described = cleaning.with_descriptions(self.lake.read(SILVER_LINES, months), named)
         self.lake.replace_months(SILVER_LINES, described)
 
-    def _revise_favourites(self, new_facts: DataFrame) -> None:
+    def _revise_favourites(self, new_facts: DataFrame, subtotals: DataFrame) -> None:
         table = "gold/most_purchased_products"
         buyers = materialize(star.facts_of_type(new_facts, SALE).select("customerid").distinct(), "buyers")
         their_facts = join_null_safe(self.lake.read(FACTS), buyers, ["customerid"], "left_semi")
-        revised = marts.favourites(marts.sale_summaries(their_facts))
+        revised = marts.favourites(marts.sale_summaries(their_facts, marts.buyer_sizes(subtotals)))
         unchanged = self.lake.read(table).join(buyers, "customerid", "left_anti")
         self.lake.write(table, materialize(unchanged.unionByName(revised), "favourites"))
 
