@@ -4,11 +4,11 @@ import pytest
 
 from tests.comparison import assert_matches_sql
 from tests.samples import WORKED_EXAMPLE, bronze, rows_of, write_export
-from tillroll.operators import grouping, marts, star
+from tillroll.operators import cleaning, grouping, marts, star
 from tillroll.operators.invoices import routed_subtotals
 from tillroll.plans import refresh, update
 from tillroll.queries import check_sql
-from tillroll.sources.lake import REJECTED_LINES
+from tillroll.sources.lake import REJECTED_LINES, SILVER_LINES
 from tillroll.sources.tables import read_lines
 
 # Made up for the tests: each key is null somewhere, and the first line without a code has no description either.
@@ -58,3 +58,39 @@ def test_customers_cut_into_lots_have_the_summaries_of_whole_ones(odd_lines, mon
     monkeypatch.setattr(grouping, "LARGE_GROUP", large_group)
     assert rows_of(marts.sale_summaries(facts)) == whole
     assert rows_of(marts.sale_summaries(facts, sizes)) == whole
+
+
+def test_a_resumed_refresh_reads_silver_only_for_subtotals_and_facts(shop, lake, warehouse, scans):
+    lines = read_lines(lake.spark, shop)
+    refresh.bronze_stage(lake, lines, run_id="nightly")
+    refresh.silver_stage(lake, run_id="nightly")
+    scans.clear()
+    refresh.refresh(lines, lake, warehouse, run_id="nightly")
+    assert scans.count("dados_limpos") == 2
+    assert_matches_sql(lake.read("gold/dim_product"), check_sql("dim_product"), shop)
+
+
+def test_the_catalogue_names_lines_and_products_as_the_lines_themselves_do(lake, odd_lines):
+    refresh.silver_stage(lake, odd_lines)
+    refresh.gold_stage(lake)
+    assert rows_of(lake.read(SILVER_LINES)) == rows_of(cleaning.clean_lines(odd_lines))
+    assert rows_of(lake.read("gold/dim_product")) == rows_of(star.dim_product(lake.read(SILVER_LINES)))
+
+
+def test_gold_rebuilt_after_an_update_has_the_new_products(spark, lake, warehouse, tmp_path):
+    refresh.refresh(bronze(spark, ODD_LINES), lake, warehouse)
+    export = ["2000,P2,HOOK,1,4/2/2023 9:00,1,1,Avalon", "2000,P9,TRAY,1,4/2/2023 9:00,1,1,Avalon"]
+    update.update(write_export(tmp_path / "inbox" / "new.csv", export), lake, warehouse)
+    refresh.gold_stage(lake)
+    products = rows_of(lake.read("gold/dim_product"))
+    assert products == rows_of(star.dim_product(lake.read(SILVER_LINES)))
+    assert {(None, None), ("P2", "HOOK"), ("P9", "TRAY")} <= set(products)
+
+
+def test_gold_takes_its_products_from_lines_that_have_no_catalogue(spark, lake):
+    lines = lake.write(SILVER_LINES, cleaning.clean_lines(bronze(spark, [{}])))
+    refresh.gold_stage(lake)
+    assert rows_of(lake.read("gold/dim_product")) == rows_of(lines, "stockcode", "description")
+    refresh.silver_stage(lake, bronze(spark, [{}]))
+    refresh.gold_stage(lake, cleaning.clean_lines(bronze(spark, [{"stockcode": "P2"}])))
+    assert rows_of(lake.read("gold/dim_product"), "stockcode") == [("P2",)]

@@ -18,6 +18,7 @@ from tillroll.parallel import concurrently
 from tillroll.sources import exports
 from tillroll.sources.lake import (
     BRONZE_LINES,
+    CATALOGUE,
     CLEANING_REPORT,
     FACTS,
     REJECTED_LINES,
@@ -76,12 +77,13 @@ def store_bronze(lake: Lake, lines: DataFrame) -> int:
 
 
 def build_silver(lake: Lake, bronze: DataFrame) -> int:
-    """Make silver, and store a one-row report on the repair, the duplicates and the outliers. All lines stay."""
+    """Make silver, its catalogue, and a one-row report on the repair, duplicates and outliers. All lines stay."""
     wordings, quantities = _count_wordings_and_quantities(bronze)
 
     def write_lines() -> dict[str, int]:
         lines = bronze.select("line_id", *LINE_COLUMNS)
-        named = cleaning.with_descriptions(lines, cleaning.first_wordings(wordings), wordings)
+        catalogue = lake.write(CATALOGUE, star.dim_product(lines, wordings))
+        named = cleaning.with_descriptions(lines, catalogue, wordings)
         return quality.uniqueness(lake.write(SILVER_LINES, cleaning.parse_times(named))).drop("pct").first().asDict()
 
     unique, repair, outliers = concurrently(
@@ -97,11 +99,12 @@ def build_silver(lake: Lake, bronze: DataFrame) -> int:
     return report["n"]
 
 
-def build_gold(lake: Lake, silver: DataFrame) -> int:
+def build_gold(lake: Lake, silver: DataFrame, catalogue: DataFrame | None = None) -> int:
     """Make the eight gold tables, and check the gross sales figure against the stored facts.
 
-    The lines are read for the facts, the products and the invoice subtotals, from which five more tables come. One
-    summary of the stored facts gives both the favourite products and the control total.
+    The lines are read for the facts and the invoice subtotals, from which five more tables come. Without their stored
+    ``catalogue`` they are read for the products as well. One summary of the stored facts gives both the favourite
+    products and the control total.
     """
 
     def write(name: str, rows: DataFrame) -> DataFrame:
@@ -123,7 +126,7 @@ def build_gold(lake: Lake, silver: DataFrame) -> int:
     subtotals, products = concurrently(
         lake.spark,
         lambda: lake.write(SUBTOTALS, routed_subtotals(silver)),
-        lambda: write("dim_product", star.dim_product(silver)),
+        lambda: write("dim_product", star.dim_product(silver) if catalogue is None else catalogue),
     )
     stored_sales, metrics, line_count, _ = concurrently(
         lake.spark,

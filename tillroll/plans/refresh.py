@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillroll.plans import layers, load
-from tillroll.sources.lake import BRONZE_LINES, REFUSED_ROWS, SILVER_LINES, Lake
+from tillroll.sources import files
+from tillroll.sources.lake import BRONZE_LINES, CATALOGUE, REFUSED_ROWS, SILVER_LINES, Lake
 from tillroll.sources.scratch import scratch_scope
 from tillroll.sources.warehouse import Warehouse
 from tillroll.sources.warehouse_schema import TABLES
@@ -66,8 +67,14 @@ def silver_stage(lake: Lake, bronze: DataFrame | None = None, run_id: str | None
 
 
 def gold_stage(lake: Lake, silver: DataFrame | None = None, run_id: str | None = None) -> int:
-    """Build and log gold, by default from the lake's own silver."""
-    return _rebuild(lake, "gold", run_id, lambda: layers.build_gold(lake, _input(lake, SILVER_LINES, silver)))
+    """Build and log gold, by default from the lake's own silver and, if that has one, its catalogue."""
+
+    def build() -> int:
+        lines = _input(lake, SILVER_LINES, silver)
+        has_catalogue = silver is None and files.exists(lake.spark, lake.path(CATALOGUE))
+        return layers.build_gold(lake, lines, lake.read(CATALOGUE) if has_catalogue else None)
+
+    return _rebuild(lake, "gold", run_id, build)
 
 
 def load_stage(lake: Lake, warehouse: Warehouse, run_id: str | None = None) -> int:

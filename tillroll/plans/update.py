@@ -13,7 +13,16 @@ from tillroll.operators.invoices import routed_subtotals
 from tillroll.parallel import concurrently
 from tillroll.plans import layers, load, refresh
 from tillroll.sources import exports, files
-from tillroll.sources.lake import BRONZE_LINES, FACTS, REJECTED_LINES, SILVER_LINES, SUBTOTALS, Lake, invoice_month
+from tillroll.sources.lake import (
+    BRONZE_LINES,
+    CATALOGUE,
+    FACTS,
+    REJECTED_LINES,
+    SILVER_LINES,
+    SUBTOTALS,
+    Lake,
+    invoice_month,
+)
 from tillroll.sources.scratch import materialize, scratch_scope
 from tillroll.sources.tables import LINE_COLUMNS, read_if_present
 from tillroll.sources.warehouse import Warehouse
@@ -118,7 +127,7 @@ class _Update:
         # The lines without a code are named by the very first of them, even if it had no description.
         is_open = F.col("is_stored").isNull() | (F.col("stored").isNull() & F.col("stockcode").isNotNull())
         name = F.when(is_open, F.col("offered")).otherwise(F.col("stored")).alias("productdescription")
-        self.products = products.select("stockcode", name)
+        self.products = self.lake.write(CATALOGUE, products.select("stockcode", name))
         self._describe_old_lines(known(products.where(is_open), "is_stored", "offered").select("stockcode", name))
         self._add(SILVER_LINES, cleaning.parse_times(cleaning.with_descriptions(lines, self.products, wordings)))
         return self.line_count

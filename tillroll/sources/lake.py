@@ -15,6 +15,8 @@ from tillroll.sources.writing import compact_writer, write_folders
 BRONZE_LINES = "bronze/dados_brutos"
 REJECTED_LINES = "bronze/quarantine"
 SILVER_LINES = "silver/dados_limpos"
+# One row per product of the silver lines. Whatever changes those lines must rewrite it.
+CATALOGUE = "silver/catalogue"
 CLEANING_REPORT = "silver/cleaning_report"
 GOLD_TABLES = (
     "dim_country", "dim_date", "dim_customer", "dim_product", "fact_all", "rfm", "most_purchased_products", "metrics",
