@@ -7,8 +7,8 @@ from tests.samples import WORKED_EXAMPLE, bronze, rows_of, write_export
 from tillroll.operators import cleaning, grouping, marts, star
 from tillroll.operators.invoices import routed_subtotals
 from tillroll.plans import refresh, update
-from tillroll.queries import check_sql
-from tillroll.sources.lake import REJECTED_LINES, SILVER_LINES
+from tillroll.queries import all_queries, check_sql
+from tillroll.sources.lake import CLEANING_REPORT, REJECTED_LINES, SILVER_LINES
 from tillroll.sources.tables import read_lines
 
 # Made up for the tests: each key is null somewhere, and the first line without a code has no description either.
@@ -94,3 +94,20 @@ def test_gold_takes_its_products_from_lines_that_have_no_catalogue(spark, lake):
     refresh.silver_stage(lake, bronze(spark, [{}]))
     refresh.gold_stage(lake, cleaning.clean_lines(bronze(spark, [{"stockcode": "P2"}])))
     assert rows_of(lake.read("gold/dim_product"), "stockcode") == [("P2",)]
+
+
+def test_silver_is_not_read_back_just_to_count_it(spark, shop, scans):
+    result = all_queries()["fact_period_read"](spark, shop)
+    # Silver is read twice for its duplicates, then for the subtotals and the facts.
+    assert (scans.count("invoice_lines.parquet"), scans.count("dados_limpos")) == (2, 4)
+    assert_matches_sql(result, check_sql("fact_period_read"), shop)
+
+
+def test_the_cleaning_report_agrees_with_the_stored_lines(lake, odd_lines, monkeypatch):
+    monkeypatch.setattr(grouping, "LARGE_GROUP", 3)
+    logged = refresh.silver_stage(lake, odd_lines)
+    report, silver = lake.read(CLEANING_REPORT), rows_of(lake.read(SILVER_LINES).drop("line_id"))
+    assert logged == len(silver)
+    assert rows_of(report, "n", "duplicates") == [(len(silver), len(silver) - len(set(silver)))]
+    repair = cleaning.repair_stats(odd_lines)
+    assert rows_of(report, *repair.columns) == rows_of(repair)

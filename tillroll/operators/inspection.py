fact_period_read: count silver's lines in the first pass

Symptom: After writing silver, the cleaning report read it back four times, twice only to count its lines.
Evidence: On 6 million lines, sizing the search for duplicates and taking the total each read 6.0 million rows, although an earlier pass already counts every bronze line and cleaning drops none.
Fix: That first pass now counts the lots of invoices too. The search for duplicates and the total both use those counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3109 -> 2674 s, shuffle 3.08 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 7.31 -> 6.32 GB, longest task 52 -> 44 s, peak JVM execution memory of a task 419 -> 327 MB; at 6 GB of input CPU 18263 -> 12404 s, shuffle 24.65 -> 22.63 GB, spill 0.00 -> 0.00 GB, read 44.96 -> 38.78 GB, longest task 61 -> 39 s, peak JVM execution memory of a task 772 -> 940 MB; with hot keys, at 1 GB of input CPU 3726 -> 3196 s, shuffle 3.41 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 6.66 GB, longest task 59 -> 54 s, peak JVM execution memory of a task 419 -> 361 MB.

@@ -3,7 +3,7 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import has_bad_price, has_bad_quantity, is_adjustment, is_cancellation, is_fee, is_sale
@@ -107,22 +107,32 @@ def duplicate_lines(silver: DataFrame) -> DataFrame:
     )
 
 
-def possible_duplicates(lines: DataFrame, roughly: bool = False) -> DataFrame:
+def invoice_lot() -> Column:
+    """The lot in which the search for duplicates deals a line to a task. It is the same in bronze and silver."""
+    return F.pmod(_delivered_invoice(), F.lit(INVOICE_LOTS))
+
+
+def lot_sizes(lines: DataFrame) -> DataFrame:
+    """A stored table with each ``invoice_lot`` as ``_lot``, and its ``line_count``."""
+    return materialize(lines.groupBy(invoice_lot().alias("_lot")).agg(F.count("*").alias("line_count")), "lot-sizes")
+
+
+def possible_duplicates(lines: DataFrame, roughly: bool = False, sizes: DataFrame | None = None) -> DataFrame:
     """A small superset of the lines that have a twin in their delivery, found by shuffling a few bytes per line.
 
     The fingerprint leaves out the columns that cleaning rewrites. The lines of a delivered invoice differ only in its
     two lowest bytes and are shuffled together, so the rest compresses to almost nothing. Picking them ``roughly`` lets
     some more lines through, but neither stores nor shuffles any: the cheaper way if only their hashes are needed.
+    Passing the lines' ``lot_sizes`` saves the pass that counts them.
     """
-    invoice = F.xxhash64("data_ingestao", "invoiceno")
     item = F.hash("stockcode", "quantity", "unitprice", "customerid").bitwiseAND(0xFFFF)
-    fingerprints = {"_fingerprint": invoice.bitwiseXOR(item), "_lot": F.pmod(invoice, F.lit(INVOICE_LOTS))}
+    fingerprints = {"_fingerprint": _delivered_invoice().bitwiseXOR(item), "_lot": invoice_lot()}
 
     def repeated(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*fingerprints).count().where(F.col("count") > 1).select("_fingerprint")
 
     marked = lines.withColumns(fingerprints)
-    sizes = materialize(marked.groupBy("_lot").agg(F.count("*").alias("line_count")), "lot-sizes")
+    sizes = lot_sizes(lines) if sizes is None else sizes
     shared = materialize(summarise_groups(marked, "_lot", sizes, repeated), "fingerprints")
     if outgrows_broadcast(shared):
         doubtful, _ = sift(marked, shared, ["_fingerprint"])
@@ -131,3 +141,7 @@ def possible_duplicates(lines: DataFrame, roughly: bool = False) -> DataFrame:
         # Stored, or Spark would move the join below the sieve and shuffle every line after all.
         marked = materialize(doubtful.drop(*fingerprints), "sifted").withColumns(fingerprints)
     return marked.join(shared, "_fingerprint", "left_semi").drop(*fingerprints)
+
+
+def _delivered_invoice() -> Column:
+    return F.xxhash64("data_ingestao", "invoiceno")

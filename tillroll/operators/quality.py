@@ -10,7 +10,7 @@ from tillroll.functions.measures import percentage, total
 from tillroll.functions.times import day_of
 from tillroll.operators.cleaning import parse_times
 from tillroll.operators.frames import union_all
-from tillroll.operators.inspection import possible_duplicates
+from tillroll.operators.inspection import lot_sizes, possible_duplicates
 from tillroll.sources.tables import EXPORT_COLUMNS, LINE_COLUMNS
 
 # The weight of each quality dimension in the score, and the lowest score of each grade.
@@ -51,17 +51,19 @@ def missing_values(completeness: DataFrame) -> DataFrame:
     )
 
 
-def uniqueness(silver: DataFrame) -> DataFrame:
+def uniqueness(silver: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """One row: the ``n`` lines, how many are ``duplicates`` of another, and the percentage that is not.
 
     The possible duplicates are compared by a hash of 128 bits. Among a million million lines, the chance that any two
-    collide is about 1 in 10^15.
+    collide is about 1 in 10^15. Passing the lines' ``lot_sizes`` saves the pass that counts them.
     """
+    sizes = lot_sizes(silver) if sizes is None else sizes
     # Spark's hashes skip nulls, so where they are has to be hashed as well.
     gaps = sum(F.col(name).isNull().cast("int") * (1 << place) for place, name in enumerate(LINE_COLUMNS))
     hashes = F.xxhash64(gaps, *LINE_COLUMNS), F.xxhash64(*reversed(LINE_COLUMNS), gaps)
-    duplicates = possible_duplicates(silver, roughly=True).groupBy(*hashes).count().agg(total(F.col("count") - 1))
-    counts = silver.agg(F.count("*").alias("n")).withColumn("duplicates", duplicates.scalar())
+    suspects = possible_duplicates(silver, roughly=True, sizes=sizes)
+    duplicates = suspects.groupBy(*hashes).count().agg(total(F.col("count") - 1))
+    counts = sizes.agg(total("line_count").alias("n")).withColumn("duplicates", duplicates.scalar())
     return counts.withColumn("pct", percentage(F.col("n") - F.col("duplicates"), F.col("n")))
 
 

@@ -12,6 +12,7 @@ from tillroll.functions.measures import total
 from tillroll.functions.times import day_of, stamp
 from tillroll.operators import cleaning, marts, quality, star
 from tillroll.operators.frames import from_rows, known
+from tillroll.operators.inspection import invoice_lot
 from tillroll.operators.invoices import routed_subtotals
 from tillroll.operators.quantiles import outlier_count
 from tillroll.parallel import concurrently
@@ -78,13 +79,14 @@ def store_bronze(lake: Lake, lines: DataFrame) -> int:
 
 def build_silver(lake: Lake, bronze: DataFrame) -> int:
     """Make silver, its catalogue, and a one-row report on the repair, duplicates and outliers. All lines stay."""
-    wordings, quantities = _count_wordings_and_quantities(bronze)
+    wordings, quantities, lots = _count_wordings_and_quantities(bronze)
 
     def write_lines() -> dict[str, int]:
         lines = bronze.select("line_id", *LINE_COLUMNS)
         catalogue = lake.write(CATALOGUE, star.dim_product(lines, wordings))
         named = cleaning.with_descriptions(lines, catalogue, wordings)
-        return quality.uniqueness(lake.write(SILVER_LINES, cleaning.parse_times(named))).drop("pct").first().asDict()
+        silver = lake.write(SILVER_LINES, cleaning.parse_times(named))
+        return quality.uniqueness(silver, lots).drop("pct").first().asDict()
 
     unique, repair, outliers = concurrently(
         lake.spark,
@@ -160,14 +162,16 @@ def check_gross_sales(metrics: DataFrame, facts: DataFrame) -> None:
         raise ControlTotalError(f"Gross sales are {reported}, but the sale facts add up to {stored}")
 
 
-def _count_wordings_and_quantities(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The results of ``description_counts`` and of the quantities' ``value_counts``, stored after one pass."""
+def _count_wordings_and_quantities(bronze: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``description_counts`` and the quantities' ``value_counts``, stored after one pass that yields ``lot_sizes``."""
     wording, by_quantity = ["stockcode", "description"], F.col("by_quantity")
-    counts = bronze.groupingSets([wording, ["quantity"]], *wording, "quantity").agg(
+    lines = bronze.withColumn("_lot", invoice_lot())
+    counts = lines.groupingSets([wording, ["quantity"], ["_lot"]], *wording, "quantity", "_lot").agg(
         (F.grouping("quantity") == 0).alias("by_quantity"),
         F.count("*").alias("line_count"),
         F.min("line_id").alias("first_line_id"),
     )
     counts = materialize(counts, "line-counts")
     quantities = known(counts.where(by_quantity), "quantity").select("quantity", "line_count").toDF("value", "weight")
-    return counts.where(~by_quantity).drop("quantity", "by_quantity"), quantities
+    wordings = counts.where(~by_quantity & F.col("_lot").isNull()).drop("quantity", "by_quantity", "_lot")
+    return wordings, quantities, known(counts, "_lot").select("_lot", "line_count")
